@@ -1,0 +1,38 @@
+"""A key filter of fixed size, which spares most rows a shuffle.
+
+It is a Bloom filter with one probe, held as a table of 64-bit words. It never misses a key, and
+may let others through, so it only decides which rows go on to an exact step. However many keys
+go in, it has at most 2^21 rows of two numbers and is therefore always safe to broadcast.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_WORD_BITS = 21
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """The hash under which a filter knows a key, as column ``key_hash``."""
+    return F.xxhash64(*keys).alias("key_hash")
+
+
+def key_filter(hashes: DataFrame) -> DataFrame:
+    """The filter of the keys in column ``key_hash``."""
+    return hashes.groupBy(_word()).agg(F.expr("bit_or(shiftleft(1L, int(key_hash & 63))) AS _bits"))
+
+
+def screen(rows: DataFrame, words: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add column ``flag``, which is false only if the row's key is not in the filter."""
+    return (
+        rows.select("*", key_hash(keys))
+        .select("*", _word())
+        .join(F.broadcast(words), "_word", "left")
+        .withColumn(flag, F.expr("getbit(_bits, int(key_hash & 63)) <=> 1"))
+        .drop("key_hash", "_word", "_bits")
+    )
+
+
+def _word() -> Column:
+    return F.expr(f"shiftrightunsigned(key_hash, {64 - _WORD_BITS}) AS _word")
