@@ -21,10 +21,13 @@ _NUMBER = (
     r"\p{IsWhite_Space}*+\z"
 )
 _UNGROUPED = "replace(replace(replace(valor_formatado, 'R$', ''), '.', ''), ',', '.')"
-_REAIS = f"try_cast(nullif(regexp_extract({_UNGROUPED}, r'{_NUMBER}'), '') AS double)"
+_REAIS = f"try_cast(regexp_extract({_UNGROUPED}, r'{_NUMBER}') AS double)"
+_CENTAVOS = f"try_cast(rint({_REAIS} * 100) AS bigint)"
+# The cast gives this for 2^63 instead of null; no double equals it.
+_OVERFLOWED = 2**63 - 1
 
 # SQL for the centavos that ``valor_formatado`` spells, rounded half to even; null if unreadable.
-PARSED_CENTAVOS = f"try_cast(nullif(rint({_REAIS} * 100), pow(2, 63)) AS bigint)"
+PARSED_CENTAVOS = f"nullif({_CENTAVOS}, {_OVERFLOWED})"
 
 # SQL that tells whether ``valor_formatado`` spells ``valor_centavos``; never null. Nearly all
 # text has the usual form, which is recognised without the cost of parsing it.
@@ -32,7 +35,7 @@ PRICE_TEXT_AGREES = f"""coalesce(
     valor_centavos BETWEEN 0 AND 10000000000000
         AND replace(valor_formatado, '.', '')
             = concat('R$ ', valor_centavos div 100, ',', lpad(valor_centavos % 100, 2, '0'))
-    OR {PARSED_CENTAVOS} = valor_centavos,
+    OR valor_centavos <> {_OVERFLOWED} AND {_CENTAVOS} = valor_centavos,
     false)"""
 
 

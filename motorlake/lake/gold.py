@@ -10,6 +10,7 @@ from motorlake.functions.periods import list_months, month_gaps
 from motorlake.lake.layout import DATES, FACTS, GOLD, OUTDATED, STAR_TABLES, VEHICLES, Lake
 from motorlake.lake.silver import read_silver, verified_partitions
 from motorlake.operators.checkpoints import small_table
+from motorlake.operators.joins import fits_in_memory
 from motorlake.schema import VEHICLE_COLUMNS, VEHICLE_SCHEMA
 from motorlake.session import concurrently
 from motorlake.sources.storage import Staging
@@ -86,8 +87,11 @@ def _write_vehicles_and_facts(silver: DataFrame, staging: Staging) -> None:
     vehicle_dimension(silver).select(*VEHICLE_COLUMNS).write.parquet(staging.path(VEHICLES))
     # Read back from its files, the dimension has a known size for the choice of the join.
     vehicles = silver.sparkSession.read.schema(VEHICLE_SCHEMA).parquet(staging.path(VEHICLES))
-    # Files that cover few months let queries on one month skip nearly all of them.
-    facts = price_facts(silver, vehicles).hint("rebalance", "date_key")
+    facts = price_facts(silver, vehicles)
+    # Files that cover few months let a query on one month skip nearly all of them. A broadcast
+    # join keeps Silver's months together; after a shuffle join they must be gathered again.
+    if not fits_in_memory(silver.sparkSession, staging.size_bytes(staging.path(VEHICLES))):
+        facts = facts.hint("rebalance", "date_key")
     facts.sortWithinPartitions("date_key", "vehicle_key").write.parquet(staging.path(FACTS))
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.errors import AlreadyStoredError
+from motorlake.functions.periods import period_key
 from motorlake.lake.layout import Lake
 from motorlake.operators.checkpoints import measure
 from motorlake.schema import LABELS, PERIOD, VEHICLE, VEHICLE_SCHEMA
 from motorlake.session import concurrently
-from motorlake.star.dimensions import merge_vehicles, vehicle_dimension
+from motorlake.star.dimensions import merge_vehicles, outside_months, vehicles_and_months
 
 _REGISTRY = "vehicle_registry"
 _VEHICLES = f"{_REGISTRY}/vehicles"
@@ -23,37 +24,31 @@ def start_registry(lake: Lake, silver: DataFrame) -> None:
     """Store the dimension of the given Silver rows as the registry's first state."""
     if lake.has(_REGISTRY):
         raise AlreadyStoredError(f"{lake.path(_REGISTRY)} exists; merge into it instead.")
-    with lake.staging() as staging:
-
-        def write_vehicles() -> None:
-            vehicles = vehicle_dimension(silver).withColumn("change", F.lit("unchanged"))
-            vehicles.write.parquet(staging.path(_VEHICLES))
-
-        months = silver.select(*PERIOD).distinct()
-        concurrently(lake.spark, write_vehicles, lambda: months.write.parquet(staging.path(_MONTHS)))
-        staging.publish(_REGISTRY)
+    vehicles, months = vehicles_and_months(silver)
+    _store(lake, vehicles.withColumn("change", F.lit("unchanged")), months)
 
 
 def merge_into_registry(lake: Lake, silver: DataFrame) -> bool:
     """Merge the Silver rows of months that the registry hasn't seen; False if there are none."""
-    seen = lake.spark.read.schema(silver.select(*PERIOD).schema).parquet(lake.path(_MONTHS))
-    unseen = silver.join(F.broadcast(seen), list(PERIOD), "left_anti")
-    news = measure(unseen.select("source_index", *VEHICLE, *LABELS, *PERIOD))
-    if not news.rows:
-        return False
+    seen = lake.spark.read.schema("date_key int").parquet(lake.path(_MONTHS))
+    news = measure(outside_months(silver, seen).select("source_index", *VEHICLE, *LABELS, *PERIOD))
+    if news.rows:
+        months = seen.union(news.table.select(period_key())).distinct()
+        _store(lake, merge_vehicles(read_registry(lake), news.table), months)
+    return news.rows > 0
+
+
+def read_registry(lake: Lake) -> DataFrame:
+    """The vehicles, with ``last_seen`` and what the latest merge did to each."""
+    schema = f"{VEHICLE_SCHEMA}, last_seen int, change string"
+    return lake.spark.read.schema(schema).parquet(lake.path(_VEHICLES))
+
+
+def _store(lake: Lake, vehicles: DataFrame, months: DataFrame) -> None:
     with lake.staging() as staging:
-        months = seen.union(news.table.select(*PERIOD)).distinct()
-        vehicles = merge_vehicles(read_registry(lake), news.table)
         concurrently(
             lake.spark,
             lambda: vehicles.write.parquet(staging.path(_VEHICLES)),
             lambda: months.write.parquet(staging.path(_MONTHS)),
         )
         staging.publish(_REGISTRY, replace=True)
-    return True
-
-
-def read_registry(lake: Lake) -> DataFrame:
-    """The vehicles, with ``last_seen`` and what the latest merge did to each."""
-    schema = f"{VEHICLE_SCHEMA}, last_seen int, change string"
-    return lake.spark.read.schema(schema).parquet(lake.path(_VEHICLES))

@@ -14,7 +14,7 @@ def fit_depreciation(star: Star) -> DataFrame:
     """
     return (
         star.closing_facts()
-        .where("ano_modelo IS NOT NULL")
+        .rows.where("ano_modelo IS NOT NULL")
         .selectExpr(
             "*", "date_key div 100 - double(ano_modelo) AS age", "ln(valor_centavos / 100) AS price"
         )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from motorlake.operators.checkpoints import checkpoint, measure, small_table
-from motorlake.star.model import MEDIAN, VEHICLES, Star
+from motorlake.star.facts import MEDIAN, VEHICLES
+from motorlake.star.model import Star
 
 _AXES = ("log_vehicles", "log_price")
 _SEGMENT_SCHEMA = "prediction int, segment int, center_vehicles double, center_price double"
@@ -18,10 +19,9 @@ def segment_brands(star: Star, segments: int = 4) -> DataFrame:
 
     There are fewer segments only if the brands lie on fewer distinct points.
     """
-    brands = checkpoint(
-        star.summarize(star.closing_facts(), ["nome_marca"], vehicles=VEHICLES, price=MEDIAN)
-        .selectExpr("nome_marca", "log10(vehicles) AS log_vehicles", "log10(price + 1) AS log_price")
-    )
+    sizes = star.closing_facts().summarize(["nome_marca"], size=VEHICLES, price=MEDIAN)
+    axes = "log10(size) AS log_vehicles", "log10(price + 1) AS log_price"
+    brands = checkpoint(sizes.selectExpr("nome_marca", *axes))
     points = measure(brands.groupBy(*_AXES).agg(F.expr("double(count(*)) AS brands")))
     if points.rows <= 1:
         clustered = brands.withColumn("prediction", F.lit(0))

@@ -17,6 +17,7 @@ from motorlake.lake.silver import STORE_COUNTS, refuse_stored, stored_months, wr
 from motorlake.operators.checkpoints import checkpoint
 from motorlake.quality.triage import Triage, failed_rules
 from motorlake.schema import PERIOD
+from motorlake.session import concurrently
 from motorlake.sources.landing import BLOCKING_STATUSES, is_price_file, take_stock
 
 _log = logging.getLogger(__name__)
@@ -44,11 +45,14 @@ class HistoryReview:
             .withColumn("date_key", period_key())
             .withColumn("blocks_load", F.expr("date_key IS NOT NULL AND silver_rows = 0"))
         )
-        months = self.account.where("date_key IS NOT NULL").collect()
-        self.months = sorted(months, key=lambda row: row.date_key)
         counts = [name for name, kind in self.account.dtypes if kind == "bigint"]
         sums = self.account.selectExpr(*(f"coalesce(try_sum({n}), 0) AS {n}" for n in counts))
-        self.totals = sums.withColumn("failed_rules", failed_rules()).first()
+        self.totals, months = concurrently(
+            bronze.sparkSession,
+            sums.withColumn("failed_rules", failed_rules()).first,
+            self.account.where("date_key IS NOT NULL").collect,
+        )
+        self.months = sorted(months, key=lambda row: row.date_key)
 
     def load(self, lake: Lake, overwrite: bool = False) -> Load:
         """Write all months, or none if a valid month would be left without a trusted row."""

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from motorlake.operators.grouping import at_each_level, side_by_side
 from motorlake.operators.numbering import rank_by_count
-from motorlake.star.model import CODES, PRICE_RANGE, QUARTILES, VEHICLES, Star, Statistic
+from motorlake.star.facts import CODES, PRICE_RANGE, QUARTILES, VEHICLES, Statistic
+from motorlake.star.model import Star
 
 
 def ranked_brands(star: Star, **figures: Statistic) -> DataFrame:
     """Every brand with its vehicles, its rank by that number, and further ``figures``."""
-    brands = star.summarize(star.closing_facts(), ["nome_marca"], vehicles=VEHICLES, **figures)
+    brands = star.closing_facts().summarize(["nome_marca"], vehicles=VEHICLES, **figures)
     return rank_by_count(brands, "vehicles", "brand_rank")
 
 
@@ -35,8 +36,8 @@ def brand_positions(star: Star) -> DataFrame:
 def model_positions(star: Star) -> DataFrame:
     """Breadth and price quartiles of each brand (level 1) and each of its models (level 2)."""
     path = ["nome_marca", "nome_modelo"]
-    facts = at_each_level(star.closing_facts(), path).where("level > 0")
-    return star.summarize(facts, [*path, "level"], vehicles=VEHICLES, codes=CODES, **QUARTILES)
+    facts = star.closing_facts().with_subtotals(path, top=1)
+    return facts.summarize([*path, "level"], vehicles=VEHICLES, codes=CODES, **QUARTILES)
 
 
 def drill_table(star: Star) -> DataFrame:
@@ -46,8 +47,8 @@ def drill_table(star: Star) -> DataFrame:
     """
     path = ["nome_marca", "nome_modelo", "nome_combustivel"]
     group = [*path, "level"]
-    facts = at_each_level(star.closing_facts(), path)
-    priced = star.summarize(facts, group, vehicles=VEHICLES, codes=CODES, **PRICE_RANGE)
+    facts = star.closing_facts().with_subtotals(path)
+    priced = facts.summarize(group, vehicles=VEHICLES, codes=CODES, **PRICE_RANGE)
     years = (
         at_each_level(star.vehicles.where("ano_modelo IS NOT NULL"), path)
         .groupBy(*group)

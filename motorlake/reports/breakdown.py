@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.operators.checkpoints import checkpoint, measure
-from motorlake.operators.grouping import at_each_level, stack
+from motorlake.operators.grouping import stack
 from motorlake.operators.joins import lookup
 from motorlake.schema import FUELS
-from motorlake.star.model import MEDIAN, VEHICLES, Star
+from motorlake.star.facts import MEDIAN, VEHICLES, Facts
+from motorlake.star.model import Star
 
 TREE_PATH = (
     "tipo_veiculo",
@@ -28,12 +29,8 @@ def heat_map(star: Star) -> DataFrame:
     """
     path = ["tipo_veiculo", "nome_marca", "nome_modelo"]
     row = [*path, "level"]
-    facts = at_each_level(star.closing_facts(), path)
-    cells = star.summarize(
-        at_each_level(facts, ["nome_combustivel"], "fuel_level"),
-        [*row, "nome_combustivel"],
-        price=MEDIAN,
-    )
+    facts = star.closing_facts().with_subtotals(path).with_subtotals(["nome_combustivel"], "by_fuel")
+    cells = facts.summarize([*row, "nome_combustivel"], price=MEDIAN)
     return cells.groupBy(*row).agg(
         *(
             F.max(F.when(F.col("nome_combustivel").eqNullSafe(fuel), F.col("price"))).alias(name)
@@ -44,8 +41,8 @@ def heat_map(star: Star) -> DataFrame:
 
 def decomposition_tree(star: Star, path: Sequence[str] = TREE_PATH) -> DataFrame:
     """Vehicles and median price at every node of the tree that ``path`` spans."""
-    facts = at_each_level(star.closing_facts(), path, "depth")
-    return star.summarize(facts, ["depth", *path], vehicles=VEHICLES, median_price_brl=MEDIAN)
+    facts = star.closing_facts().with_subtotals(path, "depth")
+    return facts.summarize(["depth", *path], vehicles=VEHICLES, median_price_brl=MEDIAN)
 
 
 def dearest_paths(star: Star, attributes: Sequence[str] = TREE_PATH[1:]) -> DataFrame:
@@ -59,13 +56,15 @@ def dearest_paths(star: Star, attributes: Sequence[str] = TREE_PATH[1:]) -> Data
         f" '{name}' AS attribute)"
         for place, name in enumerate(attributes)
     )
-    held = star.closing_facts().selectExpr(
+    facts = star.closing_facts()
+    held = facts.rows.selectExpr(
         "tipo_veiculo", "vehicle_key", "valor_centavos", f"array({segments}) AS unused"
     )
     steps = []
     for step in range(1, len(attributes) + 1):
         held = checkpoint(held)
-        best = measure(_dearest_segments(star, held))
+        options = facts.derive(held.withColumn("segment", F.explode("unused")))
+        best = measure(_dearest_segments(options))
         steps.append(best.table.withColumn("step", F.lit(step)))
         choice = best.table.select("tipo_veiculo", "segment")
         held = (
@@ -79,14 +78,10 @@ def dearest_paths(star: Star, attributes: Sequence[str] = TREE_PATH[1:]) -> Data
     )
 
 
-def _dearest_segments(star: Star, held: DataFrame) -> DataFrame:
-    options = star.summarize(
-        held.withColumn("segment", F.explode("unused")),
-        ["tipo_veiculo", "segment"],
-        vehicles=VEHICLES,
-        median_price_brl=MEDIAN,
+def _dearest_segments(options: Facts) -> DataFrame:
+    segments = options.summarize(
+        ["tipo_veiculo", "segment"], vehicles=VEHICLES, median_price_brl=MEDIAN
     )
     best = "min_by(struct(segment, vehicles, median_price_brl), struct(-median_price_brl, segment))"
-    return options.groupBy("tipo_veiculo").agg(F.expr(f"{best} AS best")).select(
-        "tipo_veiculo", "best.*"
-    )
+    chosen = segments.groupBy("tipo_veiculo").agg(F.expr(f"{best} AS best"))
+    return chosen.select("tipo_veiculo", "best.*")

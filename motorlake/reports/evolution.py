@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.periods import in_time_buckets
-from motorlake.star.model import BRANDS, CODES, MEDIAN, PRICE_RANGE, VEHICLES, Star
+from motorlake.star.facts import BRANDS, CODES, MEDIAN, PRICE_RANGE, VEHICLES
+from motorlake.star.model import Star
 
 _BUCKET = ("grain", "bucket_start")
 
 
 def median_trend(star: Star) -> DataFrame:
     """The median over all facts of every year, quarter and month, also on a log scale."""
-    return star.summarize(
-        star.facts(in_time_buckets(star.dates)), _BUCKET, median_price_brl=MEDIAN
-    ).withColumn("median_price_log", F.expr("log10(median_price_brl + 1)"))
+    medians = star.facts(in_time_buckets(star.dates)).summarize(_BUCKET, median_price_brl=MEDIAN)
+    return medians.withColumn("median_price_log", F.expr("log10(median_price_brl + 1)"))
 
 
 def period_ends(star: Star) -> DataFrame:
     """The market in the last month of every year, quarter and month, beside the latest month."""
     figures = {"vehicles": VEHICLES, "codes": CODES, "brands": BRANDS, **PRICE_RANGE}
-    monthly = star.summarize(star.facts(), ["date_key"], **figures)
+    monthly = star.facts().summarize(["date_key"], **figures)
     newest_first = Window.orderBy(F.desc("date_key"))
     snapshot = {
         "snapshot_vehicles": F.first("vehicles").over(newest_first),
@@ -60,7 +60,8 @@ def real_medians(star: Star, rates: DataFrame) -> DataFrame:
         F.count_if(rate.isNull()).over(later).alias("months_without_rate"),
     )
     return (
-        star.summarize(star.facts(), ["date_key", "tipo_veiculo"], median_price_brl=MEDIAN)
+        star.facts()
+        .summarize(["date_key", "tipo_veiculo"], median_price_brl=MEDIAN)
         .join(F.broadcast(factors), "date_key")
         .withColumn("real_median_brl", F.expr("median_price_brl * inflation_factor"))
     )

@@ -44,7 +44,7 @@ def read_report_facts(spark: SparkSession, root: str) -> DataFrame:
     reads = (partial(spark.read.parquet, path) for path in paths)
     dates, vehicles, prices, inflation = concurrently(spark, *reads)
     model = replace(Star.read(spark, *paths[:3]), vehicles=vehicles, prices=prices)
-    return model.facts(with_rates(dates, monthly_rates(inflation))).select(
+    return model.facts(with_rates(dates, monthly_rates(inflation))).rows.select(
         "date_key",
         "vehicle_key",
         "valor_centavos",

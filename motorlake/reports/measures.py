@@ -21,16 +21,8 @@ from motorlake.functions.periods import date_to_key, month_captions, month_label
 from motorlake.operators.grouping import side_by_side
 from motorlake.reports.evolution import with_rates
 from motorlake.schema import VEHICLE_COLUMNS
-from motorlake.star.model import (
-    BRANDS,
-    CODES,
-    MEDIAN,
-    PRICE_RANGE,
-    ROWS,
-    VEHICLES,
-    Star,
-    Statistic,
-)
+from motorlake.star.facts import BRANDS, CODES, MEDIAN, PRICE_RANGE, ROWS, VEHICLES, Statistic
+from motorlake.star.model import Star
 
 # The date attributes that cells can be grouped by, with the length in months of those that
 # identify a period. The others repeat every year, so they have no previous period.
@@ -99,7 +91,8 @@ def evaluate(
     parts = []
     for frame, figures in wanted.items():
         facts = star.facts(_months_of(frame, months, time_axis, star.calendar))
-        part = star.summarize(facts.withColumns(bands), by, **figures, **{f"{frame}_rows": ROWS})
+        facts = facts.derive(facts.rows.withColumns(bands))
+        part = facts.summarize(by, **figures, **{f"{frame}_rows": ROWS})
         parts.append(part.where(f"{frame}_rows > 0"))
 
     # The snapshot falls into the last cell of the time axis, and is shown in all of its cells.

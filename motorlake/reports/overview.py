@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.money import price_band
-from motorlake.operators.grouping import at_each_level
-from motorlake.star.model import BRANDS, CODES, MEDIAN, VEHICLES, Star
+from motorlake.star.facts import BRANDS, CODES, MEDIAN, VEHICLES
+from motorlake.star.model import Star
 
 
 def headline_cards(star: Star) -> DataFrame:
     """The four headline figures per month and type; a null type stands for all types."""
-    return star.summarize(
-        at_each_level(star.facts(), ["tipo_veiculo"]),
+    facts = star.facts().with_subtotals(["tipo_veiculo"])
+    return facts.summarize(
         ["date_key", "tipo_veiculo"],
         vehicles=VEHICLES,
         codes=CODES,
@@ -22,16 +22,16 @@ def headline_cards(star: Star) -> DataFrame:
 
 def type_mix(star: Star) -> DataFrame:
     """Each vehicle type's share of the month's vehicles, with its median price."""
-    return star.summarize(
-        star.closing_facts(), ["tipo_veiculo"], vehicles=VEHICLES, median_price_brl=MEDIAN
-    ).select("tipo_veiculo", "vehicles", share_of_vehicles(), "median_price_brl")
+    types = star.closing_facts().summarize(
+        ["tipo_veiculo"], vehicles=VEHICLES, median_price_brl=MEDIAN
+    )
+    return types.select("tipo_veiculo", "vehicles", share_of_vehicles(), "median_price_brl")
 
 
 def fuel_mix(star: Star) -> DataFrame:
     """Each fuel's share of the month's vehicles of every type."""
-    return star.summarize(
-        star.closing_facts(), ["tipo_veiculo", "nome_combustivel"], vehicles=VEHICLES
-    ).select("*", share_of_vehicles("tipo_veiculo"))
+    fuels = star.closing_facts().summarize(["tipo_veiculo", "nome_combustivel"], vehicles=VEHICLES)
+    return fuels.select("*", share_of_vehicles("tipo_veiculo"))
 
 
 def band_shares(star: Star) -> DataFrame:
@@ -41,7 +41,7 @@ def band_shares(star: Star) -> DataFrame:
     counted on the facts and not added up from the bands.
     """
     bands = price_band()
-    facts = star.closing_facts().withColumns(bands)
+    facts = star.closing_facts().rows.withColumns(bands)
     total = F.max("vehicles").over(Window.partitionBy())
     return (
         facts.groupingSets([list(bands), []], *bands)
@@ -53,8 +53,8 @@ def band_shares(star: Star) -> DataFrame:
 
 def model_year_medians(star: Star) -> DataFrame:
     """Vehicles and median price per model year; the null year holds the new vehicles."""
-    return star.summarize(
-        star.closing_facts(), ["ano_modelo"], vehicles=VEHICLES, median_price_brl=MEDIAN
+    return star.closing_facts().summarize(
+        ["ano_modelo"], vehicles=VEHICLES, median_price_brl=MEDIAN
     )
 
 

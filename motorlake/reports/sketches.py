@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from motorlake.functions.periods import in_time_buckets
 from motorlake.schema import PERIOD
 from motorlake.sources.storage import Staging
-from motorlake.star.model import QUARTILES, Star
+from motorlake.star.facts import QUARTILES
+from motorlake.star.model import Star
 
 # 2^14 registers: at most 16 KB a sketch, with a standard error of 0.8 percent.
 _REGISTER_BITS = 14
@@ -18,7 +19,7 @@ def estimate_quartiles(star: Star, rank_error: float = 0.001) -> DataFrame:
     quartiles = F.percentile_approx("valor_centavos", fractions, round(1 / rank_error))
     return (
         star.facts()
-        .rollup("tipo_veiculo", "ano_referencia")
+        .rows.rollup("tipo_veiculo", "ano_referencia")
         .agg(
             F.count("*").alias("rows"),
             *((quartiles[i] / 100).alias(name) for i, name in enumerate(QUARTILES)),
@@ -31,7 +32,7 @@ def store_coverage_sketches(star: Star, root: str) -> DataFrame:
     spark = star.prices.sparkSession
     sketches = (
         star.facts()
-        .groupBy(*PERIOD)
+        .rows.groupBy(*PERIOD)
         .agg(
             F.count("*").alias("rows"),
             F.hll_sketch_agg("vehicle_key", _REGISTER_BITS).alias("vehicles"),

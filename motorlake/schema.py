@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from motorlake.errors import SchemaError
 
+
+def _ddl(types: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+
 # The twelve columns of a published price row, with the types that Bronze is read in.
 SOURCE_TYPES = {
     "tipo_veiculo": "string",
@@ -23,6 +28,7 @@ SOURCE_TYPES = {
     "ano_referencia": "int",
 }
 SOURCE_COLUMNS = tuple(SOURCE_TYPES)
+BRONZE_SCHEMA = _ddl({"row_id": "bigint", **SOURCE_TYPES})
 _SILVER_TYPES = {
     "source_index": "bigint",
     "file_name": "string",
@@ -30,7 +36,7 @@ _SILVER_TYPES = {
     "ano_modelo": "bigint",
     "data_referencia": "date",
 }
-SILVER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SILVER_TYPES.items())
+SILVER_SCHEMA = _ddl(_SILVER_TYPES)
 
 PERIOD = ("ano_referencia", "mes_referencia")
 # What should identify one price. Labels are left out because they drift.
@@ -51,7 +57,7 @@ FUELS = {
     "gnv": "GNV",
 }
 
-VEHICLE_COLUMN_TYPES = {
+_VEHICLE_TYPES = {
     "vehicle_key": "bigint",
     "codigo": "string",
     "nome_marca": "string",
@@ -62,8 +68,8 @@ VEHICLE_COLUMN_TYPES = {
     "sigla_combustivel": "string",
     "nome_combustivel": "string",
 }
-VEHICLE_COLUMNS = tuple(VEHICLE_COLUMN_TYPES)
-VEHICLE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in VEHICLE_COLUMN_TYPES.items())
+VEHICLE_COLUMNS = tuple(_VEHICLE_TYPES)
+VEHICLE_SCHEMA = _ddl(_VEHICLE_TYPES)
 DATE_SCHEMA = "date_key bigint, ano_referencia int, mes_referencia int"
 PRICE_SCHEMA = "date_key bigint, vehicle_key bigint, valor_centavos bigint"
 

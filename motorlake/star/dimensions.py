@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.periods import month_labels, period_key
+from motorlake.operators.checkpoints import checkpoint
 from motorlake.operators.joins import join_on
 from motorlake.operators.numbering import number_rows
 from motorlake.schema import LABELS, PERIOD, VEHICLE, VEHICLE_COLUMNS
@@ -15,29 +16,28 @@ def date_dimension(silver: DataFrame) -> DataFrame:
     return months.select(period_key().alias("date_key"), *PERIOD).withColumns(month_labels())
 
 
-def latest_labels(silver: DataFrame) -> DataFrame:
-    """Per vehicle, ``last_seen`` and the labels of that month; the later row wins a tie."""
-    # Labels rarely change, so a hash aggregate first leaves little for the sort behind max_by.
-    # A month key and a 64-bit index fit side by side into one decimal.
-    recency = period_key().cast("decimal(10)") * F.expr("1e20BD") + F.col("source_index")
-    return (
-        silver.groupBy(*VEHICLE, *LABELS)
-        .agg(F.max(period_key()).alias("last_seen"), F.max(recency).alias("recency"))
-        .groupBy(*VEHICLE)
-        .agg(F.max_by(F.struct(*LABELS, "last_seen"), "recency").alias("latest"))
-        .select(*VEHICLE, "latest.*")
-    )
-
-
 def vehicle_dimension(silver: DataFrame) -> DataFrame:
     """Vehicles with their latest labels and ``last_seen``, numbered 1..n by their natural key."""
-    vehicles = number_rows(latest_labels(silver), vehicle_order(), "vehicle_key")
-    return vehicles.select(*VEHICLE_COLUMNS, "last_seen")
+    # Labels rarely change, so this hash aggregate leaves little for the sort behind max_by.
+    spells = silver.groupBy(*VEHICLE, *LABELS).agg(F.max(period_key()).alias("last_seen"))
+    return _numbered(_latest_labels(spells, "last_seen")).select(*VEHICLE_COLUMNS, "last_seen")
+
+
+def vehicles_and_months(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vehicle dimension and the ``date_key`` of every month, from one pass over the rows."""
+    labelled = [*VEHICLE, *LABELS]
+    spells = checkpoint(
+        silver.withColumn("date_key", period_key())
+        .groupingSets([labelled, ["date_key"]], *labelled, "date_key")
+        .agg(F.max(period_key()).alias("last_seen"))
+    )
+    vehicles = _numbered(_latest_labels(spells.where("date_key IS NULL"), "last_seen"))
+    return vehicles.select(*VEHICLE_COLUMNS, "last_seen"), spells.select("date_key").dropna()
 
 
-def vehicle_order() -> list[Column]:
-    """The order of surrogate keys: by natural key, with new vehicles after all model years."""
-    return [F.asc_nulls_last(name) for name in VEHICLE]
+def outside_months(silver: DataFrame, months: DataFrame) -> DataFrame:
+    """The Silver rows whose month is not a ``date_key`` of ``months``, one row per month."""
+    return silver.join(F.broadcast(months), period_key() == F.col("date_key"), "left_anti")
 
 
 def price_facts(silver: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -52,10 +52,10 @@ def merge_vehicles(stored: DataFrame, silver: DataFrame) -> DataFrame:
     Stored vehicles keep their keys, and new ones are numbered on from the greatest. Labels are
     replaced only by those of a later month. ``change`` tells what happened to each row.
     """
-    labels = F.struct(*LABELS)
+    labels, recency = F.struct(*LABELS), F.struct("last_seen", "source_index")
     both = join_on(
         stored.select(*VEHICLE, "vehicle_key", "last_seen", labels.alias("old")),
-        latest_labels(silver).select(
+        _latest_labels(silver.withColumn("last_seen", period_key()), recency).select(
             *VEHICLE,
             F.struct(*VEHICLE).alias("arrived"),
             F.col("last_seen").alias("arrived_in"),
@@ -79,7 +79,7 @@ def merge_vehicles(stored: DataFrame, silver: DataFrame) -> DataFrame:
         "arrived.*", "new.*", "arrived_in AS last_seen", "'inserted' AS change"
     )
     greatest_key = stored.selectExpr("coalesce(max(vehicle_key), 0)").first()[0]
-    inserted = number_rows(unknown, vehicle_order(), "vehicle_key", start=greatest_key + 1)
+    inserted = _numbered(unknown, start=greatest_key + 1)
     return kept.unionByName(inserted).select(*VEHICLE_COLUMNS, "last_seen", "change")
 
 
@@ -92,7 +92,7 @@ def remap_keys(old_vehicles: DataFrame, new_silver: DataFrame) -> DataFrame:
         .groupBy(*VEHICLE)
         .agg(F.max("vehicle_key").alias("old_key"))
     )
-    return number_rows(vehicles, vehicle_order(), "new_key").select("new_key", "old_key", *VEHICLE)
+    return _numbered(vehicles).selectExpr("vehicle_key AS new_key", "old_key", *VEHICLE)
 
 
 def label_versions(silver: DataFrame) -> DataFrame:
@@ -120,3 +120,13 @@ def label_versions(silver: DataFrame) -> DataFrame:
             F.bool_or("is_last").alias("is_current"),
         )
     )
+
+
+def _latest_labels(rows: DataFrame, recency: Column | str) -> DataFrame:
+    latest = F.max_by(F.struct(*LABELS, "last_seen"), recency).alias("latest")
+    return rows.groupBy(*VEHICLE).agg(latest).select(*VEHICLE, "latest.*")
+
+
+def _numbered(vehicles: DataFrame, start: int = 1) -> DataFrame:
+    """Surrogate keys follow the natural key, with new vehicles after all model years."""
+    return number_rows(vehicles, [F.asc_nulls_last(name) for name in VEHICLE], "vehicle_key", start)

@@ -38,7 +38,7 @@ def audit_keys(star: Star) -> DataFrame:
 
 def overview(star: Star) -> DataFrame:
     """One row: the number of facts and priced vehicles, and the months they span."""
-    return star.facts(star.dates.withColumn("data", period_start())).selectExpr(
+    return star.facts(star.dates.withColumn("data", period_start())).rows.selectExpr(
         "count(*) AS fact_rows",
         "count(DISTINCT vehicle_key) AS distinct_vehicle_keys",
         "min(data) AS first_period",

@@ -1,40 +1,21 @@
-"""A stored star, the slicers that narrow it and the statistics taken over its facts."""
+"""A stored star, and the slicers that narrow it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from typing import Any, NamedTuple, Self
+from functools import cache
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlake.functions.money import price_band
-from motorlake.operators.grouping import side_by_side
 from motorlake.operators.joins import find_hot_keys, fits_in_memory, salted_join
-from motorlake.operators.quantiles import exact_quantiles
 from motorlake.schema import DATE_SCHEMA, PRICE_SCHEMA, VEHICLE_COLUMNS, VEHICLE_SCHEMA
 from motorlake.sources.storage import Storage
 from motorlake.sources.tables import table_path
+from motorlake.star.facts import Facts
 
-
-class Statistic(NamedTuple):
-    """A figure over a group of facts: a SQL aggregate, or a quantile of the price in reais."""
-
-    aggregate: str | None = None
-    fraction: float | None = None
-
-
-ROWS = Statistic("count(*)")
-VEHICLES = Statistic("count(DISTINCT vehicle_key)")
-CODES = Statistic("count(DISTINCT codigo)")
-BRANDS = Statistic("count(DISTINCT nome_marca)")
-LOWEST = Statistic("min(valor_centavos) / 100")
-HIGHEST = Statistic("max(valor_centavos) / 100")
-Q1 = Statistic(fraction=0.25)
-MEDIAN = Statistic(fraction=0.5)
-Q3 = Statistic(fraction=0.75)
-
-QUARTILES = {"q1_brl": Q1, "median_brl": MEDIAN, "q3_brl": Q3}
-PRICE_RANGE = {"min_brl": LOWEST, **QUARTILES, "max_brl": HIGHEST}
+_BYTES_PER_PRICE = 24
 
 
 @dataclass(frozen=True)
@@ -45,8 +26,8 @@ class Star:
     ``dates`` holds the selected months. Both have one row per month and can be broadcast.
     Prices without a month or a vehicle are not facts, and repeated prices all count.
 
-    The sizes on disk, if known, allow shortcuts for small tables. ``audited`` says that no
-    vehicle has two prices in a month, so that none can be a hot key.
+    The sizes on disk, if known, allow shortcuts for small tables. For large ones a plan is chosen
+    after a short look at the data, unless ``probe`` is off.
     """
 
     calendar: DataFrame
@@ -55,12 +36,10 @@ class Star:
     prices: DataFrame
     vehicle_bytes: int | None = None
     price_bytes: int | None = None
-    audited: bool = False
+    probe: bool = True
 
     @classmethod
-    def read(
-        cls, spark: SparkSession, dates: str, vehicles: str, prices: str, audited: bool = False
-    ) -> Self:
+    def read(cls, spark: SparkSession, dates: str, vehicles: str, prices: str) -> Self:
         """Open the three tables at the given paths."""
         calendar = spark.read.schema(DATE_SCHEMA).parquet(dates)
         storage = Storage(spark, prices)
@@ -71,7 +50,6 @@ class Star:
             prices=spark.read.schema(PRICE_SCHEMA).parquet(prices),
             vehicle_bytes=storage.size_bytes(vehicles),
             price_bytes=storage.size_bytes(prices),
-            audited=audited,
         )
 
     def sliced(
@@ -97,40 +75,47 @@ class Star:
                 raise ValueError(f"Cannot slice by {name}.")
         return replace(self, dates=dates, vehicles=vehicles, prices=prices)
 
-    def facts(self, months: DataFrame | None = None) -> DataFrame:
+    def facts(self, months: DataFrame | None = None) -> Facts:
         """Prices with the columns of their vehicle and of each matching row of ``months``.
 
         ``months`` is derived from the calendar and defaults to the selected dates.
         """
-        months = self.dates if months is None else months
-        return self.with_vehicles(self.prices.join(F.broadcast(months), "date_key"))
+        prices = self.prices.join(F.broadcast(self.dates if months is None else months), "date_key")
+        return self._with_vehicles(prices, lambda: self._fits(self.price_bytes))
 
-    def closing_facts(self) -> DataFrame:
-        """The facts of the last selected month, whose key is pushed into the scan."""
-        return self.with_vehicles(self.prices.where(F.col("date_key") == last_key(self.dates)))
+    def undated_facts(self) -> Facts:
+        """All prices that have a vehicle, whether the date table has their month or not."""
+        return self._with_vehicles(self.prices, lambda: self._fits(self.price_bytes))
 
-    def with_vehicles(self, prices: DataFrame) -> DataFrame:
-        """Add the vehicle's columns to prices, dropping those without a vehicle.
+    def closing_facts(self) -> Facts:
+        """The facts of the last selected month."""
+        return self._last_month_of(self.dates)
 
-        Spark broadcasts the vehicles if their files are small enough. Otherwise the join
-        shuffles, and vehicles with very many prices are salted.
-        """
-        evenly_spread = self.audited or fits_in_memory(prices.sparkSession, self.vehicle_bytes)
-        hot = [] if evenly_spread else find_hot_keys(prices, ["vehicle_key"])
-        return salted_join(prices, self.vehicles, ["vehicle_key"], hot, nulls_match=False)
-
-    def summarize(self, facts: DataFrame, by: Sequence[str], **figures: Statistic) -> DataFrame:
-        """Exact statistics of each group of ``facts``, in columns named by the keywords."""
-        parts = []
-        plain = [f"{s.aggregate} AS {name}" for name, s in figures.items() if s.aggregate]
-        if plain:
-            parts.append(facts.groupBy(*by).agg(*map(F.expr, plain)))
-        fractions = {name: s.fraction for name, s in figures.items() if not s.aggregate}
-        if fractions:
-            small = fits_in_memory(facts.sparkSession, self.price_bytes)
-            parts.append(exact_quantiles(facts, by, "valor_centavos", fractions, small))
-        columns = (f"{name} / 100 AS {name}" if name in fractions else name for name in figures)
-        return side_by_side(parts, by).selectExpr(*by, *columns)
+    def latest_facts(self) -> Facts:
+        """The facts of the latest month that has prices, whether the date table has it or not."""
+        return self._last_month_of(self.prices)
+
+    def _last_month_of(self, table: DataFrame) -> Facts:
+        """The month's key is a scalar subquery, which Spark pushes into the Parquet scan."""
+        prices = self.prices.where(F.col("date_key") == table.selectExpr("max(date_key)").scalar())
+
+        @cache
+        def are_few() -> bool:
+            if self._fits(self.price_bytes):
+                return True
+            return self.probe and self._fits(prices.count() * _BYTES_PER_PRICE)
+
+        return self._with_vehicles(prices, are_few)
+
+    def _with_vehicles(self, prices: DataFrame, are_few: Callable[[], bool]) -> Facts:
+        """Spark broadcasts vehicles whose files are small. Otherwise hot vehicles are salted."""
+        may_skew = self.probe and not self._fits(self.vehicle_bytes)
+        hot = find_hot_keys(prices, ["vehicle_key"]) if may_skew else []
+        rows = salted_join(prices, self.vehicles, ["vehicle_key"], hot, nulls_match=False)
+        return Facts(rows, are_few)
+
+    def _fits(self, size_bytes: int | None) -> bool:
+        return fits_in_memory(self.prices.sparkSession, size_bytes)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
@@ -139,11 +124,6 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star.read(spark, *(table_path(data_dir, name) for name in tables))
 
 
-def last_key(rows: DataFrame) -> Column:
-    """The greatest ``date_key`` of a table, as a scalar subquery."""
-    return rows.selectExpr("max(date_key)").scalar()
-
-
 def _is_one_of(column: Column, chosen: Any) -> Column:
     values = list(chosen) if isinstance(chosen, list | tuple | set) else [chosen]
     listed = column.isin([value for value in values if value is not None])

@@ -1,11 +1,8 @@
 """Dimensions, audits and views over the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from motorlake.operators.checkpoints import checkpoint
 from motorlake.quality.triage import trusted_rows
-from motorlake.schema import PERIOD
 from motorlake.session import concurrently
 from motorlake.sources.landing import is_price_file
 from motorlake.sources.tables import read_history, read_monthly
@@ -43,13 +40,8 @@ def vehicle_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_key_remap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's surrogate key before and after a rebuild with the landed months."""
     history, landed = trusted_history_and_files(spark, data_dir)
-    old_vehicles, old_months = concurrently(
-        spark,
-        lambda: dimensions.vehicle_dimension(history),
-        lambda: checkpoint(history.select(*PERIOD).distinct()),
-    )
-    new_rows = landed.join(F.broadcast(old_months), list(PERIOD), "left_anti")
-    return dimensions.remap_keys(old_vehicles, new_rows)
+    old_vehicles, old_months = dimensions.vehicles_and_months(history)
+    return dimensions.remap_keys(old_vehicles, dimensions.outside_months(landed, old_months))
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """The analytical views that the catalog offers over the star."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.periods import month_labels, period_start
 from motorlake.operators.numbering import first_rows
 from motorlake.schema import PERIOD, VEHICLE_COLUMNS
-from motorlake.star.model import CODES, HIGHEST, LOWEST, MEDIAN, ROWS, VEHICLES, Star, last_key
+from motorlake.star.facts import CODES, HIGHEST, LOWEST, MEDIAN, ROWS, VEHICLES
+from motorlake.star.model import Star
 
 _MARKET = {
     "rows": ROWS,
@@ -20,7 +23,7 @@ def enriched_prices(star: Star) -> DataFrame:
     """Every fact with the attributes of its month and its vehicle."""
     labels = month_labels()
     months = star.dates.withColumns({"data_referencia": period_start(), **labels})
-    return star.facts(months).select(
+    return star.facts(months).rows.select(
         "date_key",
         "vehicle_key",
         "data_referencia",
@@ -34,7 +37,8 @@ def enriched_prices(star: Star) -> DataFrame:
 def market_by_month(star: Star) -> DataFrame:
     """Volume, coverage and median price of every month with facts."""
     return (
-        star.summarize(star.facts(), ["date_key"], **_MARKET)
+        star.facts()
+        .summarize(["date_key"], **_MARKET)
         .join(F.broadcast(star.dates), "date_key")
         .select("date_key", period_start().alias("data_referencia"), *PERIOD, *_MARKET)
     )
@@ -42,22 +46,24 @@ def market_by_month(star: Star) -> DataFrame:
 
 def latest_brands(star: Star) -> DataFrame:
     """Breadth and price range of every brand in the latest month that has prices."""
-    return star.summarize(
-        _latest_facts(star), ["nome_marca"], **_MARKET, min_price_brl=LOWEST, max_price_brl=HIGHEST
+    return star.latest_facts().summarize(
+        ["nome_marca"], **_MARKET, min_price_brl=LOWEST, max_price_brl=HIGHEST
     )
 
 
 def latest_fuels(star: Star) -> DataFrame:
     """Share and median price of every fuel in the latest month that has prices."""
     fuel = ["nome_combustivel", "sigla_combustivel"]
-    return star.summarize(
-        _latest_facts(star), fuel, rows=ROWS, distinct_vehicles=VEHICLES, median_price_brl=MEDIAN
-    ).select(*fuel, "rows", "distinct_vehicles", _percent_of_rows(), "median_price_brl")
+    fuels = star.latest_facts().summarize(
+        fuel, rows=ROWS, distinct_vehicles=VEHICLES, median_price_brl=MEDIAN
+    )
+    return fuels.select(*fuel, "rows", "distinct_vehicles", _percent_of_rows(), "median_price_brl")
 
 
 def market_by_type(star: Star) -> DataFrame:
     """Share, coverage and median price of every vehicle type over all prices."""
-    return star.summarize(star.with_vehicles(star.prices), ["tipo_veiculo"], **_MARKET).select(
+    types = star.undated_facts().summarize(["tipo_veiculo"], **_MARKET)
+    return types.select(
         "tipo_veiculo",
         "rows",
         "distinct_vehicles",
@@ -69,13 +75,14 @@ def market_by_type(star: Star) -> DataFrame:
 
 def dearest_brands(star: Star, count: int = 20) -> DataFrame:
     """The brands with the highest median price in the latest month that has prices."""
-    brands = star.summarize(_latest_facts(star), ["nome_marca"], **_MARKET)
+    brands = star.latest_facts().summarize(["nome_marca"], **_MARKET)
     dearest = first_rows(brands, [F.desc("median_price_brl"), "nome_marca"], count, "place")
     return dearest.select("nome_marca", "place", *_MARKET)
 
 
 def register_views(star: Star) -> list[str]:
-    """Offer the star's three tables and the five analytical views to SQL; copies no data."""
+    """Offer the star's three tables and the five analytical views to SQL; reads no rows."""
+    star = replace(star, probe=False)
     views = {
         "dim_date": star.dates.withColumns(month_labels()),
         "dim_vehicle": star.vehicles,
@@ -91,10 +98,6 @@ def register_views(star: Star) -> list[str]:
     return list(views)
 
 
-def _latest_facts(star: Star) -> DataFrame:
-    return star.with_vehicles(star.prices.where(F.col("date_key") == last_key(star.prices)))
-
-
 def _percent_of_rows() -> Column:
     """The window runs over the finished summary: one row per fuel or per type."""
     return F.round(100 * F.col("rows") / F.sum("rows").over(Window.partitionBy()), 2).alias("pct")

@@ -6,6 +6,8 @@ can arrive at any time. Every job aggregates before it shuffles, so a hot key co
 any other.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,7 +114,7 @@ def keep_market_totals(prices: DataFrame, root: str, star: Star) -> DataFrame:
     totals = StreamTable(prices.sparkSession, root, schema)
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        facts = star.with_vehicles(rows.join(F.broadcast(star.dates), "date_key"))
+        facts = replace(star, prices=rows).facts().rows
         so_far = totals.history().where(F.col("batch") == batch - 1).drop("batch")
         sums = (
             so_far.unionByName(facts.selectExpr(*as_totals))

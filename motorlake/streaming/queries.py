@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.lake.layout import SILVER, empty_lake
 from motorlake.lake.silver import read_store
-from motorlake.schema import SILVER_SCHEMA
+from motorlake.schema import BRONZE_SCHEMA, PRICE_SCHEMA, SILVER_SCHEMA
 from motorlake.session import work_folder
-from motorlake.sources.tables import read_history, read_monthly, read_snapshots
+from motorlake.sources.tables import read_monthly, table_path
 from motorlake.star.model import read_star
 from motorlake.streaming import jobs
 from motorlake.streaming.ingest import ingest_arrivals
 from motorlake.streaming.replay import replay, replay_arrivals
 
+_SNAPSHOT_SCHEMA = f"release_id bigint, asset_name string, {BRONZE_SCHEMA}"
+
 
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver that results from the monthly files arriving in waves, with restarts between."""
@@ -23,30 +25,29 @@ def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of a price row in the overlapping snapshots, once."""
-    return jobs.keep_distinct_rows(*_stream_and_root(read_snapshots(spark, data_dir)))
+    rows = replay(spark, table_path(data_dir, "release_rows"), _SNAPSHOT_SCHEMA)
+    return jobs.keep_distinct_rows(rows, work_folder(spark, "distinct-rows"))
 
 
 def stream_latest_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's latest labels and price, after the history has streamed in."""
-    return jobs.keep_latest_vehicles(*_stream_and_root(read_history(spark, data_dir)))
+    rows = replay(spark, table_path(data_dir, "bronze_history"), BRONZE_SCHEMA)
+    return jobs.keep_latest_vehicles(rows, work_folder(spark, "latest-vehicles"))
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's breaches of the row rules, after its rows have streamed in."""
-    return jobs.keep_quality_counts(*_stream_and_root(read_snapshots(spark, data_dir)))
+    rows = replay(spark, table_path(data_dir, "release_rows"), _SNAPSHOT_SCHEMA)
+    return jobs.keep_quality_counts(rows, work_folder(spark, "quality-counts"))
 
 
 def stream_collision_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grains on which the landing folder's rows contradict each other."""
-    return jobs.keep_collisions(*_stream_and_root(read_monthly(spark, data_dir)))
+    rows = replay(spark, table_path(data_dir, "bronze_monthly"), BRONZE_SCHEMA)
+    return jobs.keep_collisions(rows, work_folder(spark, "collisions"))
 
 
 def stream_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and price totals per month and type, after the prices have streamed in."""
-    star = read_star(spark, data_dir)
-    return jobs.keep_market_totals(*_stream_and_root(star.prices), star)
-
-
-def _stream_and_root(table: DataFrame) -> tuple[DataFrame, str]:
-    folder = work_folder(table.sparkSession, "stream")
-    return replay(table, f"{folder}/arrivals"), f"{folder}/table"
+    prices = replay(spark, table_path(data_dir, "star_prices"), PRICE_SCHEMA)
+    return jobs.keep_market_totals(prices, work_folder(spark, "totals"), read_star(spark, data_dir))

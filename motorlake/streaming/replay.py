@@ -1,26 +1,28 @@
-"""Replay a stored table as a stream, to backfill a streaming job from data at rest."""
+"""Replay stored tables as streams, to backfill a streaming job from data at rest."""
 
 from collections.abc import Iterator
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlake.lake.layout import MONTHLY, Lake
+from motorlake.session import work_folder
 from motorlake.sources.landing import write_deliveries
 from motorlake.streaming.runtime import watch_folder
 
 
-def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Write all ``rows`` unchanged into a new folder, and stream its files in some batches.
+def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
+    """Stream all rows of the Parquet table at ``path`` in about ``batches`` batches.
 
-    Rows are dealt to files by hash, so they arrive in no particular order of months.
+    A table is streamed from where it lies. Only one with too few files is first cut into more.
     """
-    spark = rows.sparkSession
-    lot = F.pmod(F.xxhash64(*rows.columns), batches)
-    rows.withColumn("lot", lot).write.partitionBy("lot").parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, rows.schema, ceil(files / batches))
+    table = spark.read.schema(schema).parquet(path)
+    if len(table.inputFiles()) < batches:
+        path = work_folder(spark, "replay")
+        table.write.option("maxRecordsPerFile", ceil(table.count() / (4 * batches))).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    return watch_folder(spark, path, schema, ceil(len(table.inputFiles()) / batches))
 
 
 def replay_arrivals(lake: Lake, rows: DataFrame, waves: int = 2) -> Iterator[list[str]]:
