@@ -1,5 +1,7 @@
 """Bronze: the publisher's rows as they were delivered."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from motorlake.sources.landing import PERIOD_SCHEMA, read_snapshot, write_delive
 from motorlake.sources.releases import assess_snapshots, latest_month
 from motorlake.sources.storage import literal_path
 
+_HISTORY_NAME = re.compile(r"history_([0-9]{4})_([0-9]{2})\.parquet")
+
 
 def land_files(lake: Lake, rows: DataFrame) -> None:
     """Put the rows of each ``file_name`` into the landing folder, as a file of that name."""
@@ -45,12 +49,17 @@ def promote_snapshot(
     return verdicts
 
 
+def newest_history(lake: Lake) -> int:
+    """The latest release month among the snapshots named ``history_YYYY_MM.parquet``."""
+    names = (_HISTORY_NAME.fullmatch(name) for name in lake.storage.names(lake.path(HISTORY)))
+    if months := [int(name[1] + name[2]) for name in names if name]:
+        return max(months)
+    raise IncompleteLakeError(f"There is no history snapshot in {lake.path(HISTORY)}.")
+
+
 def read_promoted(lake: Lake, release_month: int) -> DataFrame:
     """The history snapshot of a release month."""
-    name = _history_name(release_month)
-    if not lake.has(name):
-        raise IncompleteLakeError(f"There is no history snapshot at {lake.path(name)}.")
-    return read_snapshot(lake.spark, lake.path(name))
+    return read_snapshot(lake.spark, lake.path(_history_name(release_month)))
 
 
 def history_watermark(lake: Lake) -> int | None:

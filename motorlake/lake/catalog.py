@@ -68,7 +68,8 @@ def reconcile(spark: SparkSession) -> DataFrame:
         F.max(period_key()).alias("silver_last_period"),
     )
     gold = dates.agg(
-        F.min(period_key()).alias("gold_first_period"), F.max(period_key()).alias("gold_last_period")
+        F.min(period_key()).alias("gold_first_period"),
+        F.max(period_key()).alias("gold_last_period"),
     )
     return side_by_side([silver, gold, audit_keys(star)]).selectExpr(
         "*",

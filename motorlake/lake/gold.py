@@ -47,7 +47,7 @@ def open_star(lake: Lake) -> Star:
     """The published star; stops if one of its tables is missing."""
     if missing := [table for table in STAR_TABLES if not lake.has(table)]:
         raise IncompleteLakeError(f"The star lacks tables: {', '.join(missing)}")
-    return Star.read(lake.spark, *map(lake.path, STAR_TABLES), audited=True)
+    return Star.read(lake.spark, *map(lake.path, STAR_TABLES))
 
 
 def build_star(lake: Lake, overwrite: bool = False) -> StarBuild:
@@ -72,7 +72,8 @@ def build_star(lake: Lake, overwrite: bool = False) -> StarBuild:
         audit = audit_keys(Star.read(lake.spark, *map(staging.path, STAR_TABLES))).first()
         _require_sound(audit, silver_rows=sum(row.rows for row in partitions))
         staging.publish(GOLD, replace=True)
-    build = StarBuild(audit.date_rows, audit.vehicle_rows, audit.fact_rows, min(months), max(months))
+    sizes = audit.date_rows, audit.vehicle_rows, audit.fact_rows
+    build = StarBuild(*sizes, first_period=min(months), last_period=max(months))
     _log.info("Published the star: %s", build)
     return build
 

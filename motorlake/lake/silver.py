@@ -8,12 +8,15 @@ folder exists, and whatever a stopped load left behind is replaced by the next o
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import accumulate
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from motorlake.errors import AlreadyStoredError, IncompleteLakeError, IntegrityError
-from motorlake.functions.periods import list_months
+from motorlake.functions.periods import list_months, period_key
 from motorlake.lake.layout import DUPLICATES, GOLD, OUTDATED, QUARANTINE, SILVER, Lake
 from motorlake.operators.checkpoints import small_table
 from motorlake.operators.grouping import side_by_side
@@ -24,10 +27,21 @@ from motorlake.sources.storage import Staging, Storage
 # Each store, with the ledger column that counts its rows.
 STORE_COUNTS = {SILVER: "silver_rows", QUARANTINE: "quarantine_rows", DUPLICATES: "duplicate_rows"}
 _AUDITS = (QUARANTINE, DUPLICATES)
-_ROWS_PER_TASK = 5_000_000
+_MOST_ROWS_PER_TASK = 10_000_000
+_FEWEST_ROWS_PER_FILE = 50_000
 _MONTH_FOLDER = "concat(if(mes_referencia BETWEEN 0 AND 9, '0', ''), mes_referencia)"
 
 
+class SizedRows(NamedTuple):
+    """Rows for a store, and about how many each month key has; None stands for no valid month.
+
+    The sizes only spread the writing evenly over tasks.
+    """
+
+    rows: DataFrame
+    month_sizes: Mapping[int | None, int]
+
+
 def stored_months(lake: Lake) -> list[int]:
     """The keys of the months that Silver holds, oldest first, from its folders alone."""
     months = []
@@ -47,25 +61,21 @@ def refuse_stored(lake: Lake, months: Sequence[int]) -> None:
         raise AlreadyStoredError(f"Silver already holds {list_months(taken)}; ask for overwrite.")
 
 
-def write_months(
-    lake: Lake, stores: Mapping[str, DataFrame], row_counts: Mapping[str, int] | None = None
-) -> None:
+def write_months(lake: Lake, stores: Mapping[str, SizedRows]) -> None:
     """Write rows into the named stores, replacing the months they belong to and no others.
 
     A replaced month also loses its earlier audit rows. All audit rows of one call carry the same
-    ``dq_processed_at``. ``file_name`` is null for rows of the history snapshot. ``row_counts``,
-    where known, only choose how the writing is spread.
+    ``dq_processed_at``. ``file_name`` is null for rows of the history snapshot.
     """
     processed_at = F.lit(datetime.now(UTC))
     with lake.staging() as staging:
         writes = []
-        for store, rows in stores.items():
+        for store, (rows, month_sizes) in stores.items():
             added = {} if "file_name" in rows.columns else {"file_name": F.expr("string(NULL)")}
             if store in _AUDITS:
                 added["dq_processed_at"] = processed_at
-            by_month = _spread_by_month(rows.withColumns(added), (row_counts or {}).get(store))
-            writer = by_month.write.partitionBy("year", "month")
-            writes.append(partial(writer.parquet, staging.path(store)))
+            writer = _spread_by_month(rows.withColumns(added), month_sizes).write
+            writes.append(partial(writer.partitionBy("year", "month").parquet, staging.path(store)))
         concurrently(lake.spark, *writes)
         # Marked first, so that a stop between this load and the next star is not forgotten.
         if lake.has(GOLD) and not lake.has(OUTDATED):
@@ -148,12 +158,32 @@ def count_stored(lake: Lake, stores: Sequence[str] = tuple(STORE_COUNTS)) -> Dat
     return side_by_side(parts, ["date_key"]).where("silver_rows > 0").fillna(0, counts)
 
 
-def _spread_by_month(rows: DataFrame, row_count: int | None) -> DataFrame:
-    """Bring each month's rows together, into one file if few and evenly split if many."""
-    rows = rows.selectExpr("*", "ano_referencia AS year", f"{_MONTH_FOLDER} AS month")
-    if row_count is not None and row_count <= _ROWS_PER_TASK:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "year", "month")
-    return rows.hint("rebalance", "year", "month")
+def _spread_by_month(rows: DataFrame, month_sizes: Mapping[int | None, int]) -> DataFrame:
+    """Cut the rows, in month order, into tasks of equal size.
+
+    Small months share a task and get one file each; a large month is split over many.
+    """
+    spark = rows.sparkSession
+    sizes = sorted((month or 0, size) for month, size in month_sizes.items() if size)
+    total = sum(size for _, size in sizes)
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(total / _MOST_ROWS_PER_TASK))
+    starts = accumulate((size for _, size in sizes), initial=0)
+    shares = (
+        {
+            "_month": month,
+            "_first_task": start * tasks // total,
+            "_tasks": min(ceil(size * tasks / total), ceil(size / _FEWEST_ROWS_PER_FILE)),
+        }
+        for (month, size), start in zip(sizes, starts, strict=False)
+    )
+    plan = small_table(spark, shares, "_month int, _first_task int, _tasks int")
+    return (
+        rows.withColumn("_month", F.coalesce(period_key(), F.lit(0)))
+        .join(F.broadcast(plan), "_month", "left")
+        .repartitionById(tasks, F.expr("_first_task + pmod(hash(source_index), _tasks)"))
+        .drop(*plan.columns)
+        .selectExpr("*", "ano_referencia AS year", f"{_MONTH_FOLDER} AS month")
+    )
 
 
 def _publish_months(lake: Lake, staging: Staging) -> None:

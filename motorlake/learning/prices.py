@@ -126,4 +126,5 @@ def _linear_part(slopes: dict[str, float]) -> Column:
 
 def _add_effect(rows: DataFrame, column: str, label: str, level: Measured, sign: int) -> DataFrame:
     found = lookup(rows, level.table, [label], "left", level.size_bytes)
-    return found.withColumn(column, F.expr(f"{column} + {sign} * coalesce(effect, 0)")).drop("effect")
+    shifted = F.expr(f"{column} + {sign} * coalesce(effect, 0)")
+    return found.withColumn(column, shifted).drop("effect")

@@ -31,5 +31,5 @@ def at_each_level(rows: DataFrame, path: Sequence[str], level: str = "level") ->
     several steps, and that tells a subtotal from a null attribute.
     """
     levels = ", ".join(str(depth) for depth in range(len(path) + 1))
-    shown = {name: F.expr(f"if({level} > {depth}, {name}, NULL)") for depth, name in enumerate(path)}
+    shown = {name: F.expr(f"if({level} > {i}, {name}, NULL)") for i, name in enumerate(path)}
     return rows.selectExpr("*", f"explode(array({levels})) AS {level}").withColumns(shown)

@@ -1,6 +1,5 @@
 """Build a whole lake from one history snapshot."""
 
-import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -11,9 +10,7 @@ from motorlake.lake.bronze import promote_snapshot, read_promoted
 from motorlake.lake.catalog import refresh_catalog
 from motorlake.lake.gold import build_star, refuse_stored_star
 from motorlake.lake.layout import Lake
-from motorlake.plans.loads import HistoryReview
-
-_log = logging.getLogger(__name__)
+from motorlake.plans.loads import CheckedHistory
 
 
 @dataclass(frozen=True)
@@ -46,22 +43,21 @@ def bootstrap(
     """
     if not overwrite:
         refuse_stored_star(lake)
-    review = HistoryReview(history)
-    trusted = [row.date_key for row in review.months if row.silver_rows]
+    checked = CheckedHistory(history)
+    trusted = [row.date_key for row in checked.months if row.silver_rows]
     outcome = Bootstrap(
-        status=_status([row.date_key for row in review.months], trusted, release_month),
-        bronze_rows=review.totals.bronze_rows,
-        duplicate_rows=review.totals.duplicate_rows,
-        quarantine_rows=review.totals.quarantine_rows,
-        silver_rows=review.totals.silver_rows,
+        status=_status([row.date_key for row in checked.months], trusted, release_month),
+        bronze_rows=checked.totals["bronze_rows"],
+        duplicate_rows=checked.totals["duplicate_rows"],
+        quarantine_rows=checked.totals["quarantine_rows"],
+        silver_rows=checked.totals["silver_rows"],
         first_period=min(trusted, default=None),
         last_period=max(trusted, default=None),
-        failed_rules=review.totals.failed_rules,
+        failed_rules=checked.failed_rules,
     )
     if outcome.status != "ok":
-        _log.error("The history was refused: %s", outcome)
         return outcome
-    review.load(lake, overwrite)
+    checked.load(lake, overwrite)
     star = build_star(lake, overwrite)
     refresh_catalog(lake)
     return replace(

@@ -8,16 +8,22 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from motorlake.functions.periods import list_months, period_key
 from motorlake.lake.layout import DUPLICATES, QUARANTINE, SILVER, Lake
-from motorlake.lake.silver import STORE_COUNTS, refuse_stored, stored_months, write_months
+from motorlake.lake.silver import (
+    STORE_COUNTS,
+    SizedRows,
+    refuse_stored,
+    stored_months,
+    write_months,
+)
 from motorlake.operators.checkpoints import checkpoint
+from motorlake.quality.rules import RULES
 from motorlake.quality.triage import Triage, failed_rules
 from motorlake.schema import PERIOD
-from motorlake.session import concurrently
 from motorlake.sources.landing import BLOCKING_STATUSES, is_price_file, take_stock
 
 _log = logging.getLogger(__name__)
@@ -32,10 +38,10 @@ class Load:
     failure: str | None = None
 
 
-class HistoryReview:
+class CheckedHistory:
     """A history snapshot checked as one, with its account per year and month.
 
-    ``months`` holds the account's rows for valid months, oldest first.
+    ``months`` holds the counts of the valid months, oldest first, and ``totals`` those of all rows.
     """
 
     def __init__(self, bronze: DataFrame) -> None:
@@ -45,30 +51,28 @@ class HistoryReview:
             .withColumn("date_key", period_key())
             .withColumn("blocks_load", F.expr("date_key IS NOT NULL AND silver_rows = 0"))
         )
-        counts = [name for name, kind in self.account.dtypes if kind == "bigint"]
-        sums = self.account.selectExpr(*(f"coalesce(try_sum({n}), 0) AS {n}" for n in counts))
-        self.totals, months = concurrently(
-            bronze.sparkSession,
-            sums.withColumn("failed_rules", failed_rules()).first,
-            self.account.where("date_key IS NOT NULL").collect,
-        )
-        self.months = sorted(months, key=lambda row: row.date_key)
+        counts = ["bronze_rows", *STORE_COUNTS.values(), *(rule.column for rule in RULES)]
+        by_key = self.account.groupBy("date_key").agg(*(F.sum(n).alias(n) for n in counts))
+        self._by_key = by_key.collect()
+        self.months = sorted((row for row in self._by_key if row.date_key), key=_month_of)
+        self.totals = {name: sum(row[name] for row in self._by_key) for name in counts}
+        self.failed_rules = "|".join(rule.id for rule in RULES if self.totals[rule.column])
 
     def load(self, lake: Lake, overwrite: bool = False) -> Load:
         """Write all months, or none if a valid month would be left without a trusted row."""
-        if blocked := [row.date_key for row in self.months if row.blocks_load]:
+        if blocked := [row.date_key for row in self.months if not row.silver_rows]:
             return Load(self.account, failure=f"No trusted rows in {list_months(blocked)}.")
         if not self.months:
             return Load(self.account, failure="The history has no trusted rows.")
         months = tuple(row.date_key for row in self.months)
         if not overwrite:
             refuse_stored(lake, months)
-        _write(lake, self.triage, [self.totals])
-        _log.info("Loaded %d months; failed rules: %s", len(months), self.totals.failed_rules)
+        _write(lake, self.triage, self._by_key, F.lit(True))
+        _log.info("Loaded %d months; failed rules: %s", len(months), self.failed_rules)
         return Load(self.account, months)
 
 
-class FileReview:
+class CheckedFiles:
     """Price files, each checked alone, with one row of account per file.
 
     ``files`` holds the account's rows, oldest month first. All files share one pass over the data.
@@ -97,7 +101,7 @@ class FileReview:
                 status.alias("status"),
             )
         )
-        self.files = sorted(self.account.collect(), key=lambda row: (row.date_key or 0, row[0]))
+        self.files = sorted(self.account.collect(), key=_month_of)
 
     def load(self, lake: Lake, overwrite: bool = False) -> Load:
         """Write the months oldest first, up to the first file without a trusted row.
@@ -119,7 +123,8 @@ class FileReview:
         if not overwrite:
             refuse_stored(lake, months)
         if files:
-            _write(lake, self.triage, files, [row.file_name for row in files])
+            names = [row.file_name for row in files]
+            _write(lake, self.triage, files, F.col("file_name").isin(names))
         for row in files:
             _log.info("Loaded %s", row)
         return months
@@ -127,12 +132,12 @@ class FileReview:
 
 def load_history(lake: Lake, bronze: DataFrame, overwrite: bool = False) -> Load:
     """Backfill Silver and the audit stores from a history snapshot."""
-    return HistoryReview(bronze).load(lake, overwrite)
+    return CheckedHistory(bronze).load(lake, overwrite)
 
 
 def load_files(lake: Lake, deliveries: DataFrame, overwrite: bool = False) -> Load:
     """Load monthly files, given as rows with a ``file_name``; strays are ignored."""
-    return FileReview(deliveries).load(lake, overwrite)
+    return CheckedFiles(deliveries).load(lake, overwrite)
 
 
 def load_pending(lake: Lake) -> Load | None:
@@ -156,18 +161,20 @@ def reprocess_months(lake: Lake, deliveries: DataFrame, overwrite: bool = False)
     held = stored_months(lake)
     stock = take_stock(deliveries).where("date_key IS NOT NULL AND status <> 'shared_month'")
     again = [row.file_name for row in stock.collect() if row.date_key in held]
-    review = FileReview(deliveries.where(F.col("file_name").isin(again)))
-    sound = [row for row in review.files if row.status == "ok"]
-    return Load(review.account, review.write(lake, sound, overwrite))
+    checked = CheckedFiles(deliveries.where(F.col("file_name").isin(again)))
+    sound = [row for row in checked.files if row.status == "ok"]
+    return Load(checked.account, checked.write(lake, sound, overwrite))
 
 
-def _write(
-    lake: Lake, triage: Triage, account: Sequence[Row], file_names: list[str] | None = None
-) -> None:
-    counts = {store: sum(row[name] for row in account) for store, name in STORE_COUNTS.items()}
+def _write(lake: Lake, triage: Triage, account: Sequence[Row], chosen: Column) -> None:
+    """Write the ``chosen`` rows to those stores for which the account counts any."""
     outputs = {SILVER: triage.silver, QUARANTINE: triage.quarantine, DUPLICATES: triage.duplicates}
-    stores = {store: rows for store, rows in outputs.items() if counts[store]}
-    if file_names is not None:
-        chosen = F.col("file_name").isin(file_names)
-        stores = {store: rows.where(chosen) for store, rows in stores.items()}
-    write_months(lake, stores, counts)
+    stores = {}
+    for store, count in STORE_COUNTS.items():
+        if sizes := {row.date_key: row[count] for row in account if row[count]}:
+            stores[store] = SizedRows(outputs[store].where(chosen), sizes)
+    write_months(lake, stores)
+
+
+def _month_of(row: Row) -> int:
+    return row.date_key or 0

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlake.errors import IncompleteLakeError, IntakeError
+from motorlake.functions.periods import period_key
 from motorlake.lake import bronze, catalog, gold, registry, silver
 from motorlake.lake.layout import FACTS, SILVER, Lake, empty_lake
 from motorlake.operators.checkpoints import checkpoint, small_table
@@ -156,8 +157,9 @@ def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose Silver holds the history's trusted rows."""
     lake = empty_lake(spark)
     history = read_history(spark, data_dir)
-    trusted, at_most = concurrently(spark, lambda: trusted_rows(history), history.count)
-    silver.write_months(lake, {SILVER: trusted}, {SILVER: at_most})
+    volumes = history.groupBy(period_key()).count()
+    trusted, sizes = concurrently(spark, lambda: trusted_rows(history), volumes.collect)
+    silver.write_months(lake, {SILVER: silver.SizedRows(trusted, dict(sizes))})
     return lake
 
 

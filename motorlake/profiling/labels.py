@@ -37,7 +37,7 @@ def conflicting_brands(bronze: DataFrame) -> DataFrame:
 
 def conflicting_models(bronze: DataFrame, count: int = 50) -> DataFrame:
     """The first entries of the list of codes with several model names, commonest name first."""
-    names = _uses_where_several(bronze, "nome_modelo").select("codigo", "nome_modelo", "occurrences")
+    names = _uses_where_several(bronze, "nome_modelo").drop("first_year", "last_year")
     return first_rows(names, ["codigo", F.desc("occurrences"), "nome_modelo"], count, "place")
 
 

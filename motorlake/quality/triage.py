@@ -212,9 +212,8 @@ def _silver(
         .unionByName(undisputed.selectExpr(*columns))
         .where(f"NOT {_FUEL} AND NOT {rules.BREAKS_A_ROW_RULE}")
         .selectExpr("row_id AS source_index", *scope, *content)
-        .withColumns(
-            {"ano_modelo": F.col("ano_modelo").try_cast("bigint"), "data_referencia": period_start()}
-        )
+        .withColumn("ano_modelo", F.col("ano_modelo").try_cast("bigint"))
+        .withColumn("data_referencia", period_start())
     )
 
 

@@ -28,9 +28,9 @@ def heat_map(star: Star) -> DataFrame:
     Subtotals and ``all_fuels`` are medians of the facts, not of other cells.
     """
     path = ["tipo_veiculo", "nome_marca", "nome_modelo"]
-    row = [*path, "level"]
-    facts = star.closing_facts().with_subtotals(path).with_subtotals(["nome_combustivel"], "by_fuel")
-    cells = facts.summarize([*row, "nome_combustivel"], price=MEDIAN)
+    row, column = [*path, "level"], ["nome_combustivel"]
+    facts = star.closing_facts().with_subtotals(path).with_subtotals(column, "column_level")
+    cells = facts.summarize([*row, *column], price=MEDIAN)
     return cells.groupBy(*row).agg(
         *(
             F.max(F.when(F.col("nome_combustivel").eqNullSafe(fuel), F.col("price"))).alias(name)

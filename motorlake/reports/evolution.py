@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.periods import in_time_buckets
+from motorlake.operators.grouping import stack
 from motorlake.star.facts import BRANDS, CODES, MEDIAN, PRICE_RANGE, VEHICLES
 from motorlake.star.model import Star
 
@@ -39,15 +40,14 @@ def period_ends(star: Star) -> DataFrame:
 
 def compound_inflation(dates: DataFrame, rates: DataFrame) -> DataFrame:
     """Inflation compounded over every year, quarter and month, and over all ``dates``."""
-    return (
-        in_time_buckets(with_rates(dates, rates), with_total=True)
-        .groupBy(*_BUCKET)
-        .agg(
-            F.count("*").alias("months"),
-            F.count("ipca_mensal_pct").alias("months_with_rate"),
-            (F.product(1 + F.col("ipca_mensal_pct")) - 1).alias("accumulated"),
-        )
+    months = with_rates(dates, rates)
+    figures = (
+        F.count("*").alias("months"),
+        F.count("ipca_mensal_pct").alias("months_with_rate"),
+        (F.product(1 + F.col("ipca_mensal_pct")) - 1).alias("accumulated"),
     )
+    total = months.agg(*figures).withColumn("grain", F.lit("Total"))
+    return stack([in_time_buckets(months).groupBy(*_BUCKET).agg(*figures), total])
 
 
 def real_medians(star: Star, rates: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ _FOLDER = "report_model"
 _TABLES = ("dates", "vehicles", "prices", "inflation")
 
 
-def refresh_report_model(star: Star, inflation: DataFrame, root: str) -> None:
-    """Write the model's four tables and let them replace ``root/report_model`` together."""
+def refresh_report_model(star: Star, inflation: DataFrame, root: str) -> str:
+    """Write the model's four tables and let them replace the earlier ones; return their folder."""
     vehicle_captions = {
         "tipo_veiculo": F.initcap("tipo_veiculo"),
         "marca_modelo": F.concat("nome_marca", F.lit(" | "), "nome_modelo"),
@@ -36,6 +36,7 @@ def refresh_report_model(star: Star, inflation: DataFrame, root: str) -> None:
         writes = (partial(t.write.parquet, path) for t, path in zip(tables, paths, strict=True))
         concurrently(spark, *writes)
         staging.publish(_FOLDER, replace=True)
+    return f"{root}/{_FOLDER}"
 
 
 def read_report_facts(spark: SparkSession, root: str) -> DataFrame:

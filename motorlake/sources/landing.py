@@ -24,6 +24,7 @@ _PREFIX, _SUFFIX = "prices_", ".parquet"
 # Reads the period of a file whether it was written with 32-bit or 64-bit integers.
 PERIOD_SCHEMA = "ano_referencia bigint, mes_referencia bigint"
 BLOCKING_STATUSES = ("bad_period", "shared_month")
+_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def monthly_file_name(month: int, qualifier: str = "") -> str:
@@ -106,14 +107,15 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def write_deliveries(rows: DataFrame, folder: str) -> dict[str, str]:
     """Write the rows of each ``file_name`` apart, below a new folder; map the names to paths."""
-    rows.withColumn("file_name", F.url_encode("file_name")).write.partitionBy("file_name").parquet(
-        folder
-    )
-    return {
-        unquote_plus(unquote(entry.removeprefix("file_name="))): f"{folder}/{entry}"
-        for entry in Storage(rows.sparkSession, folder).names(folder)
-        if entry.startswith("file_name=")
-    }
+    encoded = rows.withColumn("file_name", F.url_encode("file_name"))
+    encoded.write.partitionBy("file_name").parquet(folder)
+    paths = {}
+    for entry in Storage(rows.sparkSession, folder).names(folder):
+        column, _, value = entry.partition("=")
+        if column == "file_name":
+            name = "" if value == _EMPTY_PARTITION_VALUE else unquote_plus(unquote(value))
+            paths[name] = f"{folder}/{entry}"
+    return paths
 
 
 class LandingFolder:
@@ -134,7 +136,7 @@ class LandingFolder:
 
     def add(self, name: str, written_at: str) -> None:
         """Move a finished delivery in. Its name is encoded, so it cannot point elsewhere."""
-        entry = quote(name, safe="") if name.strip(".") else name.replace(".", "%2E")
+        entry = quote(name, safe="") if name.strip(".") else f"unnamed{name}"
         self._storage.move(written_at, f"{self.path}/{entry}")
 
     def periods(self) -> DataFrame:
@@ -160,6 +162,8 @@ class LandingFolder:
         Each file's own columns are checked. Files with the same schema share one scan.
         """
         paths = self.price_files()
+        if unknown := [name for name in names if name not in paths]:
+            raise IntakeError(f"No such price files in {self.path}: {', '.join(unknown)}")
         probes = (partial(self._spark.read.parquet, paths[name]) for name in names)
         alike = defaultdict(list)
         for name, rows in zip(names, concurrently(self._spark, *probes), strict=True):

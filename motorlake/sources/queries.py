@@ -46,7 +46,7 @@ def source_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Bronze row's position in its file, from 0; the history is one nameless file."""
     history = tables.read_history(spark, data_dir).withColumn("layer", F.lit("historical"))
     monthly = tables.read_monthly(spark, data_dir).withColumn("layer", F.lit("monthly"))
-    rows = stack([history.select("layer", "row_id"), monthly.select("layer", "row_id", "file_name")])
+    rows = stack([history, monthly]).select("layer", "row_id", "file_name")
     return position_by_id(rows, ["layer", "file_name"], "row_id", "row_position")
 
 

@@ -54,7 +54,7 @@ class Storage:
         """Rename ``source`` to ``target``, which must not exist."""
         destination = self._path(target)
         self._files.mkdirs(destination.getParent())
-        if self._files.exists(destination) or not self._files.rename(self._path(source), destination):
+        if self.exists(target) or not self._files.rename(self._path(source), destination):
             raise LakeError(f"Could not move {source} to {target}.")
 
 

@@ -89,7 +89,9 @@ def top_brands_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.dearest_brands(read_star(spark, data_dir))
 
 
-def ad_hoc_catalog_sql(spark: SparkSession, data_dir: str, sql: str = ABOVE_MARKET_SQL) -> DataFrame:
+def ad_hoc_catalog_sql(
+    spark: SparkSession, data_dir: str, sql: str = ABOVE_MARKET_SQL
+) -> DataFrame:
     """Register the star's tables and views, and run ``sql`` against them."""
     views.register_views(read_star(spark, data_dir))
     return spark.sql(sql)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motorlake.lake.layout import Lake
 from motorlake.lake.silver import stored_months
-from motorlake.plans.loads import FileReview
+from motorlake.plans.loads import CheckedFiles
 from motorlake.sources.landing import PERIOD_SCHEMA, delivery_name, is_price_file
 from motorlake.streaming.runtime import drain, watch_folder
 
@@ -16,13 +16,14 @@ _log = logging.getLogger(__name__)
 _PROGRESS = "_progress/silver_ingest"
 
 
-def ingest_arrivals(lake: Lake, files_per_batch: int | None = None) -> None:
+def ingest_arrivals(lake: Lake, files_per_batch: int | None = None) -> list[int]:
     """Load every price file that has arrived since the last call, each exactly once.
 
     A file is skipped if it does not hold exactly one valid month, has no trusted row, or comes
     after another file of its month. A batch that is run again finds its months loaded and skips
-    them, so a restart neither loses nor repeats a file.
+    them, so a restart neither loses nor repeats a file. Returns the keys of the loaded months.
     """
+    before = set(stored_months(lake))
     lake.storage.make_folder(lake.landing.path)
     rows = watch_folder(
         lake.spark, lake.landing.path, f"row_id bigint, {PERIOD_SCHEMA}", files_per_batch
@@ -31,6 +32,7 @@ def ingest_arrivals(lake: Lake, files_per_batch: int | None = None) -> None:
         {"file_name": delivery_name(), "landed_at": F.col("_metadata.file_modification_time")}
     ).where(is_price_file())
     drain(arrivals, lake.path(_PROGRESS), lambda batch, _: _ingest(lake, batch))
+    return [month for month in stored_months(lake) if month not in before]
 
 
 def _ingest(lake: Lake, arrivals: DataFrame) -> None:
@@ -41,16 +43,17 @@ def _ingest(lake: Lake, arrivals: DataFrame) -> None:
         F.expr("min(ano_referencia * 100 + mes_referencia) AS a_month"),
     )
     in_order = sorted(files.collect(), key=lambda f: (f.first_row_id, f.landed_at, f.file_name))
-    names = [file.file_name for file in in_order if file.a_month not in loaded]
+    in_folder = lake.landing.price_files()
+    names = [f.file_name for f in in_order if f.file_name in in_folder and f.a_month not in loaded]
     if not names:
         return
     # The rules compare rows across a file, of which a batch may hold only some parts. So the
     # files are read again whole, each with the columns it really has.
-    review = FileReview(lake.landing.read(names))
+    checked = CheckedFiles(lake.landing.read(names))
     chosen = {}
-    for file in sorted(review.files, key=lambda row: names.index(row.file_name)):
+    for file in sorted(checked.files, key=lambda row: names.index(row.file_name)):
         if file.date_key is None or not file.silver_rows or file.date_key in chosen:
             _log.warning("Skipped %s", file)
         else:
             chosen[file.date_key] = file
-    review.write(lake, list(chosen.values()))
+    checked.write(lake, list(chosen.values()))

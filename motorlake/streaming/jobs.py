@@ -8,7 +8,7 @@ any other.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from motorlake.functions.periods import period_key
@@ -87,13 +87,16 @@ def keep_collisions(bronze_rows: DataFrame, root: str) -> DataFrame:
     collisions = StreamTable(spark, root, _collisions(variants.history()).schema)
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        variants.write(_variants(rows).sortWithinPartitions(*PERIOD), batch)
-        known = variants.history()
+        seen = Observation()
+        arrived = _variants(rows).observe(seen, F.collect_set("date_key").alias("months"))
+        variants.write(arrived.sortWithinPartitions("date_key"), batch)
+        known = variants.history().where(F.col("date_key").isin(seen.get["months"]))
         touched = known.where(F.col("batch") == batch).select(*GRAIN).distinct()
         collisions.write(_collisions(lookup(known, touched, GRAIN, "left_semi")), batch)
 
     drain(bronze_rows, collisions.progress, on_batch)
-    return collisions.current(GRAIN).withColumn("ano_modelo", F.col("ano_modelo").try_cast("bigint"))
+    grains = collisions.current(GRAIN)
+    return grains.withColumn("ano_modelo", F.col("ano_modelo").try_cast("bigint"))
 
 
 def keep_market_totals(prices: DataFrame, root: str, star: Star) -> DataFrame:
@@ -147,7 +150,9 @@ def _drain_into(changes: DataFrame, root: str) -> StreamTable:
 
 def _variants(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SOURCE_COLUMNS).agg(
-        F.expr("count(*) AS rows"), F.expr("min(row_id) AS first_row_id")
+        F.expr("count(*) AS rows"),
+        F.expr("min(row_id) AS first_row_id"),
+        F.coalesce(period_key(), F.lit(0)).alias("date_key"),
     )
 
 

@@ -3,7 +3,8 @@
 import math
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -32,7 +33,8 @@ def local_session() -> SparkSession:
     spark = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
+        .config("spark.default.parallelism", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -42,13 +44,26 @@ def local_session() -> SparkSession:
 
 
 @contextmanager
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Let no table count as small, so that jobs take the paths they take on a cluster."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set(key, before)
+
+
+def as_if_large(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let no table count as small, so that jobs take the paths they take on a cluster."""
+    return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
