@@ -17,6 +17,11 @@ def is_merged_asset(name: Column) -> Column:
     return name.rlike("(?i)merged")
 
 
+def tidy_spaces(label: Column) -> Column:
+    """A label without outer white space, and with single spaces between its words."""
+    return F.trim(F.regexp_replace(label, r"\p{IsWhite_Space}+", " "))
+
+
 def fold_label(label: Column | str) -> Column:
     """A label without what spellings differ in: case, accents, punctuation and word order."""
     letters = F.translate(F.regexp_replace(F.lower(label), r"\p{M}", ""), _ACCENTED, _PLAIN)

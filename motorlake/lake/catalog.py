@@ -17,9 +17,10 @@ from motorlake.lake.layout import CATALOG, Lake
 from motorlake.lake.silver import read_silver
 from motorlake.operators.checkpoints import small_table
 from motorlake.operators.grouping import side_by_side
+from motorlake.session import concurrently
 from motorlake.star.integrity import KEY_FAULTS, audit_keys
 from motorlake.star.model import Star
-from motorlake.star.views import register_views
+from motorlake.star.views import ANALYTICAL_VIEWS, TABLE_VIEWS, VIEWS, register_views
 
 _log = logging.getLogger(__name__)
 
@@ -38,13 +39,15 @@ def refresh_catalog(lake: Lake) -> DataFrame:
 
     Returns the one row of the reconciliation. If it fails, the lake is left without a catalog.
     """
-    views = _register(lake)
-    outcome = reconcile(lake.spark).first()
+    star = _register_tables(lake)
+    outcome, _ = concurrently(
+        lake.spark, reconcile(lake.spark).first, lambda: register_views(star, ANALYTICAL_VIEWS)
+    )
     with lake.staging() as staging:
         if failures := _failures(outcome):
             staging.archive(CATALOG)
             raise IntegrityError(" ".join(failures))
-        record = {"views": views, "reconciliation": outcome.asDict()}
+        record = {"views": [SILVER_VIEW, *VIEWS], "reconciliation": outcome.asDict()}
         staging.write_text(staging.path(CATALOG), json.dumps(record, indent=2))
         staging.publish(CATALOG, replace=True)
     _log.info("Verified the catalog: %s", outcome)
@@ -55,7 +58,8 @@ def open_catalog(lake: Lake) -> list[str]:
     """Register the views of a verified lake in the session, and return their names."""
     if not lake.has(CATALOG):
         raise IncompleteLakeError(f"{lake.root} has no verified catalog; run the lake first.")
-    return _register(lake)
+    register_views(_register_tables(lake), ANALYTICAL_VIEWS)
+    return [SILVER_VIEW, *VIEWS]
 
 
 def reconcile(spark: SparkSession) -> DataFrame:
@@ -79,10 +83,11 @@ def reconcile(spark: SparkSession) -> DataFrame:
     )
 
 
-def _register(lake: Lake) -> list[str]:
+def _register_tables(lake: Lake) -> Star:
     star = open_star(lake)
     read_silver(lake).createOrReplaceTempView(SILVER_VIEW)
-    return [SILVER_VIEW, *register_views(star)]
+    register_views(star, TABLE_VIEWS)
+    return star
 
 
 def _failures(outcome: Row) -> list[str]:

@@ -5,6 +5,7 @@ and then renamed into place, its Silver folder last. So a month counts as loaded
 folder exists, and whatever a stopped load left behind is replaced by the next one.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -50,7 +51,7 @@ def stored_months(lake: Lake) -> list[int]:
         if not (year.isdigit() and month.isdigit() and 1 <= int(month) <= 12):
             raise IntegrityError(f"Silver has a partition that is no month: {partition}")
         months.append(int(year) * 100 + int(month))
-    if twice := {month for month in months if months.count(month) > 1}:
+    if twice := [month for month, folders in Counter(months).items() if folders > 1]:
         raise IntegrityError(f"Silver stores months twice: {list_months(twice)}")
     return sorted(months)
 

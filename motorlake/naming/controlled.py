@@ -5,6 +5,9 @@ accents, punctuation or word order. They are also the same name if one is a slip
 they occur under the same code, have the same numbers and are at most two edits apart. Likeness
 alone is not enough, since different brands can have similar names, and a shared code alone is not
 either, since a model can really be renamed. The controlled name is the commonest spelling.
+
+A model that has one word more or less than the usual model of its code is taken for a rewording.
+That holds for this code only, because elsewhere the word may be what tells two models apart.
 """
 
 from collections.abc import Sequence
@@ -12,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.functions.text import WELL_FORMED_CODE, fold_label
+from motorlake.functions.text import WELL_FORMED_CODE, fold_label, tidy_spaces
 from motorlake.operators.checkpoints import checkpoint
 from motorlake.operators.components import connected_components
 from motorlake.operators.joins import join_on, lookup, with_group_totals
@@ -20,26 +23,25 @@ from motorlake.quality.rules import GRAIN_RULE
 from motorlake.schema import GRAIN, SOURCE_COLUMNS
 
 _NAME = ("nome_marca", "nome_modelo")
+_ENTRY = ("codigo", *_NAME)
 _MAX_EDITS = 2
 # Short words such as trim levels ('GL', 'GLS') differ by an edit or two and mean other things.
 _MIN_MISSPELT_LETTERS = 6
 
 
 def controlled_names(bronze: DataFrame) -> DataFrame:
-    """One row per published brand and model, with its rows and its two controlled names.
+    """One row per code, brand and model as published, with its rows and controlled names.
 
     Models are only ever merged within a controlled brand.
     """
     uses = checkpoint(
         bronze.where("nome_marca IS NOT NULL AND nome_modelo IS NOT NULL")
-        .groupBy("codigo", *_NAME)
+        .groupBy(*_ENTRY)
         .agg(F.expr("count(*) AS rows"))
     )
     branded = checkpoint(_control(uses, "nome_marca", "controlled_brand", within=[]))
     named = _control(branded, "nome_modelo", "controlled_model", within=["controlled_brand"])
-    return named.groupBy(*_NAME, "controlled_brand", "controlled_model").agg(
-        F.expr("sum(rows) AS rows")
-    )
+    return _undo_rewordings(named).select(*_ENTRY, "controlled_brand", "controlled_model", "rows")
 
 
 def spelling_collisions(quarantine: DataFrame, names: DataFrame) -> DataFrame:
@@ -47,13 +49,13 @@ def spelling_collisions(quarantine: DataFrame, names: DataFrame) -> DataFrame:
 
     Adds the controlled names, and ``kept_index``: the first row of the grain.
     """
-    mapping = names.select(*_NAME, "controlled_brand", "controlled_model")
+    mapping = names.select(*_ENTRY, "controlled_brand", "controlled_model")
     collided = quarantine.where(F.col("dq_reasons").contains(GRAIN_RULE.id))
     others = [name for name in SOURCE_COLUMNS if name not in (*GRAIN, *_NAME)]
     meaning = f"struct(controlled_brand, controlled_model, dq_reasons, {', '.join(others)})"
     return (
         with_group_totals(
-            lookup(collided, mapping, _NAME, "left"),
+            lookup(collided, mapping, _ENTRY, "left"),
             GRAIN,
             F.expr(f"min({meaning}) = max({meaning}) AS agree"),
             F.expr("min(source_index) AS kept_index"),
@@ -78,8 +80,8 @@ def releasable_rows(quarantine: DataFrame, names: DataFrame) -> DataFrame:
 def names_with_effect(quarantine: DataFrame, names: DataFrame) -> DataFrame:
     """The name mapping, with the number of quarantined rows that each entry helps to resolve."""
     names = checkpoint(names)
-    resolved = spelling_collisions(quarantine, names).groupBy(*_NAME).count()
-    return join_on(names, resolved, _NAME, "left").selectExpr(
+    resolved = spelling_collisions(quarantine, names).groupBy(*_ENTRY).count()
+    return join_on(names, resolved, _ENTRY, "left").selectExpr(
         *names.columns,
         "nome_marca <> controlled_brand OR nome_modelo <> controlled_model AS changed",
         "coalesce(count, 0) AS resolved_rows",
@@ -97,7 +99,7 @@ def _control(uses: DataFrame, label: str, controlled: str, within: Sequence[str]
         grouped.groupBy("component", label)
         .agg(F.expr("sum(rows) AS rows"))
         .groupBy("component")
-        .agg(F.expr(f"min_by({label}, struct(-rows, {label})) AS {controlled}"))
+        .agg(tidy_spaces(F.expr(f"min_by({label}, struct(-rows, {label}))")).alias(controlled))
     )
     return lookup(grouped, commonest, ["component"]).drop("form", "component")
 
@@ -107,14 +109,13 @@ def _slips(folded: DataFrame, within: Sequence[str]) -> DataFrame:
     code = ["codigo", *within]
     forms = folded.where(WELL_FORMED_CODE).groupBy(*code, "form").agg(F.expr("sum(rows) AS rows"))
     usual = F.expr("min_by(form, struct(-rows, form)) AS usual")
-    only_in = "array_join(array_except(split({}.text, ' '), split({}.text, ' ')), ' ')"
     return (
         with_group_totals(forms, code, usual)
         .selectExpr(
             "form AS a",
             "usual AS b",
-            f"{only_in.format('form', 'usual')} AS written",
-            f"{only_in.format('usual', 'form')} AS meant",
+            f"{_words_only_in('form.text', 'usual.text')} AS written",
+            f"{_words_only_in('usual.text', 'form.text')} AS meant",
         )
         .where(
             f"length(meant) >= {_MIN_MISSPELT_LETTERS}"
@@ -123,3 +124,18 @@ def _slips(folded: DataFrame, within: Sequence[str]) -> DataFrame:
         )
         .select("a", "b")
     )
+
+
+def _undo_rewordings(named: DataFrame) -> DataFrame:
+    folded = named.withColumn("text", fold_label("controlled_model"))
+    usual = "min_by(struct(controlled_model, text), struct(-rows, controlled_model)) AS usual"
+    added, dropped = _words_only_in("text", "usual.text"), _words_only_in("usual.text", "text")
+    one_word_apart = F.expr(f"trim(concat({added}, ' ', {dropped}))").rlike(r"\A\p{L}+\z")
+    reworded = F.expr(WELL_FORMED_CODE) & one_word_apart
+    model = F.when(reworded, F.col("usual.controlled_model")).otherwise(F.col("controlled_model"))
+    code = ["codigo", "controlled_brand"]
+    return with_group_totals(folded, code, F.expr(usual)).withColumn("controlled_model", model)
+
+
+def _words_only_in(text: str, other: str) -> str:
+    return f"array_join(array_except(split({text}, ' '), split({other}, ' ')), ' ')"

@@ -1,18 +1,20 @@
 """Reliable checkpoints, with the measured size that broadcast decisions rest on."""
 
 from collections.abc import Iterable, Mapping
+from threading import Thread
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from motorlake.schema import quoted
-from motorlake.session import shared_folder
+from motorlake.session import shared_folder, work_folder
 
 _FIELD_BYTES = 8
+_OBSERVATION_WAIT_SECONDS = 2
 
 
 class Measured(NamedTuple):
@@ -29,6 +31,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``rows`` and compute aggregates over all of them in the same pass."""
+    seen = Observation()
+    table = checkpoint(rows.observe(seen, *totals))
+    # Observations travel as listener events, which a busy cluster may drop. Rather than wait for
+    # ever, take the totals from the checkpoint.
+    observed: dict[str, Any] = {}
+    waiting = Thread(target=lambda: observed.update(seen.get), daemon=True)
+    waiting.start()
+    waiting.join(_OBSERVATION_WAIT_SECONDS)
+    return table, observed or table.agg(*totals).first().asDict()
+
+
+def written_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: slower to set up, and far cheaper for a large table."""
+    path = work_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint ``rows`` and take its size in the same pass."""
     widths = [f"{_FIELD_BYTES * (len(rows.columns) + 1)}L"]
@@ -37,10 +59,9 @@ def measure(rows: DataFrame) -> Measured:
             widths.append(f"coalesce(octet_length({quoted(name)}), 0)")
         elif kind.startswith(("array", "map", "struct")):
             widths.append(f"coalesce(octet_length(to_json({quoted(name)})), 0)")
-    seen = Observation()
     size = F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS size_bytes")
-    table = checkpoint(rows.observe(seen, F.expr("count(*) AS rows"), size))
-    return Measured(table, **seen.get)
+    table, totals = checkpoint_with_totals(rows, F.expr("count(*) AS rows"), size)
+    return Measured(table, **totals)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

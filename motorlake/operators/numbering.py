@@ -44,7 +44,7 @@ def position_by_id(rows: DataFrame, group: Sequence[str], row_id: str, name: str
     rows = rows.withColumns(
         {"_group": F.struct(*group), "_block": F.shiftright(row_id, _BLOCK_BITS)}
     )
-    blocks = (
+    blocks = checkpoint(
         rows.groupBy("_group", "_block")
         .agg(F.count("*").alias("_rows"))
         .withColumn("_region", F.shiftright("_block", _REGION_BITS))

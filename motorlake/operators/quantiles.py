@@ -20,7 +20,8 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group, the quantiles of an integer column, interpolated at position (n - 1) * p.
 
-    ``fractions`` maps each output column to its p; null values are ignored.
+    ``fractions`` maps each output column to its p. Null values are ignored, and ``value_count``
+    counts the others.
 
     Spark's ``percentile`` holds all distinct values of a group in one task's memory, so it is
     used only if the caller has checked that the whole input is small. Otherwise a histogram
@@ -29,9 +30,9 @@ def exact_quantiles(
     """
     rows = rows.selectExpr(*keys, f"{value} AS _value").where("_value IS NOT NULL")
     if small_input:
-        wanted = ", ".join(f"{p}D" for p in fractions.values())
-        found = rows.groupBy(*keys).agg(F.expr(f"percentile(_value, array({wanted})) AS _found"))
-        return found.selectExpr(*keys, *(f"_found[{i}] AS {n}" for i, n in enumerate(fractions)))
+        quantiles = f"percentile(_value, array({', '.join(f'{p}D' for p in fractions.values())}))"
+        found = (f"{quantiles}[{place}] AS {name}" for place, name in enumerate(fractions))
+        return rows.groupBy(*keys).agg(F.expr("count(*) AS value_count"), *map(F.expr, found))
 
     positions = {name: f"((_total - 1) * {p}D)" for name, p in fractions.items()}
     bucket = [*keys, "_bucket"]
@@ -42,7 +43,8 @@ def exact_quantiles(
     running = F.sum("_rows").over(Window.partitionBy(*bucket).orderBy("_value"))
     ranked = join_on(values, targets, bucket).withColumn("_through", F.col("_before") + running)
     return ranked.groupBy(*keys).agg(
-        *(F.expr(f"{_interpolated(position)} AS {name}") for name, position in positions.items())
+        F.expr("coalesce(max(_total), 0) AS value_count"),
+        *(F.expr(f"{_interpolated(position)} AS {name}") for name, position in positions.items()),
     )
 
 

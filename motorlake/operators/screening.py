@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.operators.checkpoints import checkpoint_with_totals
+
 _WORD_BITS = 21
 
 
@@ -23,6 +25,13 @@ def key_filter(hashes: DataFrame) -> DataFrame:
     return hashes.groupBy(_word()).agg(F.expr("bit_or(shiftleft(1L, int(key_hash & 63))) AS _bits"))
 
 
+def stored_key_filter(hashes: DataFrame) -> tuple[DataFrame, float]:
+    """The filter, checkpointed for repeated use, and the share of other keys it lets through."""
+    bits_set = F.expr("coalesce(sum(bit_count(_bits)), 0) AS bits")
+    words, totals = checkpoint_with_totals(key_filter(hashes), bits_set)
+    return words, totals["bits"] / (64 << _WORD_BITS)
+
+
 def screen(rows: DataFrame, words: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add column ``flag``, which is false only if the row's key is not in the filter."""
     return (

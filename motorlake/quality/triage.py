@@ -7,7 +7,8 @@ the columns, such as ``file_name``, within whose values rows are compared with e
 A row can only be a copy or a collision if its grain is crowded, that is, occurs more than once.
 Counting 8-byte hashes finds those grains, and only their rows are ever shuffled whole. They are
 then grouped with partial aggregation and never windowed, so a grain or a group of copies may
-hold any share of the table.
+hold any share of the table. Only when crowded grains run into the tens of millions, too many for
+the key filter, are all rows shuffled, and then once.
 """
 
 from collections.abc import Sequence
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 
 from motorlake.errors import SchemaError
 from motorlake.functions.periods import period_start
-from motorlake.operators.checkpoints import checkpoint, measure
+from motorlake.operators.checkpoints import measure, written_table
 from motorlake.operators.grouping import stack
 from motorlake.operators.joins import fits_in_memory, lookup
-from motorlake.operators.screening import key_filter, key_hash, screen
+from motorlake.operators.screening import key_filter, key_hash, screen, stored_key_filter
 from motorlake.quality import rules
 from motorlake.schema import GRAIN, SOURCE_COLUMNS, conform, quoted, require_columns
 from motorlake.session import concurrently
@@ -37,6 +38,7 @@ _RESERVED = {
     "dq_action",
     "dq_processed_at",
 }
+_MOST_FALSE_ALARMS = 0.2
 _FUEL = rules.FUEL_RULE.column
 _GRAIN = rules.GRAIN_RULE.column
 _QUARANTINED = " OR ".join(rule.column for rule in rules.QUARANTINE_RULES)
@@ -45,13 +47,13 @@ _QUARANTINED = " OR ".join(rule.column for rule in rules.QUARANTINE_RULES)
 def trusted_rows(bronze: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The typed Silver rows alone, without the work that the audit outputs need."""
     content = _content_columns(bronze, scope)
-    rows = _flag_across_rows(bronze, scope)
+    rows, _ = _flag_across_rows(bronze, scope)
     return _silver(rows.where("NOT _crowded"), rows.where("_crowded"), scope, content)
 
 
 def crowded_rows(bronze: DataFrame) -> DataFrame:
     """Every row whose grain occurs more than once, and possibly a few others."""
-    words = _crowded_grains(bronze, ())
+    words = key_filter(_crowded_grains(bronze, ()))
     return screen(bronze, words, GRAIN, "_crowded").where("_crowded").drop("_crowded")
 
 
@@ -66,7 +68,9 @@ class Triage:
         self._scope = list(scope)
         self._content = _content_columns(bronze, scope)
         self._bronze = conform(bronze)
-        self._rows = _flag_across_rows(bronze, scope)
+        self._rows, false_alarms = _flag_across_rows(bronze, scope)
+        if false_alarms > _MOST_FALSE_ALARMS:
+            self._rows = written_table(_flag_exactly(self._rows, self._bronze, scope))
         suspects = measure(
             self._rows.where(f"_crowded OR {_FUEL} OR {rules.BREAKS_A_ROW_RULE}")
             .groupBy(*scope, *self._content, "_crowded", _FUEL)
@@ -168,11 +172,15 @@ def _content_columns(bronze: DataFrame, scope: Sequence[str]) -> list[str]:
 
 
 def _crowded_grains(bronze: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return key_filter(bronze.groupBy(key_hash([*GRAIN, *scope])).count().where("count > 1"))
+    hashes = bronze.groupBy(key_hash([*GRAIN, *scope])).agg(F.expr("count(*) AS _on_grain"))
+    return hashes.where("_on_grain > 1")
 
 
-def _flag_across_rows(bronze: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Add ``_crowded`` and the fuel rule's flag, from two narrow passes over the rows."""
+def _flag_across_rows(bronze: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, float]:
+    """Add ``_crowded`` and the fuel rule's flag, from two narrow passes over the rows.
+
+    Also returns the share of lone rows that are needlessly flagged as crowded.
+    """
     bronze = conform(bronze)
     fuel_code = [*scope, "sigla_combustivel"]
     ambiguous = (
@@ -182,13 +190,19 @@ def _flag_across_rows(bronze: DataFrame, scope: Sequence[str]) -> DataFrame:
         .agg(F.expr("count(*) AS _fuel_names"))
         .where("_fuel_names > 1")
     )
-    rows, words = concurrently(
+    rows, (words, false_alarms) = concurrently(
         bronze.sparkSession,
         lambda: lookup(bronze, ambiguous, fuel_code, "left"),
-        lambda: checkpoint(_crowded_grains(bronze, scope)),
+        lambda: stored_key_filter(_crowded_grains(bronze, scope)),
     )
     rows = rows.selectExpr("*", f"_fuel_names IS NOT NULL AS {_FUEL}")
-    return screen(rows, words, [*GRAIN, *scope], "_crowded")
+    return screen(rows, words, [*GRAIN, *scope], "_crowded"), false_alarms
+
+
+def _flag_exactly(rows: DataFrame, bronze: DataFrame, scope: Sequence[str]) -> DataFrame:
+    hashed = rows.select("*", key_hash([*GRAIN, *scope]))
+    found = lookup(hashed, _crowded_grains(bronze, scope), ["key_hash"], "left")
+    return found.withColumn("_crowded", F.col("_on_grain").isNotNull()).drop("key_hash")
 
 
 def _silver(

@@ -1,11 +1,4 @@
-"""Which vehicles and codes the catalogue covers, and how that changes over time.
-
-Distinct counts cannot be added up from months. Instead the facts are reduced once to a row per
-vehicle and year, with a bit for each month in which it has a price. A month, a quarter or any
-part of a year is then a bit mask, and a vehicle is present if the two overlap.
-"""
-
-from collections.abc import Sequence
+"""Which vehicles and codes the catalogue covers, and how that changes over time."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +6,9 @@ from pyspark.sql import functions as F
 from motorlake.functions.periods import in_time_buckets, period_start
 from motorlake.reports.overview import share_of_vehicles
 from motorlake.star.model import Star
+from motorlake.star.presence import MONTH_BIT, count_present, listings
 
 _BUCKET = ("grain", "bucket_start")
-_MONTH_BIT = "shiftleft(1, mes_referencia)"
 
 
 def growth(star: Star) -> DataFrame:
@@ -30,26 +23,21 @@ def growth(star: Star) -> DataFrame:
         .withColumn("steps_back", F.expr("explode(array(0, 1))"))
         .withColumns({"ano_referencia": F.year(earlier), "mes_referencia": F.month(earlier)})
     )
-    listed = (
-        _listed_months(star, star.calendar)
-        .groupingSets(
-            [["ano_referencia", "vehicle_key"], ["ano_referencia", "codigo"]],
-            "ano_referencia",
-            "vehicle_key",
-            "codigo",
-        )
-        .agg(F.expr("bit_or(listed) AS listed"))
+    counts = count_present(
+        listings(star, star.calendar),
+        spans,
+        [*_BUCKET, "steps_back"],
+        vehicles="vehicle_key",
+        codes="codigo",
     )
-    counts = {
-        "vehicles": "count(vehicle_key) FILTER (WHERE steps_back = 0)",
-        "codes": "count(codigo) FILTER (WHERE steps_back = 0)",
-        "previous_vehicles": "nullif(count(vehicle_key) FILTER (WHERE steps_back = 1), 0)",
-        "previous_codes": "nullif(count(codigo) FILTER (WHERE steps_back = 1), 0)",
-    }
     return (
-        _present_in(listed, spans, [*_BUCKET, "steps_back"])
-        .groupBy(*_BUCKET)
-        .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+        counts.groupBy(*_BUCKET)
+        .agg(
+            F.expr("max(vehicles) FILTER (WHERE steps_back = 0) AS vehicles"),
+            F.expr("max(codes) FILTER (WHERE steps_back = 0) AS codes"),
+            F.expr("max(vehicles) FILTER (WHERE steps_back = 1) AS previous_vehicles"),
+            F.expr("max(codes) FILTER (WHERE steps_back = 1) AS previous_codes"),
+        )
         .where("vehicles > 0")
         .selectExpr(
             "*",
@@ -62,19 +50,16 @@ def growth(star: Star) -> DataFrame:
 
 def type_composition(star: Star) -> DataFrame:
     """Each vehicle type's share of the vehicles of every year, quarter and month."""
-    return (
-        _present_in(_listed_months(star, star.dates), in_time_buckets(star.dates), _BUCKET)
-        .groupBy(*_BUCKET, "tipo_veiculo")
-        .agg(F.count("*").alias("vehicles"))
-        .select("*", share_of_vehicles(*_BUCKET))
-    )
+    buckets, by = in_time_buckets(star.dates), ["tipo_veiculo"]
+    types = count_present(listings(star), buckets, _BUCKET, by, vehicles="vehicle_key")
+    return types.select("*", share_of_vehicles(*_BUCKET))
 
 
 def entries_and_exits(star: Star) -> DataFrame:
     """Per month, the vehicles listed, and those that entered, returned or left."""
     by_year = Window.partitionBy("vehicle_key").orderBy("ano_referencia")
     patterns = (
-        _listed_months(star, star.dates)
+        listings(star)
         .withColumn("before", F.lag(F.struct("ano_referencia", "listed")).over(by_year))
         .selectExpr(
             "ano_referencia",
@@ -89,7 +74,7 @@ def entries_and_exits(star: Star) -> DataFrame:
     now = "getbit(listed, mes_referencia) = 1"
     tests = {
         "vehicles": now,
-        "entered": f"{now} AND first_year AND listed % {_MONTH_BIT} = 0",
+        "entered": f"{now} AND first_year AND listed % {MONTH_BIT} = 0",
         "stayed": f"{now} AND getbit(listed, mes_referencia - 1) = 1",
     }
     month_before = Window.orderBy("month_number").rangeBetween(-1, -1)
@@ -112,19 +97,3 @@ def entries_and_exits(star: Star) -> DataFrame:
             "vehicles - previous AS net_change",
         )
     )
-
-
-def _listed_months(star: Star, months: DataFrame) -> DataFrame:
-    """Per vehicle and year, with the vehicle's columns: bit m of ``listed`` stands for month m."""
-    return (
-        star.prices.join(F.broadcast(months), "date_key")
-        .groupBy("vehicle_key", "ano_referencia")
-        .agg(F.expr(f"bit_or({_MONTH_BIT}) AS listed"))
-        .join(star.vehicles, "vehicle_key")
-    )
-
-
-def _present_in(listed: DataFrame, months: DataFrame, span: Sequence[str]) -> DataFrame:
-    """Pair each row with the spans it is listed in. A span's ``months`` lie within one year."""
-    masks = months.groupBy(*span, "ano_referencia").agg(F.expr(f"bit_or({_MONTH_BIT}) AS mask"))
-    return listed.join(F.broadcast(masks), "ano_referencia").where("listed & mask <> 0")

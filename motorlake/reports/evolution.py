@@ -3,13 +3,14 @@
 Windows without a partition run over one row per calendar month.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.periods import in_time_buckets
-from motorlake.operators.grouping import stack
-from motorlake.star.facts import BRANDS, CODES, MEDIAN, PRICE_RANGE, VEHICLES
+from motorlake.operators.grouping import side_by_side, stack
+from motorlake.star.facts import MEDIAN, PRICE_RANGE
 from motorlake.star.model import Star
+from motorlake.star.presence import BREADTH, count_present, listings
 
 _BUCKET = ("grain", "bucket_start")
 
@@ -22,8 +23,9 @@ def median_trend(star: Star) -> DataFrame:
 
 def period_ends(star: Star) -> DataFrame:
     """The market in the last month of every year, quarter and month, beside the latest month."""
-    figures = {"vehicles": VEHICLES, "codes": CODES, "brands": BRANDS, **PRICE_RANGE}
-    monthly = star.facts().summarize(["date_key"], **figures)
+    month = ["date_key"]
+    breadth = count_present(listings(star), star.dates, month, **BREADTH)
+    monthly = side_by_side([breadth, star.facts().summarize(month, **PRICE_RANGE)], month)
     newest_first = Window.orderBy(F.desc("date_key"))
     snapshot = {
         "snapshot_vehicles": F.first("vehicles").over(newest_first),
@@ -34,7 +36,7 @@ def period_ends(star: Star) -> DataFrame:
         in_time_buckets(months)
         .withColumn("as_of_key", F.max("date_key").over(Window.partitionBy(*_BUCKET)))
         .where("date_key = as_of_key")
-        .select(*_BUCKET, "as_of_key", *figures, *snapshot)
+        .select(*_BUCKET, "as_of_key", *BREADTH, *PRICE_RANGE, *snapshot)
     )
 
 
@@ -44,7 +46,7 @@ def compound_inflation(dates: DataFrame, rates: DataFrame) -> DataFrame:
     figures = (
         F.count("*").alias("months"),
         F.count("ipca_mensal_pct").alias("months_with_rate"),
-        (F.product(1 + F.col("ipca_mensal_pct")) - 1).alias("accumulated"),
+        compounded_rate().alias("accumulated"),
     )
     total = months.agg(*figures).withColumn("grain", F.lit("Total"))
     return stack([in_time_buckets(months).groupBy(*_BUCKET).agg(*figures), total])
@@ -129,6 +131,11 @@ def price_jumps(star: Star, factor: float = 1.5) -> DataFrame:
     )
 
 
+def compounded_rate() -> Column:
+    """The aggregate that compounds monthly rates; null if no month has one."""
+    return F.product(1 + F.col("ipca_mensal_pct")) - 1
+
+
 def with_rates(dates: DataFrame, rates: DataFrame) -> DataFrame:
     """Add each month's ``ipca_mensal_pct`` from a table with one rate a month; null if none."""
     return dates.join(F.broadcast(rates), "date_key", "left")

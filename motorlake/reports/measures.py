@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from motorlake.functions.money import price_band
 from motorlake.functions.periods import date_to_key, month_captions, month_labels
 from motorlake.operators.grouping import side_by_side
-from motorlake.reports.evolution import with_rates
+from motorlake.reports.evolution import compounded_rate, with_rates
 from motorlake.schema import VEHICLE_COLUMNS
 from motorlake.star.facts import BRANDS, CODES, MEDIAN, PRICE_RANGE, ROWS, VEHICLES, Statistic
 from motorlake.star.model import Star
@@ -45,11 +45,7 @@ class _Formula(NamedTuple):
 
 _COUNTS = {"vehicles": VEHICLES, "codes": CODES, "brands": BRANDS}
 _FRAMES = {
-    "span": {
-        **_COUNTS,
-        "median_price_brl": MEDIAN,
-        "accumulated_inflation": Statistic("max(cell_inflation)"),
-    },
+    "span": {**_COUNTS, "median_price_brl": MEDIAN},
     "closing": {f"closing_{name}": s for name, s in {**_COUNTS, **PRICE_RANGE}.items()},
     "snapshot": {f"snapshot_{n}": s for n, s in {"vehicles": VEHICLES, **PRICE_RANGE}.items()},
     "previous": {"previous_vehicles": VEHICLES, "previous_codes": CODES},
@@ -60,7 +56,8 @@ _FORMULAS = {
     "vehicles_growth": _Formula("try_divide({0} - {1}, {1})", ("vehicles", "previous_vehicles")),
     "codes_growth": _Formula("try_divide({0} - {1}, {1})", ("codes", "previous_codes")),
 }
-MEASURES = (*_FRAMES["span"], *_FORMULAS, *_FRAMES["closing"], *_FRAMES["snapshot"])
+_INFLATION = "accumulated_inflation"
+MEASURES = (*_FRAMES["span"], _INFLATION, *_FORMULAS, *_FRAMES["closing"], *_FRAMES["snapshot"])
 
 
 def evaluate(
@@ -79,13 +76,10 @@ def evaluate(
     bands = price_band()
     _refuse_unknown("measures", measures, MEASURES)
     _refuse_unknown("attributes", by, [*DATE_ATTRIBUTES, *VEHICLE_COLUMNS, *bands])
+    if _INFLATION in measures and rates is None:
+        raise ValueError(f"{_INFLATION} needs the monthly rates.")
     time_axis = [name for name in by if name in DATE_ATTRIBUTES]
     months = star.dates.withColumns({**month_labels(), **month_captions()})
-    if "accumulated_inflation" in measures:
-        if rates is None:
-            raise ValueError("accumulated_inflation needs the monthly rates.")
-        growth = F.product(1 + F.col("ipca_mensal_pct")).over(Window.partitionBy(*time_axis))
-        months = with_rates(months, rates).withColumn("cell_inflation", growth - 1)
 
     wanted = _statistics_by_frame(measures)
     parts = []
@@ -105,9 +99,18 @@ def evaluate(
         for name in measures
     )
     cells = side_by_side(parts, by).withColumns(snapshot)
+    if _INFLATION in measures:
+        cells = _with_inflation(cells, with_rates(months, rates), time_axis)
     return cells.where("span_rows > 0").selectExpr(*by, *columns)
 
 
+def _with_inflation(cells: DataFrame, months: DataFrame, time_axis: Sequence[str]) -> DataFrame:
+    inflation = months.groupBy(*time_axis).agg(compounded_rate().alias(_INFLATION))
+    if time_axis:
+        return cells.join(F.broadcast(inflation), list(time_axis))
+    return cells.withColumn(_INFLATION, inflation.scalar())
+
+
 def _statistics_by_frame(measures: Sequence[str]) -> dict[str, dict[str, Statistic]]:
     needed = set(measures).union(*(_FORMULAS[n].inputs for n in measures if n in _FORMULAS))
     wanted = defaultdict(dict, span={})

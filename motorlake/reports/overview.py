@@ -4,20 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.money import price_band
-from motorlake.star.facts import BRANDS, CODES, MEDIAN, VEHICLES
+from motorlake.operators.grouping import at_each_level, side_by_side
+from motorlake.star.facts import MEDIAN, VEHICLES
 from motorlake.star.model import Star
+from motorlake.star.presence import BREADTH, count_present, listings
 
 
 def headline_cards(star: Star) -> DataFrame:
     """The four headline figures per month and type; a null type stands for all types."""
-    facts = star.facts().with_subtotals(["tipo_veiculo"])
-    return facts.summarize(
-        ["date_key", "tipo_veiculo"],
-        vehicles=VEHICLES,
-        codes=CODES,
-        brands=BRANDS,
-        median_price_brl=MEDIAN,
-    )
+    month, by = ["date_key"], ["tipo_veiculo"]
+    breadth = count_present(at_each_level(listings(star), by), star.dates, month, by, **BREADTH)
+    medians = star.facts().with_subtotals(by).summarize(month + by, median_price_brl=MEDIAN)
+    return side_by_side([breadth, medians], month + by)
 
 
 def type_mix(star: Star) -> DataFrame:

@@ -1,8 +1,10 @@
 """Read the input tables of a data folder, which holds one ``<name>.parquet`` per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motorlake.schema import conform
+from motorlake.sources.landing import with_row_ids
 
 RELEASE_SCHEMA = (
     "release_id bigint, tag_name string, draft boolean, html_url string, url string,"
@@ -17,8 +19,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the columns that its files really have."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table of price rows with the columns that its files really have, and a ``row_id``.
+
+    A declared schema would turn a missing column into nulls instead of showing it.
+    """
+    return with_row_ids(spark.read.parquet(table_path(data_dir, name)), F.lit(name))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +52,4 @@ def read_inflation_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_prices(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    # A declared schema would turn a missing column into nulls instead of stopping the job.
     return conform(read_as_delivered(spark, data_dir, name), name)

@@ -12,21 +12,25 @@ from motorlake.operators.quantiles import exact_quantiles
 
 
 class Statistic(NamedTuple):
-    """A figure over a group of facts: a SQL aggregate, or a quantile of the price in reais."""
+    """A figure over a group of facts.
 
-    aggregate: str | None = None
+    It counts the ``distinct`` values of a column, or is the price in reais at a ``fraction`` of
+    the way from the lowest to the highest. With neither, it counts the facts.
+    """
+
+    distinct: str | None = None
     fraction: float | None = None
 
 
-ROWS = Statistic("count(*)")
-VEHICLES = Statistic("count(DISTINCT vehicle_key)")
-CODES = Statistic("count(DISTINCT codigo)")
-BRANDS = Statistic("count(DISTINCT nome_marca)")
-LOWEST = Statistic("min(valor_centavos) / 100")
-HIGHEST = Statistic("max(valor_centavos) / 100")
+ROWS = Statistic()
+VEHICLES = Statistic(distinct="vehicle_key")
+CODES = Statistic(distinct="codigo")
+BRANDS = Statistic(distinct="nome_marca")
+LOWEST = Statistic(fraction=0.0)
 Q1 = Statistic(fraction=0.25)
 MEDIAN = Statistic(fraction=0.5)
 Q3 = Statistic(fraction=0.75)
+HIGHEST = Statistic(fraction=1.0)
 
 QUARTILES = {"q1_brl": Q1, "median_brl": MEDIAN, "q3_brl": Q3}
 PRICE_RANGE = {"min_brl": LOWEST, **QUARTILES, "max_brl": HIGHEST}
@@ -49,11 +53,19 @@ class Facts:
 
     def summarize(self, by: Sequence[str], **figures: Statistic) -> DataFrame:
         """One row per group, with each statistic in the column that its keyword names."""
+        fractions = {name: s.fraction for name, s in figures.items() if s.fraction is not None}
+        counts = [f"count(DISTINCT {s.distinct}) AS {n}" for n, s in figures.items() if s.distinct]
         parts = []
-        if plain := [f"{s.aggregate} AS {name}" for name, s in figures.items() if s.aggregate]:
-            parts.append(self.rows.groupBy(*by).agg(*map(F.expr, plain)))
-        if fractions := {name: s.fraction for name, s in figures.items() if not s.aggregate}:
+        if fractions:
             few = self.are_few()
             parts.append(exact_quantiles(self.rows, by, "valor_centavos", fractions, few))
-        columns = (f"{name} / 100 AS {name}" if name in fractions else name for name in figures)
+        elif ROWS in figures.values():
+            counts.append("count(*) AS value_count")
+        if counts:
+            parts.append(self.rows.groupBy(*by).agg(*map(F.expr, counts)))
+        sources = {
+            **{name: "value_count" if s == ROWS else name for name, s in figures.items()},
+            **{name: f"{name} / 100" for name in fractions},
+        }
+        columns = (f"{source} AS {name}" for name, source in sources.items())
         return side_by_side(parts, by).selectExpr(*by, *columns)

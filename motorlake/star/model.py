@@ -75,13 +75,22 @@ class Star:
                 raise ValueError(f"Cannot slice by {name}.")
         return replace(self, dates=dates, vehicles=vehicles, prices=prices)
 
-    def facts(self, months: DataFrame | None = None) -> Facts:
-        """Prices with the columns of their vehicle and of each matching row of ``months``.
+    def prices_in(self, months: DataFrame | None = None) -> DataFrame:
+        """Prices with the columns of each matching row of ``months``.
 
-        ``months`` is derived from the calendar and defaults to the selected dates.
+        ``months`` is derived from the calendar and defaults to the selected dates. Its keys are
+        also handed to the scan of a large table, which then skips the other months.
         """
-        prices = self.prices.join(F.broadcast(self.dates if months is None else months), "date_key")
-        return self._with_vehicles(prices, lambda: self._fits(self.price_bytes))
+        months = self.dates if months is None else months
+        prices = self.prices
+        if self.probe and months is not self.calendar and not self._fits(self.price_bytes):
+            keys = {row.date_key for row in months.select("date_key").collect()}
+            prices = prices.where(F.col("date_key").isin(keys))
+        return prices.join(F.broadcast(months), "date_key")
+
+    def facts(self, months: DataFrame | None = None) -> Facts:
+        """The ``prices_in`` some months, with the columns of their vehicles."""
+        return self._with_vehicles(self.prices_in(months), lambda: self._fits(self.price_bytes))
 
     def undated_facts(self) -> Facts:
         """All prices that have a vehicle, whether the date table has their month or not."""

@@ -1,15 +1,18 @@
 """The analytical views that the catalog offers over the star."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.periods import month_labels, period_start
+from motorlake.operators.grouping import side_by_side
 from motorlake.operators.numbering import first_rows
 from motorlake.schema import PERIOD, VEHICLE_COLUMNS
 from motorlake.star.facts import CODES, HIGHEST, LOWEST, MEDIAN, ROWS, VEHICLES
 from motorlake.star.model import Star
+from motorlake.star.presence import count_present, listings
 
 _MARKET = {
     "rows": ROWS,
@@ -36,9 +39,13 @@ def enriched_prices(star: Star) -> DataFrame:
 
 def market_by_month(star: Star) -> DataFrame:
     """Volume, coverage and median price of every month with facts."""
+    month = ["date_key"]
+    prices = star.facts().summarize(month, rows=ROWS, median_price_brl=MEDIAN)
+    coverage = count_present(
+        listings(star), star.dates, month, distinct_vehicles="vehicle_key", distinct_codes="codigo"
+    )
     return (
-        star.facts()
-        .summarize(["date_key"], **_MARKET)
+        side_by_side([prices, coverage], month)
         .join(F.broadcast(star.dates), "date_key")
         .select("date_key", period_start().alias("data_referencia"), *PERIOD, *_MARKET)
     )
@@ -80,22 +87,26 @@ def dearest_brands(star: Star, count: int = 20) -> DataFrame:
     return dearest.select("nome_marca", "place", *_MARKET)
 
 
-def register_views(star: Star) -> list[str]:
-    """Offer the star's three tables and the five analytical views to SQL; reads no rows."""
+TABLE_VIEWS = {
+    "dim_date": lambda star: star.dates.withColumns(month_labels()),
+    "dim_vehicle": lambda star: star.vehicles,
+    "fct_prices": lambda star: star.prices,
+}
+ANALYTICAL_VIEWS = {
+    "vw_prices_enriched": enriched_prices,
+    "vw_monthly_market_summary": market_by_month,
+    "vw_latest_brand_summary": latest_brands,
+    "vw_latest_fuel_mix": latest_fuels,
+    "vw_vehicle_type_summary": market_by_type,
+}
+VIEWS = TABLE_VIEWS | ANALYTICAL_VIEWS
+
+
+def register_views(star: Star, names: Iterable[str] = tuple(VIEWS)) -> None:
+    """Offer views of the star to the session's SQL, replacing earlier ones; reads no rows."""
     star = replace(star, probe=False)
-    views = {
-        "dim_date": star.dates.withColumns(month_labels()),
-        "dim_vehicle": star.vehicles,
-        "fct_prices": star.prices,
-        "vw_prices_enriched": enriched_prices(star),
-        "vw_monthly_market_summary": market_by_month(star),
-        "vw_latest_brand_summary": latest_brands(star),
-        "vw_latest_fuel_mix": latest_fuels(star),
-        "vw_vehicle_type_summary": market_by_type(star),
-    }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return list(views)
+    for name in names:
+        VIEWS[name](star).createOrReplaceTempView(name)
 
 
 def _percent_of_rows() -> Column:

@@ -8,19 +8,21 @@ any other.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.periods import period_key
 from motorlake.functions.text import is_merged_asset
-from motorlake.operators.joins import lookup
+from motorlake.operators.screening import key_filter, key_hash, screen
 from motorlake.quality.rules import ROW_RULES, with_row_rule_flags
 from motorlake.schema import GRAIN, LABELS, PERIOD, SOURCE_COLUMNS, VEHICLE
 from motorlake.star.model import Star
 from motorlake.streaming.runtime import StreamTable, drain
 
 
-def keep_distinct_rows(snapshot_rows: DataFrame, root: str) -> DataFrame:
+def keep_distinct_rows(
+    snapshot_rows: DataFrame, root: str, state_partitions: int | None = None
+) -> DataFrame:
     """Append each version of a price row once, however many snapshots repeat it.
 
     Unlike ``dropDuplicates``, an aggregate collapses copies before the shuffle. A row is new if
@@ -34,10 +36,12 @@ def keep_distinct_rows(snapshot_rows: DataFrame, root: str) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
-    return _drain_into(first_seen, root).history().drop("batch")
+    return _drain_into(first_seen, root, state_partitions).history().drop("batch")
 
 
-def keep_latest_vehicles(bronze_rows: DataFrame, root: str) -> DataFrame:
+def keep_latest_vehicles(
+    bronze_rows: DataFrame, root: str, state_partitions: int | None = None
+) -> DataFrame:
     """Upsert each vehicle's labels and price of its latest month, and count its rows.
 
     Only complete rows with a valid month and a positive price count. Within a month the first
@@ -57,10 +61,12 @@ def keep_latest_vehicles(bronze_rows: DataFrame, root: str) -> DataFrame:
         )
         .select(*VEHICLE, "winner.*", "observations")
     )
-    return _drain_into(vehicles, root).current(VEHICLE)
+    return _drain_into(vehicles, root, state_partitions).current(VEHICLE)
 
 
-def keep_quality_counts(snapshot_rows: DataFrame, root: str) -> DataFrame:
+def keep_quality_counts(
+    snapshot_rows: DataFrame, root: str, state_partitions: int | None = None
+) -> DataFrame:
     """Upsert, per snapshot, its rows and how many of them break each row rule."""
     snapshot = ("release_id", "asset_name")
     flags = [rule.column for rule in ROW_RULES]
@@ -73,7 +79,7 @@ def keep_quality_counts(snapshot_rows: DataFrame, root: str) -> DataFrame:
             F.expr(f"count_if({' OR '.join(flags)}) AS faulty_rows"),
         )
     )
-    return _drain_into(counts, root).current(snapshot)
+    return _drain_into(counts, root, state_partitions).current(snapshot)
 
 
 def keep_collisions(bronze_rows: DataFrame, root: str) -> DataFrame:
@@ -87,12 +93,14 @@ def keep_collisions(bronze_rows: DataFrame, root: str) -> DataFrame:
     collisions = StreamTable(spark, root, _collisions(variants.history()).schema)
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        seen = Observation()
-        arrived = _variants(rows).observe(seen, F.collect_set("date_key").alias("months"))
-        variants.write(arrived.sortWithinPartitions("date_key"), batch)
-        known = variants.history().where(F.col("date_key").isin(seen.get["months"]))
-        touched = known.where(F.col("batch") == batch).select(*GRAIN).distinct()
-        collisions.write(_collisions(lookup(known, touched, GRAIN, "left_semi")), batch)
+        variants.write(_variants(rows).sortWithinPartitions("date_key"), batch)
+        known = variants.history()
+        arrived = known.where(F.col("batch") == batch)
+        months = [row.date_key for row in arrived.select("date_key").distinct().collect()]
+        # The filter keeps or drops whole grains; reassessing one too many changes nothing.
+        words = key_filter(arrived.select(key_hash(GRAIN)))
+        nearby = screen(known.where(F.col("date_key").isin(months)), words, GRAIN, "touched")
+        collisions.write(_collisions(nearby.where("touched")), batch)
 
     drain(bronze_rows, collisions.progress, on_batch)
     grains = collisions.current(GRAIN)
@@ -142,9 +150,9 @@ def keep_market_totals(prices: DataFrame, root: str, star: Star) -> DataFrame:
     )
 
 
-def _drain_into(changes: DataFrame, root: str) -> StreamTable:
+def _drain_into(changes: DataFrame, root: str, state_partitions: int | None) -> StreamTable:
     table = StreamTable(changes.sparkSession, root, changes.schema)
-    drain(changes, table.progress, table.write)
+    drain(changes, table.progress, table.write, state_partitions)
     return table
 
 

@@ -1,5 +1,7 @@
 """The streaming jobs, fed by replaying the tables of a data folder in several batches."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.lake.layout import SILVER, empty_lake
@@ -10,9 +12,12 @@ from motorlake.sources.tables import read_monthly, table_path
 from motorlake.star.model import read_star
 from motorlake.streaming import jobs
 from motorlake.streaming.ingest import ingest_arrivals
-from motorlake.streaming.replay import replay, replay_arrivals
+from motorlake.streaming.replay import replay, replay_arrivals, state_partitions_for
 
-_SNAPSHOT_SCHEMA = f"release_id bigint, asset_name string, {BRONZE_SCHEMA}"
+_SCHEMAS = {
+    "bronze_history": BRONZE_SCHEMA,
+    "release_rows": f"release_id bigint, asset_name string, {BRONZE_SCHEMA}",
+}
 
 
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,20 +30,17 @@ def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of a price row in the overlapping snapshots, once."""
-    rows = replay(spark, table_path(data_dir, "release_rows"), _SNAPSHOT_SCHEMA)
-    return jobs.keep_distinct_rows(rows, work_folder(spark, "distinct-rows"))
+    return _backfill(jobs.keep_distinct_rows, spark, data_dir, "release_rows")
 
 
 def stream_latest_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's latest labels and price, after the history has streamed in."""
-    rows = replay(spark, table_path(data_dir, "bronze_history"), BRONZE_SCHEMA)
-    return jobs.keep_latest_vehicles(rows, work_folder(spark, "latest-vehicles"))
+    return _backfill(jobs.keep_latest_vehicles, spark, data_dir, "bronze_history")
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's breaches of the row rules, after its rows have streamed in."""
-    rows = replay(spark, table_path(data_dir, "release_rows"), _SNAPSHOT_SCHEMA)
-    return jobs.keep_quality_counts(rows, work_folder(spark, "quality-counts"))
+    return _backfill(jobs.keep_quality_counts, spark, data_dir, "release_rows")
 
 
 def stream_collision_watch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +53,10 @@ def stream_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and price totals per month and type, after the prices have streamed in."""
     prices = replay(spark, table_path(data_dir, "star_prices"), PRICE_SCHEMA)
     return jobs.keep_market_totals(prices, work_folder(spark, "totals"), read_star(spark, data_dir))
+
+
+def _backfill(job: Callable, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Replay a table through a job that keeps state, sized for that table."""
+    path = table_path(data_dir, table)
+    rows = replay(spark, path, _SCHEMAS[table])
+    return job(rows, work_folder(spark, job.__name__), state_partitions_for(spark, path))

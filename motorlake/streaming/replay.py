@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from motorlake.lake.layout import MONTHLY, Lake
 from motorlake.session import work_folder
 from motorlake.sources.landing import write_deliveries
+from motorlake.sources.storage import Storage
 from motorlake.streaming.runtime import watch_folder
 
+_BYTES_PER_STATE_PARTITION = 16 * 2**20
+
 
 def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
     """Stream all rows of the Parquet table at ``path`` in about ``batches`` batches.
@@ -25,6 +28,16 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
     return watch_folder(spark, path, schema, ceil(len(table.inputFiles()) / batches))
 
 
+def state_partitions_for(spark: SparkSession, path: str) -> int:
+    """The session's shuffle partitions, or fewer if the table at ``path`` cannot fill them.
+
+    Spark never merges a stream's state partitions, and commits each one in every batch.
+    """
+    needed = ceil(Storage(spark, path).size_bytes(path) / _BYTES_PER_STATE_PARTITION)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def replay_arrivals(lake: Lake, rows: DataFrame, waves: int = 2) -> Iterator[list[str]]:
     """Land the files of ``rows`` in order of delivery, pausing after each wave of them."""
     files = rows.groupBy("file_name").agg(F.min("row_id").alias("first_row_id")).collect()

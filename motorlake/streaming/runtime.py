@@ -1,6 +1,8 @@
 """What all streaming jobs share: the file source, the start of a query and an idempotent sink."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from motorlake.sources.storage import Staging, Storage
 
-# State grows with the data, so it is kept in RocksDB and not on the executors' heap.
+# State grows with the data, so unless the session says otherwise it is kept in RocksDB.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -16,6 +18,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def watch_folder(
@@ -30,26 +33,45 @@ def watch_folder(
     return reader.parquet(folder)
 
 
-def drain(stream: DataFrame, progress: str, on_batch: Callable[[DataFrame, int], None]) -> None:
+def drain(
+    stream: DataFrame,
+    progress: str,
+    on_batch: Callable[[DataFrame, int], None],
+    state_partitions: int | None = None,
+) -> None:
     """Process all that has arrived since the last call with this ``progress`` folder, then stop.
 
     ``on_batch`` gets the rows that each batch added or changed. After a failure it gets that
-    batch again, under the same number.
+    batch again, under the same number. ``state_partitions`` is fixed by the first call, and
+    defaults to the session's shuffle partitions.
     """
-    settings = stream.sparkSession.conf
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if not settings.get(key, None)}
+    spark = stream.sparkSession
+    settings = {k: v for k, v in _STATE_SETTINGS.items() if not spark.conf.get(k, None)}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    # A query copies the session's settings when it starts.
-    try:
-        for key, value in unset.items():
-            settings.set(key, value)
+    with _while_starting(spark, settings):
         query = writer.trigger(availableNow=True).start(checkpointLocation=progress)
-    finally:
-        for key in unset:
-            settings.unset(key)
     query.awaitTermination()
 
 
+@contextmanager
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts; afterwards they are put back."""
+    with _STARTING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 class StreamTable:
     """A Parquet table that a stream fills with one folder per batch, beside the stream's progress.
 

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from io import StringIO
@@ -76,7 +77,11 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The same columns, types and rows, in any order; floats may differ in their last digits."""
+    """The same columns, types and rows, in any order; floats may differ in their last digits.
+
+    The plan must also be free of cross joins and of Python functions.
+    """
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     actual, expected = result.toArrow(), run_sql(sql, folder)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows

@@ -17,10 +17,12 @@ RIVALS = {
     4: (("Marévia", "Esrtada GL 1.6"), True),
     5: (("Marévia", "Estrada GL 1.8"), False),
     6: (("Marévia", "Estrada GLS 1.6"), False),
-    7: (("Marévia", "Estrada GL 1.6 II"), False),
+    7: (("Marévia", "Estrada GL 1.6 II"), True),
     8: (("Horizonte", "Estrada GL 1.6"), False),
     9: ((None, "Estrada GL 1.6"), False),
 }
+# Names that resemble the usual one, under codes that never had it.
+UNRELATED = {30: ("Marévio", ""), 31: ("Marévia", "Estrada GL 1.6 II")}
 
 
 def named(month, code, name, **changes):
@@ -35,16 +37,21 @@ def quarantine_and_names(spark):
         named(202601, 20, RIVALS[1][0], centavos=1),
         named(202601, 21, RIVALS[1][0]),
         named(202601, 21, USUAL, centavos=0),
-        named(202601, 30, ("Marévio", "")),
+        *(named(202601, code, name) for code, name in UNRELATED.items()),
     ]
     history = bronze(spark, rows)
     return checkpoint(Triage(history).quarantine), checkpoint(controlled_names(history))
 
 
 def test_spellings_are_merged_and_different_names_are_not(quarantine_and_names):
-    mapping = {row[:2]: row[2:4] for row in quarantine_and_names[1].collect()}
-    expected = {name: USUAL if same else name for name, same in RIVALS.values() if name[0]}
-    assert mapping == {USUAL: USUAL, ("Marévio", ""): ("Marévio", ""), **expected}
+    _, names = quarantine_and_names
+    mapping = {(int(row.codigo[:6]), row[1:3]): row[3:5] for row in names.collect()}
+    assert mapping == {
+        **{(code, USUAL): USUAL for code in [*RIVALS, 20, 21]},
+        **{(c, name): USUAL if same else name for c, (name, same) in RIVALS.items() if name[0]},
+        **{(code, RIVALS[1][0]): USUAL for code in (20, 21)},
+        **{(code, name): name for code, name in UNRELATED.items()},
+    }
 
 
 def test_only_grains_that_differ_in_spelling_alone_are_released(quarantine_and_names):
@@ -55,7 +62,7 @@ def test_only_grains_that_differ_in_spelling_alone_are_released(quarantine_and_n
 
 def test_the_mapping_counts_the_rows_it_resolves(quarantine_and_names):
     effect = names_with_effect(*quarantine_and_names).where("resolved_rows > 0")
-    assert values(effect, "changed", "resolved_rows") == [(False, 4)] + [(True, 1)] * 4
+    assert values(effect, "changed", "resolved_rows") == [(False, 1)] * 5 + [(True, 1)] * 5
 
 
 def test_brand_spellings_chain_through_codes_but_not_through_malformed_ones(spark):

@@ -2,9 +2,11 @@
 
 from collections import defaultdict
 from random import Random
+from threading import Event
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from motorlake.operators import joins
@@ -90,6 +92,15 @@ def test_measuring_counts_the_text_inside_structs(spark):
     assert measure(wide.limit(0))[1:] == (0, 0)
 
 
+def test_measuring_does_not_hang_on_a_lost_observation(spark, monkeypatch):
+    never = Event()
+    monkeypatch.setattr(Observation, "get", property(lambda _: never.wait() and {}))
+    try:
+        assert measure(spark.range(4))[1:] == (4, 64)
+    finally:
+        never.set()
+
+
 def test_group_totals_include_the_null_group(spark, either_size):
     rows = joins.with_group_totals(with_hot_null_key(spark), ["key"], F.count("*").alias("size"))
     assert values(rows.groupBy("size").count(), "size", "count") == [(1, 40_000), (20_000, 20_000)]

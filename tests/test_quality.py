@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from motorlake.errors import SchemaError
+from motorlake.operators import screening
+from motorlake.quality import sql
 from motorlake.quality.monitors import watch_volume
 from motorlake.quality.report import inspect_delivery, quality_report
 from motorlake.quality.triage import Triage, trusted_rows
 from motorlake.schema import BRONZE_SCHEMA
+from motorlake.sources.tables import read_history
 from tests.builders import bronze, files, price, values
-from tests.support import plan_of
+from tests.support import as_if_large, assert_matches_sql, data_folder, plan_of
 
 BREACHES = {
     "DQ-NULL-001": {"nome_marca": None},
@@ -109,6 +112,19 @@ def test_a_third_of_the_rows_may_be_copies_and_a_third_on_one_grain(spark, eithe
     assert not any("Window" in plan_of(output) for output in outputs)
 
 
+def test_the_split_is_the_same_when_crowded_grains_overflow_the_key_filter(spark, monkeypatch):
+    monkeypatch.setattr(screening, "_WORD_BITS", 1)
+    folder = data_folder("sf0.01")
+    history = read_history(spark, folder)
+    with as_if_large(spark):
+        triage = Triage(history)
+        assert "bronze_history" not in " ".join(triage.silver.inputFiles())
+        assert_matches_sql(triage.silver, sql.SILVER_ROWS, folder)
+        assert_matches_sql(triage.quarantine, sql.QUARANTINE_ROWS, folder)
+        assert_matches_sql(triage.duplicates, sql.DUPLICATE_AUDIT, folder)
+        assert_matches_sql(trusted_rows(history), sql.SILVER_ROWS, folder)
+
+
 def test_only_a_change_beyond_the_history_is_anomalous(spark):
     def months(sizes):
         return bronze(spark, [price(month) for month, size in sizes.items() for _ in range(size)])
