@@ -93,7 +93,7 @@ def _write_vehicles_and_facts(silver: DataFrame, staging: Staging) -> None:
     # join keeps Silver's months together; after a shuffle join they must be gathered again.
     if not fits_in_memory(silver.sparkSession, staging.size_bytes(staging.path(VEHICLES))):
         facts = facts.hint("rebalance", "date_key")
-    facts.sortWithinPartitions("date_key", "vehicle_key").write.parquet(staging.path(FACTS))
+    facts.sortWithinPartitions("date_key").write.parquet(staging.path(FACTS))
 
 
 def _require_sound(audit: Row, silver_rows: int) -> None:

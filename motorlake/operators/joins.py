@@ -37,19 +37,13 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> list[int]:
-    """Hashes of the keys that a sample shows to hold ``min_rows`` rows or more.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that a sample shows to hold ``HOT_KEY_ROWS`` rows or more.
 
     They only steer how a join is spread over tasks, never what it returns.
     """
-    heavy = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(_HOT_KEY_SAMPLE, seed=1)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") >= min_rows * _HOT_KEY_SAMPLE)
-    )
-    return [row.key_hash for row in heavy.orderBy(F.desc("count")).take(_SALTED_KEYS)]
+    counted = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=1).groupBy(*keys).count()
+    return _heaviest(counted, keys, "count", HOT_KEY_ROWS * _HOT_KEY_SAMPLE)
 
 
 def salted_join(
@@ -80,17 +74,20 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     size_bytes: int | None = None,
+    uses: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, whatever its size and the keys' skew.
 
     ``size_bytes`` is a known upper bound of the table's size. Without one the table is
-    checkpointed and measured first. Null keys match each other.
+    checkpointed and measured first. ``uses`` is a column of the table that counts each key's
+    rows. Without one, hot keys are looked for in a sample. Null keys match each other.
     """
     if size_bytes is None:
         table, _, size_bytes = measure(table)
     if fits_in_memory(rows.sparkSession, size_bytes):
         return join_on(rows, F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, find_hot_keys(rows, keys), how)
+    hot = _heaviest(table, keys, uses, HOT_KEY_ROWS) if uses else find_hot_keys(rows, keys)
+    return salted_join(rows, table, keys, hot, how)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -100,3 +97,8 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     """
     rows = checkpoint(rows)
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
+
+
+def _heaviest(counted: DataFrame, keys: Sequence[str], count: str, at_least: float) -> list[int]:
+    heavy = counted.where(F.col(count) >= at_least).select(F.xxhash64(*keys), count)
+    return [key_hash for key_hash, _ in heavy.orderBy(F.desc(count)).take(_SALTED_KEYS)]

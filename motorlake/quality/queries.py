@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.quality import monitors, report
-from motorlake.quality.triage import Triage, trusted_rows
+from motorlake.quality.triage import Triage, duplicate_rows, trusted_rows
 from motorlake.sources.landing import is_price_file
 from motorlake.sources.tables import read_as_delivered, read_history, read_monthly
 
@@ -20,7 +20,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact copies removed from the history, each traced to the copy that was kept."""
-    return Triage(read_history(spark, data_dir)).duplicates
+    return duplicate_rows(read_history(spark, data_dir))
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from motorlake.errors import SchemaError
 from motorlake.functions.periods import period_start
-from motorlake.operators.checkpoints import measure, written_table
+from motorlake.operators.checkpoints import checkpoint, measure, written_table
 from motorlake.operators.grouping import stack
 from motorlake.operators.joins import fits_in_memory, lookup
 from motorlake.operators.screening import key_filter, key_hash, screen, stored_key_filter
@@ -51,6 +51,13 @@ def trusted_rows(bronze: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return _silver(rows.where("NOT _crowded"), rows.where("_crowded"), scope, content)
 
 
+def duplicate_rows(bronze: DataFrame) -> DataFrame:
+    """The removed copies alone, for which no other rule needs to be evaluated."""
+    content = _content_columns(bronze, ())
+    crowded = checkpoint(crowded_rows(conform(bronze)))
+    return _later_copies(crowded, _first_copies(crowded, content), content)
+
+
 def crowded_rows(bronze: DataFrame) -> DataFrame:
     """Every row whose grain occurs more than once, and possibly a few others."""
     words = key_filter(_crowded_grains(bronze, ()))
@@ -71,11 +78,8 @@ class Triage:
         self._rows, false_alarms = _flag_across_rows(bronze, scope)
         if false_alarms > _MOST_FALSE_ALARMS:
             self._rows = written_table(_flag_exactly(self._rows, self._bronze, scope))
-        suspects = measure(
-            self._rows.where(f"_crowded OR {_FUEL} OR {rules.BREAKS_A_ROW_RULE}")
-            .groupBy(*scope, *self._content, "_crowded", _FUEL)
-            .agg(F.expr("min(row_id) AS row_id"), F.expr("count(*) AS _copies"))
-        )
+        doubtful = self._rows.where(f"_crowded OR {_FUEL} OR {rules.BREAKS_A_ROW_RULE}")
+        suspects = measure(_first_copies(doubtful, [*scope, *self._content, "_crowded", _FUEL]))
         self._suspects = suspects.table
         # Tables derived from few suspects are small too; otherwise each is measured itself.
         few = fits_in_memory(bronze.sparkSession, suspects.size_bytes)
@@ -101,15 +105,9 @@ class Triage:
     @cached_property
     def duplicates(self) -> DataFrame:
         """Later copies, unchanged, each with the ``kept_index`` of its first copy."""
-        whole_row = f"struct({', '.join([*self._scope, *self._content])}) AS _row"
-        kept = self._suspects.where("_copies > 1").selectExpr(whole_row, "row_id AS kept_index")
-        crowded = self._rows.where("_crowded").selectExpr(whole_row, "row_id AS source_index")
-        audit = _audit_columns(f"'{rules.DUPLICATE_RULE.id}'", rules.DUPLICATE_RULE)
-        return (
-            lookup(crowded, kept, ["_row"], size_bytes=self._size_bound)
-            .where("source_index <> kept_index")
-            .selectExpr("source_index", "kept_index", "_row.*", *audit)
-        )
+        compared = [*self._scope, *self._content]
+        crowded = self._rows.where("_crowded")
+        return _later_copies(crowded, self._suspects, compared, self._size_bound)
 
     def ledger(self, by: Sequence[str] = ()) -> DataFrame:
         """Account for every row of each group of ``by``.
@@ -151,8 +149,9 @@ class Triage:
     def _findings(self) -> DataFrame:
         """The suspects with a flag for every rule that leads to quarantine."""
         grain = [*GRAIN, *self._scope]
-        rivals = self._suspects.groupBy(*grain).agg(F.expr("count(*) AS _rivals"))
-        rows = lookup(self._suspects, rivals.where("_rivals > 1"), grain, "left", self._size_bound)
+        grains = self._suspects.groupBy(*grain).agg(F.expr("count(*) AS _rivals"))
+        collided = grains.where("_rivals > 1")
+        rows = lookup(self._suspects, collided, grain, "left", self._size_bound, uses="_rivals")
         return rules.with_row_rule_flags(rows.selectExpr("*", f"_rivals IS NOT NULL AS {_GRAIN}"))
 
 
@@ -231,6 +230,24 @@ def _silver(
     )
 
 
+def _first_copies(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
+    first, copies = F.expr("min(row_id) AS row_id"), F.expr("count(*) AS _copies")
+    return rows.groupBy(*compared).agg(first, copies)
+
+
+def _later_copies(
+    rows: DataFrame, firsts: DataFrame, compared: Sequence[str], size_bound: int | None = None
+) -> DataFrame:
+    whole_row = f"struct({', '.join(compared)}) AS _row"
+    kept = firsts.where("_copies > 1").selectExpr(whole_row, "row_id AS kept_index", "_copies")
+    audit = _audit_columns(f"'{rules.DUPLICATE_RULE.id}'", rules.DUPLICATE_RULE)
+    return (
+        lookup(rows.selectExpr(whole_row, "row_id"), kept, ["_row"], "inner", size_bound, "_copies")
+        .where("row_id <> kept_index")
+        .selectExpr("row_id AS source_index", "kept_index", "_row.*", *audit)
+    )
+
+
 def _audit_columns(reasons: str, rule: rules.Rule) -> list[str]:
     return [
         f"{reasons} AS dq_reasons",

@@ -6,6 +6,7 @@ from motorlake.learning import queries as learning
 from motorlake.learning import sql as learning_sql
 from motorlake.naming import queries as naming
 from motorlake.naming import sql as naming_sql
+from motorlake.operators import joins
 from motorlake.plans import queries as plans
 from motorlake.plans import sql as plans_sql
 from motorlake.profiling import queries as profiling
@@ -148,7 +149,8 @@ def test_on_the_sample_catalogue(spark, query, sql):
 
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, awkward_folder, query, sql):
+def test_on_odd_rows_as_if_large_and_skewed(spark, awkward_folder, monkeypatch, query, sql):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
     with as_if_large(spark):
         assert_matches_sql(query(spark, awkward_folder), sql, awkward_folder)
 

@@ -63,13 +63,13 @@ def test_the_key_filter_misses_no_key_and_passes_few_others(spark):
     assert screened.where("key >= 1000 AND passed").count() < 10
 
 
-def test_salting_spreads_a_hot_key_and_changes_no_result(spark):
+@pytest.mark.parametrize("uses", [None, "count"])
+def test_salting_spreads_a_hot_key_and_changes_no_result(spark, monkeypatch, uses):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5000)
     rows = with_hot_null_key(spark)
-    table = rows.distinct().selectExpr("key", "coalesce(key, -1) AS payload")
-    hot = joins.find_hot_keys(rows, ["key"], min_rows=5000)
-    assert len(hot) == 1
+    table = rows.groupBy("key").count().selectExpr("*", "coalesce(key, -1) AS payload")
     with as_if_large(spark), setting(spark, "spark.sql.adaptive.enabled", "false"):
-        joined = joins.salted_join(rows, table, ["key"], hot)
+        joined = joins.lookup(rows, table, ["key"], uses=uses)
         sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
         assert joined.where("payload <> coalesce(key, -1)").isEmpty()
     assert sum(sizes) == 60_000
