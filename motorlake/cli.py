@@ -16,6 +16,7 @@ from motorlake.lake.layout import Lake
 from motorlake.plans.bootstrap import bootstrap, bootstrap_from_release
 from motorlake.plans.incremental import run_incremental, update_lake
 from motorlake.plans.loads import reprocess_months
+from motorlake.queries import named_queries
 from motorlake.reports.export import refresh_report_model
 from motorlake.session import build_session
 from motorlake.sources import tables
@@ -27,7 +28,11 @@ _log = logging.getLogger(__name__)
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, by default the routine run, and return the exit code."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    for folder in _NEEDS.get(options.command, ["lake"]):
+        if not getattr(options, folder):
+            parser.error(f"this command needs --{folder}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("motorlake").setLevel(logging.INFO)
     try:
@@ -75,8 +80,6 @@ def _ingest(lake: Lake, _: argparse.Namespace) -> None:
 
 def _report_model(lake: Lake, options: argparse.Namespace) -> None:
     """Refresh the inflation table and the tables that a BI tool imports."""
-    if not options.source:
-        raise IntakeError("The reporting model needs --source for the inflation replies.")
     replies = tables.read_inflation_replies(lake.spark, options.source)
     path = refresh_report_model(open_star(lake), store_inflation(replies, lake.root), lake.root)
     print(json.dumps({"report_model": path}))
@@ -85,7 +88,19 @@ def _report_model(lake: Lake, options: argparse.Namespace) -> None:
 def _sql(lake: Lake, options: argparse.Namespace) -> None:
     """Run a query against the lake's views; show its first rows, or write all as Parquet."""
     open_catalog(lake)
-    result = lake.spark.sql(options.query)
+    _deliver(lake.spark.sql(options.query), options)
+
+
+def _query(lake: Lake, options: argparse.Namespace) -> None:
+    """Run a ready-made query on the tables of --source; it needs no lake."""
+    _deliver(named_queries()[options.name](lake.spark, options.source), options)
+
+
+_COMMANDS = (_run, _bootstrap, _reprocess, _ingest, _report_model, _sql, _query)
+_NEEDS = {_report_model: ["lake", "source"], _query: ["source"]}
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -98,12 +113,12 @@ def _releases_and_snapshots(lake: Lake, source: str) -> tuple[DataFrame, DataFra
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="motorlake", description="Run a vehicle price lake.")
-    parser.add_argument("--lake", required=True, help="root folder of the lake")
-    parser.add_argument("--source", help="folder with the publisher's downloaded tables")
+    parser.add_argument("--lake", help="root folder of the lake")
+    parser.add_argument("--source", help="folder with the input tables")
     parser.set_defaults(command=_run)
     choices = parser.add_subparsers(title="commands (default: run)")
     commands = {}
-    for command in (_run, _bootstrap, _reprocess, _ingest, _report_model, _sql):
+    for command in _COMMANDS:
         name = command.__name__.strip("_").replace("_", "-")
         commands[command] = choices.add_parser(name, help=command.__doc__)
         commands[command].set_defaults(command=command)
@@ -111,6 +126,9 @@ def _parser() -> argparse.ArgumentParser:
         commands[command].add_argument("--overwrite", action="store_true", help="replace output")
     commands[_reprocess].add_argument("files", nargs="+", help="such as prices_2025_12.parquet")
     commands[_sql].add_argument("query")
-    commands[_sql].add_argument("--output", help="new folder for the whole result")
-    commands[_sql].add_argument("--rows", type=int, default=20, help="rows to show")
+    names = sorted(named_queries())
+    commands[_query].add_argument("name", choices=names, metavar="NAME", help="%(choices)s")
+    for command in (_sql, _query):
+        commands[command].add_argument("--output", help="new folder for the whole result")
+        commands[command].add_argument("--rows", type=int, default=20, help="rows to show")
     return parser

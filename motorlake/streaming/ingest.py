@@ -14,6 +14,7 @@ from motorlake.streaming.runtime import drain, watch_folder
 _log = logging.getLogger(__name__)
 
 _PROGRESS = "_progress/silver_ingest"
+_SCHEMA = f"row_id bigint, {PERIOD_SCHEMA}"
 
 
 def ingest_arrivals(lake: Lake, files_per_batch: int | None = None) -> list[int]:
@@ -25,9 +26,7 @@ def ingest_arrivals(lake: Lake, files_per_batch: int | None = None) -> list[int]
     """
     before = set(stored_months(lake))
     lake.storage.make_folder(lake.landing.path)
-    rows = watch_folder(
-        lake.spark, lake.landing.path, f"row_id bigint, {PERIOD_SCHEMA}", files_per_batch
-    )
+    rows = watch_folder(lake.spark, lake.landing.path, _SCHEMA, files_per_batch, nested=True)
     arrivals = rows.withColumns(
         {"file_name": delivery_name(), "landed_at": F.col("_metadata.file_modification_time")}
     ).where(is_price_file())

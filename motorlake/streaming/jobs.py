@@ -6,6 +6,7 @@ can arrive at any time. Every job aggregates before it shuffles, so a hot key co
 any other.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,8 @@ from motorlake.operators.screening import key_filter, key_hash, screen
 from motorlake.quality.rules import ROW_RULES, with_row_rule_flags
 from motorlake.schema import GRAIN, LABELS, PERIOD, SOURCE_COLUMNS, VEHICLE
 from motorlake.star.model import Star
-from motorlake.streaming.runtime import StreamTable, drain
+from motorlake.streaming.runtime import drain
+from motorlake.streaming.sinks import AppendTable, UpsertTable
 
 
 def keep_distinct_rows(
@@ -36,7 +38,9 @@ def keep_distinct_rows(
         .where("is_new")
         .drop("is_new")
     )
-    return _drain_into(first_seen, root, state_partitions).history().drop("batch")
+    table = AppendTable(first_seen.sparkSession, root, first_seen.schema)
+    drain(first_seen, table.progress, table.write, state_partitions)
+    return table.read()
 
 
 def keep_latest_vehicles(
@@ -61,7 +65,7 @@ def keep_latest_vehicles(
         )
         .select(*VEHICLE, "winner.*", "observations")
     )
-    return _drain_into(vehicles, root, state_partitions).current(VEHICLE)
+    return _upsert(vehicles, VEHICLE, root, state_partitions)
 
 
 def keep_quality_counts(
@@ -79,7 +83,7 @@ def keep_quality_counts(
             F.expr(f"count_if({' OR '.join(flags)}) AS faulty_rows"),
         )
     )
-    return _drain_into(counts, root, state_partitions).current(snapshot)
+    return _upsert(counts, snapshot, root, state_partitions)
 
 
 def keep_collisions(bronze_rows: DataFrame, root: str) -> DataFrame:
@@ -89,12 +93,12 @@ def keep_collisions(bronze_rows: DataFrame, root: str) -> DataFrame:
     instead, and each batch reassesses the grains it touches from the variants of its months.
     """
     spark = bronze_rows.sparkSession
-    variants = StreamTable(spark, f"{root}/variants", _variants(bronze_rows).schema)
-    collisions = StreamTable(spark, root, _collisions(variants.history()).schema)
+    variants = AppendTable(spark, f"{root}/variants", _variants(bronze_rows).schema)
+    collisions = UpsertTable(spark, root, _collisions(variants.read()).schema, GRAIN)
 
     def on_batch(rows: DataFrame, batch: int) -> None:
         variants.write(_variants(rows).sortWithinPartitions("date_key"), batch)
-        known = variants.history()
+        known = variants.batches()
         arrived = known.where(F.col("batch") == batch)
         months = [row.date_key for row in arrived.select("date_key").distinct().collect()]
         # The filter keeps or drops whole grains; reassessing one too many changes nothing.
@@ -103,8 +107,7 @@ def keep_collisions(bronze_rows: DataFrame, root: str) -> DataFrame:
         collisions.write(_collisions(nearby.where("touched")), batch)
 
     drain(bronze_rows, collisions.progress, on_batch)
-    grains = collisions.current(GRAIN)
-    return grains.withColumn("ano_modelo", F.col("ano_modelo").try_cast("bigint"))
+    return collisions.read().withColumn("ano_modelo", F.col("ano_modelo").try_cast("bigint"))
 
 
 def keep_market_totals(prices: DataFrame, root: str, star: Star) -> DataFrame:
@@ -122,13 +125,13 @@ def keep_market_totals(prices: DataFrame, root: str, star: Star) -> DataFrame:
         "valor_centavos AS highest",
     )
     schema = prices.join(star.vehicles, "vehicle_key").selectExpr(*as_totals).schema
-    totals = StreamTable(prices.sparkSession, root, schema)
+    totals = UpsertTable(prices.sparkSession, root, schema, key)
 
     def on_batch(rows: DataFrame, batch: int) -> None:
         facts = replace(star, prices=rows).facts().rows
-        so_far = totals.history().where(F.col("batch") == batch - 1).drop("batch")
         sums = (
-            so_far.unionByName(facts.selectExpr(*as_totals))
+            totals.read(as_of=batch - 1)
+            .unionByName(facts.selectExpr(*as_totals))
             .groupBy(*key)
             .agg(
                 F.expr("sum(rows) AS rows"),
@@ -140,7 +143,7 @@ def keep_market_totals(prices: DataFrame, root: str, star: Star) -> DataFrame:
         totals.write(sums, batch)
 
     drain(prices, totals.progress, on_batch)
-    return totals.current(key).selectExpr(
+    return totals.read().selectExpr(
         *key,
         "rows",
         "total_centavos",
@@ -150,10 +153,12 @@ def keep_market_totals(prices: DataFrame, root: str, star: Star) -> DataFrame:
     )
 
 
-def _drain_into(changes: DataFrame, root: str, state_partitions: int | None) -> StreamTable:
-    table = StreamTable(changes.sparkSession, root, changes.schema)
+def _upsert(
+    changes: DataFrame, key: Sequence[str], root: str, state_partitions: int | None
+) -> DataFrame:
+    table = UpsertTable(changes.sparkSession, root, changes.schema, key)
     drain(changes, table.progress, table.write, state_partitions)
-    return table
+    return table.read()
 
 
 def _variants(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,10 @@
-"""What all streaming jobs share: the file source, the start of a query and an idempotent sink."""
+"""What all streaming jobs share: the file source and the way a query is run."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from motorlake.sources.storage import Staging, Storage
 
 # State grows with the data, so unless the session says otherwise it is kept in RocksDB.
 _STATE_SETTINGS = {
@@ -22,10 +18,17 @@ _STARTING = Lock()
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    nested: bool = False,
 ) -> DataFrame:
-    """The Parquet files that appear anywhere below a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """The Parquet files that appear in a folder, as a stream.
+
+    Subfolders are taken for partitions of a table, unless ``nested`` says that they are not.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", nested)
     # By default, a file is ignored if it is a week older than the newest one seen.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
@@ -70,38 +73,3 @@ def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[N
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
-
-
-class StreamTable:
-    """A Parquet table that a stream fills with one folder per batch, beside the stream's progress.
-
-    A batch's folder appears by one rename, and only once however often the batch is run. An upsert
-    writes just the changed rows; the current table is each key's row from its latest batch.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType) -> None:
-        self.progress = f"{root}/progress"
-        self._spark = spark
-        self._root = root
-        self._schema = StructType(list(schema)).add("batch", "long")
-        Storage(spark, root).make_folder(f"{root}/rows")
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows of a batch, unless an earlier attempt already did."""
-        name = f"rows/batch={batch}"
-        with Staging(self._spark, self._root) as staging:
-            # The rows are computed in any case, since that is what commits the stream's state.
-            rows.write.parquet(staging.path(name))
-            if not staging.exists(f"{self._root}/{name}"):
-                staging.publish(name)
-
-    def history(self) -> DataFrame:
-        """All stored rows, each with its ``batch``."""
-        return self._spark.read.schema(self._schema).parquet(f"{self._root}/rows")
-
-    def current(self, key: Sequence[str]) -> DataFrame:
-        """The latest row of each key."""
-        columns = self._schema.names[:-1]
-        values = F.struct(*(name for name in columns if name not in key))
-        latest = self.history().groupBy(*key).agg(F.max_by(values, "batch").alias("latest"))
-        return latest.select(*key, "latest.*").select(*columns)

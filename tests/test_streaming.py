@@ -9,10 +9,11 @@ from motorlake.lake.bronze import land_files
 from motorlake.lake.silver import count_stored, read_silver
 from motorlake.operators.checkpoints import small_table
 from motorlake.schema import PRICE_SCHEMA
-from motorlake.streaming import jobs
+from motorlake.streaming import jobs, sinks
 from motorlake.streaming.ingest import ingest_arrivals
 from motorlake.streaming.replay import replay
-from motorlake.streaming.runtime import StreamTable, drain, watch_folder
+from motorlake.streaming.runtime import drain, watch_folder
+from motorlake.streaming.sinks import AppendTable, UpsertTable
 from tests.builders import SNAPSHOT_SCHEMA, fact, files, price, star, values, vehicle
 
 
@@ -20,7 +21,7 @@ from tests.builders import SNAPSHOT_SCHEMA, fact, files, price, star, values, ve
 def feed(spark, tmp_path, monkeypatch):
     """Give a job two batches. The second dies after storing its output, and is then run again."""
     inbox, root = str(tmp_path / "inbox"), str(tmp_path / "table")
-    write = StreamTable.write
+    write = AppendTable.write
 
     def write_and_die(table, rows, batch):
         write(table, rows, batch)
@@ -34,7 +35,7 @@ def feed(spark, tmp_path, monkeypatch):
         job(watch_folder(spark, inbox, schema), root)
         arrive(second)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(StreamTable, "write", write_and_die)
+            patch.setattr(AppendTable, "write", write_and_die)
             job(watch_folder(spark, inbox, schema), root)
         return job(watch_folder(spark, inbox, schema), root)
 
@@ -105,11 +106,29 @@ def test_the_first_usable_file_of_a_month_is_loaded_whole(spark, lake):
     assert values(count_stored(lake), "date_key", "duplicate_rows") == [(202601, 1), (202602, 2)]
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
-    spark.range(1000, numPartitions=1).write.parquet(str(tmp_path / "table"))
+def test_an_upsert_table_is_read_from_its_last_snapshot_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
+    changes = [{None: 1, "a": 1}, {"a": 2, "b": 2}, {"b": 3}, {"a": 4}]
+    batches = [
+        small_table(spark, ({"k": k, "v": v} for k, v in each.items()), "k string, v int")
+        for each in changes
+    ]
+    table = UpsertTable(spark, str(tmp_path), batches[0].schema, ["k"])
+    for number, rows in enumerate(batches):
+        table.write(rows, number)
+    assert dict(table.read(as_of=1).collect()) == {None: 1, "a": 2, "b": 2}
+    for old_file in tmp_path.glob("rows/batch=[01]/*.parquet"):
+        old_file.write_text("spoilt for the test, to show that it is not read")
+    assert dict(table.read().collect()) == {None: 1, "a": 4, "b": 3}
+
+
+@pytest.mark.parametrize("partitions", [[], ["part"]])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, partitions):
+    table = spark.range(1000, numPartitions=1).selectExpr("id", "id % 6 AS part")
+    table.write.partitionBy(*partitions).parquet(str(tmp_path / "table"))
     batches, settings = [], spark.conf.getAll
-    stream = replay(spark, str(tmp_path / "table"), "id bigint")
-    drain(stream, str(tmp_path / "progress"), lambda rows, _: batches.append(values(rows, "id")))
+    stream = replay(spark, str(tmp_path / "table"), "id bigint, part bigint")
+    drain(stream, str(tmp_path / "progress"), lambda rows, _: batches.append(rows.collect()), 3)
     assert len(batches) == 3
-    assert sorted(sum(batches, [])) == list(range(1000))
+    assert sorted(sum(batches, [])) == table.collect()
     assert spark.conf.getAll == settings
