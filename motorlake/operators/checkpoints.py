@@ -1,6 +1,6 @@
 """Reliable checkpoints, with the measured size that broadcast decisions rest on."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from threading import Thread
 from typing import Any, NamedTuple
 
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from motorlake.schema import quoted
 from motorlake.session import shared_folder, work_folder
 
+Store = Callable[[DataFrame], DataFrame]
+
 _FIELD_BYTES = 8
 _OBSERVATION_WAIT_SECONDS = 2
 
@@ -31,10 +33,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def written_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: slower to set up, and cheaper for a large table.
+
+    It also has its true size for the planner. A checkpoint inherits the estimate of the plan
+    behind it, and in a loop of joins that number grows until planning alone takes hours.
+    """
+    path = work_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint_with_totals(
+    rows: DataFrame, *totals: Column, store: Store = checkpoint
+) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and compute aggregates over all of them in the same pass."""
     seen = Observation()
-    table = checkpoint(rows.observe(seen, *totals))
+    table = store(rows.observe(seen, *totals))
     # Observations travel as listener events, which a busy cluster may drop. Rather than wait for
     # ever, take the totals from the checkpoint.
     observed: dict[str, Any] = {}
@@ -44,14 +59,7 @@ def checkpoint_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame,
     return table, observed or table.agg(*totals).first().asDict()
 
 
-def written_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: slower to set up, and far cheaper for a large table."""
-    path = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def measure(rows: DataFrame) -> Measured:
+def measure(rows: DataFrame, store: Store = checkpoint) -> Measured:
     """Checkpoint ``rows`` and take its size in the same pass."""
     widths = [f"{_FIELD_BYTES * (len(rows.columns) + 1)}L"]
     for name, kind in rows.dtypes:
@@ -60,7 +68,7 @@ def measure(rows: DataFrame) -> Measured:
         elif kind.startswith(("array", "map", "struct")):
             widths.append(f"coalesce(octet_length(to_json({quoted(name)})), 0)")
     size = F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS size_bytes")
-    table, totals = checkpoint_with_totals(rows, F.expr("count(*) AS rows"), size)
+    table, totals = checkpoint_with_totals(rows, F.expr("count(*) AS rows"), size, store=store)
     return Measured(table, **totals)
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.operators.checkpoints import Measured, measure
+from motorlake.operators.checkpoints import Measured, measure, written_table
 from motorlake.operators.joins import lookup
 
 
@@ -51,7 +51,7 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 def _simple_graph(edges: DataFrame) -> Measured:
     ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return measure(ordered.distinct())
+    return measure(ordered.distinct(), written_table)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> Measured:

@@ -153,6 +153,11 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
+def test_a_chain_of_a_hundred_thousand_nodes_is_one_component(spark):
+    components = connected_components(spark.range(100_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert values(components.groupBy("component").count(), "count") == [100_001]
+
+
 def test_a_shared_value_gives_one_edge_per_node(spark):
     pairs = spark.range(1000).selectExpr("id AS node", "'same' AS shared")
     assert link_through(pairs, "node", ["shared"]).count() == 1000
