@@ -12,6 +12,8 @@ from motorlake.star.model import Star
 _AXES = ("log_vehicles", "log_price")
 _SEGMENT_SCHEMA = "prediction int, segment int, center_vehicles double, center_price double"
 _STARTS = 8
+# Not zero: sums over partitions differ in their last digits, so centres never stand quite still.
+_AT_REST = 1e-7
 
 
 def segment_brands(star: Star, segments: int = 4) -> DataFrame:
@@ -41,7 +43,7 @@ def _cluster(brands: DataFrame, points: DataFrame, count: int) -> tuple[DataFram
     attempts = []
     for start in range(_STARTS):
         model = KMeans(
-            k=count, seed=start, initSteps=2 + start, tol=0.0, maxIter=1000, weightCol="brands"
+            k=count, seed=start, initSteps=2 + start, tol=_AT_REST, maxIter=1000, weightCol="brands"
         ).fit(points.withColumn("features", features))
         clustered = model.transform(brands.withColumn("features", features))
         centers = _centers(clustered)

@@ -7,6 +7,7 @@ has one row per month or per file, and is returned also when the load stops.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -108,14 +109,11 @@ class CheckedFiles:
 
         A file that does not hold exactly one month of its own stops the load before any write.
         """
-        faulty = [row for row in self.files if row.status != "ok"]
-        faulty.sort(key=lambda row: row.status not in BLOCKING_STATUSES)
-        if not faulty:
-            return Load(self.account, self.write(lake, self.files, overwrite))
-        stop = faulty[0]
-        before = [] if stop.status in BLOCKING_STATUSES else self.files[: self.files.index(stop)]
-        failure = f"{stop.file_name} cannot be loaded: {stop.status}"
-        return Load(self.account, self.write(lake, before, overwrite), failure)
+        blocking = [row for row in self.files if row.status in BLOCKING_STATUSES]
+        ready = [] if blocking else list(takewhile(lambda row: row.status == "ok", self.files))
+        left = blocking or self.files[len(ready) :]
+        failure = f"{left[0].file_name} cannot be loaded: {left[0].status}" if left else None
+        return Load(self.account, self.write(lake, ready, overwrite), failure)
 
     def write(self, lake: Lake, files: Sequence[Row], overwrite: bool = False) -> tuple[int, ...]:
         """Write the given files, one month each, and return the months' keys."""

@@ -9,11 +9,10 @@ frames of months, or a formula over such statistics:
 * previous: the cell's months moved back by its finest time grain, ignoring the date slicer.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.money import price_band
@@ -39,8 +38,11 @@ DATE_ATTRIBUTES = {
 
 
 class _Formula(NamedTuple):
-    sql: str
-    inputs: tuple[str, ...]
+    template: str
+    inputs: list[str]
+
+    def column(self) -> Column:
+        return F.expr(self.template.format(*self.inputs))
 
 
 _COUNTS = {"vehicles": VEHICLES, "codes": CODES, "brands": BRANDS}
@@ -51,10 +53,10 @@ _FRAMES = {
     "previous": {"previous_vehicles": VEHICLES, "previous_codes": CODES},
 }
 _FORMULAS = {
-    "median_price_log": _Formula("log10({0} + 1)", ("median_price_brl",)),
-    "vehicles_change": _Formula("{0} - coalesce({1}, 0)", ("vehicles", "previous_vehicles")),
-    "vehicles_growth": _Formula("try_divide({0} - {1}, {1})", ("vehicles", "previous_vehicles")),
-    "codes_growth": _Formula("try_divide({0} - {1}, {1})", ("codes", "previous_codes")),
+    "median_price_log": _Formula("log10({0} + 1)", ["median_price_brl"]),
+    "vehicles_change": _Formula("{0} - coalesce({1}, 0)", ["vehicles", "previous_vehicles"]),
+    "vehicles_growth": _Formula("try_divide({0} - {1}, {1})", ["vehicles", "previous_vehicles"]),
+    "codes_growth": _Formula("try_divide({0} - {1}, {1})", ["codes", "previous_codes"]),
 }
 _INFLATION = "accumulated_inflation"
 MEASURES = (*_FRAMES["span"], _INFLATION, *_FORMULAS, *_FRAMES["closing"], *_FRAMES["snapshot"])
@@ -92,16 +94,11 @@ def evaluate(
     # The snapshot falls into the last cell of the time axis, and is shown in all of its cells.
     along_time = Window.partitionBy(*(name for name in by if name not in time_axis))
     snapshot = {name: F.max(name).over(along_time) for name in wanted.get("snapshot", ())}
-    columns = (
-        f"{_FORMULAS[name].sql.format(*_FORMULAS[name].inputs)} AS {name}"
-        if name in _FORMULAS
-        else name
-        for name in measures
-    )
-    cells = side_by_side(parts, by).withColumns(snapshot)
+    formulas = {name: _FORMULAS[name].column() for name in measures if name in _FORMULAS}
+    cells = side_by_side(parts, by).withColumns(snapshot | formulas)
     if _INFLATION in measures:
         cells = _with_inflation(cells, with_rates(months, rates), time_axis)
-    return cells.where("span_rows > 0").selectExpr(*by, *columns)
+    return cells.where("span_rows > 0").select(*by, *measures)
 
 
 def _with_inflation(cells: DataFrame, months: DataFrame, time_axis: Sequence[str]) -> DataFrame:
@@ -112,12 +109,13 @@ def _with_inflation(cells: DataFrame, months: DataFrame, time_axis: Sequence[str
 
 
 def _statistics_by_frame(measures: Sequence[str]) -> dict[str, dict[str, Statistic]]:
+    """What to compute in each frame. The span is always read: it decides which cells exist."""
     needed = set(measures).union(*(_FORMULAS[n].inputs for n in measures if n in _FORMULAS))
-    wanted = defaultdict(dict, span={})
-    for frame, figures in _FRAMES.items():
-        for name in filter(needed.__contains__, figures):
-            wanted[frame][name] = figures[name]
-    return dict(wanted)
+    return {
+        frame: {name: statistic for name, statistic in figures.items() if name in needed}
+        for frame, figures in _FRAMES.items()
+        if frame == "span" or needed & figures.keys()
+    }
 
 
 def _months_of(

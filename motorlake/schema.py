@@ -57,7 +57,7 @@ FUELS = {
     "gnv": "GNV",
 }
 
-_VEHICLE_TYPES = {
+_DIMENSION_TYPES = {
     "vehicle_key": "bigint",
     "codigo": "string",
     "nome_marca": "string",
@@ -68,8 +68,8 @@ _VEHICLE_TYPES = {
     "sigla_combustivel": "string",
     "nome_combustivel": "string",
 }
-VEHICLE_COLUMNS = tuple(_VEHICLE_TYPES)
-VEHICLE_SCHEMA = _ddl(_VEHICLE_TYPES)
+VEHICLE_COLUMNS = tuple(_DIMENSION_TYPES)
+VEHICLE_SCHEMA = _ddl(_DIMENSION_TYPES)
 DATE_SCHEMA = "date_key bigint, ano_referencia int, mes_referencia int"
 PRICE_SCHEMA = "date_key bigint, vehicle_key bigint, valor_centavos bigint"
 

@@ -15,7 +15,7 @@ def find_revisions(snapshots: DataFrame) -> DataFrame:
     """The grains whose price, brand or model differs between two consecutive snapshots.
 
     Merged snapshots are left out, as they rewrite labels on purpose. Within a snapshot the first
-    row stands for its grain, so the windows see at most one row per snapshot.
+    row stands for its grain, so both windows see at most one row per snapshot.
     """
     originals = snapshots.where(~is_merged_asset(F.col("asset_name")))
     snapshot = F.struct(*_SNAPSHOT)
