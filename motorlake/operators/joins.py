@@ -17,7 +17,7 @@ _SALTED_KEYS = 1_000
 def fits_in_memory(spark: SparkSession, size_bytes: int | None) -> bool:
     """Whether a known size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
     limit = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
     return size_bytes is not None and size_bytes <= limit
 

@@ -38,6 +38,7 @@ _RESERVED = {
     "dq_action",
     "dq_processed_at",
 }
+# Beyond this share of lone rows let through, the key filter no longer pays.
 _MOST_FALSE_ALARMS = 0.2
 _FUEL = rules.FUEL_RULE.column
 _GRAIN = rules.GRAIN_RULE.column
@@ -54,7 +55,13 @@ def trusted_rows(bronze: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def duplicate_rows(bronze: DataFrame) -> DataFrame:
     """The removed copies alone, for which no other rule needs to be evaluated."""
     content = _content_columns(bronze, ())
-    crowded = checkpoint(crowded_rows(conform(bronze)))
+    bronze = conform(bronze)
+    words, false_alarms = stored_key_filter(_crowded_grains(bronze, ()))
+    if false_alarms > _MOST_FALSE_ALARMS:
+        rows = _flag_exactly(bronze, bronze, ())
+    else:
+        rows = screen(bronze, words, GRAIN, "_crowded")
+    crowded = checkpoint(rows.where("_crowded"))
     return _later_copies(crowded, _first_copies(crowded, content), content)
 
 
@@ -116,6 +123,8 @@ class Triage:
         ``silver_centavos`` sums the trusted prices. Each rule's column counts the raw rows that
         break it; only the grain rule counts copies once.
         """
+        # Trusted figures are the delivered less the removed ones, which spares a pass of the rules.
+        # Decimals keep absurd prices of faulty rows from overflowing the sums.
         price = "CAST(valor_centavos AS decimal(19))"
         delivered = self._bronze.groupBy(*by).agg(
             F.expr("count(*) AS bronze_rows"), F.expr(f"sum({price}) AS silver_centavos")
@@ -171,6 +180,7 @@ def _content_columns(bronze: DataFrame, scope: Sequence[str]) -> list[str]:
 
 
 def _crowded_grains(bronze: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The ``key_hash`` of each grain that repeats, with its number of rows."""
     hashes = bronze.groupBy(key_hash([*GRAIN, *scope])).agg(F.expr("count(*) AS _on_grain"))
     return hashes.where("_on_grain > 1")
 
@@ -199,6 +209,7 @@ def _flag_across_rows(bronze: DataFrame, scope: Sequence[str]) -> tuple[DataFram
 
 
 def _flag_exactly(rows: DataFrame, bronze: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Set ``_crowded`` by a join with the crowded grains themselves, instead of their filter."""
     hashed = rows.select("*", key_hash([*GRAIN, *scope]))
     found = lookup(hashed, _crowded_grains(bronze, scope), ["key_hash"], "left")
     return found.withColumn("_crowded", F.col("_on_grain").isNotNull()).drop("key_hash")

@@ -70,7 +70,7 @@ def real_medians(star: Star, rates: DataFrame) -> DataFrame:
 
 
 def monthly_moves(star: Star) -> DataFrame:
-    """Each vehicle's lowest price per month, beside its price in the calendar month before.
+    """Each vehicle's lowest price per month, and its ``ratio`` to the calendar month before.
 
     Repeats are reduced first, so a vehicle's window has one row a month.
     """
@@ -82,6 +82,7 @@ def monthly_moves(star: Star) -> DataFrame:
         .agg(F.min("valor_centavos").alias("centavos"))
         .join(F.broadcast(months), "date_key")
         .withColumn("previous_centavos", F.when(follows, F.lag("centavos").over(in_order)))
+        .withColumn("ratio", F.try_divide("centavos", "previous_centavos"))
         .drop("month")
         .join(star.vehicles, "vehicle_key")
     )
@@ -98,10 +99,10 @@ def matched_index(star: Star) -> DataFrame:
         monthly_moves(star)
         .groupBy("tipo_veiculo", "date_key")
         .agg(
-            F.expr("count(previous_centavos) AS matched"),
+            F.expr("count(ratio) AS matched"),
             F.expr("count_if(centavos > previous_centavos) AS risen"),
             F.expr("count_if(centavos < previous_centavos) AS fallen"),
-            F.expr("avg(ln(centavos / previous_centavos)) AS log_link"),
+            F.expr("avg(ln(ratio)) AS log_link"),
         )
         .withColumns({"link": F.exp("log_link"), "price_index": 100 * F.exp(chained)})
         .drop("log_link")
@@ -113,8 +114,7 @@ def price_jumps(star: Star, factor: float = 1.5) -> DataFrame:
 
     Such rows pass every quality rule, yet are the likeliest typing errors in the catalogue.
     """
-    ratio = F.col("centavos") / F.col("previous_centavos")
-    steepness = F.expr("greatest(centavos / previous_centavos, previous_centavos / centavos)")
+    steepness = F.greatest("ratio", F.try_divide("previous_centavos", "centavos"))
     return (
         monthly_moves(star)
         .where(steepness >= factor)
@@ -126,7 +126,7 @@ def price_jumps(star: Star, factor: float = 1.5) -> DataFrame:
             "nome_modelo",
             "previous_centavos",
             "centavos",
-            ratio.alias("ratio"),
+            "ratio",
         )
     )
 

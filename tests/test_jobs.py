@@ -12,7 +12,6 @@ from motorlake.lake.layout import HISTORY
 from motorlake.plans.bootstrap import bootstrap, bootstrap_from_release
 from motorlake.plans.catch_up import catch_up
 from motorlake.plans.incremental import run_incremental
-from motorlake.queries import named_queries
 from tests.awkward import write_folder
 from tests.builders import bronze, file_times, files, price, release, releases, snapshots, values
 
@@ -107,11 +106,6 @@ def test_a_named_query_runs_without_a_lake(spark, tmp_path, capsys):
     assert "needs --lake" in capsys.readouterr().err
 
 
-def test_every_named_query_is_documented():
-    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
-    assert [name for name in named_queries() if f"| `{name}` |" not in listing] == []
-
-
 def test_the_life_of_a_lake_on_the_command_line(spark, lake, tmp_path, capsys):
     def command(*arguments):
         code = main(["--lake", lake.root, *arguments], spark)

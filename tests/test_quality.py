@@ -10,7 +10,7 @@ from motorlake.operators import screening
 from motorlake.quality import sql
 from motorlake.quality.monitors import watch_volume
 from motorlake.quality.report import inspect_delivery, quality_report
-from motorlake.quality.triage import Triage, trusted_rows
+from motorlake.quality.triage import Triage, duplicate_rows, trusted_rows
 from motorlake.schema import BRONZE_SCHEMA
 from motorlake.sources.tables import read_history
 from tests.builders import bronze, files, price, values
@@ -123,6 +123,7 @@ def test_the_split_is_the_same_when_crowded_grains_overflow_the_key_filter(spark
         assert_matches_sql(triage.quarantine, sql.QUARANTINE_ROWS, folder)
         assert_matches_sql(triage.duplicates, sql.DUPLICATE_AUDIT, folder)
         assert_matches_sql(trusted_rows(history), sql.SILVER_ROWS, folder)
+        assert_matches_sql(duplicate_rows(history), sql.DUPLICATE_AUDIT, folder)
 
 
 def test_only_a_change_beyond_the_history_is_anomalous(spark):
