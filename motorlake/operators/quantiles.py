@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from motorlake.operators.joins import join_on
 from motorlake.operators.screening import key_filter, key_hash, screen
 
-_BUCKET_BITS = 16
+_BUCKET_WIDTH = 2**16
 
 
 def exact_quantiles(
@@ -16,27 +16,27 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
-    small_input: bool = False,
+    few_values: bool = False,
 ) -> DataFrame:
-    """Per group, the quantiles of an integer column, interpolated at position (n - 1) * p.
+    """Per group, the quantiles of whole numbers, interpolated at position (n - 1) * p.
 
     ``fractions`` maps each output column to its p. Null values are ignored, and ``value_count``
     counts the others.
 
     Spark's ``percentile`` holds all distinct values of a group in one task's memory, so it is
-    used only if the caller has checked that the whole input is small. Otherwise a histogram
+    used only if the caller has checked that there are few of them. Otherwise a histogram
     finds the few buckets in which the wanted ranks lie, and only their rows are shuffled and
     sorted. A bucket holds at most 2^16 distinct values.
     """
     rows = rows.selectExpr(*keys, f"{value} AS _value").where("_value IS NOT NULL")
-    if small_input:
+    if few_values:
         quantiles = f"percentile(_value, array({', '.join(f'{p}D' for p in fractions.values())}))"
         found = (f"{quantiles}[{place}] AS {name}" for place, name in enumerate(fractions))
         return rows.groupBy(*keys).agg(F.expr("count(*) AS value_count"), *map(F.expr, found))
 
     positions = {name: f"((_total - 1) * {p}D)" for name, p in fractions.items()}
     bucket = [*keys, "_bucket"]
-    rows = rows.selectExpr("*", f"shiftright(_value, {_BUCKET_BITS}) AS _bucket")
+    rows = rows.selectExpr("*", f"floor(_value / {_BUCKET_WIDTH}) AS _bucket")
     targets = _buckets_holding(rows, keys, list(positions.values()))
     candidates = screen(rows, key_filter(targets.select(key_hash(bucket))), bucket, "_wanted")
     values = candidates.where("_wanted").groupBy(*bucket, "_value").agg(F.expr("count(*) AS _rows"))

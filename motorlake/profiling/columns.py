@@ -5,22 +5,24 @@ from pyspark.sql import functions as F
 
 from motorlake.functions.periods import each_month, period_start
 from motorlake.functions.text import WELL_FORMED_CODE
-from motorlake.operators.grouping import stack
+from motorlake.operators.checkpoints import measure
+from motorlake.operators.grouping import side_by_side, stack
+from motorlake.operators.joins import fits_in_memory
+from motorlake.operators.quantiles import exact_quantiles
 from motorlake.schema import PERIOD, SOURCE_COLUMNS
 
-DESCRIPTION = ("n", "mean", "std", "min", "p25", "p50", "p75", "max")
+_QUANTILES = {"min": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max": 1.0}
 
 
 def describe(value: str) -> list[str]:
-    """SQL for the aggregates of ``DESCRIPTION``.
+    """SQL for a column's count, mean, standard deviation, extremes and quartiles.
 
     ``percentile`` keeps one counter per distinct value, so this is for columns with few of them:
-    counts per month, differences of years, labels per code.
+    counts per month, or labels per code.
     """
-    quantiles = f"percentile({value}, array(0, 0.25, 0.5, 0.75, 1))"
-    aggregates = [f"count({value})", f"avg({value})", f"stddev_samp({value})"]
-    aggregates += [f"{quantiles}[{i}]" for i in range(5)]
-    return [f"{sql} AS {name}" for sql, name in zip(aggregates, DESCRIPTION, strict=True)]
+    quantiles = f"percentile({value}, array({', '.join(map(str, _QUANTILES.values()))}))"
+    moments = [f"count({value}) AS n", f"avg({value}) AS mean", f"stddev_samp({value}) AS std"]
+    return moments + [f"{quantiles}[{place}] AS {name}" for place, name in enumerate(_QUANTILES)]
 
 
 def count_nulls(bronze: DataFrame) -> DataFrame:
@@ -81,8 +83,16 @@ def baselines(bronze: DataFrame) -> DataFrame:
         f"struct('monthly_rows' AS metric, {', '.join(describe('rows'))}) AS volume",
         f"struct('mom_pct_change' AS metric, {', '.join(describe('mom_pct_change'))}) AS change",
     )
-    gap = bronze.selectExpr("'model_year_gap' AS metric", *describe("ano_modelo - ano_referencia"))
-    return stack([monthly.selectExpr("inline(array(volume, change))"), gap])
+    return stack([monthly.selectExpr("inline(array(volume, change))"), _model_year_gap(bronze)])
+
+
+def _model_year_gap(bronze: DataFrame) -> DataFrame:
+    """Raw model years can be any number, so the distinct gaps are measured first."""
+    gaps = bronze.selectExpr("ano_modelo - ano_referencia AS gap")
+    moments = gaps.selectExpr("count(gap) AS n", "avg(gap) AS mean", "stddev_samp(gap) AS std")
+    few = fits_in_memory(bronze.sparkSession, measure(gaps.distinct()).size_bytes)
+    description = side_by_side([moments, exact_quantiles(gaps, [], "gap", _QUANTILES, few)])
+    return description.selectExpr("'model_year_gap' AS metric", *moments.columns, *_QUANTILES)
 
 
 def _months_with_rows(bronze: DataFrame) -> DataFrame:

@@ -38,11 +38,21 @@ def audit_keys(star: Star) -> DataFrame:
 
 def overview(star: Star) -> DataFrame:
     """One row: the number of facts and priced vehicles, and the months they span."""
-    return star.facts(star.dates.withColumn("data", period_start())).rows.selectExpr(
-        "count(*) AS fact_rows",
-        "count(DISTINCT vehicle_key) AS distinct_vehicle_keys",
-        "min(data) AS first_period",
-        "max(data) AS last_period",
+    return (
+        star.prices_in()
+        .groupBy("vehicle_key")
+        .agg(
+            F.count("*").alias("facts"),
+            F.min(period_start()).alias("first_period"),
+            F.max(period_start()).alias("last_period"),
+        )
+        .join(star.vehicles, "vehicle_key", "left_semi")
+        .selectExpr(
+            "coalesce(sum(facts), 0) AS fact_rows",
+            "count(*) AS distinct_vehicle_keys",
+            "min(first_period) AS first_period",
+            "max(last_period) AS last_period",
+        )
     )
 
 

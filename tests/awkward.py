@@ -27,7 +27,7 @@ SPOILERS = {
     "codigo": ["", " 000001-1", "000001-1\n", "000001\u20131", "٠٠٠٠٠١-١", "0000011\u00a0"],
     "valor_formatado": ["", "NaN", "inf", "1,0d", "R$\u00a050.000", "5e4", "1e400", "50.000,005"],
     "valor_centavos": [0, -5, 2**62],
-    "ano_modelo": [9999, -1],
+    "ano_modelo": [9999, -1, 10**15],
     "zero_km": [True, False],
     "nome_marca": BRANDS,
     "nome_modelo": MODELS,

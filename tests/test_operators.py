@@ -27,9 +27,9 @@ def with_hot_null_key(spark):
     return spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id) AS key")
 
 
-@pytest.mark.parametrize("small_input", [True, False])
+@pytest.mark.parametrize("few_values", [True, False])
 @pytest.mark.parametrize("keys", [["name"], []])
-def test_quantiles_equal_numpy(spark, keys, small_input):
+def test_quantiles_equal_numpy(spark, keys, few_values):
     random = Random(1)
     groups = {
         None: [random.randrange(-(2**40), 2**40) for _ in range(500)],
@@ -40,7 +40,7 @@ def test_quantiles_equal_numpy(spark, keys, small_input):
     }
     rows = [{"name": name, "x": x} for name, xs in groups.items() for x in [*xs, None]]
     table = small_table(spark, rows, "name string, x bigint")
-    found = exact_quantiles(table, keys, "x", FRACTIONS, small_input).collect()
+    found = exact_quantiles(table, keys, "x", FRACTIONS, few_values).collect()
     assert len(found) == (len(groups) if keys else 1)
     for row in found:
         xs = groups[row.name] if keys else sum(groups.values(), [])
