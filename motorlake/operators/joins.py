@@ -1,17 +1,17 @@
 """Many-to-one joins: broadcast behind a size check, salted on hot keys beyond it."""
 
+import math
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.operators.checkpoints import checkpoint, measure
+from motorlake.operators.checkpoints import checkpoint, measure, small_table
 
-HOT_KEY_ROWS = 200_000
+# A key with fewer rows is not worth splitting, whatever its share.
+HOT_KEY_ROWS = 1_000
 _HOT_KEY_SAMPLE = 0.01
-# A key outside the heaviest thousand holds under a thousandth of the rows, and joins unsalted.
-_SALTED_KEYS = 1_000
 
 
 def fits_in_memory(spark: SparkSession, size_bytes: int | None) -> bool:
@@ -37,34 +37,38 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that a sample shows to hold ``HOT_KEY_ROWS`` rows or more.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The salt counts of the keys that a sample of ``rows`` shows to be hot; None if none is.
 
     They only steer how a join is spread over tasks, never what it returns.
     """
-    counted = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=1).groupBy(*keys).count()
-    return _heaviest(counted, keys, "count", HOT_KEY_ROWS * _HOT_KEY_SAMPLE)
+    sample = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=1)
+    return _salt_counts(sample, keys, F.lit(round(1 / _HOT_KEY_SAMPLE)))
 
 
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    hot_keys: Sequence[int],
+    hot_keys: DataFrame | None,
     how: str = "inner",
     nulls_match: bool = True,
+    spread_by: str = "spark_partition_id()",
 ) -> DataFrame:
-    """Shuffle join that spreads the ``rows`` of each hot key over all shuffle partitions.
+    """Shuffle join that splits the ``rows`` of each hot key in proportion to their number.
 
-    The salt is the row's input partition: unlike a random number it is the same when a lost task
-    is run again, and unlike a hash of the row it also separates exact copies.
+    By default the salt is the row's input partition: unlike a random number it is the same when
+    a lost task is run again, and unlike a hash of the row it also separates exact copies.
     """
-    if not hot_keys:
+    if hot_keys is None:
         return join_on(rows, table, keys, how, nulls_match)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot_keys)})"
-    spread = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        found = side.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+        return found.withColumn("_salt", F.expr(salt)).drop(*hot_keys.columns)
+
+    spread = salted(rows, f"int(pmod({spread_by}, coalesce(_salts, 1)))")
+    copies = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return join_on(spread, copies, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
@@ -86,7 +90,10 @@ def lookup(
         table, _, size_bytes = measure(table)
     if fits_in_memory(rows.sparkSession, size_bytes):
         return join_on(rows, F.broadcast(table), keys, how)
-    hot = _heaviest(table, keys, uses, HOT_KEY_ROWS) if uses else find_hot_keys(rows, keys)
+    if uses:
+        hot = _salt_counts(table.where(F.col(uses) >= HOT_KEY_ROWS), keys, F.col(uses))
+    else:
+        hot = find_hot_keys(rows, keys)
     return salted_join(rows, table, keys, hot, how)
 
 
@@ -99,6 +106,21 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
-def _heaviest(counted: DataFrame, keys: Sequence[str], count: str, at_least: float) -> list[int]:
-    heavy = counted.where(F.col(count) >= at_least).select(F.xxhash64(*keys), count)
-    return [key_hash for key_hash, _ in heavy.orderBy(F.desc(count)).take(_SALTED_KEYS)]
+def _salt_counts(rows: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame | None:
+    """For each key that outweighs half a shuffle partition, the number of such halves it fills.
+
+    There can be only two such keys per partition, which bounds the table at any size of data.
+    The rollup's grand total is the heaviest row, so it comes first.
+    """
+    spark = rows.sparkSession
+    halves = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    weighed = rows.select(F.xxhash64(*keys).alias("key"), weight.alias("weight"))
+    sums = weighed.rollup("key").agg(F.sum("weight").alias("weight"))
+    heavy = sums.where(F.col("weight") >= HOT_KEY_ROWS).orderBy(F.desc("weight"), "key")
+    total, *candidates = heavy.take(halves + 1) or [None]
+    hot = [
+        {"_hot_key": row.key, "_salts": math.ceil(row.weight * halves / total.weight)}
+        for row in candidates
+        if row.weight * halves > total.weight
+    ]
+    return small_table(spark, hot, "_hot_key bigint, _salts int") if hot else None

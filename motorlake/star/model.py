@@ -119,7 +119,7 @@ class Star:
     def _with_vehicles(self, prices: DataFrame, are_few: Callable[[], bool]) -> Facts:
         """Spark broadcasts vehicles whose files are small. Otherwise hot vehicles are salted."""
         may_skew = self.probe and not self._fits(self.vehicle_bytes)
-        hot = find_hot_keys(prices, ["vehicle_key"]) if may_skew else []
+        hot = find_hot_keys(prices, ["vehicle_key"]) if may_skew else None
         rows = salted_join(prices, self.vehicles, ["vehicle_key"], hot, nulls_match=False)
         return Facts(rows, are_few)
 
