@@ -11,7 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from motorlake.schema import quoted
-from motorlake.session import shared_folder, work_folder
+from motorlake.session import shared_folder
+from motorlake.sources.storage import scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -38,9 +39,10 @@ def written_table(rows: DataFrame) -> DataFrame:
 
     It also has its true size for the planner. A checkpoint inherits the estimate of the plan
     behind it, and in a loop of joins that number grows until planning alone takes hours.
+    The table is removed when the application ends.
     """
-    path = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    path = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

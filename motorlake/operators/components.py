@@ -3,7 +3,8 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis"
 (ICDE 2020). Every step merges each node into the neighbour with the lowest hash. That removes a
 constant share of the nodes whatever the graph's shape, so a chain of n nodes takes O(log n)
-steps, and no step has more edges than the one before it.
+steps, and no step has more edges than the one before it. The first steps go by the lowest node
+instead, which at once settles the usual input: stars around the least node of a group.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from motorlake.operators.checkpoints import Measured, measure, written_table
 from motorlake.operators.joins import lookup
 
+_UNHASHED_STEPS = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map the ends ``a`` and ``b`` of undirected edges to ``node`` and ``component``.
@@ -55,7 +58,8 @@ def _simple_graph(edges: DataFrame) -> Measured:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> Measured:
-    ends = (f"struct(xxhash64('{seed}', {end}) AS lot, {end} AS id)" for end in ("a", "b"))
+    lots = {end: "0" if seed < _UNHASHED_STEPS else f"xxhash64('{seed}', {end})" for end in "ab"}
+    ends = (f"struct({lot} AS lot, {end} AS id)" for end, lot in lots.items())
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
     return measure(offers.groupBy("node").agg(F.expr("min(offer).id AS component")))
 

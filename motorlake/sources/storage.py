@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from motorlake.errors import LakeError
+from motorlake.session import work_folder
 
 
 def literal_path(path: str) -> str:
@@ -27,6 +28,10 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The full, percent-encoded address of a path, for readers other than Spark's."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
@@ -58,6 +63,16 @@ class Storage:
             raise LakeError(f"Could not move {source} to {target}.")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared folder, to be removed when the application ends."""
+    folder = work_folder(spark, "scratch")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
 class Staging(Storage):
     """A private folder under ``root`` in which one run prepares its output.
 
