@@ -63,15 +63,20 @@ def checkpoint_with_totals(
 
 def measure(rows: DataFrame, store: Store = checkpoint) -> Measured:
     """Checkpoint ``rows`` and take its size in the same pass."""
+    count = F.expr("count(*) AS rows")
+    table, totals = checkpoint_with_totals(rows, count, total_bytes(rows), store=store)
+    return Measured(table, **totals)
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """The aggregate ``size_bytes``: what the rows take up in memory, uncompressed."""
     widths = [f"{_FIELD_BYTES * (len(rows.columns) + 1)}L"]
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             widths.append(f"coalesce(octet_length({quoted(name)}), 0)")
         elif kind.startswith(("array", "map", "struct")):
             widths.append(f"coalesce(octet_length(to_json({quoted(name)})), 0)")
-    size = F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS size_bytes")
-    table, totals = checkpoint_with_totals(rows, F.expr("count(*) AS rows"), size, store=store)
-    return Measured(table, **totals)
+    return F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS size_bytes")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

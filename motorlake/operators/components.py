@@ -27,13 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph = _simple_graph(edges)
     while graph.rows:
         steps.append(_choose_leaders(graph.table, seed=len(steps)))
-        graph = _simple_graph(_relabel(_relabel(graph.table, "a", steps[-1]), "b", steps[-1]))
+        contracted = _relabel(graph.table, "a", steps[-1], uses="_degree")
+        graph = _simple_graph(_relabel(contracted, "b", steps[-1], uses="_degree"))
     if not steps:
         return graph.table.toDF("node", "component")
     resolved = steps.pop()
     while steps:
         resolved = measure(_relabel(steps.pop().table, "component", resolved))
-    return resolved.table
+    return resolved.table.drop("degree")
 
 
 def link_through(pairs: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -61,10 +62,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Measured:
     lots = {end: "0" if seed < _UNHASHED_STEPS else f"xxhash64('{seed}', {end})" for end in "ab"}
     ends = (f"struct({lot} AS lot, {end} AS id)" for end, lot in lots.items())
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
-    return measure(offers.groupBy("node").agg(F.expr("min(offer).id AS component")))
+    leader, degree = F.expr("min(offer).id AS component"), F.expr("count(*) AS degree")
+    return measure(offers.groupBy("node").agg(leader, degree))
 
 
-def _relabel(rows: DataFrame, column: str, leaders: Measured) -> DataFrame:
-    table = leaders.table.selectExpr(f"node AS {column}", "component AS _leader")
-    found = lookup(rows, table, [column], "left", leaders.size_bytes)
-    return found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+def _relabel(rows: DataFrame, column: str, leaders: Measured, uses: str | None = None) -> DataFrame:
+    table = leaders.table.toDF(column, "_leader", "_degree")
+    found = lookup(rows, table, [column], "left", leaders.size_bytes, uses)
+    return found.withColumn(column, F.coalesce("_leader", column)).drop("_leader", "_degree")

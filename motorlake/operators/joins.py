@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.operators.checkpoints import checkpoint, measure, small_table
+from motorlake.operators.checkpoints import (
+    checkpoint,
+    checkpoint_with_totals,
+    small_table,
+    total_bytes,
+)
 
 # A key with fewer rows is not worth splitting, whatever its share.
 HOT_KEY_ROWS = 1_000
@@ -46,6 +51,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return _salt_counts(sample, keys, F.lit(round(1 / _HOT_KEY_SAMPLE)))
 
 
+def counted_hot_keys(table: DataFrame, keys: Sequence[str], uses: str) -> DataFrame | None:
+    """Like ``find_hot_keys``, from a table whose column ``uses`` counts the rows of each key."""
+    return _salt_counts(table.where(F.col(uses) >= HOT_KEY_ROWS), keys, F.col(uses))
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -86,14 +96,16 @@ def lookup(
     checkpointed and measured first. ``uses`` is a column of the table that counts each key's
     rows. Without one, hot keys are looked for in a sample. Null keys match each other.
     """
+    most_uses = math.inf
     if size_bytes is None:
-        table, _, size_bytes = measure(table)
+        most = F.max(uses or F.lit(most_uses)).alias("most")
+        table, totals = checkpoint_with_totals(table, total_bytes(table), most)
+        size_bytes, most_uses = totals["size_bytes"], totals["most"] or 0
     if fits_in_memory(rows.sparkSession, size_bytes):
         return join_on(rows, F.broadcast(table), keys, how)
-    if uses:
-        hot = _salt_counts(table.where(F.col(uses) >= HOT_KEY_ROWS), keys, F.col(uses))
-    else:
-        hot = find_hot_keys(rows, keys)
+    if most_uses < HOT_KEY_ROWS:
+        return join_on(rows, table, keys, how)
+    hot = counted_hot_keys(table, keys, uses) if uses else find_hot_keys(rows, keys)
     return salted_join(rows, table, keys, hot, how)
 
 

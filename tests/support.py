@@ -12,17 +12,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "bronze_history",
-    "bronze_monthly",
-    "release_rows",
-    "source_releases",
-    "inflation_responses",
-    "star_dates",
-    "star_vehicles",
-    "star_prices",
-)
-
 
 def data_folder(name: str) -> str:
     """One of the folders of test tables."""
@@ -70,9 +59,10 @@ def plan_of(rows: DataFrame) -> str:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            if (path := Path(folder) / f"{table}.parquet").exists():
-                database.execute(f"CREATE VIEW {table} AS FROM '{path}'")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database.sql(sql).to_arrow_table()
 
 
