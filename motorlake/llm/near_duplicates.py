@@ -125,29 +125,26 @@ def _find_classes(docs: DataFrame, method: OrderMinHash, id_col: str, text_col:
 def _bucket_entries(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     """The shared buckets of each text, without the fullest ones, which it does not need."""
     entries = nodes.select("node", "length", F.explode("sketches").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    fullest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    buckets = entries.groupBy("bucket").agg(F.expr("min(node) hub"), F.expr("count(*) members"))
+    fullest_first = Window.partitionBy("node").orderBy(F.desc("members"), "bucket")
     return (
-        lookup(entries, shared, ["bucket"], uses="count")
+        lookup(entries, buckets.where("members > 1"), ["bucket"], uses="members")
         .withColumn("place", F.row_number().over(fullest_first))
         .where(F.col("place") >= method.least_agreement())
-        .select("bucket", "node", "length")
+        .drop("place")
     )
 
 
 def _components(entries: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """``node`` and ``component`` for every text that shares a bucket."""
-    hubs = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
-    entries = written_table(lookup(entries, hubs.where("members > 1"), ["bucket"], uses="members"))
+    """``node`` and ``component`` for every text that has a near copy."""
     spokes = entries.where("node <> hub")
-    near_hub = _verified(spokes.selectExpr("hub AS a", "node AS b").distinct(), texts, method)
-    first = texts.select("node").join(connected_components(near_hub), "node", "left")
-    first = written_table(first.select("node", F.coalesce("component", "node").alias("group")))
-
-    rest = _verified(_undecided_pairs(spokes.join(first, "node"), method), texts, method)
-    merged = connected_components(rest.selectExpr("a_group AS a", "b_group AS b"))
-    final = lookup(first, merged.withColumnRenamed("node", "group"), ["group"], "left")
-    return final.select("node", F.coalesce("component", "group").alias("component"))
+    near_hub = _verified(spokes.selectExpr("hub AS a", "node AS b"), texts, method)
+    groups = connected_components(near_hub)
+    spokes = spokes.join(groups, "node", "left").withColumn("group", F.expr("nvl(component, node)"))
+    others = measure(_verified(_undecided_pairs(spokes, method), texts, method))
+    if not others.rows:
+        return groups
+    return connected_components(others.table.union(groups))
 
 
 def _undecided_pairs(spokes: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -180,23 +177,22 @@ def _undecided_pairs(spokes: DataFrame, method: OrderMinHash) -> DataFrame:
     return (
         blocks.join(seekers, ["bucket", "lane"])
         .where("group = largest OR group < b_group")
-        .selectExpr("group AS a_group", "b_group", "others", "inline(texts) AS (a, a_length)")
-        .selectExpr("*", "inline(others) AS (b, b_length)")
+        .selectExpr("others", "inline(texts) AS (a, a_length)")
+        .selectExpr("a", "a_length", "inline(others) AS (b, b_length)")
         .where(f"least(a_length, b_length) + 1 > {method.threshold} * greatest(a_length, b_length)")
-        .select("a", "b", "a_group", "b_group")
-        .distinct()
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The ``pairs`` of nodes ``a`` and ``b`` whose texts align well enough."""
+    """The distinct ``pairs`` of nodes ``a`` and ``b`` whose texts align well enough."""
 
     @F.arrow_udf("boolean")
     def are_near(left: pa.Array, right: pa.Array) -> pa.Array:
         answers = map(method.are_near, method.shingles(left), method.shingles(right))
         return pa.array(answers, pa.bool_())
 
-    pairs, count, _ = measure(pairs, written_table)
+    pairs, count, _ = measure(pairs.distinct(), written_table)
     if not count:
         return pairs
     both = pairs
@@ -204,4 +200,4 @@ def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataF
         side = texts.selectExpr(f"node AS {end}", f"text AS {end}_text")
         hot = find_hot_keys(pairs, [end])
         both = salted_join(both, side, [end], hot, nulls_match=False, spread_by="xxhash64(a, b)")
-    return both.where(are_near("a_text", "b_text")).select(*pairs.columns)
+    return both.where(are_near("a_text", "b_text")).select("a", "b")
