@@ -2,8 +2,8 @@
 
 One dictionary is built from good text and one from bad. A text is compressed with each in short
 pieces, because further into a long input the compressor draws on the input itself and forgets the
-dictionary. The normalised difference of the two sizes is turned into a probability by isotonic
-regression on labelled texts that neither dictionary has seen.
+dictionary. The difference of the two sizes per byte of text, its margin, is turned into a
+probability by isotonic regression on labelled texts that neither dictionary has seen.
 """
 
 from dataclasses import dataclass, replace
@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,31 +22,38 @@ from motorlake.operators.checkpoints import written_table
 
 _PIECE_BYTES = 1024
 _LEVEL = 3
+# A few words barely compress, so every text is judged as if this much usual text were added.
+_PRIOR_BYTES = 64
 # zstandard cannot learn a dictionary from less than a few times its size.
 _LEAST_SAMPLES_PER_BYTE = 4
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries, and a rising curve that maps ``margins`` to ``scores``."""
+    """The two dictionaries, the ``usual`` margin, and a rising curve from margins to scores."""
 
     good: bytes
     bad: bytes
+    usual: float = 0.0
     margins: tuple[float, ...] = (0.0,)
     scores: tuple[float, ...] = (0.5,)
 
-    def margin(self, texts: pa.Array) -> np.ndarray:
-        """(bad size - good size) / (bad size + good size) of whole texts; 0 for an empty one."""
+    def savings(self, texts: pa.Array) -> np.ndarray:
+        """How many bytes fewer each whole text takes with the good dictionary than with the bad."""
         compressors = [_compressor(self.good), _compressor(self.bad)]
-        margins = []
+        saved = []
         for some in text_slices(texts):
             for text in some.cast(pa.large_binary()).to_pylist():
                 count = max(1, round(len(text) / _PIECE_BYTES))
                 cuts = pairwise(len(text) * place // count for place in range(count + 1))
                 pieces = [text[start:stop] for start, stop in cuts]
                 good, bad = (sum(map(len, map(each.compress, pieces))) for each in compressors)
-                margins.append((bad - good) / (bad + good))
-        return np.array(margins, float)
+                saved.append(bad - good)
+        return np.array(saved, np.int64)
+
+    def margin(self, savings: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The savings per byte of text; 0 for an empty one."""
+        return (sizes > 0) * (savings + self.usual * _PRIOR_BYTES) / (sizes + _PRIOR_BYTES)
 
 
 def fit_quality_model(
@@ -85,11 +93,14 @@ def fit_quality_model(
         for kind in (1, 0)
     )
     model = QualityModel(good, bad)
-    measured = score_quality(examples.where("calibrates"), model).select("margin", "label")
-    if points := measured.collect():
-        margins, scores = isotonic_curve(*np.array(points).T)
-        model = replace(model, margins=margins, scores=scores)
-    return model
+    saved = F.arrow_udf(lambda texts: pa.array(model.savings(texts)), "bigint")("text")
+    points = examples.where("calibrates").select(saved, F.octet_length("text"), "label").collect()
+    if not points:
+        return model
+    savings, sizes, labelled = np.array(points).T
+    model = replace(model, usual=float(np.median(savings / np.maximum(sizes, 1))))
+    margins, scores = isotonic_curve(model.margin(savings, sizes), labelled)
+    return replace(model, margins=margins, scores=scores)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
@@ -101,7 +112,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
 
     @F.arrow_udf("margin double, score double")
     def judge(texts: pa.Array) -> pa.Array:
-        margins = model.margin(texts)
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+        margins = model.margin(model.savings(texts), sizes)
         scores = np.interp(margins, model.margins, model.scores)
         return pa.StructArray.from_arrays([margins, scores], ["margin", "score"])
 
