@@ -33,6 +33,7 @@ PARSED_CENTAVOS = f"nullif({_CENTAVOS}, {_OVERFLOWED})"
 # text has the usual form, which is recognised without the cost of parsing it.
 PRICE_TEXT_AGREES = f"""coalesce(
     valor_centavos BETWEEN 0 AND 10000000000000
+        AND startswith(valor_formatado, 'R$ ')
         AND replace(valor_formatado, '.', '')
             = concat('R$ ', valor_centavos div 100, ',', lpad(valor_centavos % 100, 2, '0'))
     OR valor_centavos <> {_OVERFLOWED} AND {_CENTAVOS} = valor_centavos,

@@ -17,6 +17,7 @@ from motorlake.operators.checkpoints import (
 # A key with fewer rows is not worth splitting, whatever its share.
 HOT_KEY_ROWS = 1_000
 _HOT_KEY_SAMPLE = 0.01
+BY_PARTITION = "spark_partition_id()"
 
 
 def fits_in_memory(spark: SparkSession, size_bytes: int | None) -> bool:
@@ -63,7 +64,7 @@ def salted_join(
     hot_keys: DataFrame | None,
     how: str = "inner",
     nulls_match: bool = True,
-    spread_by: str = "spark_partition_id()",
+    spread_by: str = BY_PARTITION,
 ) -> DataFrame:
     """Shuffle join that splits the ``rows`` of each hot key in proportion to their number.
 

@@ -17,16 +17,18 @@ _REGION_BITS = 24
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
 ) -> DataFrame:
-    """Number rows without gaps along an ``order`` that has no ties.
+    """Number rows without gaps along an ``order`` that has no ties."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return number_as_delivered(ordered, name, start)
 
-    The sorted rows are checkpointed together with their place in their partition, so the numbers
-    cannot change if an executor is lost. Only one count per partition is collected.
+
+def number_as_delivered(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number rows without gaps in the order in which they come.
+
+    The rows are checkpointed together with their place in their partition, so the numbers cannot
+    change if an executor is lost. Only one count per partition is collected.
     """
-    placed = checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_place", F.monotonically_increasing_id())
-    )
+    placed = checkpoint(rows.withColumn("_place", F.monotonically_increasing_id()))
     partition = f"int(shiftright(_place, {_ROW_BITS}))"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)

@@ -1,14 +1,12 @@
-"""Exact quantiles of groups of any size."""
+"""Exact quantiles and distinct counts of groups of any size, from one pass over the rows."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorlake.operators.joins import join_on
-from motorlake.operators.screening import key_filter, key_hash, screen
-
 _BUCKET_WIDTH = 2**16
+_BUCKET = ["_group", "_bucket"]
 
 
 def exact_quantiles(
@@ -16,50 +14,65 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
-    few_values: bool = False,
+    distinct: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Per group, the quantiles of whole numbers, interpolated at position (n - 1) * p.
 
-    ``fractions`` maps each output column to its p. Null values are ignored, and ``value_count``
-    counts the others.
+    ``fractions`` maps each output column to its p, and ``distinct`` to a column whose distinct
+    values it counts. Rows without a value are ignored, and ``value_count`` counts the others.
 
-    Spark's ``percentile`` holds all distinct values of a group in one task's memory, so it is
-    used only if the caller has checked that there are few of them. Otherwise a histogram
-    finds the few buckets in which the wanted ranks lie, and only their rows are shuffled and
-    sorted. A bucket holds at most 2^16 distinct values.
+    Spark's ``percentile`` would hold all values of a group in one task. Here the rows are reduced
+    to a count per value, and that shuffle is read twice: for a histogram that finds the buckets in
+    which the wanted ranks lie, and to sort those buckets. A bucket has at most 2^16 values.
     """
-    rows = rows.selectExpr(*keys, f"{value} AS _value").where("_value IS NOT NULL")
-    if few_values:
-        quantiles = f"percentile(_value, array({', '.join(f'{p}D' for p in fractions.values())}))"
-        found = (f"{quantiles}[{place}] AS {name}" for place, name in enumerate(fractions))
-        return rows.groupBy(*keys).agg(F.expr("count(*) AS value_count"), *map(F.expr, found))
-
+    distinct = distinct or {}
     positions = {name: f"((_total - 1) * {p}D)" for name, p in fractions.items()}
-    bucket = [*keys, "_bucket"]
-    rows = rows.selectExpr("*", f"floor(_value / {_BUCKET_WIDTH}) AS _bucket")
-    targets = _buckets_holding(rows, keys, list(positions.values()))
-    candidates = screen(rows, key_filter(targets.select(key_hash(bucket))), bucket, "_wanted")
-    values = candidates.where("_wanted").groupBy(*bucket, "_value").agg(F.expr("count(*) AS _rows"))
-    running = F.sum("_rows").over(Window.partitionBy(*bucket).orderBy("_value"))
-    ranked = join_on(values, targets, bucket).withColumn("_through", F.col("_before") + running)
-    return ranked.groupBy(*keys).agg(
+    counts = _value_counts(rows.where(F.col(value).isNotNull()), keys, {"_value": value, **distinct})
+    targets = _buckets_holding(counts, list(positions.values()), list(distinct))
+    running = F.sum("_rows").over(Window.partitionBy(*_BUCKET).orderBy("_value"))
+    ranked = (
+        counts.where("_rows > 0")
+        .select(*_BUCKET, "_value", "_rows")
+        .join(targets, _BUCKET)
+        .withColumn("_through", F.col("_before") + running)
+    )
+    return ranked.groupBy(*(F.col("_group")[key].alias(key) for key in keys)).agg(
         F.expr("coalesce(max(_total), 0) AS value_count"),
         *(F.expr(f"{_interpolated(position)} AS {name}") for name, position in positions.items()),
+        *(F.expr(f"coalesce(max({name}), 0) AS {name}") for name in distinct),
+    )
+
+
+def _value_counts(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """A row per group and distinct value of each of the ``columns``; the others are null in it."""
+    cells = (source if name == own else "NULL" for own in columns for name, source in columns.items())
+    stacked = F.expr(f"stack({len(columns)}, {', '.join(cells)})").alias(*columns)
+    return (
+        rows.select(*keys, stacked)
+        .groupBy(*keys, *columns)
+        .agg(F.expr("count(_value) AS _rows"))
+        .selectExpr(
+            f"struct({', '.join(keys) or 0}) AS _group",
+            f"coalesce(floor(_value / {_BUCKET_WIDTH}), 0) AS _bucket",
+            *columns,
+            "_rows",
+        )
     )
 
 
-def _buckets_holding(rows: DataFrame, keys: Sequence[str], positions: list[str]) -> DataFrame:
-    """The buckets that hold a wanted rank, with their group's rows before them and in all."""
-    group = Window.partitionBy(*keys).orderBy("_bucket")
+def _buckets_holding(counts: DataFrame, positions: list[str], distinct: list[str]) -> DataFrame:
+    """The buckets that hold a wanted rank, with their group's rows before them and its totals."""
+    group = Window.partitionBy("_group").orderBy("_bucket")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     holds = (f"(_before <= ceil({at}) AND _before + _rows > floor({at}))" for at in positions)
     return (
-        rows.groupBy(*keys, "_bucket")
-        .agg(F.expr("count(*) AS _rows"))
+        counts.groupBy(*_BUCKET)
+        .agg(F.expr("sum(_rows) AS _rows"), *(F.count(name).alias(name) for name in distinct))
         .withColumns(
             {
                 "_before": F.sum("_rows").over(group) - F.col("_rows"),
                 "_total": F.sum("_rows").over(whole_group),
+                **{name: F.sum(name).over(whole_group) for name in distinct},
             }
         )
         .where(" OR ".join(holds))

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from motorlake.functions.periods import each_month, period_start
 from motorlake.functions.text import WELL_FORMED_CODE
-from motorlake.operators.checkpoints import measure
 from motorlake.operators.grouping import side_by_side, stack
-from motorlake.operators.joins import fits_in_memory
 from motorlake.operators.quantiles import exact_quantiles
 from motorlake.schema import PERIOD, SOURCE_COLUMNS
 
@@ -87,11 +85,9 @@ def baselines(bronze: DataFrame) -> DataFrame:
 
 
 def _model_year_gap(bronze: DataFrame) -> DataFrame:
-    """Raw model years can be any number, so the distinct gaps are measured first."""
     gaps = bronze.selectExpr("ano_modelo - ano_referencia AS gap")
     moments = gaps.selectExpr("count(gap) AS n", "avg(gap) AS mean", "stddev_samp(gap) AS std")
-    few = fits_in_memory(bronze.sparkSession, measure(gaps.distinct()).size_bytes)
-    description = side_by_side([moments, exact_quantiles(gaps, [], "gap", _QUANTILES, few)])
+    description = side_by_side([moments, exact_quantiles(gaps, [], "gap", _QUANTILES)])
     return description.selectExpr("'model_year_gap' AS metric", *moments.columns, *_QUANTILES)
 
 

@@ -1,4 +1,4 @@
-"""Tests of the grain as a key. Only rows on a repeated grain are shuffled whole."""
+"""Tests of the grain as a key. Only rows on a repeated grain are compared whole."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

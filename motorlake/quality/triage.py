@@ -4,11 +4,10 @@ Bronze rows carry a unique ``row_id`` that rises in order of delivery. Rows are
 are equal in every other column, extra columns included; the first copy is kept. ``scope`` names
 the columns, such as ``file_name``, within whose values rows are compared with each other.
 
-A row can only be a copy or a collision if its grain is crowded, that is, occurs more than once.
-Counting 8-byte hashes finds those grains, and only their rows are ever shuffled whole. They are
-then grouped with partial aggregation and never windowed, so a grain or a group of copies may
-hold any share of the table. Only when crowded grains run into the tens of millions, too many for
-the key filter, are all rows shuffled, and then once.
+A narrow pass counts the rows of each grain and the names of each fuel code. A second pass reduces
+Bronze to its distinct rows, each with its number of copies, and flags the rules: a row collides if
+its grain has more rows than it has copies. Both aggregate before they shuffle and nothing is
+windowed, so a grain or a group of copies may hold any share of the table.
 """
 
 from collections.abc import Sequence
@@ -19,13 +18,10 @@ from pyspark.sql import functions as F
 
 from motorlake.errors import SchemaError
 from motorlake.functions.periods import period_start
-from motorlake.operators.checkpoints import checkpoint, measure, written_table
-from motorlake.operators.grouping import stack
+from motorlake.operators.checkpoints import measure, written_table
 from motorlake.operators.joins import fits_in_memory, lookup
-from motorlake.operators.screening import key_filter, key_hash, screen, stored_key_filter
 from motorlake.quality import rules
 from motorlake.schema import GRAIN, SOURCE_COLUMNS, conform, quoted, require_columns
-from motorlake.session import concurrently
 
 _RESERVED = {
     "source_index",
@@ -38,71 +34,53 @@ _RESERVED = {
     "dq_action",
     "dq_processed_at",
 }
-# Beyond this share of lone rows let through, the key filter no longer pays.
-_MOST_FALSE_ALARMS = 0.2
 _FUEL = rules.FUEL_RULE.column
 _GRAIN = rules.GRAIN_RULE.column
 _QUARANTINED = " OR ".join(rule.column for rule in rules.QUARANTINE_RULES)
 
 
 def trusted_rows(bronze: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The typed Silver rows alone, without the work that the audit outputs need."""
+    """The typed Silver rows alone, for which the judged rows need not be stored."""
     content = _content_columns(bronze, scope)
-    rows, _ = _flag_across_rows(bronze, scope)
-    return _silver(rows.where("NOT _crowded"), rows.where("_crowded"), scope, content)
+    return _silver(_judged(conform(bronze), scope, content), scope, content)
 
 
 def duplicate_rows(bronze: DataFrame) -> DataFrame:
     """The removed copies alone, for which no other rule needs to be evaluated."""
     content = _content_columns(bronze, ())
     bronze = conform(bronze)
-    words, false_alarms = stored_key_filter(_crowded_grains(bronze, ()))
-    if false_alarms > _MOST_FALSE_ALARMS:
-        rows = _flag_exactly(bronze, bronze, ())
-    else:
-        rows = screen(bronze, words, GRAIN, "_crowded")
-    crowded = checkpoint(rows.where("_crowded"))
-    return _later_copies(crowded, _first_copies(crowded, content), content)
+    return _later_copies(bronze, _first_copies(bronze, content), content)
 
 
 def crowded_rows(bronze: DataFrame) -> DataFrame:
-    """Every row whose grain occurs more than once, and possibly a few others."""
-    words = key_filter(_crowded_grains(bronze, ()))
-    return screen(bronze, words, GRAIN, "_crowded").where("_crowded").drop("_crowded")
+    """Every row whose grain occurs more than once."""
+    grains = bronze.groupBy(*GRAIN).agg(F.expr("count(*) AS _on_grain")).where("_on_grain > 1")
+    return lookup(bronze, grains, GRAIN, uses="_on_grain").drop("_on_grain")
 
 
 class Triage:
     """The outcome of all rules over some Bronze rows.
 
-    The distinct rows that are faulty or on a crowded grain, usually few, are checkpointed once.
-    The quarantine and all counts of faults are read from there.
+    The distinct rows are judged once and stored in the shared folder. Silver, the quarantine and
+    all counts are read from there; only the duplicate audit goes back to Bronze.
     """
 
     def __init__(self, bronze: DataFrame, scope: Sequence[str] = ()) -> None:
         self._scope = list(scope)
         self._content = _content_columns(bronze, scope)
         self._bronze = conform(bronze)
-        self._rows, false_alarms = _flag_across_rows(bronze, scope)
-        if false_alarms > _MOST_FALSE_ALARMS:
-            self._rows = written_table(_flag_exactly(self._rows, self._bronze, scope))
-        doubtful = self._rows.where(f"_crowded OR {_FUEL} OR {rules.BREAKS_A_ROW_RULE}")
-        suspects = measure(_first_copies(doubtful, [*scope, *self._content, "_crowded", _FUEL]))
-        self._suspects = suspects.table
-        # Tables derived from few suspects are small too; otherwise each is measured itself.
-        few = fits_in_memory(bronze.sparkSession, suspects.size_bytes)
-        self._size_bound = suspects.size_bytes if few else None
+        self._rows = written_table(_judged(self._bronze, scope, self._content))
 
     @cached_property
     def silver(self) -> DataFrame:
         """First copies that break no rule, typed, with their values untouched."""
-        alone, crowded = self._rows.where("NOT _crowded"), self._suspects.where("_crowded")
-        return _silver(alone, crowded, self._scope, self._content)
+        return _silver(self._rows, self._scope, self._content)
 
     @cached_property
     def quarantine(self) -> DataFrame:
         """First copies that break a rule, unchanged, with all their reasons."""
         reasons = ", ".join(f"if({r.column}, '{r.id}', NULL)" for r in rules.QUARANTINE_RULES)
-        return self._findings.where(_QUARANTINED).selectExpr(
+        return self._rows.where(_QUARANTINED).selectExpr(
             "row_id AS source_index",
             *self._scope,
             *self._content,
@@ -112,9 +90,11 @@ class Triage:
     @cached_property
     def duplicates(self) -> DataFrame:
         """Later copies, unchanged, each with the ``kept_index`` of its first copy."""
-        compared = [*self._scope, *self._content]
-        crowded = self._rows.where("_crowded")
-        return _later_copies(crowded, self._suspects, compared, self._size_bound)
+        return _later_copies(self._bronze, self._rows, [*self._scope, *self._content])
+
+    def delivered(self, by: Sequence[str]) -> DataFrame:
+        """The ``count`` of Bronze rows in each group of ``by``."""
+        return self._rows.groupBy(*by).agg(F.expr("sum(_copies) AS count"))
 
     def ledger(self, by: Sequence[str] = ()) -> DataFrame:
         """Account for every row of each group of ``by``.
@@ -123,46 +103,21 @@ class Triage:
         ``silver_centavos`` sums the trusted prices. Each rule's column counts the raw rows that
         break it; only the grain rule counts copies once.
         """
-        # Trusted figures are the delivered less the removed ones, which spares a pass of the rules.
-        # Decimals keep absurd prices of faulty rows from overflowing the sums.
-        price = "CAST(valor_centavos AS decimal(19))"
-        delivered = self._bronze.groupBy(*by).agg(
-            F.expr("count(*) AS bronze_rows"), F.expr(f"sum({price}) AS silver_centavos")
-        )
-        faults = {
+        counts = {
+            "bronze_rows": "_copies",
             "duplicate_rows": "_copies - 1",
-            "quarantine_rows": f"bigint({_QUARANTINED})",
-            rules.SCHEMA_RULE.column: "0L",
+            "quarantine_rows": f"int({_QUARANTINED})",
+            "silver_rows": f"int(NOT ({_QUARANTINED}))",
+            rules.SCHEMA_RULE.column: "0",
             **{rule.column: f"if({rule.column}, _copies, 0)" for rule in rules.QUARANTINE_RULES},
-            _GRAIN: f"bigint({_GRAIN})",
+            _GRAIN: f"int({_GRAIN})",
             rules.DUPLICATE_RULE.column: "if(_copies > 1, _copies, 0)",
         }
-        removed = self._findings.selectExpr(
-            *by,
-            *(f"{count} AS {name}" for name, count in faults.items()),
-            f"-{price} * (_copies - if({_QUARANTINED}, 0, 1)) AS silver_centavos",
-        )
-        totals = ["bronze_rows", *faults, "silver_centavos"]
-        return (
-            stack([delivered, removed])
-            .groupBy(*by)
-            .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals))
-            .withColumn("silver_rows", F.expr("bronze_rows - duplicate_rows - quarantine_rows"))
-            .withColumn(
-                "silver_centavos",
-                F.expr("if(silver_rows > 0, try_cast(silver_centavos AS bigint), NULL)"),
-            )
+        return self._rows.groupBy(*by).agg(
+            *(F.expr(f"coalesce(sum({count}), 0) AS {name}") for name, count in counts.items()),
+            F.expr(f"try_sum(if({_QUARANTINED}, NULL, valor_centavos)) AS silver_centavos"),
         )
 
-    @cached_property
-    def _findings(self) -> DataFrame:
-        """The suspects with a flag for every rule that leads to quarantine."""
-        grain = [*GRAIN, *self._scope]
-        grains = self._suspects.groupBy(*grain).agg(F.expr("count(*) AS _rivals"))
-        collided = grains.where("_rivals > 1")
-        rows = lookup(self._suspects, collided, grain, "left", self._size_bound, uses="_rivals")
-        return rules.with_row_rule_flags(rows.selectExpr("*", f"_rivals IS NOT NULL AS {_GRAIN}"))
-
 
 def failed_rules() -> Column:
     """The rules that a ledger row counts breaches of, in report order, separated by '|'."""
@@ -179,62 +134,41 @@ def _content_columns(bronze: DataFrame, scope: Sequence[str]) -> list[str]:
     return [*SOURCE_COLUMNS, *map(quoted, extra)]
 
 
-def _crowded_grains(bronze: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The ``key_hash`` of each grain that repeats, with its number of rows."""
-    hashes = bronze.groupBy(key_hash([*GRAIN, *scope])).agg(F.expr("count(*) AS _on_grain"))
-    return hashes.where("_on_grain > 1")
-
-
-def _flag_across_rows(bronze: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, float]:
-    """Add ``_crowded`` and the fuel rule's flag, from two narrow passes over the rows.
-
-    Also returns the share of lone rows that are needlessly flagged as crowded.
-    """
-    bronze = conform(bronze)
-    fuel_code = [*scope, "sigla_combustivel"]
+def _judged(bronze: DataFrame, scope: Sequence[str], content: Sequence[str]) -> DataFrame:
+    """The first copies, with their ``_copies`` and a flag for each rule that quarantines."""
+    grain, fuel_code = [*scope, *GRAIN], [*scope, "sigla_combustivel"]
+    counted = measure(
+        bronze.groupingSets([grain, [*fuel_code, "nome_combustivel"]], *grain, "nome_combustivel")
+        .agg(F.expr("count(*) AS _rows"), F.expr("grouping(codigo) = 1 AS _is_fuel"))
+        .where("_is_fuel OR _rows > 1")
+    )
+    crowded = counted.table.where("NOT _is_fuel").selectExpr(*grain, "_rows AS _on_grain")
     ambiguous = (
-        bronze.select(*fuel_code, "nome_combustivel")
-        .distinct()
+        counted.table.where("_is_fuel")
         .groupBy(*fuel_code)
-        .agg(F.expr("count(*) AS _fuel_names"))
+        .agg(F.expr("count(*) AS _fuel_names"), F.expr("sum(_rows) AS _of_fuel"))
         .where("_fuel_names > 1")
     )
-    rows, (words, false_alarms) = concurrently(
-        bronze.sparkSession,
-        lambda: lookup(bronze, ambiguous, fuel_code, "left"),
-        lambda: stored_key_filter(_crowded_grains(bronze, scope)),
-    )
-    rows = rows.selectExpr("*", f"_fuel_names IS NOT NULL AS {_FUEL}")
-    return screen(rows, words, [*GRAIN, *scope], "_crowded"), false_alarms
-
-
-def _flag_exactly(rows: DataFrame, bronze: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Set ``_crowded`` by a join with the crowded grains themselves, instead of their filter."""
-    hashed = rows.select("*", key_hash([*GRAIN, *scope]))
-    found = lookup(hashed, _crowded_grains(bronze, scope), ["key_hash"], "left")
-    return found.withColumn("_crowded", F.col("_on_grain").isNotNull()).drop("key_hash")
-
-
-def _silver(
-    alone: DataFrame, crowded: DataFrame, scope: Sequence[str], content: Sequence[str]
-) -> DataFrame:
-    """Sound rows that are alone on their grain, or that share it only with their own copies."""
-    rest = f"struct({', '.join(name for name in content if name not in GRAIN)})"
-    columns = ["row_id", *scope, *content, _FUEL]
-    undisputed = (
-        crowded.groupBy(*GRAIN, *scope, _FUEL)
-        .agg(
-            F.expr("min(row_id) AS row_id"),
-            F.expr(f"min({rest}) AS _least"),
-            F.expr(f"max({rest}) AS _greatest"),
+    # Both are parts of the counts. Unless those are small, each part is measured on its own.
+    bound = counted.size_bytes if fits_in_memory(bronze.sparkSession, counted.size_bytes) else None
+    rows = _first_copies(bronze, [*scope, *content])
+    rows = lookup(rows, crowded, grain, "left", bound, uses="_on_grain")
+    rows = lookup(rows, ambiguous, fuel_code, "left", bound, uses="_of_fuel")
+    return rules.with_row_rule_flags(
+        rows.selectExpr(
+            "row_id",
+            *scope,
+            *content,
+            "_copies",
+            f"(_on_grain > _copies) IS TRUE AS {_GRAIN}",
+            f"_fuel_names IS NOT NULL AS {_FUEL}",
         )
-        .where("_least = _greatest")
-        .select("*", "_least.*")
     )
+
+
+def _silver(judged: DataFrame, scope: Sequence[str], content: Sequence[str]) -> DataFrame:
     return (
-        alone.selectExpr(*columns)
-        .unionByName(undisputed.selectExpr(*columns))
-        .where(f"NOT {_FUEL} AND NOT {rules.BREAKS_A_ROW_RULE}")
+        judged.where(f"NOT ({_QUARANTINED})")
         .selectExpr("row_id AS source_index", *scope, *content)
         .withColumn("ano_modelo", F.col("ano_modelo").try_cast("bigint"))
         .withColumn("data_referencia", period_start())
@@ -246,14 +180,12 @@ def _first_copies(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
     return rows.groupBy(*compared).agg(first, copies)
 
 
-def _later_copies(
-    rows: DataFrame, firsts: DataFrame, compared: Sequence[str], size_bound: int | None = None
-) -> DataFrame:
+def _later_copies(rows: DataFrame, firsts: DataFrame, compared: Sequence[str]) -> DataFrame:
     whole_row = f"struct({', '.join(compared)}) AS _row"
     kept = firsts.where("_copies > 1").selectExpr(whole_row, "row_id AS kept_index", "_copies")
     audit = _audit_columns(f"'{rules.DUPLICATE_RULE.id}'", rules.DUPLICATE_RULE)
     return (
-        lookup(rows.selectExpr(whole_row, "row_id"), kept, ["_row"], "inner", size_bound, "_copies")
+        lookup(rows.selectExpr(whole_row, "row_id"), kept, ["_row"], uses="_copies")
         .where("row_id <> kept_index")
         .selectExpr("row_id AS source_index", "kept_index", "_row.*", *audit)
     )

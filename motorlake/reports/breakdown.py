@@ -56,14 +56,13 @@ def dearest_paths(star: Star, attributes: Sequence[str] = TREE_PATH[1:]) -> Data
         f" '{name}' AS attribute)"
         for place, name in enumerate(attributes)
     )
-    facts = star.closing_facts()
-    held = facts.rows.selectExpr(
+    held = star.closing_facts().rows.selectExpr(
         "tipo_veiculo", "vehicle_key", "valor_centavos", f"array({segments}) AS unused"
     )
     steps = []
     for step in range(1, len(attributes) + 1):
         held = checkpoint(held)
-        options = facts.derive(held.withColumn("segment", F.explode("unused")))
+        options = Facts(held.withColumn("segment", F.explode("unused")))
         best = measure(_dearest_segments(options))
         steps.append(best.table.withColumn("step", F.lit(step)))
         choice = best.table.select("tipo_veiculo", "segment")

@@ -20,7 +20,16 @@ from motorlake.functions.periods import date_to_key, month_captions, month_label
 from motorlake.operators.grouping import side_by_side
 from motorlake.reports.evolution import compounded_rate, with_rates
 from motorlake.schema import VEHICLE_COLUMNS
-from motorlake.star.facts import BRANDS, CODES, MEDIAN, PRICE_RANGE, ROWS, VEHICLES, Statistic
+from motorlake.star.facts import (
+    BRANDS,
+    CODES,
+    MEDIAN,
+    PRICE_RANGE,
+    ROWS,
+    VEHICLES,
+    Facts,
+    Statistic,
+)
 from motorlake.star.model import Star
 
 # The date attributes that cells can be grouped by, with the length in months of those that
@@ -52,11 +61,14 @@ _FRAMES = {
     "snapshot": {f"snapshot_{n}": s for n, s in {"vehicles": VEHICLES, **PRICE_RANGE}.items()},
     "previous": {"previous_vehicles": VEHICLES, "previous_codes": CODES},
 }
+# A missing count is 0, unless the other one is missing too.
+_CHANGE = "coalesce({0} - {1}, {0}, -{1})"
+_GROWTH = "try_divide(coalesce({0}, 0) - {1}, {1})"
 _FORMULAS = {
     "median_price_log": _Formula("log10({0} + 1)", ["median_price_brl"]),
-    "vehicles_change": _Formula("{0} - coalesce({1}, 0)", ["vehicles", "previous_vehicles"]),
-    "vehicles_growth": _Formula("try_divide({0} - {1}, {1})", ["vehicles", "previous_vehicles"]),
-    "codes_growth": _Formula("try_divide({0} - {1}, {1})", ["codes", "previous_codes"]),
+    "vehicles_change": _Formula(_CHANGE, ["vehicles", "previous_vehicles"]),
+    "vehicles_growth": _Formula(_GROWTH, ["vehicles", "previous_vehicles"]),
+    "codes_growth": _Formula(_GROWTH, ["codes", "previous_codes"]),
 }
 _INFLATION = "accumulated_inflation"
 MEASURES = (*_FRAMES["span"], _INFLATION, *_FORMULAS, *_FRAMES["closing"], *_FRAMES["snapshot"])
@@ -68,8 +80,9 @@ def evaluate(
     by: Sequence[str] = (),
     rates: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per cell that has facts, with the wanted ``measures``.
+    """One row per cell with facts in its own months or in a frame of the wanted ``measures``.
 
+    So a brand whose vehicles have all left still shows that loss, and changes add up to the total.
     ``by`` mixes date attributes, vehicle columns and the price band. Slicers and cross-filters
     are applied to the star beforehand. A measure is null where its frame has no facts.
     ``rates``, one per month, are needed for ``accumulated_inflation`` only. Frames that no wanted
@@ -87,18 +100,24 @@ def evaluate(
     parts = []
     for frame, figures in wanted.items():
         facts = star.facts(_months_of(frame, months, time_axis, star.calendar))
-        facts = facts.derive(facts.rows.withColumns(bands))
-        part = facts.summarize(by, **figures, **{f"{frame}_rows": ROWS})
-        parts.append(part.where(f"{frame}_rows > 0"))
+        summary = Facts(facts.rows.withColumns(bands)).summarize(by, **figures, _facts=ROWS)
+        part = summary.where("_facts > 0")
+        parts.append(_in_every_cell(part, months, time_axis) if frame == "snapshot" else part)
 
-    # The snapshot falls into the last cell of the time axis, and is shown in all of its cells.
-    along_time = Window.partitionBy(*(name for name in by if name not in time_axis))
-    snapshot = {name: F.max(name).over(along_time) for name in wanted.get("snapshot", ())}
     formulas = {name: _FORMULAS[name].column() for name in measures if name in _FORMULAS}
-    cells = side_by_side(parts, by).withColumns(snapshot | formulas)
+    cells = side_by_side(parts, by).withColumns(formulas)
     if _INFLATION in measures:
         cells = _with_inflation(cells, with_rates(months, rates), time_axis)
-    return cells.where("span_rows > 0").select(*by, *measures)
+    return cells.select(*by, *measures)
+
+
+def _in_every_cell(snapshot: DataFrame, months: DataFrame, time_axis: Sequence[str]) -> DataFrame:
+    """The snapshot falls into the last cell of the time axis, and is shown in all of its cells."""
+    if not time_axis:
+        return snapshot
+    cells = months.agg(F.collect_set(F.struct(*time_axis))).scalar()
+    listed = snapshot.drop(*time_axis).withColumn("_cells", cells)
+    return listed.select("*", F.inline("_cells")).drop("_cells")
 
 
 def _with_inflation(cells: DataFrame, months: DataFrame, time_axis: Sequence[str]) -> DataFrame:
@@ -109,7 +128,7 @@ def _with_inflation(cells: DataFrame, months: DataFrame, time_axis: Sequence[str
 
 
 def _statistics_by_frame(measures: Sequence[str]) -> dict[str, dict[str, Statistic]]:
-    """What to compute in each frame. The span is always read: it decides which cells exist."""
+    """What to compute in each frame. The span is always read: a cell with facts is shown."""
     needed = set(measures).union(*(_FORMULAS[n].inputs for n in measures if n in _FORMULAS))
     return {
         frame: {name: statistic for name, statistic in figures.items() if name in needed}

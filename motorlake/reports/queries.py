@@ -157,7 +157,7 @@ def sliced_market_evolution(
     )
     levels = ["vehicles", "codes", "median_price_brl"]
     changes = ["vehicles_change", "vehicles_growth", "codes_growth"]
-    return evaluate(star, [*levels, *changes], by=[time_axis])
+    return evaluate(star, [*levels, *changes], by=[time_axis]).where("vehicles > 0")
 
 
 def measures_on_demand(

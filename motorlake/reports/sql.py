@@ -25,9 +25,10 @@ _BUCKETS = f"""(
     FROM (SELECT date_key, {FIRST_DAY} AS day, unnest(['Ano', 'Trimestre', 'Mês']) AS grain,
                  unnest(['year', 'quarter', 'month']) AS unit, unnest([12, 3, 1]) AS months
           FROM star_dates))"""
-_GROWTH = """vehicles - coalesce(previous_vehicles, 0) AS vehicles_change,
-    (vehicles - previous_vehicles) / previous_vehicles AS vehicles_growth,
-    (codes - previous_codes) / previous_codes AS codes_growth"""
+_GROWTH = """CASE WHEN coalesce(vehicles, previous_vehicles) IS NOT NULL
+        THEN coalesce(vehicles, 0) - coalesce(previous_vehicles, 0) END AS vehicles_change,
+    (coalesce(vehicles, 0) - previous_vehicles) / previous_vehicles AS vehicles_growth,
+    (coalesce(codes, 0) - previous_codes) / previous_codes AS codes_growth"""
 _PREVIOUS = """count(DISTINCT vehicle_key) AS previous_vehicles,
     count(DISTINCT codigo) AS previous_codes"""
 
@@ -250,10 +251,15 @@ WITH yearly AS (
 ), years AS (
     SELECT ano_referencia, max(date_key) AS last_key, product(1 + rate) - 1 AS accumulated_inflation
     FROM star_dates LEFT JOIN {_RATES} USING (date_key) GROUP BY 1
+), shown AS (
+    SELECT ano_referencia, tipo_veiculo FROM yearly
+    UNION SELECT ano_referencia, tipo_veiculo FROM earlier
+    UNION SELECT ano_referencia, tipo_veiculo FROM years, (SELECT tipo_veiculo FROM {MONTH_FACTS})
 ), cells AS (
-    SELECT yearly.*, accumulated_inflation, log10(median_price_brl + 1) AS median_price_log,
-        {_GROWTH}, last_key
-    FROM yearly JOIN years USING (ano_referencia)
+    SELECT shown.*, vehicles, codes, brands, median_price_brl, accumulated_inflation,
+        log10(median_price_brl + 1) AS median_price_log, {_GROWTH}, last_key
+    FROM shown JOIN years USING (ano_referencia)
+    LEFT JOIN yearly USING (ano_referencia, tipo_veiculo)
     LEFT JOIN earlier USING (ano_referencia, tipo_veiculo)
 ), monthly AS (
     SELECT date_key, tipo_veiculo, {_COUNTS}, {_BRANDS}, {_RANGE} FROM {FACTS} GROUP BY ALL

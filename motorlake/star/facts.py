@@ -1,13 +1,13 @@
 """Facts, and the exact statistics that views and reports take over them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.operators.grouping import at_each_level, side_by_side
+from motorlake.operators.grouping import at_each_level
 from motorlake.operators.quantiles import exact_quantiles
 
 
@@ -38,34 +38,25 @@ PRICE_RANGE = {"min_brl": LOWEST, **QUARTILES, "max_brl": HIGHEST}
 
 @dataclass(frozen=True)
 class Facts:
-    """Prices with their attributes. ``are_few`` checks whether the prices fit into one task."""
+    """Prices with their attributes."""
 
     rows: DataFrame
-    are_few: Callable[[], bool]
-
-    def derive(self, rows: DataFrame) -> Self:
-        """Facts for ``rows`` that hold some of these prices, perhaps repeated or relabelled."""
-        return replace(self, rows=rows)
 
     def with_subtotals(self, path: Sequence[str], level: str = "level", top: int = 0) -> Self:
         """The facts once for each level of a hierarchy, from level ``top`` down."""
-        return self.derive(at_each_level(self.rows, path, level).where(f"{level} >= {top}"))
+        return replace(self, rows=at_each_level(self.rows, path, level).where(f"{level} >= {top}"))
 
     def summarize(self, by: Sequence[str], **figures: Statistic) -> DataFrame:
         """One row per group, with each statistic in the column that its keyword names."""
         fractions = {name: s.fraction for name, s in figures.items() if s.fraction is not None}
-        counts = [f"count(DISTINCT {s.distinct}) AS {n}" for n, s in figures.items() if s.distinct]
-        parts = []
+        distinct = {name: s.distinct for name, s in figures.items() if s.distinct}
         if fractions:
-            few = self.are_few()
-            parts.append(exact_quantiles(self.rows, by, "valor_centavos", fractions, few))
-        elif ROWS in figures.values():
-            counts.append("count(*) AS value_count")
-        if counts:
-            parts.append(self.rows.groupBy(*by).agg(*map(F.expr, counts)))
+            summary = exact_quantiles(self.rows, by, "valor_centavos", fractions, distinct)
+        else:
+            counts = (F.count_distinct(column).alias(name) for name, column in distinct.items())
+            summary = self.rows.groupBy(*by).agg(F.expr("count(*) AS value_count"), *counts)
         sources = {
             **{name: "value_count" if s == ROWS else name for name, s in figures.items()},
             **{name: f"{name} / 100" for name in fractions},
         }
-        columns = (f"{source} AS {name}" for name, source in sources.items())
-        return side_by_side(parts, by).selectExpr(*by, *columns)
+        return summary.selectExpr(*by, *(f"{source} AS {name}" for name, source in sources.items()))

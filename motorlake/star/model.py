@@ -1,22 +1,19 @@
 """A stored star, and the slicers that narrow it."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlake.functions.money import price_band
-from motorlake.operators.joins import find_hot_keys, fits_in_memory, salted_join
+from motorlake.operators.checkpoints import total_bytes
+from motorlake.operators.joins import BY_PARTITION, find_hot_keys, fits_in_memory, salted_join
 from motorlake.schema import DATE_SCHEMA, PRICE_SCHEMA, VEHICLE_COLUMNS, VEHICLE_SCHEMA
-from motorlake.sources.storage import Storage
 from motorlake.sources.tables import table_path
 from motorlake.star.facts import Facts
 
-_BYTES_PER_PRICE = 24
-
 
 @dataclass(frozen=True)
 class Star:
@@ -26,30 +23,25 @@ class Star:
     ``dates`` holds the selected months. Both have one row per month and can be broadcast.
     Prices without a month or a vehicle are not facts, and repeated prices all count.
 
-    The sizes on disk, if known, allow shortcuts for small tables. For large ones a plan is chosen
-    after a short look at the data, unless ``probe`` is off.
+    A star looks at its data at most once for each of three things: its latest month, the size of
+    its vehicles, and, if those are too many to broadcast, the vehicles that are hot.
     """
 
     calendar: DataFrame
     dates: DataFrame
     vehicles: DataFrame
     prices: DataFrame
-    vehicle_bytes: int | None = None
-    price_bytes: int | None = None
-    probe: bool = True
 
     @classmethod
     def read(cls, spark: SparkSession, dates: str, vehicles: str, prices: str) -> Self:
         """Open the three tables at the given paths."""
         calendar = spark.read.schema(DATE_SCHEMA).parquet(dates)
-        storage = Storage(spark, prices)
+        facts = spark.read.schema(PRICE_SCHEMA).parquet(prices)
         return cls(
             calendar=calendar,
             dates=calendar,
             vehicles=spark.read.schema(VEHICLE_SCHEMA).parquet(vehicles),
-            prices=spark.read.schema(PRICE_SCHEMA).parquet(prices),
-            vehicle_bytes=storage.size_bytes(vehicles),
-            price_bytes=storage.size_bytes(prices),
+            prices=facts.select("date_key", "vehicle_key", "valor_centavos"),
         )
 
     def sliced(
@@ -79,52 +71,67 @@ class Star:
         """Prices with the columns of each matching row of ``months``.
 
         ``months`` is derived from the calendar and defaults to the selected dates. Its keys are
-        also handed to the scan of a large table, which then skips the other months.
+        also handed to the scan, which then skips the other months.
         """
         months = self.dates if months is None else months
         prices = self.prices
-        if self.probe and months is not self.calendar and not self._fits(self.price_bytes):
+        if months is not self.calendar:
             keys = {row.date_key for row in months.select("date_key").collect()}
             prices = prices.where(F.col("date_key").isin(keys))
         return prices.join(F.broadcast(months), "date_key")
 
-    def facts(self, months: DataFrame | None = None) -> Facts:
-        """The ``prices_in`` some months, with the columns of their vehicles."""
-        return self._with_vehicles(self.prices_in(months), lambda: self._fits(self.price_bytes))
+    def facts(self, months: DataFrame | None = None, spread_by: str = BY_PARTITION) -> Facts:
+        """The ``prices_in`` some months, with the columns of their vehicles.
+
+        ``spread_by`` is the expression by which a hot vehicle's prices are dealt over tasks.
+        """
+        return self._with_vehicles(self.prices_in(months), spread_by)
 
     def undated_facts(self) -> Facts:
         """All prices that have a vehicle, whether the date table has their month or not."""
-        return self._with_vehicles(self.prices, lambda: self._fits(self.price_bytes))
+        return self._with_vehicles(self.prices)
 
     def closing_facts(self) -> Facts:
         """The facts of the last selected month."""
-        return self._last_month_of(self.dates)
+        return self._closing_month.undated_facts()
 
     def latest_facts(self) -> Facts:
         """The facts of the latest month that has prices, whether the date table has it or not."""
-        return self._last_month_of(self.prices)
-
-    def _last_month_of(self, table: DataFrame) -> Facts:
-        """The month's key is a scalar subquery, which Spark pushes into the Parquet scan."""
-        prices = self.prices.where(F.col("date_key") == table.selectExpr("max(date_key)").scalar())
-
-        @cache
-        def are_few() -> bool:
-            if self._fits(self.price_bytes):
-                return True
-            return self.probe and self._fits(prices.count() * _BYTES_PER_PRICE)
-
-        return self._with_vehicles(prices, are_few)
-
-    def _with_vehicles(self, prices: DataFrame, are_few: Callable[[], bool]) -> Facts:
-        """Spark broadcasts vehicles whose files are small. Otherwise hot vehicles are salted."""
-        may_skew = self.probe and not self._fits(self.vehicle_bytes)
-        hot = find_hot_keys(prices, ["vehicle_key"]) if may_skew else None
-        rows = salted_join(prices, self.vehicles, ["vehicle_key"], hot, nulls_match=False)
-        return Facts(rows, are_few)
-
-    def _fits(self, size_bytes: int | None) -> bool:
-        return fits_in_memory(self.prices.sparkSession, size_bytes)
+        return self._latest_month.undated_facts()
+
+    @cached_property
+    def has_few_vehicles(self) -> bool:
+        """Whether the vehicles, measured uncompressed, are small enough to broadcast."""
+        (size_bytes,) = self.vehicles.agg(total_bytes(self.vehicles)).first()
+        return fits_in_memory(self.vehicles.sparkSession, size_bytes)
+
+    @cached_property
+    def _closing_month(self) -> Self:
+        return self._only(max((row.date_key for row in self.dates.collect()), default=None))
+
+    @cached_property
+    def _latest_month(self) -> Self:
+        """Earlier months are read only if there is no price from the calendar's last month on."""
+        last = max((row.date_key for row in self.calendar.collect()), default=0)
+        for prices in (self.prices.where(F.col("date_key") >= last), self.prices):
+            if (month := prices.agg(F.max("date_key")).first()[0]) is not None:
+                break
+        return self._only(month)
+
+    @cached_property
+    def _hot_vehicles(self) -> DataFrame | None:
+        return find_hot_keys(self.prices, ["vehicle_key"])
+
+    def _only(self, month: int | None) -> Self:
+        return replace(self, prices=self.prices.where(F.col("date_key") == F.lit(month)))
+
+    def _with_vehicles(self, prices: DataFrame, spread_by: str = BY_PARTITION) -> Facts:
+        key = ["vehicle_key"]
+        if self.has_few_vehicles:
+            return Facts(prices.join(F.broadcast(self.vehicles), key))
+        # Without the hint, Spark would broadcast vehicles that are small only when compressed.
+        vehicles, hot = self.vehicles.hint("merge"), self._hot_vehicles
+        return Facts(salted_join(prices, vehicles, key, hot, nulls_match=False, spread_by=spread_by))
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

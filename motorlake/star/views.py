@@ -1,15 +1,18 @@
 """The analytical views that the catalog offers over the star."""
 
 from collections.abc import Iterable
-from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.periods import month_labels, period_start
-from motorlake.operators.grouping import side_by_side
-from motorlake.operators.numbering import first_rows
+from motorlake.operators.grouping import side_by_side, stack
+from motorlake.operators.joins import with_group_totals
+from motorlake.operators.numbering import first_rows, number_as_delivered
 from motorlake.schema import PERIOD, VEHICLE_COLUMNS
+from motorlake.session import concurrently
 from motorlake.star.facts import CODES, HIGHEST, LOWEST, MEDIAN, ROWS, VEHICLES
 from motorlake.star.model import Star
 from motorlake.star.presence import count_present, listings
@@ -26,7 +29,8 @@ def enriched_prices(star: Star) -> DataFrame:
     """Every fact with the attributes of its month and its vehicle."""
     labels = month_labels()
     months = star.dates.withColumns({"data_referencia": period_start(), **labels})
-    return star.facts(months).rows.select(
+    # Unlike the default salt, this one lets Spark push a reader's filters through to the scan.
+    return star.facts(months, spread_by="xxhash64(date_key, valor_centavos)").rows.select(
         "date_key",
         "vehicle_key",
         "data_referencia",
@@ -102,11 +106,53 @@ ANALYTICAL_VIEWS = {
 VIEWS = TABLE_VIEWS | ANALYTICAL_VIEWS
 
 
+class ViewOrder(NamedTuple):
+    """The ``column`` by which a summary view delivers its rows, and the ``label`` of a row."""
+
+    label: str
+    column: str
+    ascending: bool = False
+
+
+VIEW_ORDERS = {
+    "vw_monthly_market_summary": ViewOrder("date_key", "date_key", ascending=True),
+    "vw_latest_brand_summary": ViewOrder("nome_marca", "median_price_brl"),
+    "vw_latest_fuel_mix": ViewOrder("nome_combustivel", "rows"),
+    "vw_vehicle_type_summary": ViewOrder("tipo_veiculo", "rows"),
+}
+
+
 def register_views(star: Star, names: Iterable[str] = tuple(VIEWS)) -> None:
-    """Offer views of the star to the session's SQL, replacing earlier ones; reads no rows."""
-    star = replace(star, probe=False)
+    """Offer views of the star to the session's SQL, replacing earlier ones.
+
+    A summary view that is read whole, or from its top, comes in its default order. Spark drops
+    that sort from queries that join or group the view.
+    """
     for name in names:
-        VIEWS[name](star).createOrReplaceTempView(name)
+        view = VIEWS[name](star)
+        if order := VIEW_ORDERS.get(name):
+            view = view.orderBy([order.column, order.label], ascending=[order.ascending, True])
+        view.createOrReplaceTempView(name)
+
+
+def delivered_places(spark: SparkSession) -> DataFrame:
+    """The place in which each registered summary view delivers each row; ties share the first."""
+
+    def as_delivered(name: str, order: ViewOrder) -> DataFrame:
+        view = number_as_delivered(spark.table(name), "position")
+        return view.selectExpr(
+            f"'{name.removeprefix('vw_')}' AS view_name",
+            f"string({order.label}) AS label",
+            *(column for column in view.columns if column == "sigla_combustivel"),
+            f"double({order.column}) AS sort_value",
+            "position",
+        )
+
+    views = concurrently(spark, *(partial(as_delivered, *each) for each in VIEW_ORDERS.items()))
+    place = F.expr("int(min(position)) AS place")
+    return with_group_totals(stack(views), ["view_name", "sort_value"], place).select(
+        "view_name", "label", "sigla_combustivel", "sort_value", "place"
+    )
 
 
 def _percent_of_rows() -> Column:

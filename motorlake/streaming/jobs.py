@@ -2,8 +2,8 @@
 
 Each job drains what has arrived into its own ``root`` folder and returns the table as it then
 stands; the next call goes on from there. Nothing has a watermark, because a price for any month
-can arrive at any time. Every job aggregates before it shuffles, so a hot key costs no more than
-any other.
+can arrive at any time. Every job aggregates or salts before it shuffles, so a hot key costs no
+more than any other.
 """
 
 from collections.abc import Sequence
@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from motorlake.functions.periods import period_key
 from motorlake.functions.text import is_merged_asset
-from motorlake.operators.screening import key_filter, key_hash, screen
+from motorlake.operators.grouping import stack
 from motorlake.quality.rules import ROW_RULES, with_row_rule_flags
 from motorlake.schema import GRAIN, LABELS, PERIOD, SOURCE_COLUMNS, VEHICLE
 from motorlake.star.model import Star
 from motorlake.streaming.runtime import drain
 from motorlake.streaming.sinks import AppendTable, UpsertTable
 
+_COPY_SALTS = 256
+
 
 def keep_distinct_rows(
     snapshot_rows: DataFrame, root: str, state_partitions: int | None = None
@@ -86,28 +88,34 @@ def keep_quality_counts(
     return _upsert(counts, snapshot, root, state_partitions)
 
 
-def keep_collisions(bronze_rows: DataFrame, root: str) -> DataFrame:
+def keep_collisions(
+    bronze_rows: DataFrame, root: str, state_partitions: int | None = None
+) -> DataFrame:
     """Upsert the grains that have been delivered with two or more different rows.
 
-    A grain can have any number of variants, too many for one state value. They are stored as rows
-    instead, and each batch reassesses the grains it touches from the variants of its months.
+    The state has one key per variant and one per grain, so a batch touches only the keys of its
+    own rows, however many batches came before. Copies are first thinned out under a salt.
     """
-    spark = bronze_rows.sparkSession
-    variants = AppendTable(spark, f"{root}/variants", _variants(bronze_rows).schema)
-    collisions = UpsertTable(spark, root, _collisions(variants.read()).schema, GRAIN)
-
-    def on_batch(rows: DataFrame, batch: int) -> None:
-        variants.write(_variants(rows).sortWithinPartitions("date_key"), batch)
-        known = variants.batches()
-        arrived = known.where(F.col("batch") == batch)
-        months = [row.date_key for row in arrived.select("date_key").distinct().collect()]
-        # The filter keeps or drops whole grains; reassessing one too many changes nothing.
-        words = key_filter(arrived.select(key_hash(GRAIN)))
-        nearby = screen(known.where(F.col("date_key").isin(months)), words, GRAIN, "touched")
-        collisions.write(_collisions(nearby.where("touched")), batch)
-
-    drain(bronze_rows, collisions.progress, on_batch)
-    return collisions.read().withColumn("ano_modelo", F.col("ano_modelo").try_cast("bigint"))
+    new_variants = (
+        bronze_rows.select(*SOURCE_COLUMNS, F.pmod(F.hash("row_id"), _COPY_SALTS).alias("salt"))
+        .dropDuplicates([*SOURCE_COLUMNS, "salt"])
+        .dropDuplicates(list(SOURCE_COLUMNS))
+        .select(*GRAIN, F.lit(True).alias("is_variant"))
+    )
+    collisions = (
+        stack([bronze_rows.withColumn("is_variant", F.lit(False)), new_variants])
+        .groupBy(*PERIOD, "codigo", "ano_modelo", "sigla_combustivel")
+        .agg(
+            F.expr("count_if(is_variant) AS variants"),
+            F.expr("count_if(NOT is_variant) AS rows"),
+            F.expr("min(row_id) AS first_row_id"),
+            F.expr("min(valor_centavos) AS min_centavos"),
+            F.expr("max(valor_centavos) AS max_centavos"),
+        )
+        .where("variants > 1")
+    )
+    table = _upsert(collisions, GRAIN, root, state_partitions)
+    return table.withColumn("ano_modelo", F.col("ano_modelo").try_cast("bigint"))
 
 
 def keep_market_totals(prices: DataFrame, root: str, star: Star) -> DataFrame:
@@ -159,26 +167,3 @@ def _upsert(
     table = UpsertTable(changes.sparkSession, root, changes.schema, key)
     drain(changes, table.progress, table.write, state_partitions)
     return table.read()
-
-
-def _variants(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SOURCE_COLUMNS).agg(
-        F.expr("count(*) AS rows"),
-        F.expr("min(row_id) AS first_row_id"),
-        F.coalesce(period_key(), F.lit(0)).alias("date_key"),
-    )
-
-
-def _collisions(variants: DataFrame) -> DataFrame:
-    rest = ", ".join(name for name in SOURCE_COLUMNS if name not in GRAIN)
-    return (
-        variants.groupBy(*PERIOD, "codigo", "ano_modelo", "sigla_combustivel")
-        .agg(
-            F.expr(f"count(DISTINCT struct({rest})) AS variants"),
-            F.expr("sum(rows) AS rows"),
-            F.expr("min(first_row_id) AS first_row_id"),
-            F.expr("min(valor_centavos) AS min_centavos"),
-            F.expr("max(valor_centavos) AS max_centavos"),
-        )
-        .where("variants > 1")
-    )

@@ -16,6 +16,7 @@ from motorlake.streaming.replay import replay, replay_arrivals, state_partitions
 
 _SCHEMAS = {
     "bronze_history": BRONZE_SCHEMA,
+    "bronze_monthly": BRONZE_SCHEMA,
     "release_rows": f"release_id bigint, asset_name string, {BRONZE_SCHEMA}",
 }
 
@@ -45,8 +46,7 @@ def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_collision_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grains on which the landing folder's rows contradict each other."""
-    rows = replay(spark, table_path(data_dir, "bronze_monthly"), BRONZE_SCHEMA)
-    return jobs.keep_collisions(rows, work_folder(spark, "collisions"))
+    return _backfill(jobs.keep_collisions, spark, data_dir, "bronze_monthly")
 
 
 def stream_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:

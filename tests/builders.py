@@ -99,7 +99,7 @@ def star(
     """A star from month keys, vehicles and (month, vehicle key, reais) triples."""
     dates = small_table(spark, map(month_row, months), DATE_SCHEMA)
     prices = small_table(spark, (fact(*each) for each in facts), PRICE_SCHEMA)
-    return Star(dates, dates, small_table(spark, vehicles, VEHICLE_SCHEMA), prices, 1, 1)
+    return Star(dates, dates, small_table(spark, vehicles, VEHICLE_SCHEMA), prices)
 
 
 def values(rows: DataFrame, *columns: str) -> list:

@@ -15,7 +15,6 @@ from motorlake.operators.components import connected_components, link_through
 from motorlake.operators.grouping import side_by_side
 from motorlake.operators.numbering import number_rows, position_by_id, rank_by_count
 from motorlake.operators.quantiles import exact_quantiles
-from motorlake.operators.screening import key_filter, key_hash, screen
 from tests.builders import values
 from tests.support import as_if_large, plan_of, setting
 
@@ -27,9 +26,8 @@ def with_hot_null_key(spark):
     return spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id) AS key")
 
 
-@pytest.mark.parametrize("few_values", [True, False])
 @pytest.mark.parametrize("keys", [["name"], []])
-def test_quantiles_equal_numpy(spark, keys, few_values):
+def test_quantiles_equal_numpy(spark, keys):
     random = Random(1)
     groups = {
         None: [random.randrange(-(2**40), 2**40) for _ in range(500)],
@@ -40,27 +38,25 @@ def test_quantiles_equal_numpy(spark, keys, few_values):
     }
     rows = [{"name": name, "x": x} for name, xs in groups.items() for x in [*xs, None]]
     table = small_table(spark, rows, "name string, x bigint")
-    found = exact_quantiles(table, keys, "x", FRACTIONS, few_values).collect()
+    found = exact_quantiles(table, keys, "x", FRACTIONS, {"kinds": "x"}).collect()
     assert len(found) == (len(groups) if keys else 1)
     for row in found:
         xs = groups[row.name] if keys else sum(groups.values(), [])
         expected = np.quantile(xs, list(FRACTIONS.values()))
         assert [row[name] for name in FRACTIONS] == pytest.approx(expected, rel=1e-12)
+        assert (row.value_count, row.kinds) == (len(xs), len(set(xs)))
 
 
-def test_quantiles_of_large_input_keep_no_group_in_memory(spark):
+def test_quantiles_keep_no_group_in_memory(spark):
     rows = spark.range(10).selectExpr("id % 2 AS parity", "id")
     assert "percentile" not in plan_of(exact_quantiles(rows, ["parity"], "id", FRACTIONS))
 
 
-def test_the_key_filter_misses_no_key_and_passes_few_others(spark):
-    rows = with_hot_null_key(spark)
-    wanted = "key IS NULL OR key < 1000"
-    words = key_filter(rows.where(wanted).select(key_hash(["key"])))
-    screened = screen(rows, words, ["key"], "passed")
-    assert screened.count() == 60_000
-    assert screened.where(f"({wanted}) AND NOT passed").isEmpty()
-    assert screened.where("key >= 1000 AND passed").count() < 10
+def test_every_hot_key_gets_salts_in_proportion_to_its_rows(spark):
+    counts = spark.range(1501).selectExpr("id AS key", "if(id = 0, 500, 1) * 2000 AS uses")
+    with setting(spark, "spark.sql.shuffle.partitions", "2000"):
+        salts = joins.counted_hot_keys(counts, ["key"], "uses")
+    assert values(salts.groupBy("_salts").count(), "_salts", "count") == [(2, 1500), (1000, 1)]
 
 
 @pytest.mark.parametrize("uses", [None, "count"])

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from motorlake.errors import SchemaError
-from motorlake.operators import screening
 from motorlake.quality import sql
 from motorlake.quality.monitors import watch_volume
 from motorlake.quality.report import inspect_delivery, quality_report
@@ -112,8 +111,27 @@ def test_a_third_of_the_rows_may_be_copies_and_a_third_on_one_grain(spark, eithe
     assert not any("Window" in plan_of(output) for output in outputs)
 
 
-def test_the_split_is_the_same_when_crowded_grains_overflow_the_key_filter(spark, monkeypatch):
-    monkeypatch.setattr(screening, "_WORD_BITS", 1)
+def test_a_dot_inside_the_currency_sign_makes_a_price_unreadable(spark):
+    triage = Triage(bronze(spark, [price(valor_formatado="R.$ 50.000,00")]))
+    assert values(triage.quarantine, "dq_reasons") == ["DQ-PRICE-002"]
+
+
+def test_cleaning_reads_bronze_three_times_for_all_its_outputs(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = bronze(spark, [price(), price(), price(code=2), price(code=2, centavos=1)])
+    triage = Triage(rows.mapInArrow(counted, rows.schema))
+    for output in (triage.silver, triage.quarantine, triage.duplicates, triage.ledger()):
+        assert output.collect()
+    assert reads.value == 3 * 4
+
+
+def test_the_split_is_the_same_when_nothing_can_be_broadcast(spark):
     folder = data_folder("sf0.01")
     history = read_history(spark, folder)
     with as_if_large(spark):

@@ -108,12 +108,29 @@ def test_the_finest_time_attribute_sets_the_previous_period(market):
     cells = evaluate(market, ["vehicles_change", "codes_growth"], by=["ano_referencia", "ano_mes"])
     assert values(cells, "ano_mes", "vehicles_change", "codes_growth") == [
         ("2024-01", 1, None),
+        ("2024-02", -1, -1.0),
         ("2024-12", 3, None),
         ("2025-01", -1, -1 / 3),
         ("2025-02", 0, -1 / 2),
     ]
 
 
+def test_a_brand_whose_vehicles_all_left_shows_the_loss(market):
+    january = market.sliced(202501, 202501)
+    cells = evaluate(january, ["vehicles_change", "vehicles_growth"], by=["ano_mes", "nome_marca"])
+    assert values(cells, "nome_marca", "vehicles_change", "vehicles_growth") == [
+        ("Aurora", 0, 0.0),
+        ("Brisa", 0, 0.0),
+        ("Cume", -1, -1.0),
+    ]
+    assert values(evaluate(january, ["vehicles_change"], by=["ano_mes"]), "vehicles_change") == [-1]
+
+
+def test_the_snapshot_is_shown_in_cells_without_facts_of_their_own(market):
+    cells = evaluate(market.sliced(zero_km=True), ["vehicles", "snapshot_vehicles"], ["ano_referencia"])
+    assert sorted(cells.collect()) == [(2024, None, 1), (2025, 1, 1)]
+
+
 def test_price_bands_and_null_model_years_work_as_filters_and_as_groups(market):
     by_band = evaluate(market.sliced(ano_modelo=[None, 2020]), ["vehicles"], by=["faixa_preco"])
     assert values(by_band, "faixa_preco", "vehicles") == [("Até R$ 25 mil", 3), ("R$ 25–50 mil", 1)]
