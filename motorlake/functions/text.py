@@ -23,8 +23,11 @@ def tidy_spaces(label: Column) -> Column:
 
 
 def fold_label(label: Column | str) -> Column:
-    """A label without what spellings differ in: case, accents, punctuation and word order."""
+    """A label without what spellings differ in: case, accents and punctuation.
+
+    Words keep their order, and those that mix letters and digits, such as 4x4, stay whole.
+    """
     letters = F.translate(F.regexp_replace(F.lower(label), r"\p{M}", ""), _ACCENTED, _PLAIN)
-    words = F.regexp_extract_all(letters, F.lit(r"\p{N}+(?:[.,]\p{N}+)?|\p{L}+|\+"), 0)
-    folded = F.translate(F.array_join(F.sort_array(words), " "), ",", ".")
+    word = r"(?:\p{L}++|\p{N}++(?:[.,]\p{N}++)?)++|\+"
+    folded = F.translate(F.array_join(F.regexp_extract_all(letters, F.lit(word), 0), " "), ",", ".")
     return F.coalesce(F.nullif(folded, F.lit("")), label)

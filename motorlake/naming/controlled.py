@@ -1,13 +1,16 @@
 """Controlled brand and model names, and the collisions that they resolve.
 
-Two spellings are the same name if they fold to the same text, that is, differ only in case,
-accents, punctuation or word order. They are also the same name if one is a slip of the other:
-they occur under the same code, have the same numbers and are at most two edits apart. Likeness
-alone is not enough, since different brands can have similar names, and a shared code alone is not
-either, since a model can really be renamed. The controlled name is the commonest spelling.
-
-A model that has one word more or less than the usual model of its code is taken for a rewording.
-That holds for this code only, because elsewhere the word may be what tells two models apart.
+Four rules tie a published name to another, and the mapping says which one applied:
+
+* spelling: the two differ only in case, accents or punctuation.
+* slip: they occur under the same code, have the same numbers and are at most two edits apart.
+  Likeness alone is not enough, since different brands can have similar names, and a shared code
+  alone is not either, since a model can really be renamed.
+* word_order: a model has the words of the usual model of its code, in another order.
+* rewording: a model has one word more or less than the usual model of its code, and the two were
+  published on one grain with one price. Without that proof the word may tell two models apart.
+
+The controlled name is the commonest one. The last two rules hold for their own code only.
 """
 
 from collections.abc import Sequence
@@ -20,6 +23,7 @@ from motorlake.operators.checkpoints import checkpoint
 from motorlake.operators.components import connected_components
 from motorlake.operators.joins import join_on, lookup, with_group_totals
 from motorlake.quality.rules import GRAIN_RULE
+from motorlake.quality.triage import crowded_rows
 from motorlake.schema import GRAIN, SOURCE_COLUMNS
 
 _NAME = ("nome_marca", "nome_modelo")
@@ -27,21 +31,26 @@ _ENTRY = ("codigo", *_NAME)
 _MAX_EDITS = 2
 # Short words such as trim levels ('GL', 'GLS') differ by an edit or two and mean other things.
 _MIN_MISSPELT_LETTERS = 6
+# A space that a slip may lose or add: any but one between two numbers.
+_GAP = r"r'(?<!\p{N}) | (?!\p{N})'"
 
 
 def controlled_names(bronze: DataFrame) -> DataFrame:
     """One row per code, brand and model as published, with its rows and controlled names.
 
-    Models are only ever merged within a controlled brand.
+    Models are only ever merged within a controlled brand. ``brand_rule`` and ``model_rule`` name
+    the rule behind a change, and are null for a name that stays as it is.
     """
     uses = checkpoint(
         bronze.where("nome_marca IS NOT NULL AND nome_modelo IS NOT NULL")
         .groupBy(*_ENTRY)
         .agg(F.expr("count(*) AS rows"))
     )
-    branded = checkpoint(_control(uses, "nome_marca", "controlled_brand", within=[]))
-    named = _control(branded, "nome_modelo", "controlled_model", within=["controlled_brand"])
-    return _undo_rewordings(named).select(*_ENTRY, "controlled_brand", "controlled_model", "rows")
+    branded = checkpoint(_control(uses, "nome_marca", "brand", within=[]))
+    named = _control(branded, "nome_modelo", "model", within=["controlled_brand"])
+    return _undo_rewordings(named, bronze).select(
+        *_ENTRY, "controlled_brand", "controlled_model", "rows", "brand_rule", "model_rule"
+    )
 
 
 def spelling_collisions(quarantine: DataFrame, names: DataFrame) -> DataFrame:
@@ -88,8 +97,9 @@ def names_with_effect(quarantine: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def _control(uses: DataFrame, label: str, controlled: str, within: Sequence[str]) -> DataFrame:
-    """Add the ``controlled`` name of ``label`` to rows that count its uses per code."""
+def _control(uses: DataFrame, label: str, kind: str, within: Sequence[str]) -> DataFrame:
+    """Add ``controlled_<kind>`` and ``<kind>_rule`` to rows that count a label's uses per code."""
+    controlled = f"controlled_{kind}"
     folded = uses.withColumn("form", F.struct(*within, fold_label(label).alias("text")))
     components = connected_components(_slips(folded, within)).withColumnRenamed("node", "form")
     grouped = lookup(folded, components, ["form"], "left").withColumn(
@@ -101,7 +111,11 @@ def _control(uses: DataFrame, label: str, controlled: str, within: Sequence[str]
         .groupBy("component")
         .agg(tidy_spaces(F.expr(f"min_by({label}, struct(-rows, {label}))")).alias(controlled))
     )
-    return lookup(grouped, commonest, ["component"]).drop("form", "component")
+    rule = F.when(F.col("form.text") != fold_label(controlled), "slip").when(
+        F.col(label) != F.col(controlled), "spelling"
+    )
+    named = lookup(grouped, commonest, ["component"]).withColumn(f"{kind}_rule", rule)
+    return named.drop("form", "component")
 
 
 def _slips(folded: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -120,21 +134,42 @@ def _slips(folded: DataFrame, within: Sequence[str]) -> DataFrame:
         .where(
             f"length(meant) >= {_MIN_MISSPELT_LETTERS}"
             r" AND NOT concat(written, meant) RLIKE r'\p{N}'"
-            f" AND levenshtein(written, meant, {_MAX_EDITS}) >= 0"
+            f" AND levenshtein(a.text, b.text, {_MAX_EDITS}) >= 0"
+            f" OR regexp_replace(a.text, {_GAP}, '') = regexp_replace(b.text, {_GAP}, '')"
         )
         .select("a", "b")
     )
 
 
-def _undo_rewordings(named: DataFrame) -> DataFrame:
+def _undo_rewordings(named: DataFrame, bronze: DataFrame) -> DataFrame:
+    code = ["codigo", "controlled_brand"]
     folded = named.withColumn("text", fold_label("controlled_model"))
     usual = "min_by(struct(controlled_model, text), struct(-rows, controlled_model)) AS usual"
+    entries = checkpoint(with_group_totals(folded, code, F.expr(usual)))
+
+    models = entries.selectExpr(
+        *_ENTRY, "controlled_brand", "controlled_model", "text = usual.text AS is_usual"
+    )
+    rivals = lookup(crowded_rows(bronze).select(*GRAIN, *_NAME, "valor_centavos"), models, _ENTRY)
+    offer = [*GRAIN, "valor_centavos", "controlled_brand"]
+    proven = (
+        with_group_totals(rivals, offer, F.expr("bool_or(is_usual) AS is_proven"))
+        .where("is_proven AND NOT is_usual")
+        .select(*code, "controlled_model", "is_proven")
+        .distinct()
+    )
+
     added, dropped = _words_only_in("text", "usual.text"), _words_only_in("usual.text", "text")
-    one_word_apart = F.expr(f"trim(concat({added}, ' ', {dropped}))").rlike(r"\A\p{L}+\z")
-    reworded = F.expr(WELL_FORMED_CODE) & one_word_apart
-    model = F.when(reworded, F.col("usual.controlled_model")).otherwise(F.col("controlled_model"))
-    code = ["codigo", "controlled_brand"]
-    return with_group_totals(folded, code, F.expr(usual)).withColumn("controlled_model", model)
+    rule = rf"""CASE WHEN text = usual.text OR NOT {WELL_FORMED_CODE} THEN NULL
+        WHEN sort_array(split(text, ' ')) = sort_array(split(usual.text, ' ')) THEN 'word_order'
+        WHEN is_proven AND trim(concat({added}, ' ', {dropped})) RLIKE r'\A\p{{L}}+\z'
+        THEN 'rewording' END"""
+    changes = {
+        "controlled_model": F.expr("if(rule IS NULL, controlled_model, usual.controlled_model)"),
+        "model_rule": F.coalesce("rule", "model_rule"),
+    }
+    judged = lookup(entries, proven, [*code, "controlled_model"], "left")
+    return judged.withColumn("rule", F.expr(rule)).withColumns(changes)
 
 
 def _words_only_in(text: str, other: str) -> str:

@@ -64,8 +64,9 @@ def test_a_price_on_a_limit_falls_in_the_higher_band(spark):
 
 
 def test_folding_removes_spelling_but_keeps_meaning(spark):
-    same = ["Ipê Sul 1.6", "IPE-SUL 1,6.", " sul ipe\N{COMBINING CIRCUMFLEX ACCENT}1.6"]
-    others = ["Ipê Sul 16", "Ipê Sul 6.1", "Ipê Sul 1.6+", "???", "!!!"]
+    same = ["Ipê Sul 1.6", "IPE-SUL 1,6.", " ipe\N{COMBINING CIRCUMFLEX ACCENT} sul/1.6"]
+    others = ["Ipê Sul 16", "Ipê Sul 6.1", "Ipê Sul 1.6+", "???", "!!!", "Sul Ipê 1.6"]
+    others += ["Serra 4x4 2p", "Serra 4x2 4p", "C4 1.6 3p", "C3 1.6 4p"]
     folded = apply(spark, fold_label("name"), "name", same + others)
     assert len({folded[name] for name in same}) == 1
     assert len(set(folded.values())) == 1 + len(others)

@@ -65,6 +65,28 @@ def test_the_mapping_counts_the_rows_it_resolves(quarantine_and_names):
     assert values(effect, "changed", "resolved_rows") == [(False, 1)] * 5 + [(True, 1)] * 5
 
 
+def test_the_mapping_names_the_rule_behind_each_change(quarantine_and_names):
+    changed = quarantine_and_names[1].where("coalesce(brand_rule, model_rule) IS NOT NULL")
+    assert values(changed.where("codigo < '000010'"), "codigo", "brand_rule", "model_rule") == [
+        ("000001-1", "spelling", None),
+        ("000002-1", "spelling", "spelling"),
+        ("000003-1", "slip", "word_order"),
+        ("000004-1", None, "slip"),
+        ("000007-1", None, "rewording"),
+    ]
+
+
+def test_different_models_keep_their_names(spark):
+    models = ["Serra 4x4 2p", "Serra 4x2 4p", "C4 1.6 3p", "C3 1.6 4p", "Alto Rio", "Rio Alto"]
+    rows = [price(code=code, nome_modelo=model) for code, model in enumerate(models)]
+    rows += [price(202602, 0, nome_modelo=models[1]), price(202602, 2, nome_modelo=models[3])]
+    rows += [price(month, code) for month in (202601, 202602) for code in (8, 9)]
+    rows.append(price(202603, 8, nome_modelo="Vento 1.0 Turbo"))
+    rows.append(price(202602, 9, centavos=6_000_000, nome_modelo="Vento 1.0 Turbo"))
+    names = controlled_names(bronze(spark, [*rows, price(202603, 9, nome_modelo="Vento1.0")]))
+    assert values(names.where("controlled_model <> nome_modelo"), "nome_modelo") == ["Vento1.0"]
+
+
 def test_brand_spellings_chain_through_codes_but_not_through_malformed_ones(spark):
     uses = [(1, "A"), (1, "B"), (2, "B"), (2, "C"), (3, "a")]
     rows = [price(code=code, nome_marca=brand) for code, brand in uses]
