@@ -8,7 +8,8 @@ from motorlake.sources.storage import Staging
 INFLATION_SCHEMA = "response_id bigint, date_key bigint, data date, ipca_mensal_pct double"
 SERIES_START = "2001-01-01"
 
-_RECORD_SCHEMA = "data string, valor string"
+_RECORD_SCHEMA = "_data string, _valor string"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _BARE_NUMBER = r'("valor"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 _DATE = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
@@ -22,14 +23,17 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """
     # Quoting bare numbers keeps them as written; the JSON reader would reformat them.
     body = F.regexp_replace("body", _BARE_NUMBER, '$1"$2"')
-    # The reader ignores what follows an array, so a marker shows that it reached the end.
-    enclosed = F.concat(F.lit("["), body, F.lit(', ["end"]]'))
+    # The reader hands over objects and strings alike as text. An underscore marks the strings.
+    body = F.regexp_replace(body, _STRING, '"_$1"')
+    # It ignores what follows an array. The body's hash, which no body holds, shows the true end.
+    enclosed = F.concat(F.lit("["), body, F.lit(', ["'), F.sha2("body", 256), F.lit('"]]'))
     records = (
         replies.withColumn("parts", F.from_json(enclosed, "array<array<string>>", _STRICT_JSON))
-        .where("size(parts) = 2 AND get(parts, 1) = array('end')")
+        .where("size(parts) = 2 AND get(parts, 1) = array(sha2(body, 256))")
         .select("response_id", F.explode(F.get("parts", 0)).alias("text"))
+        .where(F.col("text").startswith("{"))
         .select("response_id", F.from_json("text", _RECORD_SCHEMA, _STRICT_JSON).alias("record"))
-        .select("response_id", "record.*")
+        .selectExpr("response_id", "substr(record._data, 2) data", "substr(record._valor, 2) valor")
     )
     return (
         records.where(F.col("data").rlike(_DATE) & F.col("valor").rlike(_PLAIN_DECIMAL))

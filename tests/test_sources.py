@@ -155,6 +155,12 @@ def test_only_a_complete_json_array_counts(spark):
     assert values(parse_replies(replies(spark, f" [{record}]\n", *bodies)), "response_id") == [0]
 
 
+def test_strings_and_forged_endings_are_no_records(spark):
+    record = '{"data": "01/01/2020", "valor": "1", "note": "a \\" and a \\\\"}'
+    bodies = [f"[{json.dumps(record)}, {record}]", f'[{record}], ["end"]] junk']
+    assert values(parse_replies(replies(spark, *bodies)), "response_id") == [0]
+
+
 def test_storing_inflation_again_replaces_it(spark, tmp_path):
     for rates in (["9"], ["1", "2", "2"]):
         body = json.dumps([{"data": "01/01/2020", "valor": rate} for rate in rates])
