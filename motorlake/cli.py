@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from motorlake.errors import IntakeError, LakeError
 from motorlake.lake.bronze import newest_history, read_promoted
 from motorlake.lake.catalog import open_catalog
-from motorlake.lake.gold import open_star
-from motorlake.lake.layout import Lake
+from motorlake.lake.gold import open_star, require_current_star
+from motorlake.lake.layout import LAYERS, Lake
+from motorlake.plans.append import append_months
 from motorlake.plans.bootstrap import bootstrap, bootstrap_from_release
+from motorlake.plans.corrections import correct_month, reprocess_lake
 from motorlake.plans.incremental import run_incremental, update_lake
 from motorlake.plans.loads import reprocess_months
 from motorlake.queries import named_queries
@@ -36,7 +38,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("motorlake").setLevel(logging.INFO)
     try:
-        options.command(Lake(spark or build_session(), options.lake), options)
+        options.command(Lake(spark or build_session(), options.lake, dict(options.place)), options)
     except LakeError as refusal:
         _log.error("%s", refusal)
         return 1
@@ -45,10 +47,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _run(lake: Lake, options: argparse.Namespace) -> None:
     """Extract missing months, load pending ones, and rebuild what is out of date."""
+    steps = {"with_gold": not options.skip_gold, "with_catalog": not options.skip_catalog}
     if options.source:
-        run = run_incremental(lake, *_releases_and_snapshots(lake, options.source))
+        run = run_incremental(lake, *_releases_and_snapshots(lake, options.source), **steps)
     else:
-        run = update_lake(lake)
+        run = update_lake(lake, **steps)
     print(json.dumps(asdict(run)))
 
 
@@ -73,6 +76,31 @@ def _reprocess(lake: Lake, options: argparse.Namespace) -> None:
         raise IntakeError("Some files replaced nothing: each needs a stored month of its own.")
 
 
+def _extract(lake: Lake, options: argparse.Namespace) -> None:
+    """Extract one month from a chosen patch of its release, and load it into Silver."""
+    published = _releases_and_snapshots(lake, options.source)
+    outcome = correct_month(lake, *published, options.month, options.patch, options.overwrite)
+    print(json.dumps(asdict(outcome)))
+    if outcome.status != "extracted":
+        raise IntakeError(f"The month was not extracted: {outcome.status}")
+    if not outcome.reloaded:
+        raise IntakeError("The extracted month has no trusted row, so Silver stays as it was.")
+
+
+def _reload(lake: Lake, options: argparse.Namespace) -> None:
+    """Replace all months of the newest release's snapshot, and rebuild the star."""
+    releases, snapshots = _releases_and_snapshots(lake, options.source)
+    outcome = reprocess_lake(lake, snapshots, releases, options.overwrite)
+    print(json.dumps(asdict(outcome)))
+    if outcome.status != "ok":
+        raise IntakeError(f"The lake was not reprocessed in full: {outcome.status}")
+
+
+def _append(lake: Lake, _: argparse.Namespace) -> None:
+    """Add newly landed months to the star, keeping its facts and vehicle keys."""
+    print(json.dumps(asdict(append_months(lake))))
+
+
 def _ingest(lake: Lake, _: argparse.Namespace) -> None:
     """Stream newly landed files into Silver, skipping those that cannot be loaded."""
     print(json.dumps({"loaded": ingest_arrivals(lake)}))
@@ -80,6 +108,7 @@ def _ingest(lake: Lake, _: argparse.Namespace) -> None:
 
 def _report_model(lake: Lake, options: argparse.Namespace) -> None:
     """Refresh the inflation table and the tables that a BI tool imports."""
+    require_current_star(lake)
     replies = tables.read_inflation_replies(lake.spark, options.source)
     path = refresh_report_model(open_star(lake), store_inflation(replies, lake.root), lake.root)
     print(json.dumps({"report_model": path}))
@@ -96,8 +125,19 @@ def _query(lake: Lake, options: argparse.Namespace) -> None:
     _deliver(named_queries()[options.name](lake.spark, options.source), options)
 
 
-_COMMANDS = (_run, _bootstrap, _reprocess, _ingest, _report_model, _sql, _query)
-_NEEDS = {_report_model: ["lake", "source"], _query: ["source"]}
+_COMMANDS = (
+    _run,
+    _bootstrap,
+    _append,
+    _reprocess,
+    _extract,
+    _reload,
+    _ingest,
+    _report_model,
+    _sql,
+    _query,
+)
+_NEEDS = {_query: ["source"]} | dict.fromkeys((_extract, _reload, _report_model), ["lake", "source"])
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -115,16 +155,28 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="motorlake", description="Run a vehicle price lake.")
     parser.add_argument("--lake", help="root folder of the lake")
     parser.add_argument("--source", help="folder with the input tables")
-    parser.set_defaults(command=_run)
+    parser.add_argument(
+        "--place",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("LAYER", "ROOT"),
+        help=f"keep a layer under another root: {', '.join(LAYERS)}",
+    )
+    parser.set_defaults(command=_run, skip_gold=False, skip_catalog=False)
     choices = parser.add_subparsers(title="commands (default: run)")
     commands = {}
     for command in _COMMANDS:
         name = command.__name__.strip("_").replace("_", "-")
         commands[command] = choices.add_parser(name, help=command.__doc__)
         commands[command].set_defaults(command=command)
-    for command in (_bootstrap, _reprocess):
+    for command in (_bootstrap, _reprocess, _extract, _reload):
         commands[command].add_argument("--overwrite", action="store_true", help="replace output")
     commands[_reprocess].add_argument("files", nargs="+", help="such as prices_2025_12.parquet")
+    commands[_run].add_argument("--skip-gold", action="store_true", help="keep the old star")
+    commands[_run].add_argument("--skip-catalog", action="store_true", help="do not verify it")
+    commands[_extract].add_argument("month", type=int, help="such as 202608")
+    commands[_extract].add_argument("--patch", type=int, default=0, help="of the month's release")
     commands[_sql].add_argument("query")
     names = sorted(named_queries())
     commands[_query].add_argument("name", choices=names, metavar="NAME", help="%(choices)s")

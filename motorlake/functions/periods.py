@@ -98,6 +98,11 @@ def list_months(keys: Iterable[int]) -> str:
     return ", ".join(month_label(key) for key in sorted(keys))
 
 
+def next_month(key: int) -> int:
+    """The key of the calendar month after ``key``."""
+    return key + 1 if key % 100 < 12 else key + 89
+
+
 def month_gaps(keys: Iterable[int]) -> list[int]:
     """The months between the oldest and the newest key that are not among the keys."""
     present = set(keys)

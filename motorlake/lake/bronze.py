@@ -14,6 +14,7 @@ from motorlake.sources.releases import assess_snapshots, latest_month
 from motorlake.sources.storage import literal_path
 
 _HISTORY_NAME = re.compile(r"history_([0-9]{4})_([0-9]{2})\.parquet")
+_WATERMARKS = f"{HISTORY}/_loaded_until"
 
 
 def land_files(lake: Lake, rows: DataFrame) -> None:
@@ -62,8 +63,15 @@ def read_promoted(lake: Lake, release_month: int) -> DataFrame:
     return read_snapshot(lake.spark, lake.path(_history_name(release_month)))
 
 
+def record_watermark(lake: Lake, month: int) -> None:
+    """Note that the history up to ``month`` has been loaded."""
+    lake.mark(_WATERMARKS, month)
+
+
 def history_watermark(lake: Lake) -> int | None:
-    """The latest valid month in any of the lake's history snapshots."""
+    """The last month of the loaded history; without a record, that of the stored snapshots."""
+    if recorded := lake.marked(_WATERMARKS):
+        return max(recorded)
     entries = lake.storage.names(lake.path(HISTORY))
     return _latest_month_in(lake, [f"{HISTORY}/{e}" for e in entries if e.endswith(".parquet")])
 

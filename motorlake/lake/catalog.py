@@ -1,21 +1,20 @@
 """The SQL catalog: views over Silver and the star, and the record that the two layers agree.
 
 Views belong to a session and copy no data. What is stored is the record of the last verification;
-any session can open a verified lake without reading its rows.
+any session can open a verified lake without verifying it again.
 """
 
 import json
 import logging
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from motorlake.errors import IncompleteLakeError, IntegrityError
 from motorlake.functions.periods import period_key
-from motorlake.lake.gold import open_star
+from motorlake.lake.gold import StarBuild, open_star, require_current_star
 from motorlake.lake.layout import CATALOG, Lake
 from motorlake.lake.silver import read_silver
-from motorlake.operators.checkpoints import small_table
 from motorlake.operators.grouping import side_by_side
 from motorlake.session import concurrently
 from motorlake.star.integrity import KEY_FAULTS, audit_keys
@@ -34,36 +33,44 @@ RECONCILIATION_SCHEMA = (
 )
 
 
-def refresh_catalog(lake: Lake) -> DataFrame:
-    """Register all views, reconcile the layers through them, and record the outcome.
+def refresh_catalog(lake: Lake, build: StarBuild | None = None) -> dict:
+    """Register all views, reconcile Silver with the star, and record the outcome.
 
-    Returns the one row of the reconciliation. If it fails, the lake is left without a catalog.
+    The layers are measured through the views, unless this job's own ``build`` has just done so.
+    Returns the fields of ``RECONCILIATION_SCHEMA``. A failure leaves the lake without a catalog.
     """
     star = _register_tables(lake)
-    outcome, _ = concurrently(
-        lake.spark, reconcile(lake.spark).first, lambda: register_views(star, ANALYTICAL_VIEWS)
+    checks, _ = concurrently(
+        lake.spark,
+        lambda: build.checks if build else _measure_layers(lake.spark),
+        lambda: register_views(star, ANALYTICAL_VIEWS),
     )
+    ends = ("first_period", "last_period")
+    outcome = checks | {
+        "row_counts_match": checks["silver_rows"] == checks["fact_rows"],
+        "periods_match": all(checks[f"silver_{end}"] == checks[f"gold_{end}"] for end in ends),
+    }
     with lake.staging() as staging:
         if failures := _failures(outcome):
             staging.archive(CATALOG)
             raise IntegrityError(" ".join(failures))
-        record = {"views": [SILVER_VIEW, *VIEWS], "reconciliation": outcome.asDict()}
+        record = {"views": [SILVER_VIEW, *VIEWS], "reconciliation": outcome}
         staging.write_text(staging.path(CATALOG), json.dumps(record, indent=2))
         staging.publish(CATALOG, replace=True)
     _log.info("Verified the catalog: %s", outcome)
-    return small_table(lake.spark, [outcome.asDict()], RECONCILIATION_SCHEMA)
+    return outcome
 
 
 def open_catalog(lake: Lake) -> list[str]:
-    """Register the views of a verified lake in the session, and return their names."""
+    """Register the views of a verified and current lake in the session, and return their names."""
     if not lake.has(CATALOG):
         raise IncompleteLakeError(f"{lake.root} has no verified catalog; run the lake first.")
+    require_current_star(lake)
     register_views(_register_tables(lake), ANALYTICAL_VIEWS)
     return [SILVER_VIEW, *VIEWS]
 
 
-def reconcile(spark: SparkSession) -> DataFrame:
-    """One row that compares Silver with the star, measured through the registered views."""
+def _measure_layers(spark: SparkSession) -> dict:
     dates = spark.table("dim_date")
     star = Star(dates, dates, spark.table("dim_vehicle"), spark.table("fct_prices"))
     silver = spark.table(SILVER_VIEW).agg(
@@ -75,12 +82,7 @@ def reconcile(spark: SparkSession) -> DataFrame:
         F.min(period_key()).alias("gold_first_period"),
         F.max(period_key()).alias("gold_last_period"),
     )
-    return side_by_side([silver, gold, audit_keys(star)]).selectExpr(
-        "*",
-        "silver_rows = fact_rows AS row_counts_match",
-        "silver_first_period <=> gold_first_period AND silver_last_period <=> gold_last_period"
-        " AS periods_match",
-    )
+    return side_by_side([silver, gold, audit_keys(star)]).first().asDict()
 
 
 def _register_tables(lake: Lake) -> Star:
@@ -90,10 +92,10 @@ def _register_tables(lake: Lake) -> Star:
     return star
 
 
-def _failures(outcome: Row) -> list[str]:
+def _failures(outcome: dict) -> list[str]:
     faults = ", ".join(f"{name}={outcome[name]}" for name in KEY_FAULTS if outcome[name])
     messages = {
-        "row_counts_match": f"Silver has {outcome.silver_rows} rows, the star {outcome.fact_rows}.",
+        "row_counts_match": "Silver has {silver_rows} rows, the star {fact_rows}.".format(**outcome),
         "periods_match": "Silver and the star cover different months.",
         "referential_integrity_passed": f"The star has faulty keys: {faults}.",
     }

@@ -1,35 +1,43 @@
-"""Gold: the star schema, built from all of Silver and published as a whole."""
+"""Gold: the star schema, built from all of Silver or extended by its newest months."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from motorlake.errors import AlreadyStoredError, IncompleteLakeError, IntegrityError
 from motorlake.functions.periods import list_months, month_gaps
-from motorlake.lake.layout import DATES, FACTS, GOLD, OUTDATED, STAR_TABLES, VEHICLES, Lake
+from motorlake.lake.layout import CATALOG, DATES, FACTS, GOLD, OUTDATED, STAR_TABLES, VEHICLES, Lake
 from motorlake.lake.silver import read_silver, verified_partitions
-from motorlake.operators.checkpoints import small_table
+from motorlake.operators.checkpoints import measure, small_table
 from motorlake.operators.joins import fits_in_memory
 from motorlake.schema import VEHICLE_COLUMNS, VEHICLE_SCHEMA
 from motorlake.session import concurrently
 from motorlake.sources.storage import Staging
-from motorlake.star.dimensions import date_dimension, price_facts, vehicle_dimension
+from motorlake.star.dimensions import date_dimension, merge_vehicles, price_facts, vehicle_dimension
 from motorlake.star.integrity import KEY_FAULTS, audit_keys
 from motorlake.star.model import Star
 
 _log = logging.getLogger(__name__)
 
+_EXTENDED_FROM = f"{OUTDATED}/extended_from"
+
 
 @dataclass(frozen=True)
 class StarBuild:
-    """The sizes of a published star and the keys of its first and last month."""
+    """The sizes of a published star and the keys of its first and last month.
+
+    ``checks`` has all that was measured, in Silver and in the star, before it was published.
+    """
 
     date_rows: int
     vehicle_rows: int
     fact_rows: int
     first_period: int
     last_period: int
+    checks: dict = field(default_factory=dict, compare=False, repr=False)
 
 
 def star_is_current(lake: Lake) -> bool:
@@ -43,6 +51,14 @@ def refuse_stored_star(lake: Lake) -> None:
         raise AlreadyStoredError(f"{lake.path(GOLD)} already holds a star; ask for overwrite.")
 
 
+def require_current_star(lake: Lake) -> None:
+    """Stop if Silver has changed since the star was built, whose answers would be out of date."""
+    if changed := lake.marked(OUTDATED):
+        raise IncompleteLakeError(
+            f"The star is out of date for {list_months(changed)}; run the lake first."
+        )
+
+
 def open_star(lake: Lake) -> Star:
     """The published star; stops if one of its tables is missing."""
     if missing := [table for table in STAR_TABLES if not lake.has(table)]:
@@ -57,43 +73,107 @@ def build_star(lake: Lake, overwrite: bool = False) -> StarBuild:
     """
     if not overwrite:
         refuse_stored_star(lake)
-    silver, partitions = concurrently(
-        lake.spark, lambda: read_silver(lake), lambda: verified_partitions(lake)
-    )
-    months = [row.date_key for row in partitions]
-    if gaps := month_gaps(months):
-        raise IncompleteLakeError(f"Silver lacks months: {list_months(gaps)}")
+    silver, partitions = _continuous_silver(lake)
     with lake.staging() as staging:
-        concurrently(
-            lake.spark,
-            lambda: _write_dates(lake, partitions, staging),
-            lambda: _write_vehicles_and_facts(silver, staging),
-        )
-        audit = audit_keys(Star.read(lake.spark, *map(staging.path, STAR_TABLES))).first()
-        _require_sound(audit, silver_rows=sum(row.rows for row in partitions))
+        _write_star(staging, silver, partitions, lambda: vehicle_dimension(silver))
+        build = _audited(Star.read(lake.spark, *map(staging.path, STAR_TABLES)), partitions)
+        _withdraw_catalog(lake)
         staging.publish(GOLD, replace=True)
-    sizes = audit.date_rows, audit.vehicle_rows, audit.fact_rows
-    build = StarBuild(*sizes, first_period=min(months), last_period=max(months))
     _log.info("Published the star: %s", build)
     return build
 
 
-def _write_dates(lake: Lake, partitions: list[Row], staging: Staging) -> None:
+def extend_star(lake: Lake) -> StarBuild | None:
+    """Add Silver's months after the star's last, keeping all stored facts and vehicle keys.
+
+    Returns None if there are none, and stops if an earlier month has changed. The star counts as
+    out of date until the last step, so its readers see the three tables change together, and a
+    job that stopped midway can be run again.
+    """
+    star, changed = open_star(lake), lake.marked(OUTDATED)
+    if not changed:
+        return None
+    last = last_month(lake)
+    if min(changed) <= last:
+        raise IncompleteLakeError(f"{list_months(changed)} changed; the star needs a rebuild.")
+    silver, partitions = _continuous_silver(lake)
+    news = silver.where(F.expr("year * 100 + month") > last)
+    stored = star.vehicles.withColumn("last_seen", F.lit(last))
+    with lake.staging() as staging:
+        _write_star(staging, news, partitions, lambda: merge_vehicles(stored, news))
+        staged = Star.read(lake.spark, *map(staging.path, STAR_TABLES))
+        prices = star.prices.where(F.col("date_key") <= last).union(staged.prices)
+        build = _audited(replace(staged, prices=prices), partitions)
+        _withdraw_catalog(lake)
+        lake.mark(_EXTENDED_FROM, last)
+        for entry in staging.names(staging.path(FACTS)):
+            if entry.startswith("date_key="):
+                staging.publish(f"{FACTS}/{entry}", replace=True)
+        for table in (VEHICLES, DATES):
+            staging.publish(table, replace=True)
+        staging.archive(OUTDATED)
+    _log.info("Extended the star: %s", build)
+    return build
+
+
+def last_month(lake: Lake) -> int:
+    """The key of the last month that the star has completely."""
+    if unfinished := lake.marked(_EXTENDED_FROM):
+        return unfinished[0]
+    return max(row.date_key for row in open_star(lake).calendar.collect())
+
+
+def _continuous_silver(lake: Lake) -> tuple[DataFrame, list[Row]]:
+    silver, partitions = concurrently(
+        lake.spark, lambda: read_silver(lake), lambda: verified_partitions(lake)
+    )
+    if gaps := month_gaps([row.date_key for row in partitions]):
+        raise IncompleteLakeError(f"Silver lacks months: {list_months(gaps)}")
+    return silver, partitions
+
+
+def _write_star(
+    staging: Staging,
+    silver: DataFrame,
+    partitions: Sequence[Row],
+    dimension: Callable[[], DataFrame],
+) -> None:
+    """Stage the dates of all ``partitions``, the vehicle ``dimension`` and ``silver`` as facts."""
+    spark = silver.sparkSession
     periods = ({"ano_referencia": row.year, "mes_referencia": row.month} for row in partitions)
-    months = small_table(lake.spark, periods, "ano_referencia int, mes_referencia int")
-    date_dimension(months).write.parquet(staging.path(DATES))
-
-
-def _write_vehicles_and_facts(silver: DataFrame, staging: Staging) -> None:
-    vehicle_dimension(silver).select(*VEHICLE_COLUMNS).write.parquet(staging.path(VEHICLES))
-    # Read back from its files, the dimension has a known size for the choice of the join.
-    vehicles = silver.sparkSession.read.schema(VEHICLE_SCHEMA).parquet(staging.path(VEHICLES))
-    facts = price_facts(silver, vehicles)
-    # Files that cover few months let a query on one month skip nearly all of them. A broadcast
-    # join keeps Silver's months together; after a shuffle join they must be gathered again.
-    if not fits_in_memory(silver.sparkSession, staging.size_bytes(staging.path(VEHICLES))):
-        facts = facts.hint("rebalance", "date_key")
-    facts.sortWithinPartitions("date_key").write.parquet(staging.path(FACTS))
+    dates = date_dimension(small_table(spark, periods, "ano_referencia int, mes_referencia int"))
+
+    def write_vehicles_and_facts() -> None:
+        vehicles, _, size_bytes = measure(dimension().select(*VEHICLE_COLUMNS), store_vehicles)
+        # A broadcast join keeps Silver's months together; after a shuffle they must be gathered.
+        if fits_in_memory(spark, size_bytes):
+            facts = price_facts(silver, F.broadcast(vehicles))
+        else:
+            facts = price_facts(silver, vehicles.hint("merge")).hint("rebalance", "date_key")
+        facts.write.partitionBy("date_key").parquet(staging.path(FACTS))
+
+    def store_vehicles(vehicles: DataFrame) -> DataFrame:
+        vehicles.write.parquet(staging.path(VEHICLES))
+        return spark.read.schema(VEHICLE_SCHEMA).parquet(staging.path(VEHICLES))
+
+    concurrently(spark, lambda: dates.write.parquet(staging.path(DATES)), write_vehicles_and_facts)
+
+
+def _audited(star: Star, partitions: Sequence[Row]) -> StarBuild:
+    audit, dates = concurrently(star.prices.sparkSession, audit_keys(star).first, star.dates.collect)
+    checks = {"silver_rows": sum(row.rows for row in partitions), **audit.asDict()}
+    _require_sound(audit, checks["silver_rows"])
+    for layer, months in (("silver", partitions), ("gold", dates)):
+        checks[f"{layer}_first_period"] = min(row.date_key for row in months)
+        checks[f"{layer}_last_period"] = max(row.date_key for row in months)
+    sizes = audit.date_rows, audit.vehicle_rows, audit.fact_rows
+    return StarBuild(*sizes, checks["gold_first_period"], checks["gold_last_period"], checks)
+
+
+def _withdraw_catalog(lake: Lake) -> None:
+    """The record of a verification must not outlive the star that it speaks of."""
+    with lake.staging() as staging:
+        staging.archive(CATALOG)
 
 
 def _require_sound(audit: Row, silver_rows: int) -> None:

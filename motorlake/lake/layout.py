@@ -1,10 +1,12 @@
 """The folders of a lake."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from motorlake.errors import LakeError
 from motorlake.session import work_folder
 from motorlake.sources.landing import LandingFolder
 from motorlake.sources.storage import Staging, Storage
@@ -19,31 +21,65 @@ DATES = f"{GOLD}/dim_date"
 VEHICLES = f"{GOLD}/dim_vehicle"
 FACTS = f"{GOLD}/fct_prices"
 STAR_TABLES = (DATES, VEHICLES, FACTS)
-# These two lie inside Gold, so a new star starts out current and not yet verified.
 CATALOG = f"{GOLD}/catalog.json"
-OUTDATED = f"{GOLD}/outdated.txt"
+# Has an entry for each month that changed after the star was built, and so goes with that star.
+OUTDATED = f"{GOLD}/outdated"
+# The layers that can be given a root of their own, by the name under which they are chosen.
+LAYERS = {
+    "history": HISTORY,
+    "monthly": MONTHLY,
+    "silver": SILVER,
+    "quarantine": QUARANTINE,
+    "duplicates": DUPLICATES,
+    "catalog": CATALOG,
+    "gold": GOLD,
+}
 
 
 @dataclass(frozen=True)
 class Lake:
-    """A session and the root folder of a lake. One job at a time may write to it."""
+    """A session and the root folder of a lake. One job at a time may write to it.
+
+    ``locations`` gives some of the ``LAYERS`` another root, on any file system.
+    """
 
     spark: SparkSession
     root: str
+    locations: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(self.locations.keys() - LAYERS.keys()):
+            raise LakeError(f"Unknown layers: {', '.join(unknown)}. Choose from {', '.join(LAYERS)}.")
 
     @cached_property
     def storage(self) -> Storage:
-        """The file system that the lake lies on."""
-        return Storage(self.spark, self.root)
+        """The file systems that the lake lies on."""
+        return Storage(self.spark)
 
     @cached_property
     def landing(self) -> LandingFolder:
         """Monthly Bronze."""
         return LandingFolder(self.spark, self.path(MONTHLY))
 
+    def root_of(self, name: str) -> str:
+        """The root under which a part of the lake lies."""
+        for layer, folder in LAYERS.items():
+            if layer in self.locations and f"{name}/".startswith(f"{folder}/"):
+                return self.locations[layer]
+        return self.root
+
     def path(self, name: str) -> str:
         """The full path of a part of the lake."""
-        return f"{self.root}/{name}"
+        return f"{self.root_of(name)}/{name}"
+
+    def mark(self, folder: str, month: int) -> None:
+        """Note a month key in a folder of such notes."""
+        if not self.has(f"{folder}/{month}"):
+            self.storage.write_text(self.path(f"{folder}/{month}"), "")
+
+    def marked(self, folder: str) -> list[int]:
+        """The month keys noted in a folder."""
+        return [int(name) for name in self.storage.names(self.path(folder)) if name.isdigit()]
 
     def has(self, name: str) -> bool:
         """Whether a part of the lake exists."""
@@ -51,7 +87,7 @@ class Lake:
 
     def staging(self) -> Staging:
         """A new staging area, from which parts of the lake can be published."""
-        return Staging(self.spark, self.root)
+        return Staging(self.spark, self.root_of)
 
 
 def empty_lake(spark: SparkSession) -> Lake:

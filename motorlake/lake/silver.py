@@ -5,6 +5,7 @@ and then renamed into place, its Silver folder last. So a month counts as loaded
 folder exists, and whatever a stopped load left behind is replaced by the next one.
 """
 
+import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
@@ -15,8 +16,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from motorlake.errors import AlreadyStoredError, IncompleteLakeError, IntegrityError
+from motorlake.errors import AlreadyStoredError, IncompleteLakeError, IntegrityError, SchemaError
 from motorlake.functions.periods import list_months, period_key
 from motorlake.lake.layout import DUPLICATES, GOLD, OUTDATED, QUARANTINE, SILVER, Lake
 from motorlake.operators.checkpoints import small_table
@@ -28,6 +30,8 @@ from motorlake.sources.storage import Staging, Storage
 # Each store, with the ledger column that counts its rows.
 STORE_COUNTS = {SILVER: "silver_rows", QUARANTINE: "quarantine_rows", DUPLICATES: "duplicate_rows"}
 _AUDITS = (QUARANTINE, DUPLICATES)
+# The columns of all months together; a single file has only those that its month came with.
+_SCHEMA = f"{SILVER}/_schema.json"
 _MOST_ROWS_PER_TASK = 10_000_000
 _FEWEST_ROWS_PER_FILE = 50_000
 _MONTH_FOLDER = "concat(if(mes_referencia BETWEEN 0 AND 9, '0', ''), mes_referencia)"
@@ -47,48 +51,65 @@ def stored_months(lake: Lake) -> list[int]:
     """The keys of the months that Silver holds, oldest first, from its folders alone."""
     months = []
     for partition in _partitions(lake.storage, lake.path(SILVER)):
-        year, month = (part.partition("=")[2] for part in partition.split("/"))
-        if not (year.isdigit() and month.isdigit() and 1 <= int(month) <= 12):
+        if (month := _month_of(partition)) is None:
             raise IntegrityError(f"Silver has a partition that is no month: {partition}")
-        months.append(int(year) * 100 + int(month))
+        months.append(month)
     if twice := [month for month, folders in Counter(months).items() if folders > 1]:
         raise IntegrityError(f"Silver stores months twice: {list_months(twice)}")
     return sorted(months)
 
 
+def month_path(lake: Lake, store: str, month: int) -> str:
+    """The folder of one month in a store."""
+    return lake.path(f"{store}/year={month // 100}/month={month % 100:02d}")
+
+
 def refuse_stored(lake: Lake, months: Sequence[int]) -> None:
     """Stop if Silver already holds one of the months."""
     if taken := set(months) & set(stored_months(lake)):
         raise AlreadyStoredError(f"Silver already holds {list_months(taken)}; ask for overwrite.")
 
 
-def write_months(lake: Lake, stores: Mapping[str, SizedRows]) -> None:
+def write_months(lake: Lake, stores: Mapping[str, SizedRows], is_history: bool = False) -> None:
     """Write rows into the named stores, replacing the months they belong to and no others.
 
-    A replaced month also loses its earlier audit rows. All audit rows of one call carry the same
+    A replaced month also loses its earlier audit rows. Only a history has rows without a valid
+    month, so a history also replaces all of those. All audit rows of one call carry the same
     ``dq_processed_at``. ``file_name`` is null for rows of the history snapshot.
     """
     processed_at = F.lit(datetime.now(UTC))
+    tables = {}
+    for store, (rows, month_sizes) in stores.items():
+        added = {} if "file_name" in rows.columns else {"file_name": F.expr("string(NULL)")}
+        if store in _AUDITS:
+            added["dq_processed_at"] = processed_at
+        tables[store] = _spread_by_month(rows.withColumns(added), month_sizes)
+    known = _stored_schema(lake)
+    schema = _extended(known, tables[SILVER].drop("year", "month")) if SILVER in tables else known
     with lake.staging() as staging:
-        writes = []
-        for store, (rows, month_sizes) in stores.items():
-            added = {} if "file_name" in rows.columns else {"file_name": F.expr("string(NULL)")}
-            if store in _AUDITS:
-                added["dq_processed_at"] = processed_at
-            writer = _spread_by_month(rows.withColumns(added), month_sizes).write
-            writes.append(partial(writer.partitionBy("year", "month").parquet, staging.path(store)))
+        writes = (
+            partial(table.write.partitionBy("year", "month").parquet, staging.path(store))
+            for store, table in tables.items()
+        )
         concurrently(lake.spark, *writes)
+        if schema != known:
+            staging.write_text(staging.path(_SCHEMA), schema.json())
         # Marked first, so that a stop between this load and the next star is not forgotten.
-        if lake.has(GOLD) and not lake.has(OUTDATED):
-            lake.storage.write_text(lake.path(OUTDATED), "Silver changed after this build.\n")
-        _publish_months(lake, staging)
+        if lake.has(GOLD):
+            for partition in _partitions(staging, staging.path(SILVER)):
+                lake.mark(OUTDATED, _month_of(partition))
+        _publish_months(lake, staging, is_history)
 
 
 def read_silver(lake: Lake) -> DataFrame:
-    """All of Silver, with the ``year`` and ``month`` that each row is stored under."""
+    """All of Silver, with the ``year`` and ``month`` that each row is stored under.
+
+    An extra column that only some months came with is null in the others.
+    """
     if not stored_months(lake):
         raise IncompleteLakeError(f"Silver is empty: {lake.path(SILVER)}")
-    silver = lake.spark.read.parquet(lake.path(SILVER))
+    schema = _stored_schema(lake).add("year", "integer").add("month", "integer")
+    silver = lake.spark.read.schema(schema).parquet(lake.path(SILVER))
     require_columns(silver, [*SOURCE_COLUMNS, "source_index", "data_referencia"], "Silver")
     return silver
 
@@ -146,14 +167,17 @@ def take_inventory(lake: Lake) -> DataFrame:
     ).drop("date_key")
 
 
-def count_stored(lake: Lake, stores: Sequence[str] = tuple(STORE_COUNTS)) -> DataFrame:
-    """Per Silver month, the rows in each store and ``total_centavos``, read from the files."""
+def count_stored(
+    lake: Lake, stores: Sequence[str] = tuple(STORE_COUNTS), month: int | None = None
+) -> DataFrame:
+    """For one Silver ``month`` or for each, its stored rows per store and ``total_centavos``."""
+    wanted = f"year = {month // 100} AND month = {month % 100}" if month else "month BETWEEN 1 AND 12"
     parts = []
     for store in stores:
         figures = [F.count("*").alias(STORE_COUNTS[store])]
         if store == SILVER:
             figures.append(F.expr("try_sum(valor_centavos) AS total_centavos"))
-        rows = read_store(lake, store, "valor_centavos bigint").where("month BETWEEN 1 AND 12")
+        rows = read_store(lake, store, "valor_centavos bigint").where(wanted)
         parts.append(rows.groupBy(F.expr("year * 100 + month AS date_key")).agg(*figures))
     counts = [STORE_COUNTS[store] for store in stores]
     return side_by_side(parts, ["date_key"]).where("silver_rows > 0").fillna(0, counts)
@@ -187,15 +211,40 @@ def _spread_by_month(rows: DataFrame, month_sizes: Mapping[int | None, int]) ->
     )
 
 
-def _publish_months(lake: Lake, staging: Staging) -> None:
+def _stored_schema(lake: Lake) -> StructType:
+    """Should the record be lost, the footers of all files tell the same."""
+    if lake.has(_SCHEMA):
+        return StructType.fromJson(json.loads(lake.storage.read_text(lake.path(_SCHEMA))))
+    if not stored_months(lake):
+        return StructType()
+    return lake.spark.read.parquet(lake.path(SILVER), mergeSchema=True).drop("year", "month").schema
+
+
+def _extended(known: StructType, rows: DataFrame) -> StructType:
+    """Stops if a column comes in another type than before, which would make Silver unreadable."""
+    fields = {field.name.lower(): field for field in known}
+    for field in rows.schema:
+        stored = fields.setdefault(field.name.lower(), field).dataType.simpleString()
+        if stored != field.dataType.simpleString():
+            raise SchemaError(f"Silver holds {field.name} as {stored}, not as delivered now.")
+    return StructType(list(fields.values()))
+
+
+def _publish_months(lake: Lake, staging: Staging, is_history: bool) -> None:
     stores = (*_AUDITS, SILVER)
     if not any(map(lake.has, stores)):
         for store in stores:
             if staging.exists(staging.path(store)):
                 staging.publish(store)
         return
+    if staging.exists(staging.path(_SCHEMA)):
+        staging.publish(_SCHEMA, replace=True)
     staged = {store: _partitions(staging, staging.path(store)) for store in stores}
-    for partition in sorted(set().union(*staged.values())):
+    replaced = set().union(*staged.values())
+    if is_history:
+        earlier = (each for store in _AUDITS for each in _partitions(staging, lake.path(store)))
+        replaced.update(partition for partition in earlier if _month_of(partition) is None)
+    for partition in sorted(replaced):
         for store in stores:
             if partition in staged[store]:
                 staging.publish(f"{store}/{partition}", replace=True)
@@ -203,6 +252,12 @@ def _publish_months(lake: Lake, staging: Staging) -> None:
                 staging.archive(f"{store}/{partition}")
 
 
+def _month_of(partition: str) -> int | None:
+    year, month = (part.partition("=")[2] for part in partition.split("/"))
+    is_valid = year.isdigit() and month.isdigit() and 1 <= int(month) <= 12
+    return int(year) * 100 + int(month) if is_valid else None
+
+
 def _partitions(storage: Storage, table: str) -> set[str]:
     return {
         f"{year}/{month}"

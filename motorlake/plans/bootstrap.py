@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from motorlake.errors import IntakeError
 from motorlake.functions.periods import month_gaps
-from motorlake.lake.bronze import promote_snapshot, read_promoted
+from motorlake.lake.bronze import promote_snapshot, read_promoted, record_watermark
 from motorlake.lake.catalog import refresh_catalog
 from motorlake.lake.gold import build_star, refuse_stored_star
 from motorlake.lake.layout import Lake
@@ -58,8 +58,9 @@ def bootstrap(
     if outcome.status != "ok":
         return outcome
     checked.load(lake, overwrite)
+    record_watermark(lake, release_month)
     star = build_star(lake, overwrite)
-    refresh_catalog(lake)
+    refresh_catalog(lake, star)
     return replace(
         outcome, date_rows=star.date_rows, vehicle_rows=star.vehicle_rows, fact_rows=star.fact_rows
     )

@@ -5,6 +5,7 @@ only from its own release's snapshot. All missing months share one scan.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,8 +17,19 @@ from motorlake.operators.checkpoints import small_table
 from motorlake.plans.loads import Load
 from motorlake.schema import SOURCE_COLUMNS
 from motorlake.session import concurrently
-from motorlake.sources.landing import PERIOD_SCHEMA, monthly_file_name, take_stock, write_deliveries
-from motorlake.sources.releases import choose_assets, find_missing_months, release_calendar
+from motorlake.sources.landing import (
+    COUNT_SCHEMA,
+    PERIOD_SCHEMA,
+    monthly_file_name,
+    take_stock,
+    write_deliveries,
+)
+from motorlake.sources.releases import (
+    choose_assets,
+    find_missing_months,
+    release_calendar,
+    release_tag,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -28,13 +40,21 @@ _ACCOUNT_SCHEMA = (
 )
 
 
-def catch_up(lake: Lake, releases: DataFrame, snapshots: DataFrame, watermark: int | None) -> Load:
+def catch_up(
+    lake: Lake,
+    releases: DataFrame,
+    snapshots: DataFrame,
+    watermark: int | None,
+    counts: list[dict] | None = None,
+) -> Load:
     """Add a file for each released month after ``watermark`` that the landing folder lacks.
 
     Months are added oldest first, up to the first that cannot be had. If the publisher skipped a
     month after the watermark, none is added. The account has one row per missing month.
+    ``counts`` are the landing folder's, if the caller has taken them already.
     """
-    missing = find_missing_months(releases, watermark, lake.landing.periods())
+    landed = small_table(lake.spark, counts, COUNT_SCHEMA) if counts else lake.landing.periods()
+    missing = find_missing_months(releases, watermark, landed)
     wanted, skipped = concurrently(
         lake.spark,
         missing.join(choose_assets(releases), "release_id").collect,
@@ -48,15 +68,54 @@ def catch_up(lake: Lake, releases: DataFrame, snapshots: DataFrame, watermark: i
 
     stop = next((entry for entry in account if entry["status"] != "ok"), None)
     ready = account[: account.index(stop)] if stop else account
-    if ready:
-        _add_files(lake, content, ready)
+    taken = lake.landing.price_files()
+    # A file that bears a missing month's name holds another month, and must stay as it is.
+    files = tuple(
+        {**entry, "file_name": monthly_file_name(entry["date_key"], f".{entry['release_tag']}")}
+        if entry["file_name"] in taken
+        else entry
+        for entry in ready
+    )
+    if files:
+        _add_files(lake, content, files)
     failure = None
     if skipped:
         failure = f"The publisher skipped {list_months(row.date_key for row in skipped)}."
     elif stop:
         failure = f"{month_label(stop['date_key'])} cannot be extracted: {stop['status']}"
     months = tuple(entry["date_key"] for entry in ready)
-    return Load(small_table(lake.spark, account, _ACCOUNT_SCHEMA), months, failure)
+    return Load(small_table(lake.spark, account, _ACCOUNT_SCHEMA), months, failure, files)
+
+
+def extract_month(
+    lake: Lake,
+    releases: DataFrame,
+    snapshots: DataFrame,
+    month: int,
+    patch: int = 0,
+    overwrite: bool = False,
+) -> str:
+    """Cut one month out of a chosen patch of its release, into the month's proper file.
+
+    Returns 'extracted', or why nothing was changed: 'no_release', 'no_asset' or 'no_rows'. Without
+    ``overwrite`` an existing file is checked and kept: 'already_exists' or 'wrong_month'.
+    """
+    name = monthly_file_name(month)
+    if name in lake.landing.price_files() and not overwrite:
+        held = lake.spark.read.schema(PERIOD_SCHEMA).parquet(lake.landing.price_files()[name])
+        months = [key for (key,) in held.select(period_key()).distinct().collect()]
+        return "already_exists" if months == [month] else "wrong_month"
+    tagged = releases.where(F.col("tag_name") == release_tag(month, patch))
+    newest = choose_assets(tagged.where("draft IS NOT TRUE")).orderBy(F.desc("release_id"))
+    release = newest.withColumn("date_key", F.lit(month)).first()
+    if release is None:
+        return "no_release"
+    content = _content(snapshots, [release])
+    entry = _entry(release, content.count(), None, skipped=[])
+    if entry["status"] != "ok":
+        return entry["status"]
+    _add_files(lake, content, [entry | {"release_tag": release_tag(month, patch)}], overwrite)
+    return "extracted"
 
 
 def _content(snapshots: DataFrame, wanted: list[Row]) -> DataFrame:
@@ -92,15 +151,9 @@ def _entry(month: Row, rows: int, total_centavos: int | None, skipped: list[Row]
     }
 
 
-def _add_files(lake: Lake, content: DataFrame, ready: list[dict]) -> None:
-    taken = lake.landing.price_files()
-    # A file that bears a missing month's name holds another month, and must stay as it is.
-    files = [
-        {**entry, "file_name": monthly_file_name(entry["date_key"], f".{entry['release_tag']}")}
-        if entry["file_name"] in taken
-        else entry
-        for entry in ready
-    ]
+def _add_files(
+    lake: Lake, content: DataFrame, files: Sequence[dict], overwrite: bool = False
+) -> None:
     names = small_table(lake.spark, files, "date_key int, file_name string")
     rows = content.join(F.broadcast(names), "date_key")
     with lake.staging() as staging:
@@ -111,5 +164,7 @@ def _add_files(lake: Lake, content: DataFrame, ready: list[dict]) -> None:
         if written != {(file["file_name"], file["date_key"], file["rows"]) for file in files}:
             raise IntegrityError("The extracted files do not hold exactly their months' rows.")
         for file in files:
+            if overwrite:
+                staging.archive(f"{MONTHLY}/{file['file_name']}")
             lake.landing.add(file["file_name"], paths[file["file_name"]])
             _log.info("Extracted %(file_name)s from %(release_tag)s: %(rows)d rows", file)

@@ -1,29 +1,59 @@
 """The routine run. It does only what the stored state calls for, so it can be repeated at will."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
 from motorlake.errors import IntakeError
 from motorlake.lake.bronze import history_watermark
 from motorlake.lake.catalog import refresh_catalog
-from motorlake.lake.gold import build_star, star_is_current
+from motorlake.lake.gold import StarBuild, build_star, star_is_current
 from motorlake.lake.layout import CATALOG, Lake
+from motorlake.lake.silver import STORE_COUNTS, month_path
 from motorlake.plans.catch_up import catch_up
 from motorlake.plans.loads import Load, load_pending
 
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class LoadedMonth:
+    """Where a month came from, which rules it failed, and where its rows went.
+
+    ``locations`` has the month's folder in each store that got rows of it. The release and its
+    asset are known only if the run itself ``extracted`` the file.
+    """
+
+    date_key: int
+    file_name: str
+    bronze_rows: int
+    duplicate_rows: int
+    quarantine_rows: int
+    silver_rows: int
+    failed_rules: str
+    validation_passed: bool
+    locations: dict[str, str]
+    extracted: bool = False
+    release_tag: str | None = None
+    asset_name: str | None = None
+
+
 @dataclass(frozen=True)
 class Run:
-    """What a run did: the keys of the months it extracted and processed, and what it rebuilt."""
+    """What a run did: the keys of the months it extracted and processed, and what it rebuilt.
+
+    ``months`` accounts for each processed month. ``star`` and ``catalog`` have the row counts of
+    a rebuilt star and of a refreshed catalog.
+    """
 
     extracted: tuple[int, ...] = ()
     processed: tuple[int, ...] = ()
     gold_rebuilt: bool = False
     catalog_refreshed: bool = False
+    months: tuple[LoadedMonth, ...] = ()
+    star: StarBuild | None = field(default=None, compare=False)
+    catalog: dict | None = field(default=None, compare=False)
 
 
 def run_incremental(
@@ -34,31 +64,54 @@ def run_incremental(
     with_gold: bool = True,
     with_catalog: bool = True,
 ) -> Run:
-    """Extract the missing months, then update the lake.
+    """Extract the missing months, then update the lake. The landed files are counted once.
 
     ``watermark`` is the last month of the history; by default it is read from historical Bronze.
     """
-    watermark = watermark or history_watermark(lake)
-    extracted = _months_or_stop(catch_up(lake, releases, snapshots, watermark))
-    return replace(update_lake(lake, with_gold, with_catalog), extracted=extracted)
-
-
-def update_lake(lake: Lake, with_gold: bool = True, with_catalog: bool = True) -> Run:
-    """Load the pending months, and rebuild the star and the catalog if they are out of date."""
-    load = load_pending(lake)
-    processed = _months_or_stop(load) if load else ()
-    rebuild = with_gold and not star_is_current(lake)
-    if rebuild:
-        build_star(lake, overwrite=True)
-    refresh = with_catalog and not lake.has(CATALOG)
-    if refresh:
-        refresh_catalog(lake)
-    run = Run(processed=processed, gold_rebuilt=rebuild, catalog_refreshed=refresh)
-    _log.info("The lake is up to date: %s", run)
+    counts = lake.landing.count_rows()
+    fetch = catch_up(lake, releases, snapshots, watermark or history_watermark(lake), counts)
+    sources = {}
+    for file in _files_or_stop(fetch):
+        year, month = divmod(file["date_key"], 100)
+        counts.append(file | {"ano_referencia": year, "mes_referencia": month, "count": file["rows"]})
+        source = {name: file[name] for name in ("release_tag", "asset_name")}
+        sources[file["date_key"]] = source | {"extracted": True}
+    run = update_lake(lake, with_gold, with_catalog, counts)
+    months = tuple(replace(month, **sources.get(month.date_key, {})) for month in run.months)
+    return replace(run, extracted=fetch.months, months=months)
+
+
+def update_lake(
+    lake: Lake, with_gold: bool = True, with_catalog: bool = True, counts: list[dict] | None = None
+) -> Run:
+    """Load the pending months, and rebuild the star and the catalog if they are out of date.
+
+    ``counts`` are the landing folder's, if the caller has taken them already.
+    """
+    load = load_pending(lake, counts)
+    months = tuple(_loaded(lake, file) for file in _files_or_stop(load)) if load else ()
+    star = build_star(lake, overwrite=True) if with_gold and not star_is_current(lake) else None
+    refresh = with_catalog and star_is_current(lake) and not lake.has(CATALOG)
+    run = Run(
+        processed=tuple(month.date_key for month in months),
+        gold_rebuilt=star is not None,
+        catalog_refreshed=refresh,
+        months=months,
+        star=star,
+        catalog=refresh_catalog(lake, star) if refresh else None,
+    )
+    _log.info("The run is complete: %s", run)
     return run
 
 
-def _months_or_stop(step: Load) -> tuple[int, ...]:
+def _loaded(lake: Lake, file: dict) -> LoadedMonth:
+    filled = (store for store, count in STORE_COUNTS.items() if file[count])
+    locations = {store: month_path(lake, store, file["date_key"]) for store in filled}
+    account = {name: value for name, value in file.items() if name != "status"}
+    return LoadedMonth(**account, locations=locations)
+
+
+def _files_or_stop(step: Load) -> tuple[dict, ...]:
     if step.failure:
         raise IntakeError(step.failure)
-    return step.months
+    return step.files

@@ -25,18 +25,22 @@ from motorlake.operators.checkpoints import checkpoint
 from motorlake.quality.rules import RULES
 from motorlake.quality.triage import Triage, failed_rules
 from motorlake.schema import PERIOD
-from motorlake.sources.landing import BLOCKING_STATUSES, is_price_file, take_stock
+from motorlake.sources.landing import BLOCKING_STATUSES, is_price_file, stock_of_counts, take_stock
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Load:
-    """A load's account, the keys of the months it wrote and, if it stopped, the reason."""
+    """A load's account, the keys of the months it wrote and, if it stopped, the reason.
+
+    ``files`` has the account of each file that was written or loaded.
+    """
 
     account: DataFrame
     months: tuple[int, ...] = ()
     failure: str | None = None
+    files: tuple[dict, ...] = ()
 
 
 class CheckedHistory:
@@ -47,7 +51,7 @@ class CheckedHistory:
 
     def __init__(self, bronze: DataFrame) -> None:
         self.triage = Triage(bronze)
-        self.account = checkpoint(
+        self.account = (
             self.triage.ledger(PERIOD)
             .withColumn("date_key", period_key())
             .withColumn("blocks_load", F.expr("date_key IS NOT NULL AND silver_rows = 0"))
@@ -68,7 +72,7 @@ class CheckedHistory:
         months = tuple(row.date_key for row in self.months)
         if not overwrite:
             refuse_stored(lake, months)
-        _write(lake, self.triage, self._by_key, F.lit(True))
+        _write(lake, self.triage, self._by_key, F.lit(True), is_history=True)
         _log.info("Loaded %d months; failed rules: %s", len(months), self.failed_rules)
         return Load(self.account, months)
 
@@ -89,7 +93,7 @@ class CheckedFiles:
         )
         self.account = checkpoint(
             self.triage.ledger(["file_name"])
-            .join(take_stock(price_files), "file_name")
+            .join(stock_of_counts(self.triage.delivered(["file_name", *PERIOD])), "file_name")
             .select(
                 "file_name",
                 "date_key",
@@ -113,7 +117,8 @@ class CheckedFiles:
         ready = [] if blocking else list(takewhile(lambda row: row.status == "ok", self.files))
         left = blocking or self.files[len(ready) :]
         failure = f"{left[0].file_name} cannot be loaded: {left[0].status}" if left else None
-        return Load(self.account, self.write(lake, ready, overwrite), failure)
+        months = self.write(lake, ready, overwrite)
+        return Load(self.account, months, failure, tuple(row.asDict() for row in ready))
 
     def write(self, lake: Lake, files: Sequence[Row], overwrite: bool = False) -> tuple[int, ...]:
         """Write the given files, one month each, and return the months' keys."""
@@ -138,12 +143,13 @@ def load_files(lake: Lake, deliveries: DataFrame, overwrite: bool = False) -> Lo
     return CheckedFiles(deliveries).load(lake, overwrite)
 
 
-def load_pending(lake: Lake) -> Load | None:
+def load_pending(lake: Lake, counts: list[dict] | None = None) -> Load | None:
     """Load the months of the landing folder that Silver lacks; None if there are none.
 
     What is pending is told from the stored files alone, so this also resumes a stopped load.
+    ``counts`` are the landing folder's, if the caller has taken them already.
     """
-    files = lake.landing.files_by_month()
+    files = lake.landing.files_by_month(counts)
     pending = sorted(files.keys() - set(stored_months(lake)))
     if not pending:
         return None
@@ -164,14 +170,16 @@ def reprocess_months(lake: Lake, deliveries: DataFrame, overwrite: bool = False)
     return Load(checked.account, checked.write(lake, sound, overwrite))
 
 
-def _write(lake: Lake, triage: Triage, account: Sequence[Row], chosen: Column) -> None:
+def _write(
+    lake: Lake, triage: Triage, account: Sequence[Row], chosen: Column, is_history: bool = False
+) -> None:
     """Write the ``chosen`` rows to those stores for which the account counts any."""
     outputs = {SILVER: triage.silver, QUARANTINE: triage.quarantine, DUPLICATES: triage.duplicates}
     stores = {}
     for store, count in STORE_COUNTS.items():
         if sizes := {row.date_key: row[count] for row in account if row[count]}:
             stores[store] = SizedRows(outputs[store].where(chosen), sizes)
-    write_months(lake, stores)
+    write_months(lake, stores, is_history)
 
 
 def _month_of(row: Row) -> int:

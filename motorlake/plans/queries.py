@@ -4,24 +4,30 @@ Each call works on a new, empty lake in the shared folder and returns what the j
 """
 
 import logging
-from dataclasses import asdict
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from motorlake.errors import IncompleteLakeError, IntakeError
-from motorlake.functions.periods import period_key
+from motorlake.functions.periods import month_gaps, period_key
 from motorlake.lake import bronze, catalog, gold, registry, silver
-from motorlake.lake.layout import FACTS, SILVER, Lake, empty_lake
+from motorlake.lake.layout import FACTS, LAYERS, SILVER, Lake, empty_lake
 from motorlake.operators.checkpoints import checkpoint, small_table
 from motorlake.plans import loads
+from motorlake.plans.append import append_months
 from motorlake.plans.bootstrap import bootstrap
 from motorlake.plans.catch_up import catch_up
+from motorlake.plans.corrections import correct_month, reprocess_lake
 from motorlake.plans.incremental import Run, run_incremental
 from motorlake.quality.triage import trusted_rows
 from motorlake.schema import PERIOD
-from motorlake.session import concurrently
-from motorlake.sources.releases import latest_month
+from motorlake.session import concurrently, work_folder
+from motorlake.sources.landing import PERIOD_SCHEMA, monthly_file_name
+from motorlake.sources.releases import latest_month, release_tag
 from motorlake.sources.tables import read_history, read_monthly, read_releases, read_snapshots
 from motorlake.star.queries import trusted_history_and_files
 
@@ -29,17 +35,42 @@ _log = logging.getLogger(__name__)
 
 # The month of the release that the history table was taken from.
 HISTORY_RELEASE = 202512
+# The corrections that are asked for by default: month, patch, and whether to overwrite.
+CORRECTIONS = (
+    (202605, 0, False),
+    (202605, 0, True),
+    (202608, 2, True),
+    (202609, 0, True),
+    (202609, 2, True),
+    (202311, 0, True),
+)
 
 _BOOTSTRAP_SCHEMA = (
     "status string, bronze_rows bigint, duplicate_rows bigint, quarantine_rows bigint,"
     " silver_rows bigint, first_period int, last_period int, date_rows bigint,"
     " vehicle_rows bigint, fact_rows bigint"
 )
-_RUN_SCHEMA = (
-    "date_key int, origin string, silver_rows bigint, quarantine_rows bigint,"
-    " duplicate_rows bigint, fact_rows bigint, total_centavos bigint"
+_STORED = (
+    "silver_rows bigint, quarantine_rows bigint, duplicate_rows bigint, fact_rows bigint,"
+    " total_centavos bigint"
+)
+_RUN_SCHEMA = f"date_key int, origin string, {_STORED}"
+_MONTH_REPORT_SCHEMA = (
+    "date_key int, file_name string, extracted boolean, release_tag string, asset_name string,"
+    " bronze_rows bigint, duplicate_rows bigint, quarantine_rows bigint, silver_rows bigint,"
+    " failed_rules string, validation_passed boolean"
+)
+_CORRECTION_SCHEMA = (
+    f"request int, date_key int, release_tag string, status string, bronze_rows bigint, {_STORED}"
+)
+_REPROCESS_SCHEMA = (
+    "date_key int, status string, snapshot_rows bigint, trusted_rows bigint, rows_before bigint,"
+    f" {_STORED}"
 )
 _FACT_SCHEMA = "date_key int, vehicle_key bigint, valor_centavos bigint"
+_APPEND_SCHEMA = (
+    f"{_FACT_SCHEMA}, appended boolean, codigo string, nome_marca string, nome_modelo string"
+)
 
 
 def history_bootstrap(
@@ -58,18 +89,81 @@ def incremental_run(
     There are no rows if either job stops.
     """
     lake = empty_lake(spark)
-    start, _ = concurrently(
-        spark,
-        lambda: bootstrap(lake, read_history(spark, data_dir), release_month),
-        lambda: bronze.land_files(lake, read_monthly(spark, data_dir)),
+    run = _first_run(lake, data_dir, release_month)
+    return _stored_after(run, lake) if run else small_table(spark, [], _RUN_SCHEMA)
+
+
+def routine_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap and do the routine run; the run's own account of each month that it loaded."""
+    run = _first_run(empty_lake(spark), data_dir)
+    return small_table(spark, map(asdict, run.months if run else ()), _MONTH_REPORT_SCHEMA)
+
+
+def patch_correction(
+    spark: SparkSession, data_dir: str, requests: Sequence[tuple[int, int, bool]] = CORRECTIONS
+) -> DataFrame:
+    """After the routine run, extract months again; per request, its status and what is stored."""
+    lake = empty_lake(spark)
+    if not _first_run(lake, data_dir):
+        return small_table(spark, [], _CORRECTION_SCHEMA)
+    releases, snapshots = read_releases(spark, data_dir), read_snapshots(spark, data_dir)
+    outcomes = []
+    for number, (month, patch, overwrite) in enumerate(requests, start=1):
+        status = correct_month(lake, releases, snapshots, month, patch, overwrite).status
+        file = lake.landing.price_files().get(monthly_file_name(month))
+        stored = silver.count_stored(lake, month=month).first()
+        outcomes.append(
+            {
+                "request": number,
+                "date_key": month,
+                "release_tag": release_tag(month, patch),
+                "status": status,
+                "bronze_rows": spark.read.schema(PERIOD_SCHEMA).parquet(file).count() if file else 0,
+                **(stored.asDict() if stored else {}),
+            }
+        )
+    if not gold.star_is_current(lake) and not month_gaps(silver.stored_months(lake)):
+        catalog.refresh_catalog(lake, gold.build_star(lake, overwrite=True))
+    facts = _by_month(_fact_totals(lake))
+    rows = (outcome | facts.get(outcome["date_key"], {}) for outcome in outcomes)
+    return small_table(spark, rows, _CORRECTION_SCHEMA).fillna(0)
+
+
+def lake_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap a lake whose layers lie apart, and reprocess it from the newest snapshot.
+
+    One row per month, with what the snapshot held and what was stored before and after.
+    """
+    lake = replace(empty_lake(spark), locations={name: work_folder(spark, name) for name in LAYERS})
+    bootstrap(lake, read_history(spark, data_dir), HISTORY_RELEASE)
+    months = defaultdict(dict)
+    for row in silver.count_stored(lake, [SILVER]).collect():
+        months[row.date_key]["rows_before"] = row.silver_rows
+    releases, snapshots = read_releases(spark, data_dir), read_snapshots(spark, data_dir)
+    outcome = reprocess_lake(lake, snapshots, releases, overwrite=True)
+    if outcome.status != "ok":
+        _log.error("The lake was not reprocessed in full: %s", outcome.status)
+    for row in outcome.months:
+        held = {"snapshot_rows": row["bronze_rows"], "trusted_rows": row["silver_rows"]}
+        months[row["date_key"]] |= held
+    stored = _by_month(silver.count_stored(lake))
+    facts = _by_month(_fact_totals(lake)) if lake.has(FACTS) else {}
+    rows = (
+        {"date_key": key, "status": outcome.status} | row | stored.get(key, {}) | facts.get(key, {})
+        for key, row in months.items()
     )
-    if start.status == "ok":
-        releases, snapshots = read_releases(spark, data_dir), read_snapshots(spark, data_dir)
-        try:
-            return _stored_after(run_incremental(lake, releases, snapshots, release_month), lake)
-        except (IntakeError, IncompleteLakeError) as refusal:
-            _log.error("The run stopped: %s", refusal)
-    return small_table(spark, [], _RUN_SCHEMA)
+    return small_table(spark, rows, _REPROCESS_SCHEMA).fillna(0)
+
+
+def star_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history's star and append the landed months; every fact with its vehicle."""
+    lake = lake_with_star(spark, data_dir)
+    if lake is None:
+        return small_table(spark, [], _APPEND_SCHEMA)
+    bronze.land_files(lake, read_monthly(spark, data_dir))
+    appended = F.col("date_key").isin(list(append_months(lake).months))
+    facts = gold.open_star(lake).undated_facts().rows.withColumn("appended", appended)
+    return facts.to(StructType.fromDDL(_APPEND_SCHEMA))
 
 
 def release_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +227,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_star(spark, data_dir)
     if lake is None:
         return small_table(spark, [], _FACT_SCHEMA)
-    return spark.read.schema(_FACT_SCHEMA).parquet(lake.path(FACTS))
+    return gold.open_star(lake).prices.to(StructType.fromDDL(_FACT_SCHEMA))
 
 
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +235,7 @@ def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_star(spark, data_dir)
     if lake is None:
         return small_table(spark, [], catalog.RECONCILIATION_SCHEMA)
-    return catalog.refresh_catalog(lake)
+    return small_table(spark, [catalog.refresh_catalog(lake)], catalog.RECONCILIATION_SCHEMA)
 
 
 def vehicle_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,19 +268,40 @@ def lake_with_star(spark: SparkSession, data_dir: str) -> Lake | None:
     return lake
 
 
+def _first_run(lake: Lake, data_dir: str, release_month: int = HISTORY_RELEASE) -> Run | None:
+    """Bootstrap, land the monthly files and do the routine run; None if either job stops."""
+    spark = lake.spark
+    start, _ = concurrently(
+        spark,
+        lambda: bootstrap(lake, read_history(spark, data_dir), release_month),
+        lambda: bronze.land_files(lake, read_monthly(spark, data_dir)),
+    )
+    if start.status != "ok":
+        return None
+    try:
+        return run_incremental(lake, read_releases(spark, data_dir), read_snapshots(spark, data_dir))
+    except (IntakeError, IncompleteLakeError) as refusal:
+        _log.error("The run stopped: %s", refusal)
+        return None
+
+
+def _fact_totals(lake: Lake) -> DataFrame:
+    months = gold.open_star(lake).prices.groupBy("date_key")
+    return months.agg(F.expr("count(*) fact_rows"), F.expr("try_sum(valor_centavos) total_centavos"))
+
+
+def _by_month(months: DataFrame) -> dict[int, dict]:
+    return {row.date_key: row.asDict() for row in months.collect()}
+
+
 def _stored_after(run: Run, lake: Lake) -> DataFrame:
     origin = (
         F.when(F.col("date_key").isin(list(run.extracted)), "extracted")
         .when(F.col("date_key").isin(list(run.processed)), "landed")
         .otherwise("history")
     )
-    facts = (
-        gold.open_star(lake)
-        .prices.groupBy("date_key")
-        .agg(F.expr("count(*) AS fact_rows"), F.expr("try_sum(valor_centavos) AS total_centavos"))
-    )
     return (
         silver.count_stored(lake)
         .select("date_key", origin.alias("origin"), *silver.STORE_COUNTS.values())
-        .join(F.broadcast(facts), "date_key")
+        .join(F.broadcast(_fact_totals(lake)), "date_key")
     )

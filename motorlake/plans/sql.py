@@ -1,5 +1,7 @@
 """What the jobs must report, stated plainly in DuckDB SQL. The tests hold the jobs to it."""
 
+from motorlake.plans.queries import CORRECTIONS
+from motorlake.quality.rules import RULES
 from motorlake.quality.sql import (
     MONTH_KEY,
     PRICE_FILES,
@@ -17,7 +19,14 @@ from motorlake.sources.sql import (
     RELEASE_SELECTION,
     TAGGED_RELEASES,
 )
-from motorlake.star.sql import ATTRIBUTES, LABELS, OLD_AND_NEW_ROWS, TRUSTED_HISTORY, VEHICLE
+from motorlake.star.sql import (
+    ATTRIBUTES,
+    LABELS,
+    OLD_AND_NEW_ROWS,
+    TRUSTED_FILES,
+    TRUSTED_HISTORY,
+    VEHICLE,
+)
 
 _KINDS = """count(*) AS bronze_rows, count(*) FILTER (kind = 'duplicate') AS duplicate_rows,
     count(*) FILTER (kind = 'quarantined') AS quarantine_rows,
@@ -159,6 +168,111 @@ WHERE (SELECT status = 'ok' FROM ({HISTORY_BOOTSTRAP}))
     AND (SELECT min(silver_rows) > 0 AND {_NO_GAP} FROM months)
 """
 
+_FAILED_RULES = ", ".join(f"if(bool_or({rule.column}), '{rule.id}', NULL)" for rule in RULES[1:])
+
+ROUTINE_RUN_REPORT = f"""
+SELECT date_key, coalesce(fetched.file_name, loaded.file_name) AS file_name,
+    release_tag IS NOT NULL AS extracted, release_tag, asset_name, bronze_rows, duplicate_rows,
+    quarantine_rows, silver_rows, failed_rules, failed_rules = '' AS validation_passed
+FROM (SELECT date_key, file_name, {_KINDS}, concat_ws('|', {_FAILED_RULES}) AS failed_rules
+      FROM ({sorted_rows(_ALL_FILES)}) GROUP BY 1, 2) AS loaded
+SEMI JOIN (SELECT date_key FROM ({INCREMENTAL_RUN}) WHERE origin <> 'history') USING (date_key)
+LEFT JOIN ({RELEASE_CATCH_UP}) AS fetched USING (date_key)
+"""
+
+PATCH_CORRECTION = f"""
+WITH started AS ({INCREMENTAL_RUN}), requests AS (
+    SELECT *, printf('v%d.%02d.%d', date_key // 100, date_key % 100, patch) AS release_tag,
+        printf('prices_%d_%02d.parquet', date_key // 100, date_key % 100) AS file_name
+    FROM (VALUES {", ".join(str((n, *each)) for n, each in enumerate(CORRECTIONS, start=1))})
+        AS asked(request, date_key, patch, overwrite)
+), landed AS (
+    SELECT file_name, count(*) AS file_rows, list(DISTINCT {MONTH_KEY}) AS held
+    FROM ({PRICE_FILES}) GROUP BY 1
+    UNION ALL SELECT file_name, rows, [date_key] FROM ({RELEASE_CATCH_UP})
+    WHERE file_name NOT IN (SELECT file_name FROM bronze_monthly)
+), sourced AS (
+    FROM requests LEFT JOIN landed USING (file_name)
+    LEFT JOIN (SELECT tag_name AS release_tag, max(release_id) AS release_id
+               FROM source_releases WHERE draft IS NOT TRUE GROUP BY 1) USING (release_tag)
+    LEFT JOIN ({RELEASE_ASSET_CHOICE}) USING (release_id)
+), offered AS (
+    SELECT row_id, request AS file_name, {SOURCE} FROM sourced JOIN {_OFFERED}
+), tried AS (
+    SELECT *, CASE WHEN file_rows > 0 AND NOT overwrite
+                   THEN if(held = [date_key], 'already_exists', 'wrong_month')
+                   WHEN release_id IS NULL THEN 'no_release' WHEN asset_name IS NULL THEN 'no_asset'
+                   WHEN bronze_rows IS NULL THEN 'no_rows' ELSE 'extracted' END AS status
+    FROM sourced LEFT JOIN (SELECT file_name AS request, {_KINDS}, {_CENTAVOS} AS total_centavos
+                            FROM ({sorted_rows("FROM offered")}) GROUP BY 1) USING (request)
+), states AS (
+    SELECT 0 AS request, * FROM started
+    UNION ALL BY NAME FROM tried WHERE status = 'extracted' AND silver_rows > 0
+), facts AS (
+    SELECT date_key, arg_max(silver_rows, request) AS rows, arg_max(total_centavos, request) AS total
+    FROM states WHERE request = 0 OR (SELECT {_NO_GAP} FROM states) GROUP BY 1
+)
+SELECT t.request, t.date_key, t.release_tag, t.status,
+    coalesce(file.bronze_rows, t.file_rows, 0) AS bronze_rows,
+    coalesce(state.silver_rows, 0) AS silver_rows,
+    coalesce(state.quarantine_rows, 0) AS quarantine_rows,
+    coalesce(state.duplicate_rows, 0) AS duplicate_rows,
+    coalesce(facts.rows, 0) AS fact_rows, coalesce(facts.total, 0) AS total_centavos
+FROM tried AS t
+ASOF LEFT JOIN (FROM tried WHERE status = 'extracted') AS file USING (date_key, request)
+ASOF LEFT JOIN states AS state USING (date_key, request)
+LEFT JOIN facts USING (date_key)
+WHERE EXISTS (FROM started)
+"""
+
+_PROMOTED_ROWS = f"""
+SELECT row_id, asset_name AS file_name, {SOURCE} FROM release_rows
+SEMI JOIN (FROM ({SNAPSHOT_ACCEPTANCE}) WHERE promoted) USING (release_id, asset_name)
+"""
+_BY_MONTH = f"SELECT date_key, {_KINDS}, {_CENTAVOS} AS total_centavos"
+
+LAKE_REPROCESS = f"""
+WITH old AS (
+    {_BY_MONTH} FROM ({SORTED_HISTORY})
+    WHERE date_key IS NOT NULL AND (SELECT status = 'ok' FROM ({HISTORY_BOOTSTRAP})) GROUP BY 1
+), new AS (
+    {_BY_MONTH} FROM ({sorted_rows(_PROMOTED_ROWS)}) WHERE date_key IS NOT NULL GROUP BY 1
+), merged AS (
+    FROM new UNION ALL FROM old ANTI JOIN new USING (date_key)
+), outcome AS (
+    SELECT CASE WHEN NOT EXISTS (FROM new) THEN 'no_snapshot'
+                WHEN min(silver_rows) = 0 THEN 'empty_month'
+                WHEN {_NO_GAP} THEN 'ok' ELSE 'month_gap' END AS status
+    FROM merged
+)
+SELECT date_key, status, coalesce(snapshot_rows, 0) AS snapshot_rows,
+    coalesce(trusted_rows, 0) AS trusted_rows, coalesce(rows_before, 0) AS rows_before,
+    coalesce(kept.silver_rows, 0) AS silver_rows, coalesce(kept.quarantine_rows, 0) AS quarantine_rows,
+    coalesce(kept.duplicate_rows, 0) AS duplicate_rows, coalesce(star.silver_rows, 0) AS fact_rows,
+    coalesce(star.total_centavos, 0) AS total_centavos
+FROM (SELECT date_key, status, new.bronze_rows AS snapshot_rows, new.silver_rows AS trusted_rows,
+          old.silver_rows AS rows_before, if(status IN ('ok', 'month_gap'), merged, old) AS kept,
+          if(status = 'ok', merged, old) AS star
+      FROM outcome, merged LEFT JOIN old USING (date_key) LEFT JOIN new USING (date_key))
+"""
+
+STAR_APPEND = f"""
+WITH old AS ({TRUSTED_HISTORY}), following AS (
+    SELECT file_name, {_MONTH_NUMBER} - (SELECT max({_MONTH_NUMBER}) FROM old) AS months_later
+    FROM ({MONTHLY_SILVER_LOAD}) WHERE status = 'ok' AND months_later > 0
+    QUALIFY months_later = row_number() OVER (ORDER BY date_key)
+), facts AS (
+    SELECT *, bool_and(appended) OVER vehicle AS is_new,
+        arg_max([nome_marca, nome_modelo], date_key) OVER vehicle AS latest
+    FROM (SELECT *, false AS appended FROM old UNION ALL BY NAME
+          SELECT *, true AS appended FROM ({TRUSTED_FILES}) SEMI JOIN following USING (file_name))
+    WINDOW vehicle AS (PARTITION BY {VEHICLE})
+)
+SELECT date_key, dense_rank() OVER (ORDER BY is_new, {VEHICLE}) AS vehicle_key, valor_centavos,
+    appended, codigo, latest[1] AS nome_marca, latest[2] AS nome_modelo
+FROM facts WHERE (SELECT {_NO_GAP} FROM old)
+"""
+
 VEHICLE_DIMENSION_UPSERT = f"""
 SELECT row_number() OVER (ORDER BY old_labels IS NULL, {VEHICLE}) AS vehicle_key, {ATTRIBUTES},
     date_key AS last_seen,

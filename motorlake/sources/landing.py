@@ -23,6 +23,7 @@ from motorlake.sources.storage import Storage, literal_path
 _PREFIX, _SUFFIX = "prices_", ".parquet"
 # Reads the period of a file whether it was written with 32-bit or 64-bit integers.
 PERIOD_SCHEMA = "ano_referencia bigint, mes_referencia bigint"
+COUNT_SCHEMA = f"file_name string, {PERIOD_SCHEMA}, count bigint"
 BLOCKING_STATUSES = ("bad_period", "shared_month")
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -52,20 +53,20 @@ def take_stock(deliveries: DataFrame) -> DataFrame:
 
     ``date_key`` is the month of a price file that holds exactly one valid month, else null.
     """
+    return stock_of_counts(deliveries.groupBy("file_name", *PERIOD).count())
+
+
+def stock_of_counts(counts: DataFrame) -> DataFrame:
+    """As ``take_stock``, from the ``count`` of rows of each file, year and month."""
     raw_key = "try_cast(ano_referencia * 100L + mes_referencia AS int)"
-    files = (
-        deliveries.groupBy("file_name", *PERIOD)
-        .count()
-        .groupBy("file_name")
-        .agg(
-            F.expr("sum(count) AS rows"),
-            F.expr("count(*) AS periods"),
-            F.expr(f"min({raw_key}) AS first_period"),
-            F.expr(f"max({raw_key}) AS last_period"),
-            F.when(is_price_file() & (F.count("*") == 1), F.max(period_key()))
-            .cast("int")
-            .alias("date_key"),
-        )
+    files = counts.groupBy("file_name").agg(
+        F.expr("sum(count) AS rows"),
+        F.expr("count(*) AS periods"),
+        F.expr(f"min({raw_key}) AS first_period"),
+        F.expr(f"max({raw_key}) AS last_period"),
+        F.when(is_price_file() & (F.count("*") == 1), F.max(period_key()))
+        .cast("int")
+        .alias("date_key"),
     )
     same_month = Window.partitionBy("date_key", F.expr("if(date_key IS NULL, file_name, NULL)"))
     proper = F.expr(f"printf('{_PREFIX}%04d_%02d{_SUFFIX}', date_key div 100, date_key % 100)")
@@ -110,7 +111,7 @@ def write_deliveries(rows: DataFrame, folder: str) -> dict[str, str]:
     encoded = rows.withColumn("file_name", F.url_encode("file_name"))
     encoded.write.partitionBy("file_name").parquet(folder)
     paths = {}
-    for entry in Storage(rows.sparkSession, folder).names(folder):
+    for entry in Storage(rows.sparkSession).names(folder):
         column, _, value = entry.partition("=")
         if column == "file_name":
             name = "" if value == _EMPTY_PARTITION_VALUE else unquote_plus(unquote(value))
@@ -119,12 +120,12 @@ def write_deliveries(rows: DataFrame, folder: str) -> dict[str, str]:
 
 
 class LandingFolder:
-    """A folder of deliveries. They are only ever added, each by one rename."""
+    """A folder of deliveries. Each is added by one rename."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._spark = spark
-        self._storage = Storage(spark, path)
+        self._storage = Storage(spark)
 
     def price_files(self) -> dict[str, str]:
         """The names of the price files, with their paths."""
@@ -147,9 +148,18 @@ class LandingFolder:
         scan = self._spark.read.schema(PERIOD_SCHEMA).parquet(*paths)
         return scan.withColumn("file_name", delivery_name())
 
-    def files_by_month(self) -> dict[int, str]:
-        """The price file of each month; stops unless each holds one month of its own."""
-        stock = {row.file_name: row for row in take_stock(self.periods()).collect()}
+    def count_rows(self) -> list[dict]:
+        """The fields of ``COUNT_SCHEMA`` for each year and month of each price file."""
+        counts = self.periods().groupBy("file_name", *PERIOD).count()
+        return [row.asDict() for row in counts.collect()]
+
+    def files_by_month(self, counts: list[dict] | None = None) -> dict[int, str]:
+        """The price file of each month; stops unless each holds one month of its own.
+
+        A job that has already called ``count_rows`` passes its ``counts``, to spare the scan.
+        """
+        counts = small_table(self._spark, counts or self.count_rows(), COUNT_SCHEMA)
+        stock = {row.file_name: row for row in stock_of_counts(counts).collect()}
         for name in self.price_files():
             status = stock[name].status if name in stock else "bad_period"
             if status in BLOCKING_STATUSES:

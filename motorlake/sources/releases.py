@@ -19,6 +19,11 @@ def release_month() -> Column:
     return _tag_part(1).try_cast("int") * 100 + _tag_part(2).try_cast("int")
 
 
+def release_tag(month: int, patch: int) -> str:
+    """The tag of a month's release, such as 'v2026.08.2'."""
+    return f"v{month // 100}.{month % 100:02d}.{patch}"
+
+
 def latest_month(bronze: DataFrame) -> int | None:
     """The watermark: the latest valid month among the rows, or None if there is none."""
     return bronze.agg(F.max(period_key())).first()[0]

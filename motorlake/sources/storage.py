@@ -2,8 +2,9 @@
 
 import re
 import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -17,49 +18,63 @@ def literal_path(path: str) -> str:
 
 
 class Storage:
-    """The Hadoop file system that holds ``location``: local, HDFS or an object store."""
+    """The session's Hadoop file systems: local, HDFS or object stores."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path(location).getFileSystem(settings)
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._systems: dict[str, Any] = {}
+
+    def _files(self, path: str) -> Any:
+        authority = re.match(r"(\w[\w+.-]*:(//[^/]*)?)?", path)[0]
+        if authority not in self._systems:
+            self._systems[authority] = self._path(path).getFileSystem(self._settings)
+        return self._systems[authority]
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
-        return self._files.exists(self._path(path))
+        return self._files(path).exists(self._path(path))
 
     def uri(self, path: str) -> str:
         """The full, percent-encoded address of a path, for readers other than Spark's."""
-        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+        return self._files(path).makeQualified(self._path(path)).toUri().toASCIIString()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._files.listStatus(self._path(folder))
+        entries = self._files(folder).listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def size_bytes(self, path: str) -> int:
         """The size of a file, or of everything below a folder."""
-        return self._files.getContentSummary(self._path(path)).getLength()
+        return self._files(path).getContentSummary(self._path(path)).getLength()
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
-        self._files.mkdirs(self._path(path))
+        self._files(path).mkdirs(self._path(path))
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small new file."""
-        stream = self._files.create(self._path(path), False)
+        stream = self._files(path).create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._files(path).open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist."""
         destination = self._path(target)
-        self._files.mkdirs(destination.getParent())
-        if self.exists(target) or not self._files.rename(self._path(source), destination):
+        self._files(target).mkdirs(destination.getParent())
+        if self.exists(target) or not self._files(target).rename(self._path(source), destination):
             raise LakeError(f"Could not move {source} to {target}.")
 
 
@@ -78,34 +93,41 @@ class Staging(Storage):
 
     Readers see output only once it is complete, because it is published by renaming a folder.
     Whatever it replaces is kept under ``_replaced``, so an overwrite can be undone. The only
-    thing ever deleted is this run's own staging folder.
+    things ever deleted are this run's own staging folders.
+
+    ``root`` may be a function that gives each name its own root. Output is then staged under the
+    root it is meant for, so that no rename crosses file systems.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-        self._root = root
-        self._own_folder = f"{root}/_staging/{run}"
-        self._archive = f"{root}/_replaced/{run}"
+    def __init__(self, spark: SparkSession, root: str | Callable[[str], str]) -> None:
+        super().__init__(spark)
+        self._run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        self._root_of = root if callable(root) else lambda _: root
+        self._own_folders: set[str] = set()
 
     def __enter__(self) -> Self:
-        self.make_folder(self._own_folder)
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._files.delete(self._path(self._own_folder), True)
+        for folder in self._own_folders:
+            self._files(folder).delete(self._path(folder), True)
 
     def path(self, name: str) -> str:
         """Where to write what is to become ``root/name``."""
-        return f"{self._own_folder}/{name}"
+        folder = f"{self._root_of(name)}/_staging/{self._run}"
+        if folder not in self._own_folders:
+            self.make_folder(folder)
+            self._own_folders.add(folder)
+        return f"{folder}/{name}"
 
     def publish(self, name: str, replace: bool = False) -> None:
         """Move the staged ``name`` to its place under the root."""
         if replace:
             self.archive(name)
-        self.move(self.path(name), f"{self._root}/{name}")
+        self.move(self.path(name), f"{self._root_of(name)}/{name}")
 
     def archive(self, name: str) -> None:
         """Take ``root/name``, if it exists, out of the readers' sight and keep it."""
-        if self.exists(f"{self._root}/{name}"):
-            self.move(f"{self._root}/{name}", f"{self._archive}/{name}")
+        root = self._root_of(name)
+        if self.exists(f"{root}/{name}"):
+            self.move(f"{root}/{name}", f"{root}/_replaced/{self._run}/{name}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.periods import period_start
-from motorlake.operators.grouping import side_by_side, stack
+from motorlake.operators.grouping import stack
 from motorlake.operators.numbering import first_rows
 from motorlake.schema import PERIOD, VEHICLE_COLUMNS
 from motorlake.star.model import Star
@@ -21,18 +21,40 @@ KEY_FAULTS = (
 def audit_keys(star: Star) -> DataFrame:
     """One row: the tables' sizes, the orphan facts and the keys that occur more than once.
 
-    Rows are counted per key before keys are matched, so repeats neither multiply nor skew.
+    The facts are read once and counted per pair of keys. Those counts meet the dimensions in an
+    aggregate and not in a join, so repeats neither multiply nor skew.
     """
-    pairs = star.prices.groupBy("date_key", "vehicle_key").agg(F.expr("count(*) AS facts"))
-    repeats = pairs.selectExpr("count_if(facts > 1) AS duplicate_fact_keys")
-    dates = _match_keys(star.prices, star.calendar, "date")
-    vehicles = _match_keys(star.prices, star.vehicles, "vehicle").drop("fact_rows")
-    return side_by_side([repeats, dates, vehicles]).selectExpr(
-        "fact_rows",
-        "date_rows",
-        "vehicle_rows",
-        *KEY_FAULTS,
-        f"{' + '.join(KEY_FAULTS)} = 0 AS referential_integrity_passed",
+    uses = (
+        star.prices.groupBy("date_key", "vehicle_key")
+        .agg(F.expr("count(*) AS facts"), F.expr("int(count(*) > 1) AS repeats"))
+        .selectExpr("stack(2, 'date', date_key, 'vehicle', vehicle_key) AS (kind, key)", "*")
+    )
+    dimensions = {"date": star.calendar, "vehicle": star.vehicles}
+    members = (
+        table.selectExpr(f"'{kind}' AS kind", f"{kind}_key AS key", "1 AS members")
+        for kind, table in dimensions.items()
+    )
+    figures = {"fact_rows": ("date", "facts"), "duplicate_fact_keys": ("date", "repeats")}
+    for kind in dimensions:
+        figures[f"{kind}_rows"] = (kind, "members")
+        figures[f"orphan_{kind}_keys"] = (kind, "if(members IS NULL, facts, 0)")
+        figures[f"duplicate_{kind}_keys"] = (kind, "int(members > 1)")
+    sums = (
+        f"coalesce(sum({term}) FILTER (WHERE kind = '{kind}'), 0) AS {name}"
+        for name, (kind, term) in figures.items()
+    )
+    return (
+        stack([uses, *members])
+        .groupBy("kind", "key")
+        .agg(*(F.sum(name).alias(name) for name in ("facts", "repeats", "members")))
+        .selectExpr(*sums)
+        .selectExpr(
+            "fact_rows",
+            "date_rows",
+            "vehicle_rows",
+            *KEY_FAULTS,
+            f"{' + '.join(KEY_FAULTS)} = 0 AS referential_integrity_passed",
+        )
     )
 
 
@@ -68,20 +90,3 @@ def preview(star: Star, rows: int = 5) -> DataFrame:
         first_rows(table, order, rows, "row_order").withColumn("table_name", F.lit(name))
         for name, (table, order) in tables.items()
     ).select("table_name", "row_order", "date_key", *PERIOD, *VEHICLE_COLUMNS, "valor_centavos")
-
-
-def _match_keys(prices: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
-    key = f"{name}_key"
-    uses = prices.selectExpr(key, "1 AS facts", "0 AS members")
-    members = dimension.selectExpr(key, "0 AS facts", "1 AS members")
-    return (
-        uses.unionByName(members)
-        .groupBy(key)
-        .agg(F.expr("sum(facts) AS facts"), F.expr("sum(members) AS members"))
-        .selectExpr(
-            "coalesce(sum(facts), 0) AS fact_rows",
-            f"coalesce(sum(members), 0) AS {name}_rows",
-            f"coalesce(sum(facts) FILTER (WHERE members = 0), 0) AS orphan_{name}_keys",
-            f"count_if(members > 1) AS duplicate_{name}_keys",
-        )
-    )

@@ -89,6 +89,12 @@ def top_brands_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.dearest_brands(read_star(spark, data_dir))
 
 
+def summary_view_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the four summary views, and tell in which place each delivers its rows."""
+    views.register_views(read_star(spark, data_dir), views.VIEW_ORDERS)
+    return views.delivered_places(spark)
+
+
 def ad_hoc_catalog_sql(
     spark: SparkSession, data_dir: str, sql: str = ABOVE_MARKET_SQL
 ) -> DataFrame:

@@ -138,3 +138,18 @@ WITH vw_prices_enriched AS ({PRICES_ENRICHED}),
     vw_monthly_market_summary AS ({MONTHLY_MARKET_SUMMARY})
 {ABOVE_MARKET_SQL}
 """
+
+SUMMARY_VIEW_ORDER = f"""
+SELECT * EXCLUDE (sign),
+    (rank() OVER (PARTITION BY view_name ORDER BY sign * sort_value))::INT AS place
+FROM (
+    SELECT 'monthly_market_summary' AS view_name, date_key::VARCHAR AS label,
+        NULL::VARCHAR AS sigla_combustivel, date_key::DOUBLE AS sort_value, 1 AS sign
+    FROM ({MONTHLY_MARKET_SUMMARY})
+    UNION ALL SELECT 'latest_brand_summary', nome_marca, NULL, median_price_brl, -1
+    FROM ({LATEST_BRAND_SUMMARY})
+    UNION ALL SELECT 'latest_fuel_mix', nome_combustivel, sigla_combustivel, rows, -1
+    FROM ({LATEST_FUEL_MIX})
+    UNION ALL SELECT 'vehicle_type_summary', tipo_veiculo, NULL, rows, -1
+    FROM ({VEHICLE_TYPE_SUMMARY}))
+"""

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.functions.periods import period_key
 from motorlake.lake.layout import Lake
 from motorlake.lake.silver import stored_months
 from motorlake.plans.loads import CheckedFiles
@@ -21,29 +22,22 @@ def ingest_arrivals(lake: Lake, files_per_batch: int | None = None) -> list[int]
     """Load every price file that has arrived since the last call, each exactly once.
 
     A file is skipped if it does not hold exactly one valid month, has no trusted row, or comes
-    after another file of its month. A batch that is run again finds its months loaded and skips
-    them, so a restart neither loses nor repeats a file. Returns the keys of the loaded months.
+    after another file of its month. All landed files of a month are ranked by their first
+    ``row_id``, whichever batch they fall into. A batch that is run again finds its months loaded
+    and skips them, so a restart neither loses nor repeats a file. Returns the loaded months' keys.
     """
     before = set(stored_months(lake))
     lake.storage.make_folder(lake.landing.path)
     rows = watch_folder(lake.spark, lake.landing.path, _SCHEMA, files_per_batch, nested=True)
-    arrivals = rows.withColumns(
-        {"file_name": delivery_name(), "landed_at": F.col("_metadata.file_modification_time")}
-    ).where(is_price_file())
+    arrivals = rows.withColumn("file_name", delivery_name()).where(is_price_file())
     drain(arrivals, lake.path(_PROGRESS), lambda batch, _: _ingest(lake, batch))
     return [month for month in stored_months(lake) if month not in before]
 
 
 def _ingest(lake: Lake, arrivals: DataFrame) -> None:
-    loaded = set(stored_months(lake))
-    files = arrivals.groupBy("file_name").agg(
-        F.expr("coalesce(min(row_id), 0) AS first_row_id"),
-        F.expr("min(landed_at) AS landed_at"),
-        F.expr("min(ano_referencia * 100 + mes_referencia) AS a_month"),
-    )
-    in_order = sorted(files.collect(), key=lambda f: (f.first_row_id, f.landed_at, f.file_name))
-    in_folder = lake.landing.price_files()
-    names = [f.file_name for f in in_order if f.file_name in in_folder and f.a_month not in loaded]
+    arrived = {month for (month,) in arrivals.select(period_key()).distinct().collect() if month}
+    months = arrived - set(stored_months(lake))
+    names = _rivals(lake, months) if months else []
     if not names:
         return
     # The rules compare rows across a file, of which a batch may hold only some parts. So the
@@ -56,3 +50,18 @@ def _ingest(lake: Lake, arrivals: DataFrame) -> None:
         else:
             chosen[file.date_key] = file
     checked.write(lake, list(chosen.values()))
+
+
+def _rivals(lake: Lake, months: set[int]) -> list[str]:
+    """The landed price files with rows of these months, in order of delivery."""
+    landed = lake.spark.read.schema(_SCHEMA).parquet(*lake.landing.price_files().values())
+    # The looser conditions are those by which the Parquet reader skips the other files.
+    files = (
+        landed.where(F.col("ano_referencia").isin({month // 100 for month in months}))
+        .where(F.col("mes_referencia").isin({month % 100 for month in months}))
+        .where(period_key().isin(months))
+        .select(delivery_name().alias("file_name"), "row_id", "_metadata.file_modification_time")
+        .groupBy("file_name")
+        .agg(F.expr("coalesce(min(row_id), 0)"), F.min("file_modification_time"))
+    )
+    return [file.file_name for file in sorted(files.collect(), key=lambda f: (*f[1:], f[0]))]

@@ -7,25 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlake.lake.layout import MONTHLY, Lake
-from motorlake.session import work_folder
 from motorlake.sources.landing import write_deliveries
-from motorlake.sources.storage import Storage
-from motorlake.streaming.runtime import watch_folder
+from motorlake.sources.storage import Storage, scratch_folder
+from motorlake.streaming.runtime import BATCH_BYTES, watch_folder
 
 _BYTES_PER_STATE_PARTITION = 16 * 2**20
 
 
-def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
-    """Stream all rows of the Parquet table at ``path`` in about ``batches`` batches.
+def replay(
+    spark: SparkSession, path: str, schema: str, batches: int = 3, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream the Parquet table at ``path`` in at least ``batches`` batches of bounded bytes.
 
-    A table is streamed from where it lies. Only one with too few files is first cut into more.
+    A table is streamed from where it lies. Since a batch takes whole files, one that has fewer
+    files than it needs batches is first cut into more.
     """
     table = spark.read.schema(schema).parquet(path)
+    size = Storage(spark).size_bytes(path)
+    batches = max(batches, ceil(size / batch_bytes))
     if len(table.inputFiles()) < batches:
-        path = work_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", ceil(table.count() / (4 * batches))).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    return watch_folder(spark, path, schema, ceil(len(table.inputFiles()) / batches))
+        path = scratch_folder(spark)
+        writer = table.write.option("maxRecordsPerFile", ceil(table.count() / (4 * batches)))
+        writer.mode("append").parquet(path)
+        size = Storage(spark).size_bytes(path)
+    return watch_folder(spark, path, schema, bytes_per_batch=min(size // batches + 1, batch_bytes))
 
 
 def state_partitions_for(spark: SparkSession, path: str) -> int:
@@ -33,7 +38,7 @@ def state_partitions_for(spark: SparkSession, path: str) -> int:
 
     Spark never merges a stream's state partitions, and commits each one in every batch.
     """
-    needed = ceil(Storage(spark, path).size_bytes(path) / _BYTES_PER_STATE_PARTITION)
+    needed = ceil(Storage(spark).size_bytes(path) / _BYTES_PER_STATE_PARTITION)
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(configured, max(needed, spark.sparkContext.defaultParallelism))
 

@@ -15,6 +15,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = Lock()
+BATCH_BYTES = 16 * 2**30
 
 
 def watch_folder(
@@ -23,16 +24,20 @@ def watch_folder(
     schema: str,
     files_per_batch: int | None = None,
     nested: bool = False,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream.
 
-    Subfolders are taken for partitions of a table, unless ``nested`` says that they are not.
+    Subfolders are taken for partitions of a table, unless ``nested`` says that they are not. A
+    batch takes ``files_per_batch`` files if that is given, and else up to ``bytes_per_batch``.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", nested)
     # By default, a file is ignored if it is a week older than the newest one seen.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(folder)
 
 

@@ -22,7 +22,7 @@ class AppendTable:
         self._spark = spark
         self._root = root
         self._schema = schema
-        self._storage = Storage(spark, root)
+        self._storage = Storage(spark)
         self._storage.make_folder(f"{root}/rows")
 
     def write(self, rows: DataFrame, batch: int) -> None:

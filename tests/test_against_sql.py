@@ -27,6 +27,10 @@ from tests.support import as_if_large, assert_matches_sql, data_folder
 STATEMENTS = {
     plans.history_bootstrap: plans_sql.HISTORY_BOOTSTRAP,
     plans.incremental_run: plans_sql.INCREMENTAL_RUN,
+    plans.routine_run_report: plans_sql.ROUTINE_RUN_REPORT,
+    plans.patch_correction: plans_sql.PATCH_CORRECTION,
+    plans.lake_reprocess: plans_sql.LAKE_REPROCESS,
+    plans.star_append: plans_sql.STAR_APPEND,
     plans.release_catch_up: plans_sql.RELEASE_CATCH_UP,
     plans.snapshot_acceptance: plans_sql.SNAPSHOT_ACCEPTANCE,
     plans.history_silver_load: plans_sql.HISTORY_SILVER_LOAD,
@@ -68,6 +72,7 @@ STATEMENTS = {
     star.latest_fuel_mix: star_sql.LATEST_FUEL_MIX,
     star.vehicle_type_summary: star_sql.VEHICLE_TYPE_SUMMARY,
     star.top_brands_by_price: star_sql.TOP_BRANDS_BY_PRICE,
+    star.summary_view_order: star_sql.SUMMARY_VIEW_ORDER,
     star.ad_hoc_catalog_sql: star_sql.AD_HOC_CATALOG_SQL,
     reports.market_overview_cards: reports_sql.MARKET_OVERVIEW_CARDS,
     reports.vehicle_type_mix: reports_sql.VEHICLE_TYPE_MIX,

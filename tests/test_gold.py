@@ -1,21 +1,29 @@
 """Building, verifying and publishing the star, the catalog and the vehicle registry."""
 
+import re
 import shutil
 from pathlib import Path
 
 import pytest
 
+from motorlake.cli import main
 from motorlake.errors import AlreadyStoredError, IncompleteLakeError, IntegrityError, SchemaError
+from motorlake.lake.bronze import land_files
 from motorlake.lake.catalog import open_catalog, refresh_catalog
 from motorlake.lake.gold import StarBuild, build_star, open_star
-from motorlake.lake.layout import CATALOG, FACTS, GOLD, SILVER, Lake
+from motorlake.lake.layout import CATALOG, FACTS, GOLD, OUTDATED, SILVER, Lake
 from motorlake.lake.registry import merge_into_registry, read_registry, start_registry
 from motorlake.lake.silver import SizedRows, take_inventory, write_months
 from motorlake.operators.checkpoints import small_table
+from motorlake.plans.append import Append, append_months
 from motorlake.plans.incremental import Run, update_lake
 from motorlake.schema import PRICE_SCHEMA, SILVER_SCHEMA
+from motorlake.sources.storage import Staging
+from motorlake.star import views
 from motorlake.star.dimensions import label_versions
-from tests.builders import fact, file_times, price, values
+from motorlake.star.integrity import audit_keys
+from tests.builders import fact, file_times, files, price, values
+from tests.support import plan_of
 
 NEW = {"ano_modelo": None, "zero_km": True}
 
@@ -109,7 +117,7 @@ def test_a_new_session_opens_the_catalog_without_writing(spark, built):
 def test_each_failure_of_the_reconciliation_has_its_message(spark, built):
     store(built, [price(202603, code) for code in range(3)])
     orphan = small_table(spark, [fact(202601, 99, 1)], PRICE_SCHEMA)
-    orphan.write.mode("append").parquet(built.path(FACTS))
+    orphan.write.mode("append").partitionBy("date_key").parquet(built.path(FACTS))
     messages = "Silver has 7 rows, the star 5.*different months.*orphan_vehicle_keys=1"
     with pytest.raises(IntegrityError, match=messages):
         refresh_catalog(built)
@@ -138,11 +146,66 @@ def test_a_run_rebuilds_only_what_is_missing(built):
 def test_a_stop_between_a_load_and_the_star_is_made_good_by_the_next_run(spark, built):
     store(built, [price(202603)])
     assert update_lake(built, with_gold=False) == Run()
+    with pytest.raises(IncompleteLakeError, match="out of date for 2026-03"):
+        open_catalog(built)
+    assert main(["--lake", built.root, "sql", "SELECT 1"], spark) == 1
+    assert main(["--lake", built.root, "--source", built.root, "report-model"], spark) == 1
     assert update_lake(built) == Run(gold_rebuilt=True, catalog_refreshed=True)
     assert spark.table("fct_prices").count() == 5
     assert list(Path(built.root).glob(f"_replaced/*/{GOLD}"))
 
 
+def fact_scans(result):
+    """The scans of the fact table in the plan that was really run."""
+    result.collect()
+    final_plan, _, _ = plan_of(result).partition("Initial Plan")
+    return re.findall(r"FileScan parquet \[vehicle_key\S*date_key#.*", final_plan)
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [(audit_keys, 1), (views.market_by_type, 1), (views.latest_brands, 1), (views.market_by_month, 2)],
+)
+def test_the_facts_are_scanned_no_more_than_needed(first_build, either_size, query, scans):
+    assert len(fact_scans(query(open_star(first_build[0])))) == scans
+
+
+def test_only_the_wanted_months_are_scanned(first_build):
+    star = open_star(first_build[0])
+    (latest,) = fact_scans(views.latest_brands(star))
+    (sliced,) = fact_scans(star.sliced(last_month=202601).facts().rows)
+    assert re.search(r"PartitionFilters: \[[^]]*= 202602", latest)
+    assert re.search(r"PartitionFilters: \[[^]]*= 202601", sliced)
+
+
+def test_appending_keeps_facts_and_keys_and_survives_a_stop(spark, built, monkeypatch):
+    march = [price(202603, code=0), price(202603, nome_marca="Aurora Novíssima")]
+    land_files(built, files(spark, [price(202602, centavos=1), *march, price(202605)]))
+    facts, archive = file_times(built.path(FACTS)), Staging.archive
+
+    def die_at_the_last_step(staging, name):
+        if name == OUTDATED:
+            raise SystemExit
+        archive(staging, name)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Staging, "archive", die_at_the_last_step)
+        append_months(built)
+    with pytest.raises(IncompleteLakeError):
+        open_catalog(built)
+
+    assert append_months(built) == Append(months=(202603,), waiting_for=202604)
+    assert facts.items() < file_times(built.path(FACTS)).items()
+    assert values(spark.table("fct_prices"), "vehicle_key") == [1, 2, 2, 2, 3, 4]
+    assert values(spark.table("dim_vehicle"), "vehicle_key", "codigo", "nome_marca")[1::2] == [
+        (2, "000001-1", "Aurora Novíssima"),
+        (4, "000000-1", "Aurora"),
+    ]
+    complete = file_times(built.root)
+    assert append_months(built) == Append(waiting_for=202604)
+    assert file_times(built.root) == complete
+
+
 def test_the_registry_keeps_keys_and_ignores_what_it_has_seen(spark, lake):
     start_registry(lake, silver(spark, [price(202601, code, **NEW) for code in (2, 4, 6)]))
     news = [

@@ -1,16 +1,19 @@
 """Bootstrap, catch-up and the routine run, also through the command line."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from motorlake.cli import main
-from motorlake.errors import IntakeError
+from motorlake.errors import AlreadyStoredError, IntakeError
 from motorlake.lake.bronze import history_watermark, land_files, promote_snapshot
-from motorlake.lake.layout import HISTORY
+from motorlake.lake.layout import CATALOG, HISTORY, LAYERS, Lake
+from motorlake.lake.silver import count_stored
 from motorlake.plans.bootstrap import bootstrap, bootstrap_from_release
 from motorlake.plans.catch_up import catch_up
+from motorlake.plans.corrections import Correction, correct_month, reprocess_lake
 from motorlake.plans.incremental import run_incremental
 from tests.awkward import write_folder
 from tests.builders import bronze, file_times, files, price, release, releases, snapshots, values
@@ -97,6 +100,41 @@ def test_an_older_snapshot_never_stands_in_for_the_newest(spark, lake):
         bootstrap_from_release(lake, rows, releases(spark, published(2)["source_releases"]))
 
 
+def test_a_month_is_corrected_from_a_chosen_patch_and_only_on_request(spark, lake):
+    listed = [release(1, "v2026.01.0"), release(2, "v2026.01.1"), release(3, "v2026.01.2")]
+    listed += [release(4, "v2026.01.3", assets=None), release(5, "v2026.01.4", draft=True)]
+    rows = [price(centavos=100, release_id=1)] * 2 + [price(centavos=200, release_id=2)]
+    correct = partial(correct_month, lake, releases(spark, listed), snapshots(spark, rows))
+    land_files(lake, files(spark, [price(202603, file_name="prices_2026_02.parquet")]))
+    assert correct(202601) == Correction("extracted", reloaded=True)
+
+    before = file_times(lake.root)
+    refused = [correct(202601, 1), correct(202602), *(correct(202601, n, True) for n in (2, 3, 4))]
+    statuses = ["already_exists", "wrong_month", "no_rows", "no_asset", "no_release"]
+    assert refused == list(map(Correction, statuses)) and file_times(lake.root) == before
+
+    assert correct(202601, 1, overwrite=True).reloaded
+    assert values(lake.landing.read(["prices_2026_01.parquet"]), "valor_centavos") == [200]
+    assert values(count_stored(lake), "total_centavos", "duplicate_rows") == [(200, 0)]
+
+
+def test_every_layer_can_have_a_root_of_its_own(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "unused"), {name: str(tmp_path / name) for name in LAYERS})
+    history = [price(202512), price(202512), price(202512, 2, centavos=0), price(202601)]
+    bootstrap(lake, bronze(spark, history), release_month=202601)
+    assert history_watermark(lake) == 202601
+    assert {path.name for path in tmp_path.iterdir()} == LAYERS.keys() - {"monthly"}
+
+    tables = published(2)
+    inputs = snapshots(spark, tables["release_rows"]), releases(spark, tables["source_releases"])
+    with pytest.raises(AlreadyStoredError, match="2026-01"):
+        reprocess_lake(lake, *inputs)
+    assert reprocess_lake(lake, *inputs, overwrite=True).status == "ok"
+    assert values(spark.table("fct_prices"), "valor_centavos") == [200, 200, 5_000_000]
+    record = json.loads((tmp_path / "catalog" / CATALOG).read_text())
+    assert (record["reconciliation"]["fact_rows"], history_watermark(lake)) == (3, 202602)
+
+
 def test_a_named_query_runs_without_a_lake(spark, tmp_path, capsys):
     source = write_folder(spark, tmp_path, published(2))
     assert main(["--source", source, "query", "release_selection"], spark) == 0
@@ -122,9 +160,15 @@ def test_the_life_of_a_lake_on_the_command_line(spark, lake, tmp_path, capsys):
     assert command("reprocess", "prices_2026_01.parquet", "--overwrite")[1]["replaced"] == [202601]
 
     march = ("--source", write_folder(spark, tmp_path / "march", published(3)))
-    assert list(command(*march)[1].values()) == [[202603], [202603], True, True]
+    _, run = command(*march)
+    assert list(run.values())[:4] == [[202603], [202603], True, True]
+    (month,) = run["months"]
+    assert (month["release_tag"], month["silver_rows"], month["failed_rules"]) == ("v2026.03.0", 1, "")
+    assert month["locations"] == {"silver": f"{lake.root}/silver/year=2026/month=03"}
+    assert run["star"]["fact_rows"] == run["catalog"]["silver_rows"] == 3
     before = file_times(lake.root)
-    assert list(command(*march, "run")[1].values()) == [[], [], False, False]
+    assert list(command(*march, "run")[1].values()) == [[], [], False, False, [], None, None]
+    assert command(*march, "extract", "202603") == (1, {"status": "already_exists", "reloaded": False})
     assert file_times(lake.root) == before
 
     answer = str(tmp_path / "answer")

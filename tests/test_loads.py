@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from motorlake.errors import AlreadyStoredError
+from motorlake.errors import AlreadyStoredError, SchemaError
 from motorlake.lake.bronze import land_files
 from motorlake.lake.layout import DUPLICATES, QUARANTINE, SILVER
-from motorlake.lake.silver import SizedRows, count_stored, stored_months, write_months
+from motorlake.lake.silver import SizedRows, count_stored, read_silver, stored_months, write_months
 from motorlake.plans.loads import load_files, load_history, load_pending, reprocess_months
 from motorlake.sources.storage import Staging
 from tests.builders import bronze, file_times, files, price, values
@@ -40,6 +40,23 @@ def test_the_history_is_stored_by_month_and_not_overwritten_unasked(spark, lake)
     assert file_times(lake.root) == before
 
 
+def test_a_new_history_also_replaces_the_audit_rows_without_a_month(spark, lake):
+    monthless = [price(202613), price(202613), price(mes_referencia=None)]
+    load_history(lake, bronze(spark, [*dirty_month(202512), price(), *monthless]))
+    load_history(lake, bronze(spark, [price()]), overwrite=True)
+    for audit in (QUARANTINE, DUPLICATES):
+        assert month_folders(lake, audit) == ["year=2025/month=12"]
+
+
+def test_a_column_that_a_later_month_adds_is_read_with_all_of_silver(spark, lake):
+    load_files(lake, files(spark, [price(202601)]))
+    load_files(lake, files(spark, [price(202602)]).withColumn("origem", F.lit("import")))
+    assert values(read_silver(lake), "month", "origem") == [(1, None), (2, "import")]
+    with pytest.raises(SchemaError, match="origem as string"):
+        load_files(lake, files(spark, [price(202603)]).withColumn("origem", F.lit(7)))
+    assert stored_months(lake) == [202601, 202602]
+
+
 def test_a_month_without_trusted_rows_blocks_the_whole_history(spark, lake):
     load = load_history(lake, bronze(spark, [price(202512), price(202601, centavos=0)]))
     assert load.failure == "No trusted rows in 2026-01."

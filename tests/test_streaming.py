@@ -8,13 +8,13 @@ from pyspark.errors import StreamingQueryException
 from motorlake.lake.bronze import land_files
 from motorlake.lake.silver import count_stored, read_silver
 from motorlake.operators.checkpoints import small_table
-from motorlake.schema import PRICE_SCHEMA
+from motorlake.schema import BRONZE_SCHEMA, PRICE_SCHEMA
 from motorlake.streaming import jobs, sinks
 from motorlake.streaming.ingest import ingest_arrivals
 from motorlake.streaming.replay import replay
 from motorlake.streaming.runtime import drain, watch_folder
 from motorlake.streaming.sinks import AppendTable, UpsertTable
-from tests.builders import SNAPSHOT_SCHEMA, fact, files, price, star, values, vehicle
+from tests.builders import SNAPSHOT_SCHEMA, bronze, fact, files, price, star, values, vehicle
 
 
 @pytest.fixture
@@ -75,6 +75,24 @@ def test_a_collision_is_reported_by_the_batch_that_reveals_it(spark, feed, tmp_p
     assert values(spark.read.parquet(str(tmp_path / "table/rows")), "batch") == [1]
 
 
+def test_a_late_batch_finds_its_rival_without_reading_earlier_ones(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", tmp_path / "table"
+
+    def watch():
+        arrivals = watch_folder(spark, str(inbox), BRONZE_SCHEMA, files_per_batch=1)
+        return jobs.keep_collisions(arrivals, str(root), state_partitions=1)
+
+    earlier = bronze(spark, [price(code=code) for code in range(29)]).coalesce(1)
+    earlier.write.option("maxRecordsPerFile", 1).parquet(str(inbox))
+    assert watch().isEmpty()
+    for old_file in (*inbox.glob("*.parquet"), *root.glob("*/batch=[01]*/*.parquet")):
+        old_file.write_text("spoilt for the test, to show that it is not read")
+    bronze(spark, [price(code=0, centavos=7)]).write.mode("append").parquet(str(inbox))
+    assert values(watch(), "codigo", "variants", "min_centavos") == [("000000-1", 2, 7)]
+    assert {path.name for path in root.iterdir()} == {"progress", "rows", "_staging"}
+    assert len(list(root.glob("rows/batch=*"))) == 30
+
+
 def test_market_totals_add_each_batch_once(spark, feed):
     dimensions = star(spark, [202601, 202602], [vehicle(1)], [])
     result = feed(
@@ -106,6 +124,14 @@ def test_the_first_usable_file_of_a_month_is_loaded_whole(spark, lake):
     assert values(count_stored(lake), "date_key", "duplicate_rows") == [(202601, 1), (202602, 2)]
 
 
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_the_winner_of_a_month_does_not_depend_on_the_batches(spark, lake, files_per_batch):
+    land_files(lake, files(spark, [price(row_id=9, file_name="prices_landed_first.parquet")]))
+    land_files(lake, files(spark, [price(row_id=1, file_name="prices_sent_first.parquet")]))
+    ingest_arrivals(lake, files_per_batch)
+    assert values(read_silver(lake), "file_name") == ["prices_sent_first.parquet"]
+
+
 def test_an_upsert_table_is_read_from_its_last_snapshot_on(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
     changes = [{None: 1, "a": 1}, {"a": 2, "b": 2}, {"b": 3}, {"a": 4}]
@@ -129,6 +155,14 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, pa
     batches, settings = [], spark.conf.getAll
     stream = replay(spark, str(tmp_path / "table"), "id bigint, part bigint")
     drain(stream, str(tmp_path / "progress"), lambda rows, _: batches.append(rows.collect()), 3)
-    assert len(batches) == 3
+    assert 3 <= len(batches) <= 6
     assert sorted(sum(batches, [])) == table.collect()
     assert spark.conf.getAll == settings
+
+
+def test_a_larger_table_is_replayed_in_more_batches_and_not_in_larger_ones(spark, tmp_path):
+    spark.range(16_000, numPartitions=16).write.parquet(str(tmp_path / "table"))
+    largest = max(file.stat().st_size for file in tmp_path.glob("table/*.parquet"))
+    stream, sizes = replay(spark, str(tmp_path / "table"), "id bigint", batch_bytes=2 * largest), []
+    drain(stream, str(tmp_path / "progress"), lambda rows, _: sizes.append(rows.count()))
+    assert (max(sizes), sum(sizes)) == (2000, 16_000)
