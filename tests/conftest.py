@@ -23,6 +23,6 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 
 @pytest.fixture(params=["small", "large"])
 def either_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Run a test twice: with the shortcuts for small tables, and without them."""
+    """Run a test twice: with broadcast joins, and without them."""
     with as_if_large(spark) if request.param == "large" else nullcontext():
         yield

@@ -45,7 +45,7 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 
 def as_if_large(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let no table count as small, so that jobs take the paths they take on a cluster."""
+    """Let no table count as small, so that joins are shuffled and salted as on a cluster."""
     return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
@@ -79,6 +79,16 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
+    """Exactly the expected rows, in any order; floats may differ in their last digits."""
+    left = [tuple(row) for row in result.collect()]
+    for wanted in expected:
+        alike = [row for row in left if len(row) == len(wanted) and all(map(_close, row, wanted))]
+        assert alike, f"{wanted} is not among {left}"
+        left.remove(alike[0])
+    assert left == []
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
@@ -86,6 +96,6 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 
 def _close(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
+    if isinstance(got, float) and isinstance(wanted, int | float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
