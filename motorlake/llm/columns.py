@@ -1,4 +1,4 @@
-"""Column expressions that several operators share."""
+"""Expressions and small steps that several operators share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,15 @@ def lottery(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 53)) / (1 << 53)
 
 
+def bounded_sample(rows: DataFrame, total: int, most: int) -> DataFrame:
+    """At most ``most`` distinct rows out of ``total``, the same ones whatever their layout.
+
+    Nearly all others are dropped where they lie, so only about ``most`` rows meet in one task.
+    """
+    ticket = lottery(*rows.columns)
+    return rows.where(ticket * total < most).distinct().orderBy(ticket).limit(most)
+
+
 def excerpt(text: Column | str, length: Column | int) -> Column:
     """At most ``length`` characters, from a place in the text that its hash picks."""
     length = F.lit(length)

@@ -22,10 +22,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from motorlake.llm.arrays import offsets_of, ranges, run_starts
+from motorlake.llm.columns import bounded_sample
 from motorlake.operators.checkpoints import measure, written_table
 from motorlake.operators.joins import lookup
 
@@ -87,25 +88,27 @@ def build_index(
     """Index every usable row, with codebooks from at most ``max_examples`` of them.
 
     A row is usable if it has an integer id and a vector of the commonest length that is not zero
-    and has no null or non-finite component. Until it is ``tuned``, the index searches all cells.
+    and has no null or non-finite component. Of such rows that share an id, that with the greatest
+    vector counts. Until it is ``tuned``, the index searches all cells.
     """
     usable = _usable(vectors, id_col, vector_col)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     usable = usable.where(F.size("vector") == dimensions)
-    sample = _matrix(_sample(usable, max_examples)["vector"], dimensions)
+    sample = _matrix(bounded_sample(usable, count, max_examples).toArrow()["vector"], dimensions)
     centroids = min(math.isqrt(count // _ENTRIES_PER_CELL) + 1, _MOST_CENTROIDS)
-    codebooks = Codebooks(*(_kmeans(half, centroids) for half in np.hsplit(sample, [dimensions // 2])))
+    halves = np.hsplit(sample, [dimensions // 2])
+    codebooks = Codebooks(*(_kmeans(half, centroids) for half in halves))
 
     @F.arrow_udf("int")
     def cell_of(column: pa.Array) -> pa.Array:
         return pa.array(codebooks.cells(_matrix(column, dimensions)), pa.int32())
 
-    entries = written_table(usable.withColumn("cell", cell_of("vector")))
+    entries = written_table(_one_per_id(usable).withColumn("cell", cell_of("vector")))
     counted = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-    return MultiIndex(entries, codebooks, sizes, dimensions, count)
+    return MultiIndex(entries, codebooks, sizes, dimensions, int(sizes.sum()))
 
 
 def tuned(index: MultiIndex, k: int, recall: float = 0.97, probes: int = 256) -> MultiIndex:
@@ -113,7 +116,7 @@ def tuned(index: MultiIndex, k: int, recall: float = 0.97, probes: int = 256) ->
 
     That is measured on at most ``probes`` indexed vectors, in one brute-force pass over all rows.
     """
-    sample = _sample(index.entries, probes)
+    sample = bounded_sample(index.entries, int(index.cell_sizes.sum()), probes).toArrow()
     queries, distinct = np.unique(_matrix(sample["vector"], index.dimensions), True, axis=0)
     if not len(queries):
         return index
@@ -154,8 +157,8 @@ def search(
 
     The score is the inner product of the original vectors in double precision, and ties go to the
     smaller id. An entry with the query's own id is no candidate. A query gets all candidates if
-    there are fewer than ``k``, and none if it would not be usable as an entry. Rows that share an
-    id are listed once, with their best score. Other columns are ignored.
+    there are fewer than ``k``, and none if it would not count as an entry. Other columns are
+    ignored.
     """
     dimensions, starts = index.dimensions, offsets_of(index.cell_sizes)
     codebooks, budget = index.codebooks, max(index.candidates, k + 1)
@@ -171,38 +174,38 @@ def search(
         return _rerank(routes, entries, dimensions, k)
 
     usable = _usable(queries, id_col, vector_col).where(F.size("vector") == dimensions)
+    usable = _one_per_id(usable)
     routes = written_table(
         usable.mapInArrow(route, f"{usable.schema.toDDL()}, block bigint, cells array<int>")
     )
-    lanes = routes.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("lanes"))
-    lanes, _, size_bytes = measure(lanes)
-    layout = {"cell": np.arange(len(starts) - 1), "start": starts[:-1], "size": index.cell_sizes}
-    place = F.col("start") + F.pmod(F.xxhash64("id"), F.greatest("size", F.lit(1)))
-    blocks = (
-        index.entries.join(F.broadcast(queries.sparkSession.createDataFrame(pa.table(layout))), "cell")
-        .select("id", "vector", "cell", F.floor(place / block_rows).alias("block"))
-    )
-    asking = lookup(routes, lanes, ["block"], size_bytes=size_bytes)
-    offered = lookup(blocks, lanes, ["block"], size_bytes=size_bytes)
-    tile = ("block", "lane")
-    matches = (
-        asking.withColumn("lane", F.pmod(F.xxhash64("id"), F.col("lanes")))
-        .drop("lanes")
-        .groupBy(*tile)
-        .cogroup(
-            offered.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
-            .drop("lanes")
-            .groupBy(*tile)
-        )
-        .applyInArrow(rerank, _MATCH_SCHEMA)
-    )
+    asking, offered = _tiles(routes, _blocks(index, block_rows), block_rows)
+    matches = asking.cogroup(offered).applyInArrow(rerank, _MATCH_SCHEMA)
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(nearest_first).alias("rank")
+    return matches.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _blocks(index: MultiIndex, block_rows: int) -> DataFrame:
+    """The entries with their ``block``. Within its cell's range, an entry's place is its hash."""
+    sizes = index.cell_sizes
+    layout = pa.table({"cell": np.arange(len(sizes)), "start": offsets_of(sizes)[:-1], "size": sizes})
+    cells = F.broadcast(index.entries.sparkSession.createDataFrame(layout.filter(sizes > 0)))
+    block = f"(start + pmod(xxhash64(id), size)) div {block_rows} AS block"
+    return index.entries.join(cells, "cell").selectExpr("id", "vector", "cell", block)
+
+
+def _tiles(routes: DataFrame, blocks: DataFrame, lane_rows: int) -> tuple[GroupedData, GroupedData]:
+    """Deal each block's queries into lanes of about ``lane_rows``, and copy it to every lane."""
+    needed = F.ceil(F.count("*") / lane_rows).alias("lanes")
+    lanes, _, size_bytes = measure(routes.groupBy("block").agg(needed))
+
+    def in_lanes(rows: DataFrame, lane: str) -> GroupedData:
+        counted = lookup(rows, lanes, ["block"], size_bytes=size_bytes)
+        return counted.withColumn("lane", F.expr(lane)).drop("lanes").groupBy("block", "lane")
+
     return (
-        matches.repartition("query_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
+        in_lanes(routes, "pmod(xxhash64(id), lanes)"),
+        in_lanes(blocks, "explode(sequence(0, lanes - 1))"),
     )
 
 
@@ -216,8 +219,8 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
-def _sample(rows: DataFrame, count: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("id", "vector")).limit(count).toArrow()
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -292,7 +295,7 @@ def _rerank(routes: pa.Table, entries: pa.Table, dimensions: int, k: int) -> pa.
         scores[query_ids[:, None] == ids] = -np.inf
         # Matrix products round differently from place to place. Whatever may belong to the best k
         # is scored again in one fixed order, so that equal vectors tie exactly.
-        places = min(k + len(ids) - len(np.unique(ids)), len(ids))
+        places = min(k, len(ids))
         error = 1e-15 * dimensions * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
         floor = np.partition(scores, -places, axis=1)[:, -places] - error
         asker, entry = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
@@ -310,7 +313,6 @@ def _contenders(entries: pa.Table, dimensions: int, k: int) -> tuple[np.ndarray,
     vectors = _matrix(entries["vector"], dimensions)
     _, kinds = _distinct_rows(vectors)
     order = np.lexsort((ids, kinds))
-    order = order[run_starts(kinds[order], ids[order])]
     order = order[np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order]) <= k]
     order = order[np.argsort(cells[order], kind="stable")]
     return ids[order], cells[order], vectors[order]

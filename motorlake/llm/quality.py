@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.llm.arrays import text_slices
-from motorlake.llm.columns import excerpt, lottery, or_empty, with_fields
+from motorlake.llm.columns import bounded_sample, excerpt, lottery, or_empty, with_fields
 from motorlake.operators.checkpoints import written_table
 
 _PIECE_BYTES = 1024
@@ -67,18 +67,14 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from at most ``max_examples`` rows of ``labels``, where 1 is good and 0 is bad.
 
-    The sample is drawn by a hash of the id, and halved by a hash of the text, so that copies stay
+    The sample is drawn by a hash of the row, and halved by a hash of the text, so that copies stay
     together. One half gives the dictionaries an excerpt each, and the other half calibrates.
     Other labels, null ids and labels without a document are ignored; of rows that share an id and
     a label, one counts. Without any example, every text scores 0.5.
     """
-    chosen = (
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-        .where("id IS NOT NULL AND label IN (0, 1)")
-        .distinct()
-        .orderBy(lottery("id"), "id", "label")
-        .limit(max_examples)
-    )
+    labels = labels.select(F.col(id_col), F.col(label_col).try_cast("int")).toDF("id", "label")
+    labels = labels.where("id IS NOT NULL AND label IN (0, 1)")
+    chosen = bounded_sample(labels, labels.count(), max_examples)
     examples = written_table(
         docs.select(F.col(id_col).alias("id"), or_empty(text_col).alias("text"))
         .join(F.broadcast(chosen), "id")
