@@ -111,7 +111,7 @@ def patch_correction(
     for number, (month, patch, overwrite) in enumerate(requests, start=1):
         status = correct_month(lake, releases, snapshots, month, patch, overwrite).status
         file = lake.landing.price_files().get(monthly_file_name(month))
-        stored = silver.count_stored(lake, month=month).first()
+        stored = silver.count_stored(lake, month=month).drop("total_centavos").first()
         outcomes.append(
             {
                 "request": number,
@@ -146,7 +146,7 @@ def lake_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     for row in outcome.months:
         held = {"snapshot_rows": row["bronze_rows"], "trusted_rows": row["silver_rows"]}
         months[row["date_key"]] |= held
-    stored = _by_month(silver.count_stored(lake))
+    stored = _by_month(silver.count_stored(lake).drop("total_centavos"))
     facts = _by_month(_fact_totals(lake)) if lake.has(FACTS) else {}
     rows = (
         {"date_key": key, "status": outcome.status} | row | stored.get(key, {}) | facts.get(key, {})

@@ -171,7 +171,10 @@ WHERE (SELECT status = 'ok' FROM ({HISTORY_BOOTSTRAP}))
 _FAILED_RULES = ", ".join(f"if(bool_or({rule.column}), '{rule.id}', NULL)" for rule in RULES[1:])
 
 ROUTINE_RUN_REPORT = f"""
-SELECT date_key, coalesce(fetched.file_name, loaded.file_name) AS file_name,
+SELECT date_key,
+    CASE WHEN fetched.file_name IN (SELECT file_name FROM bronze_monthly)
+         THEN replace(fetched.file_name, '.parquet', '.' || release_tag || '.parquet')
+         ELSE coalesce(fetched.file_name, loaded.file_name) END AS file_name,
     release_tag IS NOT NULL AS extracted, release_tag, asset_name, bronze_rows, duplicate_rows,
     quarantine_rows, silver_rows, failed_rules, failed_rules = '' AS validation_passed
 FROM (SELECT date_key, file_name, {_KINDS}, concat_ws('|', {_FAILED_RULES}) AS failed_rules
