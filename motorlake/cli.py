@@ -137,7 +137,8 @@ _COMMANDS = (
     _sql,
     _query,
 )
-_NEEDS = {_query: ["source"]} | dict.fromkeys((_extract, _reload, _report_model), ["lake", "source"])
+_BOTH = ["lake", "source"]
+_NEEDS = {_extract: _BOTH, _reload: _BOTH, _report_model: _BOTH, _query: ["source"]}
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -95,8 +95,8 @@ def _register_tables(lake: Lake) -> Star:
 def _failures(outcome: dict) -> list[str]:
     faults = ", ".join(f"{name}={outcome[name]}" for name in KEY_FAULTS if outcome[name])
     messages = {
-        "row_counts_match": "Silver has {silver_rows} rows, the star {fact_rows}.".format(**outcome),
+        "row_counts_match": "Silver has {silver_rows} rows, the star {fact_rows}.",
         "periods_match": "Silver and the star cover different months.",
         "referential_integrity_passed": f"The star has faulty keys: {faults}.",
     }
-    return [message for check, message in messages.items() if not outcome[check]]
+    return [text.format(**outcome) for check, text in messages.items() if not outcome[check]]

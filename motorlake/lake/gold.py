@@ -160,7 +160,8 @@ def _write_star(
 
 
 def _audited(star: Star, partitions: Sequence[Row]) -> StarBuild:
-    audit, dates = concurrently(star.prices.sparkSession, audit_keys(star).first, star.dates.collect)
+    spark = star.prices.sparkSession
+    audit, dates = concurrently(spark, audit_keys(star).first, star.dates.collect)
     checks = {"silver_rows": sum(row.rows for row in partitions), **audit.asDict()}
     _require_sound(audit, checks["silver_rows"])
     for layer, months in (("silver", partitions), ("gold", dates)):

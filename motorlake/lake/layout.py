@@ -49,7 +49,7 @@ class Lake:
 
     def __post_init__(self) -> None:
         if unknown := sorted(self.locations.keys() - LAYERS.keys()):
-            raise LakeError(f"Unknown layers: {', '.join(unknown)}. Choose from {', '.join(LAYERS)}.")
+            raise LakeError(f"{unknown[0]} is no layer. Choose from {', '.join(LAYERS)}.")
 
     @cached_property
     def storage(self) -> Storage:

@@ -171,7 +171,9 @@ def count_stored(
     lake: Lake, stores: Sequence[str] = tuple(STORE_COUNTS), month: int | None = None
 ) -> DataFrame:
     """For one Silver ``month`` or for each, its stored rows per store and ``total_centavos``."""
-    wanted = f"year = {month // 100} AND month = {month % 100}" if month else "month BETWEEN 1 AND 12"
+    wanted = "month BETWEEN 1 AND 12"
+    if month:
+        wanted = f"year = {month // 100} AND month = {month % 100}"
     parts = []
     for store in stores:
         figures = [F.count("*").alias(STORE_COUNTS[store])]

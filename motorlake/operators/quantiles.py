@@ -27,7 +27,8 @@ def exact_quantiles(
     """
     distinct = distinct or {}
     positions = {name: f"((_total - 1) * {p}D)" for name, p in fractions.items()}
-    counts = _value_counts(rows.where(F.col(value).isNotNull()), keys, {"_value": value, **distinct})
+    rows = rows.where(F.col(value).isNotNull())
+    counts = _value_counts(rows, keys, {"_value": value, **distinct})
     targets = _buckets_holding(counts, list(positions.values()), list(distinct))
     running = F.sum("_rows").over(Window.partitionBy(*_BUCKET).orderBy("_value"))
     ranked = (
@@ -45,7 +46,7 @@ def exact_quantiles(
 
 def _value_counts(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """A row per group and distinct value of each of the ``columns``; the others are null in it."""
-    cells = (source if name == own else "NULL" for own in columns for name, source in columns.items())
+    cells = (columns[own] if name == own else "NULL" for own in columns for name in columns)
     stacked = F.expr(f"stack({len(columns)}, {', '.join(cells)})").alias(*columns)
     return (
         rows.select(*keys, stacked)

@@ -13,6 +13,7 @@ from motorlake.lake.layout import CATALOG, Lake
 from motorlake.lake.silver import STORE_COUNTS, month_path
 from motorlake.plans.catch_up import catch_up
 from motorlake.plans.loads import Load, load_pending
+from motorlake.schema import PERIOD
 
 _log = logging.getLogger(__name__)
 
@@ -72,8 +73,8 @@ def run_incremental(
     fetch = catch_up(lake, releases, snapshots, watermark or history_watermark(lake), counts)
     sources = {}
     for file in _files_or_stop(fetch):
-        year, month = divmod(file["date_key"], 100)
-        counts.append(file | {"ano_referencia": year, "mes_referencia": month, "count": file["rows"]})
+        period = dict(zip(PERIOD, divmod(file["date_key"], 100), strict=True))
+        counts.append({"file_name": file["file_name"], **period, "count": file["rows"]})
         source = {name: file[name] for name in ("release_tag", "asset_name")}
         sources[file["date_key"]] = source | {"extracted": True}
     run = update_lake(lake, with_gold, with_catalog, counts)

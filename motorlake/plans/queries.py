@@ -118,7 +118,7 @@ def patch_correction(
                 "date_key": month,
                 "release_tag": release_tag(month, patch),
                 "status": status,
-                "bronze_rows": spark.read.schema(PERIOD_SCHEMA).parquet(file).count() if file else 0,
+                "bronze_rows": file and spark.read.schema(PERIOD_SCHEMA).parquet(file).count(),
                 **(stored.asDict() if stored else {}),
             }
         )
@@ -278,16 +278,17 @@ def _first_run(lake: Lake, data_dir: str, release_month: int = HISTORY_RELEASE)
     )
     if start.status != "ok":
         return None
+    releases, snapshots = read_releases(spark, data_dir), read_snapshots(spark, data_dir)
     try:
-        return run_incremental(lake, read_releases(spark, data_dir), read_snapshots(spark, data_dir))
+        return run_incremental(lake, releases, snapshots)
     except (IntakeError, IncompleteLakeError) as refusal:
         _log.error("The run stopped: %s", refusal)
         return None
 
 
 def _fact_totals(lake: Lake) -> DataFrame:
-    months = gold.open_star(lake).prices.groupBy("date_key")
-    return months.agg(F.expr("count(*) fact_rows"), F.expr("try_sum(valor_centavos) total_centavos"))
+    totals = F.expr("count(*) AS fact_rows"), F.expr("try_sum(valor_centavos) AS total_centavos")
+    return gold.open_star(lake).prices.groupBy("date_key").agg(*totals)
 
 
 def _by_month(months: DataFrame) -> dict[int, dict]:

@@ -212,7 +212,8 @@ WITH started AS ({INCREMENTAL_RUN}), requests AS (
     SELECT 0 AS request, * FROM started
     UNION ALL BY NAME FROM tried WHERE status = 'extracted' AND silver_rows > 0
 ), facts AS (
-    SELECT date_key, arg_max(silver_rows, request) AS rows, arg_max(total_centavos, request) AS total
+    SELECT date_key, arg_max(silver_rows, request) AS rows,
+        arg_max(total_centavos, request) AS total
     FROM states WHERE request = 0 OR (SELECT {_NO_GAP} FROM states) GROUP BY 1
 )
 SELECT t.request, t.date_key, t.release_tag, t.status,
@@ -250,7 +251,8 @@ WITH old AS (
 )
 SELECT date_key, status, coalesce(snapshot_rows, 0) AS snapshot_rows,
     coalesce(trusted_rows, 0) AS trusted_rows, coalesce(rows_before, 0) AS rows_before,
-    coalesce(kept.silver_rows, 0) AS silver_rows, coalesce(kept.quarantine_rows, 0) AS quarantine_rows,
+    coalesce(kept.silver_rows, 0) AS silver_rows,
+    coalesce(kept.quarantine_rows, 0) AS quarantine_rows,
     coalesce(kept.duplicate_rows, 0) AS duplicate_rows, coalesce(star.silver_rows, 0) AS fact_rows,
     coalesce(star.total_centavos, 0) AS total_centavos
 FROM (SELECT date_key, status, new.bronze_rows AS snapshot_rows, new.silver_rows AS trusted_rows,

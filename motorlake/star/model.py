@@ -131,7 +131,8 @@ class Star:
             return Facts(prices.join(F.broadcast(self.vehicles), key))
         # Without the hint, Spark would broadcast vehicles that are small only when compressed.
         vehicles, hot = self.vehicles.hint("merge"), self._hot_vehicles
-        return Facts(salted_join(prices, vehicles, key, hot, nulls_match=False, spread_by=spread_by))
+        rows = salted_join(prices, vehicles, key, hot, nulls_match=False, spread_by=spread_by)
+        return Facts(rows)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

@@ -164,7 +164,12 @@ def fact_scans(result):
 
 @pytest.mark.parametrize(
     ("query", "scans"),
-    [(audit_keys, 1), (views.market_by_type, 1), (views.latest_brands, 1), (views.market_by_month, 2)],
+    [
+        (audit_keys, 1),
+        (views.market_by_type, 1),
+        (views.latest_brands, 1),
+        (views.market_by_month, 2),
+    ],
 )
 def test_the_facts_are_scanned_no_more_than_needed(first_build, either_size, query, scans):
     assert len(fact_scans(query(open_star(first_build[0])))) == scans

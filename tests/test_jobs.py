@@ -163,12 +163,14 @@ def test_the_life_of_a_lake_on_the_command_line(spark, lake, tmp_path, capsys):
     _, run = command(*march)
     assert list(run.values())[:4] == [[202603], [202603], True, True]
     (month,) = run["months"]
-    assert (month["release_tag"], month["silver_rows"], month["failed_rules"]) == ("v2026.03.0", 1, "")
+    assert month["release_tag"] == "v2026.03.0"
+    assert (month["silver_rows"], month["failed_rules"]) == (1, "")
     assert month["locations"] == {"silver": f"{lake.root}/silver/year=2026/month=03"}
     assert run["star"]["fact_rows"] == run["catalog"]["silver_rows"] == 3
     before = file_times(lake.root)
     assert list(command(*march, "run")[1].values()) == [[], [], False, False, [], None, None]
-    assert command(*march, "extract", "202603") == (1, {"status": "already_exists", "reloaded": False})
+    refusal = {"status": "already_exists", "reloaded": False}
+    assert command(*march, "extract", "202603") == (1, refusal)
     assert file_times(lake.root) == before
 
     answer = str(tmp_path / "answer")

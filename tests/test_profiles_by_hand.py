@@ -95,7 +95,8 @@ def numbered(rows):
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
-    return write_folder(spark, tmp_path_factory.mktemp("raw"), {"bronze_history": numbered(HISTORY)})
+    tables = {"bronze_history": numbered(HISTORY)}
+    return write_folder(spark, tmp_path_factory.mktemp("raw"), tables)
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)

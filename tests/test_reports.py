@@ -127,7 +127,8 @@ def test_a_brand_whose_vehicles_all_left_shows_the_loss(market):
 
 
 def test_the_snapshot_is_shown_in_cells_without_facts_of_their_own(market):
-    cells = evaluate(market.sliced(zero_km=True), ["vehicles", "snapshot_vehicles"], ["ano_referencia"])
+    new = market.sliced(zero_km=True)
+    cells = evaluate(new, ["vehicles", "snapshot_vehicles"], by=["ano_referencia"])
     assert sorted(cells.collect()) == [(2024, None, 1), (2025, 1, 1)]
 
 

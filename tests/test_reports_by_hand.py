@@ -18,10 +18,10 @@ from tests.awkward import write_folder
 from tests.builders import fact, month_row, star, values, vehicle
 from tests.support import as_if_large, assert_rows, setting
 
-NEW_FLEX = {"ano_modelo": None, "zero_km": True, "nome_combustivel": "Flex", "sigla_combustivel": "f"}
+FLEX = {"nome_combustivel": "Flex", "sigla_combustivel": "f"}
 VEHICLES = [
     vehicle(1, codigo="a", nome_modelo="Vento"),
-    vehicle(2, codigo="a", nome_modelo="Vento", **NEW_FLEX),
+    vehicle(2, codigo="a", nome_modelo="Vento", ano_modelo=None, zero_km=True, **FLEX),
     vehicle(3, codigo="b", nome_modelo="Raio", tipo_veiculo="moto"),
     vehicle(4, codigo="c", nome_modelo="Mar", nome_marca="Brisa", ano_modelo=2022),
     vehicle(5, codigo="d", nome_modelo="Pico", nome_marca="Cume", ano_modelo=2010),
@@ -51,7 +51,10 @@ def branch(path, first_depth, *figures):
 
 
 EXPECTED = {
-    views.latest_brand_summary: [("Aurora", 4, 3, 2, 50, 8, 25_000), ("Brisa", 1, 1, 1, 50, 50, 50)],
+    views.latest_brand_summary: [
+        ("Aurora", 4, 3, 2, 50, 8, 25_000),
+        ("Brisa", 1, 1, 1, 50, 50, 50),
+    ],
     views.latest_fuel_mix: [("Gasolina", "g", 4, 3, 80, 45), ("Flex", "f", 1, 1, 20, 60)],
     views.vehicle_type_summary: [("carro", 9, 4, 75, 3, 50), ("moto", 3, 1, 25, 1, 4)],
     views.top_brands_by_price: [("Aurora", 1, 4, 3, 2, 50), ("Brisa", 2, 1, 1, 1, 50)],
@@ -97,7 +100,10 @@ EXPECTED = {
         ("Aurora", "Vento", _, 2, 2, 1, 2020, 2020, 40, 50, 60, 12_530, 25_000),
         ("Aurora", "Vento", "Gasolina", 3, 1, 1, 2020, 2020, 40, 6280, 12_520, 18_760, 25_000),
         ("Aurora", "Vento", "Flex", 3, 1, 1, _, _, *[60] * 5),
-        *each([("Aurora", "Raio", _, 2), ("Aurora", "Raio", "Gasolina", 3)], 1, 1, 2020, 2020, *[8] * 5),
+        *each(
+            [("Aurora", "Raio", _, 2), ("Aurora", "Raio", "Gasolina", 3)],
+            *(1, 1, 2020, 2020, 8, 8, 8, 8, 8),
+        ),
         *each(
             [("Brisa", _, _, 1), ("Brisa", "Mar", _, 2), ("Brisa", "Mar", "Gasolina", 3)],
             *(1, 1, 2022, 2022, 50, 50, 50, 50, 50),
