@@ -4,7 +4,7 @@ A window of a benchmark item is the set of its word shingles, each with its offs
 document contains the window if it has enough of those shingles at their offsets; by default it
 needs all, which is an exact occurrence. As in the prefix filter of Chaudhuri, Ganti and Kaushik
 (2006), a stretch that may lack m shingles must hold one of the window's m + 1 rarest. Only those
-are joined with the corpus, bounds on length and position weed the matches, and the rest is verified.
+are joined with the corpus; bounds on length and position weed the matches before they are verified.
 
 The corpus is read once, and only the shingles that it shares with the benchmark are kept.
 """
@@ -133,7 +133,7 @@ def _scan(
 def _windows(benchmark: DataFrame, rule: WindowRule) -> DataFrame:
     """The distinct windows with their items, their shingles and how many of those are needed."""
     size = rule.window_words
-    parts = ", ".join(f"if({i} < width, words[at + {i}], NULL)" for i in range(rule.shingle_words))
+    parts = _shingle_words("at", rule.shingle_words)
     shingle = "at AS offset, array_join(slice(words, at + 1, width), ' ') AS shingle"
     return (
         benchmark.select("item_id", words_of("text").alias("item"))
@@ -141,7 +141,8 @@ def _windows(benchmark: DataFrame, rule: WindowRule) -> DataFrame:
         .selectExpr("*", f"explode(sequence(1, greatest(size(item) - {size} + 1, 1))) AS start")
         .groupBy(F.slice("item", F.col("start"), size).alias("words"))
         .agg(F.collect_set("item_id").alias("item_ids"))
-        .selectExpr("*", "size(words) AS length", f"least(size(words), {rule.shingle_words}) AS width")
+        .withColumn("length", F.size("words"))
+        .withColumn("width", F.least("length", F.lit(rule.shingle_words)))
         .selectExpr(
             "monotonically_increasing_id() AS window",
             "item_ids",
@@ -159,7 +160,7 @@ def _shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
 
     Generated code builds the ``shingle`` text only for the rows that the join on ``hash`` keeps.
     """
-    parts = ", ".join(f"if({i} < width, get(words, position + {i}), NULL)" for i in range(widths[-1]))
+    parts = _shingle_words("position", widths[-1])
     fits = "position + width <= size(words)"
     return (
         docs.selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS position")
@@ -175,6 +176,11 @@ def _shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
+def _shingle_words(start: str, widest: int) -> str:
+    """SQL that lists ``width`` words from ``start`` on, and then nulls, which hashes skip."""
+    return ", ".join(f"if({i} < width, get(words, {start} + {i}), NULL)" for i in range(widest))
+
+
 def _leaks(occurrences: DataFrame, tokens: DataFrame, windows: DataFrame) -> DataFrame:
     """For each document with a contained window: ``key``, ``hit_words`` and ``item_ids``."""
     rarest_first = Window.partitionBy("window").orderBy("count", "shingle", "offset")

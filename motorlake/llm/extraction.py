@@ -82,7 +82,7 @@ def extract_main_text(
         kept = cohort.select(["id", "url"]).append_column("text", pa.array(texts))
         return kept.append_column("template_blocks", pa.array(counts, pa.int32()))
 
-    pages = pages.select(F.col(id_col), F.col(url_col), or_empty(html_col)).toDF("id", "url", "html")
+    pages = pages.select(id_col, url_col, or_empty(html_col)).toDF("id", "url", "html")
     pages = pages.withColumn("host", F.lower(F.regexp_extract(or_empty("url"), _HOST, 1)))
     needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
     large_hosts = (

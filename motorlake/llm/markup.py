@@ -40,7 +40,6 @@ _FURNITURE_WORDS = frozenset(
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_INNERMOST = -1
 # As in browsers, elements nested deeper than this become siblings. No text is lost by that.
 _MAX_DEPTH = 512
 
@@ -107,8 +106,8 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self._line_break()
         elif tag in _BLOCK_TAGS:
-            while tag in _ENDED_BY.get(self._open[_INNERMOST].block_tag, ()):
-                self.handle_endtag(self._open[_INNERMOST].block_tag)
+            while tag in _ENDED_BY.get(self._open[-1].block_tag, ()):
+                self.handle_endtag(self._open[-1].block_tag)
             self._end_block()
         if tag not in _VOID_TAGS:
             del self._open[_MAX_DEPTH:]
@@ -127,7 +126,7 @@ class _BlockReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        element = self._open[_INNERMOST]
+        element = self._open[-1]
         if element.is_unseen:
             return
         self._pieces.append(data)
@@ -145,24 +144,24 @@ class _BlockReader(HTMLParser):
         sizes = Counter()
         for text, holder, _ in self._blocks:
             sizes.update(dict.fromkeys((0, *holder.furniture), len(text)))
-        wrappers = {
-            number
-            for _, holder, _ in self._blocks
-            for number in holder.furniture
-            if number < holder.main
-            or (holder.block_tag == "h1" and (number < holder.article or 2 * sizes[number] > sizes[0]))
-        }
-        blocks = []
-        for text, at, is_links in self._blocks:
-            is_headline = at.article and at.block_tag == "h1"
-            is_furniture = not (is_headline or wrappers.issuperset(at.furniture))
-            blocks.append(
-                Block(text, at.block_tag, list(at.path), at.article, at.main, is_furniture, is_links)
-            )
-        return blocks
+        wrappers = set()
+        for _, at, _ in self._blocks:
+            for number in at.furniture:
+                holds_content = number < at.article or 2 * sizes[number] > sizes[0]
+                if number < at.main or (at.block_tag == "h1" and holds_content):
+                    wrappers.add(number)
+
+        def is_furniture(at: _Element) -> bool:
+            is_headline = at.article > 0 and at.block_tag == "h1"
+            return not (is_headline or wrappers.issuperset(at.furniture))
+
+        return [
+            Block(text, at.block_tag, list(at.path), at.article, at.main, is_furniture(at), links)
+            for text, at, links in self._blocks
+        ]
 
     def _element(self, tag: str, attrs: dict[str, str]) -> _Element:
-        outer = self._open[_INNERMOST]
+        outer = self._open[-1]
         self._count += 1
         number, is_block, role = self._count, tag in _BLOCK_TAGS, attrs.get("role", "").lower()
         is_main = "main" in (tag, role)

@@ -79,8 +79,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         fingerprint(text).alias("content"),
     )
-    return assign_shards(docs, SHARDS, "content", "size", "doc_id").selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return (
+        assign_shards(docs, SHARDS, "content", "size", "doc_id")
+        .withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+        .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
     )
 
 

@@ -44,7 +44,7 @@ class SpanRule:
             raise ValueError("A span needs at least one sentence and one word.")
 
     def spans(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """Each span's ``row`` in ``texts``, its byte range, and 96 bits of ``hash`` and ``check``."""
+        """Each span's ``row`` in ``texts``, its ``hash`` and ``check``, and its byte range."""
         data, offsets = utf8_bytes(texts)
         words = split_words(data, offsets, WHITE_SPACE)
         cuts = _sentence_cuts(data, words)
@@ -117,8 +117,11 @@ def remove_repeated_spans(
     @F.arrow_udf("string")
     def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(texts.cast(pa.large_binary()), spans, strict=True)
-        cut = (_without(text.as_py(), at.values.to_numpy()) if at.is_valid else None for text, at in pairs)
-        return pa.array(cut, pa.string())
+        shortened = (
+            _without(text.as_py(), bounds.values.to_numpy()) if bounds.is_valid else None
+            for text, bounds in pairs
+        )
+        return pa.array(shortened, pa.string())
 
     repeats = (
         find_repeated_spans(docs, rule, id_col, text_col)

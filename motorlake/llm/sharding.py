@@ -28,8 +28,8 @@ def assign_shards(
     """Add a ``shard`` from 0, and a ``slot`` that counts from 0 without gaps in each shard.
 
     Rows with an equal ``group``, null included, get one shard and neighbouring slots along
-    ``order``; repeated rows each get their own slot. The shards' totals of ``size`` differ by no
-    more than the largest group, and usually by about the smallest. A null or negative size counts
+    ``order``; repeated rows each get their own slot. The shards' totals of ``size`` differ by about
+    the largest group at most, and far less if there are small ones. A null or negative size counts
     as 0. Ties go to the lower shard, so the result does not depend on the input's layout. Columns
     called ``shard`` or ``slot`` are replaced.
 

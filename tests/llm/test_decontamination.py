@@ -27,16 +27,19 @@ def test_texts_of_few_words_and_odd_characters_match_the_sql(spark, tmp_path):
         chosen = random.choices(stock, [9, 9, 9, 1, 1], k=count)
         return "".join(word + random.choice(gaps) for word in chosen)
 
-    items = [text(count) for count in (0, 6, 7, 9, 10, 11, 12, 15, 20, 30)] + ["é É", "x\u00a0y", None]
+    items = [text(count) for count in (0, 6, 7, 9, 10, 11, 12, 15, 20, 30)]
+    items += ["é É", "x\u00a0y", None]
     docs = [text(random.randrange(40)) for _ in range(150)] + [None, "X\u00a0Y", "x y"]
-    table(spark, ITEMS, [*enumerate(items), (2, items[4])]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = table(spark, ITEMS, [*enumerate(items), (2, items[4])])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     documents(spark, enumerate(docs)).write.parquet(f"{tmp_path}/documents.parquet")
     assert_matches_sql(benchmark_leaks(spark, str(tmp_path)), sql.BENCHMARK_LEAKS, str(tmp_path))
 
 
 def test_odd_rows_with_a_benchmark_too_large_to_broadcast(spark):
     long = " ".join(words("long", 50_000))
-    rows = [(1, None), (2, QUOTE), (2, QUOTE), (2, "same id"), (None, f"{long} {QUOTE}"), (3, "x y")]
+    rows = [(1, None), (2, QUOTE), (2, QUOTE), (2, "same id"), (3, "x y")]
+    rows.append((None, f"{long} {QUOTE}"))
     items = [(10, QUOTE), (9, QUOTE.upper()), (9, QUOTE), (None, "y"), (4, None)]
     with as_if_large(spark):
         found = find_contamination(

@@ -108,7 +108,8 @@ def test_odd_rows_all_get_a_text(spark):
     long = sentences("long", 10_000)
     rows = [(1, None, None), (None, "", "<p>same"), (None, "", "<p>same"), (2, "a b://", long)]
     found = extract_main_text(with_clashing_columns(table(spark, SCHEMA, [*rows, (3, "//x", "")])))
-    assert bag(found, "page_id", "text") == {(1, ""): 1, (None, "same"): 2, (2, long): 1, (3, ""): 1}
+    expected = {(1, ""): 1, (None, "same"): 2, (2, long): 1, (3, ""): 1}
+    assert bag(found, "page_id", "text") == expected
     assert extract_main_text(table(spark, SCHEMA, [])).isEmpty()
 
 

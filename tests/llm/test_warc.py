@@ -27,7 +27,8 @@ PAGES = [
 
 
 def member(body=b"body"):
-    return gzip_member({"WARC-Type": "resource", "WARC-Payload-Digest": labelled_digest(body)}, body)
+    headers = {"WARC-Type": "resource", "WARC-Payload-Digest": labelled_digest(body)}
+    return gzip_member(headers, body)
 
 
 def altered(old, new):

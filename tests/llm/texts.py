@@ -22,7 +22,7 @@ def sentences(seed: object, count: int, length: int = 12) -> str:
     return " ".join(" ".join(words((seed, number), length)) + "." for number in range(count))
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
+def table(spark: SparkSession, schema: str, rows: Iterable, partitions: int = 3) -> DataFrame:
     """The rows, spread over a few partitions."""
     names = StructType.fromDDL(schema).names
     named = (dict(zip(names, row, strict=True)) for row in rows)
@@ -38,7 +38,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add columns with the names that the operators use for their own steps and results."""
     names = """id key row node content class_id score label lang_pred ids shard slot size host
         blocks cell vector version spans after words hash position a.b"""
-    return rows.select("*", *(F.lit("mine").alias(n) for n in names.split() if n not in rows.columns))
+    added = (F.lit("mine").alias(name) for name in names.split() if name not in rows.columns)
+    return rows.select("*", *added)
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
