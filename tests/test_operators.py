@@ -76,8 +76,8 @@ def test_lookup_broadcasts_only_a_table_measured_to_be_small(spark):
     rows = with_hot_null_key(spark)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10KB"):
         few, many = rows.where("key < 50"), rows.where("key < 5000")
-        assert "Broadcast" in plan_of(joins.lookup(rows, few, ["key"]))
-        assert "Broadcast" not in plan_of(joins.lookup(rows, many, ["key"]))
+        assert "BroadcastHashJoin [coalesce(key" in plan_of(joins.lookup(rows, few, ["key"]))
+        assert "SortMergeJoin [coalesce(key" in plan_of(joins.lookup(rows, many, ["key"]))
 
 
 def test_measuring_counts_the_text_inside_structs(spark):
