@@ -187,8 +187,8 @@ def search(
 
 def _blocks(index: MultiIndex, block_rows: int) -> DataFrame:
     """The entries with their ``block``. Within its cell's range, an entry's place is its hash."""
-    sizes = index.cell_sizes
-    layout = pa.table({"cell": np.arange(len(sizes)), "start": offsets_of(sizes)[:-1], "size": sizes})
+    sizes, starts = index.cell_sizes, offsets_of(index.cell_sizes)[:-1]
+    layout = pa.table({"cell": np.arange(len(sizes)), "start": starts, "size": sizes})
     cells = F.broadcast(index.entries.sparkSession.createDataFrame(layout.filter(sizes > 0)))
     block = f"(start + pmod(xxhash64(id), size)) div {block_rows} AS block"
     return index.entries.join(cells, "cell").selectExpr("id", "vector", "cell", block)
