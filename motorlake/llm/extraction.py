@@ -38,11 +38,13 @@ class TemplateRule:
     Runs of at least ``min_tokens`` words and tags must cover the share ``coverage`` of the block,
     and occur on two or more distinct pages that make up ``share`` of the host. Articles quote
     and copy one another, so within one it takes ``article_pages`` pages and ``article_share``.
+    Only blocks that stay below ``own_share`` show where an unmarked article is.
     """
 
     min_tokens: int = 6
     coverage: float = 0.75
-    share: float = 0.1
+    own_share: float = 0.1
+    share: float = 0.5
     article_pages: int = 5
     article_share: float = 0.9
 
@@ -106,11 +108,11 @@ def main_texts(pages: Sequence[Sequence[Block]], rule: TemplateRule) -> list[tup
     """For pages of one host, the main text and the number of blocks left out as template."""
     identities = _identities(pages)
     distinct = len(set(identities))
-    anywhere = max(2, rule.share * distinct)
+    not_own, anywhere = (max(2, share * distinct) for share in (rule.own_share, rule.share))
     in_article = max(rule.article_pages, rule.article_share * distinct)
     results = []
     for page, sharers in zip(pages, _sharers(pages, identities, rule), strict=True):
-        article = _marked_article(page) or _unique_run(page, sharers < anywhere)
+        article = _marked_article(page) or _unique_run(page, sharers < not_own, sharers >= anywhere)
         kept = [place for place in article if sharers[place] < in_article]
         template = np.count_nonzero(np.delete(sharers, kept) >= anywhere)
         results.append(("\n".join(page[place].text for place in kept), template))
@@ -177,23 +179,31 @@ def _marked_article(page: Sequence[Block]) -> list[int]:
     return best if has_headline or 3 * size > weight(unmarked)[1] else []
 
 
-def _unique_run(page: Sequence[Block], is_unique: np.ndarray) -> list[int]:
+def _unique_run(page: Sequence[Block], is_own: np.ndarray, is_template: np.ndarray) -> list[int]:
     """The places of the article's blocks on a page that does not mark it.
 
-    The article's element is the innermost that holds the headline and a good part of the page's
-    own prose, or without a headline most of that prose. The article runs from the first to the
-    last of the page's own blocks in there.
+    Within its element, the article runs from the first to the last block of prose that is no
+    template. Lists of links in between are left out.
     """
-    prose = [at for at, block in enumerate(page) if not (block.is_furniture or block.is_links)]
-    prose = [place for place in prose if page[place].main] or prose
-    own = [place for place in prose if is_unique[place]]
-    headline = next((page[place] for place in own if page[place].tag == "h1"), None)
-    body = [page[place] for place in own if page[place] is not headline]
+    shown = [place for place, block in enumerate(page) if not block.is_furniture]
+    shown = [place for place in shown if page[place].main] or shown
+    run = [place for place in shown if not (page[place].is_links or is_template[place])]
+    if element := _article_element([page[place] for place in run if is_own[place]]):
+        run = [place for place in run if element in page[place].path]
+    between = (place for place in shown if run and run[0] <= place <= run[-1])
+    return [place for place in between if page[place].tag == "p" or not page[place].is_links]
+
+
+def _article_element(own: Sequence[Block]) -> int:
+    """The innermost element with the headline and a good part of the page's ``own`` prose, or 0.
+
+    Without a headline, it must hold most of that prose.
+    """
+    headline = next((block for block in own if block.tag == "h1"), None)
+    body = [block for block in own if block is not headline]
     sizes: Counter[int] = Counter()
     for block in body:
         sizes.update(dict.fromkeys(block.path[:-1], len(block.text)))
     least = sum(len(block.text) for block in body) * (1 / 4 if headline else 3 / 4)
-    holders = [number for number in (headline.path if headline else sizes) if sizes[number] > least]
-    if holders:
-        own = [place for place in own if max(holders) in page[place].path]
-    return [place for place in prose if own and own[0] <= place <= own[-1]]
+    candidates = headline.path if headline else sizes
+    return max((number for number in candidates if sizes[number] > least), default=0)

@@ -39,6 +39,8 @@ _FURNITURE_WORDS = frozenset(
     widget""".split()
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A class such as "has-sidebar" describes the layout around the content.
+_LAYOUT_NAME = re.compile(r"\b(?:has|with|without|no)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # As in browsers, elements nested deeper than this become siblings. No text is lost by that.
 _MAX_DEPTH = 512
@@ -96,6 +98,7 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self._open = [_Element()]
         self._count = 0
+        self._headers: set[int] = set()
         self._pieces: list[str] = []
         self._holder = self._open[0]
         self._link_chars = 0
@@ -137,7 +140,7 @@ class _BlockReader(HTMLParser):
     def finish(self) -> list[Block]:
         """An element that is marked as furniture but wraps the page's content is none.
 
-        Such is a form or a "has-sidebar" division around ``<main>``, around an article with the
+        Such is a form or a "sidebar-left" layout around ``<main>``, around an article with the
         headline, or around the headline and most of the text.
         """
         self._end_block()
@@ -147,12 +150,12 @@ class _BlockReader(HTMLParser):
         wrappers = set()
         for _, at, _ in self._blocks:
             for number in at.furniture:
-                holds_content = number < at.article or 2 * sizes[number] > sizes[0]
-                if number < at.main or (at.block_tag == "h1" and holds_content):
+                is_large = 2 * sizes[number] > sizes[0] and number not in self._headers
+                if number < at.main or (at.block_tag == "h1" and (number < at.article or is_large)):
                     wrappers.add(number)
 
         def is_furniture(at: _Element) -> bool:
-            is_headline = at.article > 0 and at.block_tag == "h1"
+            is_headline = at.block_tag == "h1" and max(at.article, at.main) > 0
             return not (is_headline or wrappers.issuperset(at.furniture))
 
         return [
@@ -164,12 +167,16 @@ class _BlockReader(HTMLParser):
         outer = self._open[-1]
         self._count += 1
         number, is_block, role = self._count, tag in _BLOCK_TAGS, attrs.get("role", "").lower()
+        if tag == "header":
+            self._headers.add(number)
         is_main = "main" in (tag, role)
         is_article = "article" in (tag, role) or attrs.get("itemprop") == "articleBody"
-        names = _NAME_WORD.findall(f"{attrs.get('class', '')} {attrs.get('id', '')}")
+        label = f"{attrs.get('class', '')} {attrs.get('id', '')}"
         if is_article or not is_block:
             # Classes such as "tag-cookies" on an article or "hljs-comment" in code mean nothing.
-            names = attrs.get("class", "").split()
+            names = label.split()
+        else:
+            names = _NAME_WORD.findall(_LAYOUT_NAME.sub("", label))
         is_furniture = not (is_main or tag in ("html", "body")) and (
             tag in _FURNITURE_TAGS
             or role in _FURNITURE_ROLES

@@ -63,12 +63,14 @@ def test_sharing_equals_a_search_for_every_run(pages, length):
         ("<nav>n</nav><header>h</header><p>kept</p><aside>a</aside><form>f</form><footer>", "kept"),
         ("<p hidden>h</p><p style='display: none'>d<div id=cookieBar>c</div>kept", "kept"),
         ("<p class=ad>a<p>kept<ul><li class=promo>p<li>item</ul>", "kept\nitem"),
-        ("<form><div class='has-sidebar'><main><p>kept</main><p>beside</div></form>", "kept"),
+        ("<form><div class='sidebar-left'><main><p>kept</main><p>beside</div></form>", "kept"),
         ("<article><header><h1>H</h1>by me</header><p>b<article>reply</article></article>", "H\nb"),
         ("<article class='tag-cookies'><p>x <span class='hljs-comment'># y</span>", "x # y"),
         ("<div><h1>H</h1><p>the long body</p></div><div>aside</div>", "H\nthe long body"),
         ("<ul><li><a href=/a>Menu</a></ul><p>see <a href=/b>this</a> page", "see this page"),
         ("<![if x]><![bogus]></div></b><p>1 < 2<table><tr><td>a<td>b", "1 < 2\na\nb"),
+        ("<div class='text with-sidebar'><p>a<p><a href=/>link</a><p>b</div>", "a\nlink\nb"),
+        ("<main><header><h1>H</h1><p>by me</header><p>body</main>", "H\nbody"),
         ("<div>" * 3000 + "deep", "deep"),
         ("", ""),
     ],
@@ -83,6 +85,12 @@ def test_repetition_alone_reveals_an_unmarked_template():
     assert "Home" in extract(unmarked_page(1))[0]
 
 
+def test_a_line_that_some_articles_end_with_is_no_template():
+    bodies = [[*story(n), *[sentences("motto", 1)] * (n % 4 == 0)] for n in range(12)]
+    pages = ["<p>".join([*body, sentences("imprint", 1)]) for body in bodies]
+    assert extract(*pages) == ["\n".join(body) for body in bodies]
+
+
 def test_within_articles_only_what_nearly_all_share_is_template():
     notice, quote = sentences("notice", 1), sentences("quote", 2)
     bodies = [[f"Title {n}", *story(n), *[quote] * (n % 2)] for n in range(10)]
