@@ -7,8 +7,10 @@ far below all pairs of a bucket, and none of them caps a bucket or gives up a li
 2. Near copies agree on r sketches or more, so each text can leave its r - 1 fullest buckets and
    still meets every partner in the rarest bucket they share. This empties the buckets that only
    a common passage fills.
-3. Every text is aligned with the least node of its buckets. That joins most of a group.
-4. Only pairs of a bucket that are still in different classes are aligned after that.
+3. Every text is aligned with the most typical text of each of its buckets, the hub. That joins
+   most of a group, and leaves out its outliers.
+4. Where a bucket still holds several groups, an exact prefix filter on the shingles of its texts
+   tells which pairs could be similar enough. An outlier has too many rare shingles for nearly all.
 """
 
 from typing import NamedTuple
@@ -19,14 +21,14 @@ from pyspark.sql import functions as F
 
 from motorlake.llm.columns import fingerprint, or_empty
 from motorlake.llm.order_minhash import OrderMinHash
-from motorlake.operators.checkpoints import measure, written_table
+from motorlake.operators.checkpoints import checkpoint_with_totals, measure, written_table
 from motorlake.operators.components import connected_components
 from motorlake.operators.joins import find_hot_keys, lookup, salted_join
 
 DEFAULT_METHOD = OrderMinHash()
 
-# The last step compares a bucket's texts in tiles of about this many by this many.
-_TILE_TEXTS = 256
+# The last step deals the texts that share a shingle to tasks in lanes of about this many.
+_LANE_TEXTS = 4096
 
 
 class _Classes(NamedTuple):
@@ -123,64 +125,104 @@ def _find_classes(docs: DataFrame, method: OrderMinHash, id_col: str, text_col:
 
 
 def _bucket_entries(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The shared buckets of each text, without the fullest ones, which it does not need."""
+    """The shared buckets of the texts that have enough of them, and whether each ``is_needed``."""
     entries = nodes.select("node", "length", F.explode("sketches").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.expr("min(node) hub"), F.expr("count(*) members"))
-    fullest_first = Window.partitionBy("node").orderBy(F.desc("members"), "bucket")
+    own, least = Window.partitionBy("node"), method.least_agreement()
+    place = F.row_number().over(own.orderBy(F.desc("count"), "bucket"))
     return (
-        lookup(entries, buckets.where("members > 1"), ["bucket"], uses="members")
-        .withColumn("place", F.row_number().over(fullest_first))
-        .where(F.col("place") >= method.least_agreement())
-        .drop("place")
+        _shared(entries)
+        .select(
+            "*",
+            (place >= least).alias("is_needed"),
+            F.sum("count").over(own).alias("typicality"),
+            F.count("*").over(own).alias("buckets"),
+        )
+        .where(F.col("buckets") >= least)
     )
 
 
+def _shared(entries: DataFrame) -> DataFrame:
+    """The entries whose ``bucket`` has others too, with the ``count`` of all in it."""
+    counts = entries.groupBy("bucket").count().where("count > 1")
+    return lookup(entries, counts, ["bucket"], uses="count")
+
+
 def _components(entries: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """``node`` and ``component`` for every text that has a near copy."""
-    spokes = entries.where("node <> hub")
+    hubs = entries.groupBy("bucket").agg(
+        F.expr("max(struct(typicality, node)).node AS hub"), F.expr("count(*) AS members")
+    )
+    spokes = lookup(entries.where("is_needed"), hubs, ["bucket"], uses="members")
+    spokes = spokes.where("node <> hub").select("bucket", "node", "length", "hub")
     near_hub = _verified(spokes.selectExpr("hub AS a", "node AS b"), texts, method)
     groups = connected_components(near_hub)
+
     spokes = spokes.join(groups, "node", "left").withColumn("group", F.expr("nvl(component, node)"))
-    others = measure(_verified(_undecided_pairs(spokes, method), texts, method))
-    if not others.rows:
-        return groups
-    return connected_components(others.table.union(groups))
+    unsettled = _mixed(written_table(spokes)).groupBy("node", "group", "length").min("shortest")
+    unsettled = unsettled.toDF("node", "group", "length", "shortest").join(texts, "node")
+    others = measure(_verified(_possible_pairs(unsettled, method), texts, method))
+    return connected_components(others.table.union(groups)) if others.rows else groups
 
 
-def _undecided_pairs(spokes: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs of a bucket that are in different groups and close enough in length.
+def _mixed(entries: DataFrame) -> DataFrame:
+    """The entries of buckets with several groups.
 
-    Groups are packed into blocks of bounded size. Only the blocks outside a bucket's largest
-    group look for partners, so a large group is never paired with itself, and the blocks they
-    meet are dealt over as many lanes as the bucket has tiles.
+    Adds the bucket's ``size``, its ``largest`` group and the ``shortest`` length in it.
     """
-    lanes = F.ceil(F.col("members") / _TILE_TEXTS)
-    blocks = written_table(
-        spokes.where("members > 2")
-        .withColumns({"lanes": lanes, "lane": F.pmod(F.xxhash64("node"), lanes)})
-        .groupBy("bucket", "lanes", "lane", "group")
-        .agg(F.collect_list(F.struct("node", "length")).alias("texts"))
-    )
-    mixed = (
-        blocks.groupBy("bucket")
+    buckets = (
+        entries.groupBy("bucket", "group")
+        .agg(F.expr("count(*) AS size"), F.expr("min(length) AS shortest"))
+        .groupBy("bucket")
         .agg(
-            F.expr("max(struct(size(texts), group)).group AS largest"),
-            F.expr("min(group) <> max(group) AS is_mixed"),
-            F.count("*").alias("blocks"),
+            F.expr("sum(size) AS size"),
+            F.expr("max(struct(size, group)).group AS largest"),
+            F.expr("min(shortest) AS shortest"),
+            F.expr("count(*) AS groups"),
         )
-        .where("is_mixed")
     )
-    blocks = lookup(blocks, mixed, ["bucket"], uses="blocks")
-    seekers = blocks.where("group <> largest").selectExpr(
-        "bucket", "explode(sequence(0, lanes - 1)) AS lane", "group AS b_group", "texts AS others"
+    return lookup(entries, buckets.where("groups > 1"), ["bucket"], uses="size")
+
+
+def _possible_pairs(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The pairs of ``texts`` in different groups that their shingle counts do not rule out.
+
+    With shingles ordered from rare to common, two texts share at most those from their first
+    common one on. So each shingle has a ``reach``: the longest partner for which that is enough.
+    Shingles that reach no partner are not joined. Only texts outside a shingle's largest group
+    look for partners, so a large group is never paired with itself.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def labelled(column: pa.Array) -> pa.Array:
+        return method.labelled_shingles(column)
+
+    texts, totals = checkpoint_with_totals(
+        texts.withColumn("shingles", labelled("text")).drop("text"),
+        F.count("*").alias("rows"),
+        store=written_table,
+    )
+    if not totals["rows"]:
+        return texts.selectExpr("node AS a", "node AS b")
+    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+    prefixes = written_table(
+        _shared(texts.select("node", F.explode("shingles").alias("bucket")))
+        .withColumn("rest", rest)
+        .join(texts.drop("shingles"), "node")
+        .withColumn("reach", F.expr(f"rest * (1 + 1 / {method.threshold}D) - length + 1e-6"))
+        .where(f"reach >= greatest(shortest, {method.threshold}D * length)")
+    )
+    entries = _mixed(prefixes).withColumn("lanes", F.ceil(F.col("size") / _LANE_TEXTS))
+    members = entries.withColumn("lane", F.expr("pmod(xxhash64(node), lanes)"))
+    seekers = entries.where("group <> largest").selectExpr(
+        "bucket",
+        "explode(sequence(0, lanes - 1)) AS lane",
+        "struct(node, group, length, reach) AS seeker",
     )
     return (
-        blocks.join(seekers, ["bucket", "lane"])
-        .where("group = largest OR group < b_group")
-        .selectExpr("others", "inline(texts) AS (a, a_length)")
-        .selectExpr("a", "a_length", "inline(others) AS (b, b_length)")
-        .where(f"least(a_length, b_length) + 1 > {method.threshold} * greatest(a_length, b_length)")
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        members.join(seekers, ["bucket", "lane"])
+        .where("group = largest OR group < seeker.group")
+        .where("length <= seeker.reach AND seeker.length <= reach")
+        .selectExpr("node AS a", "seeker.node AS b")
     )
 
 
@@ -192,7 +234,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataF
         answers = map(method.are_near, method.shingles(left), method.shingles(right))
         return pa.array(answers, pa.bool_())
 
-    pairs, count, _ = measure(pairs.distinct(), written_table)
+    pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    pairs, count, _ = measure(pairs, written_table)
     if not count:
         return pairs
     both = pairs

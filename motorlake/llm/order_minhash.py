@@ -63,6 +63,11 @@ class OrderMinHash:
             hashes = hash_runs(words.hashes, starts, starts + np.repeat(widths, counts))
             yield from (hashes[start:stop] for start, stop in pairwise(offsets_of(counts)))
 
+    def labelled_shingles(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's shingles as a set, in which every repeat of a shingle is a new member."""
+        sets = [_labelled(shingles).view(np.int64) for shingles in self.shingles(texts)]
+        return pa.array(sets, pa.list_(pa.int64()))
+
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``length`` in shingles, and its ``sketches``; none if it has no word."""
         multipliers = mix(np.arange(1, self.sketches + 1, dtype=np.uint64)) | 1
@@ -141,7 +146,8 @@ def _labelled(shingles: np.ndarray) -> np.ndarray:
     if not (ordered[1:] == ordered[:-1]).any():
         return shingles
     earlier = np.empty(len(shingles), np.uint64)
-    earlier[shingles.argsort(kind="stable")] = np.arange(len(ordered)) - ordered.searchsorted(ordered)
+    in_order = shingles.argsort(kind="stable")
+    earlier[in_order] = np.arange(len(ordered)) - ordered.searchsorted(ordered)
     return np.where(earlier > 0, mix(shingles + earlier), shingles)
 
 

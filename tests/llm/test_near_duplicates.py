@@ -94,7 +94,7 @@ def test_too_few_sketches_for_the_threshold_are_refused():
 
 
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_TILE_TEXTS", 4)
+    monkeypatch.setattr(near_duplicates, "_LANE_TEXTS", 4)
     passage = words("passage", 70)
     texts = [edited(words("family", 110), seed, seed % 5) for seed in range(40)]
     texts += [passage + words(seed, 5 + seed) for seed in range(20)]
@@ -115,7 +115,7 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
         ]
 
 
-def test_neither_a_large_group_nor_a_common_passage_is_compared_in_all_pairs(spark, monkeypatch):
+def test_large_groups_outliers_and_common_passages_are_not_all_paired(spark, monkeypatch):
     compared, verify = [], near_duplicates._verified
 
     def counting(pairs, *others):
@@ -126,6 +126,7 @@ def test_neither_a_large_group_nor_a_common_passage_is_compared_in_all_pairs(spa
     texts = [edited(words("crowd", 200), seed, 1) for seed in range(1500)]
     texts += [words("copy", 50)] * 1500
     texts += [words("passage", 40) + words(seed, 100) for seed in range(1500)]
+    texts += [edited(words("crowd", 200), f"outlier {seed}", 12) for seed in range(1500)]
     found = near_duplicate_classes(documents(spark, enumerate(map(" ".join, texts))))
     assert bag(found.where("class_size > 1"), "class_id") == {(0,): 1500, (1500,): 1500}
     assert sum(compared) < 10 * 1500
