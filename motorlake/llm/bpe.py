@@ -8,6 +8,7 @@ binary search over the sorted pair keys has found. Finished words leave the arra
 import json
 import re
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 from tokenizers import Regex, normalizers
 
 from motorlake.llm.arrays import (
@@ -28,6 +30,7 @@ from motorlake.llm.arrays import (
     text_slices,
     utf8_bytes,
 )
+from motorlake.llm.columns import with_fields
 
 # The more text is encoded together, the more of its words are repeats that cost nothing.
 _ENCODE_BYTES = 1 << 21
@@ -204,19 +207,35 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "ids"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text_col: str = "text",
+    ids_col: str = "ids",
+    packed: bool = False,
+    decoded_col: str | None = None,
 ) -> DataFrame:
     """Add the token ids of the whole text to every row, without a shuffle.
 
     A null or empty text has no tokens. No token is added, but the text of a special token becomes
-    that token. A column that is already called ``ids_col`` is replaced.
+    that token. The ids are a list, or, if ``packed``, bytes of little-endian unsigned 32-bit
+    integers. ``decoded_col`` names a column for the text that they decode to, which is cheaper
+    than ``decode_ids`` afterwards. Columns that already have these names are replaced.
     """
+    fields = StructType().add(ids_col, BinaryType() if packed else ArrayType(IntegerType()))
+    if decoded_col:
+        fields.add(decoded_col, "string")
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return vocabulary.encode(texts)
+    @F.arrow_udf(fields)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for some in text_slices(texts, _ENCODE_BYTES):
+                ids = vocabulary.encode(some)
+                columns = [_packed(ids) if packed else ids]
+                if decoded_col:
+                    columns.append(vocabulary.decode(ids))
+                yield pa.StructArray.from_arrays(columns, fields.names)
 
-    return docs.withColumn(ids_col, encode(text_col))
+    return with_fields(docs, encode(text_col))
 
 
 def decode_ids(
@@ -235,6 +254,11 @@ def decode_ids(
     return docs.withColumn(text_col, decode(ids_col))
 
 
+def _packed(ids: pa.ListArray) -> pa.Array:
+    data = ids.flatten().to_numpy().astype("<u4")
+    return binary_array(data, 4 * offsets_of(ids.value_lengths().to_numpy())).cast(pa.binary())
+
+
 def _pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 

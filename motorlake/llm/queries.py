@@ -1,14 +1,11 @@
 """Each operator applied to a whole table of a data folder, with its production parameters."""
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm.bpe import Vocabulary, decode_ids, encode_texts, load_vocabulary
+from motorlake.llm.bpe import Vocabulary, encode_texts, load_vocabulary
 from motorlake.llm.columns import fingerprint, or_empty
 from motorlake.llm.decontamination import find_contamination
 from motorlake.llm.extraction import extract_main_text
@@ -54,19 +51,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (np.asarray(ids.values, "<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    return decode_ids(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_texts(docs, default_vocabulary(), packed=True, decoded_col="decoded").selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
