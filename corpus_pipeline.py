@@ -7,7 +7,7 @@ the last return the columns they were given, extra ones included. No rows in giv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm.bpe import decode_ids, encode_texts
+from motorlake.llm.bpe import encode_texts
 from motorlake.llm.columns import or_empty
 from motorlake.llm.decontamination import drop_contaminated
 from motorlake.llm.language import fit_language_model, keep_identified
@@ -52,9 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is taken as empty, and has no tokens.
     """
-    vocabulary = default_vocabulary()
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary)
-    return decode_ids(encoded, vocabulary, text_col="decoded").select(
+    return encode_texts(docs, default_vocabulary(), decoded_col="decoded").select(
         "doc_id",
         "lang",
         "source",
