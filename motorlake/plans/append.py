@@ -27,16 +27,17 @@ def append_months(lake: Lake) -> Append:
     Earlier facts and vehicle keys stay as they are. The job can be repeated, also after a stop.
     """
     last, stored = last_month(lake), stored_months(lake)
+    newest = max([last, *stored])
     later = {
         row["file_name"]
         for row in lake.landing.count_rows()
-        if (row["ano_referencia"] or 0) * 100 + (row["mes_referencia"] or 0) > stored[-1]
+        if (row["ano_referencia"] or 0) * 100 + (row["mes_referencia"] or 0) > newest
     }
     ready, waiting_for = [], None
     if later:
         checked = CheckedFiles(lake.landing.read(sorted(later)))
         sound = {file.date_key: file for file in checked.files if file.status == "ok"}
-        month = next_month(stored[-1])
+        month = next_month(newest)
         while month in sound:
             ready.append(sound.pop(month))
             month = next_month(month)

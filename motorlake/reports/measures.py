@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from motorlake.functions.money import price_band
 from motorlake.functions.periods import date_to_key, month_captions, month_labels
-from motorlake.operators.grouping import side_by_side
+from motorlake.operators.grouping import stack
 from motorlake.reports.evolution import compounded_rate, with_rates
 from motorlake.schema import VEHICLE_COLUMNS
 from motorlake.star.facts import (
@@ -97,27 +97,37 @@ def evaluate(
     months = star.dates.withColumns({**month_labels(), **month_captions()})
 
     wanted = _statistics_by_frame(measures)
-    parts = []
-    for frame, figures in wanted.items():
-        facts = star.facts(_months_of(frame, months, time_axis, star.calendar))
-        summary = Facts(facts.rows.withColumns(bands)).summarize(by, **figures, _facts=ROWS)
-        part = summary.where("_facts > 0")
-        parts.append(_in_every_cell(part, months, time_axis) if frame == "snapshot" else part)
-
-    formulas = {name: _FORMULAS[name].column() for name in measures if name in _FORMULAS}
-    cells = side_by_side(parts, by).withColumns(formulas)
+    frames = stack(
+        _months_of(frame, months, time_axis, star.calendar).withColumn("_frame", F.lit(frame))
+        for frame in wanted
+    )
+    # All frames share one pass over the facts, in which each statistic goes by one of its names.
+    names = {s: name for figures in wanted.values() for name, s in figures.items()}
+    facts = Facts(star.facts(frames).rows.withColumns(bands))
+    summary = facts.summarize(["_frame", *by], _facts=ROWS, **{n: s for s, n in names.items()})
+    by_frame = (
+        F.expr(f"max({names[statistic]}) FILTER (WHERE _frame = '{frame}') AS {name}")
+        for frame, figures in wanted.items()
+        for name, statistic in figures.items()
+    )
+    if time_axis and "snapshot" in wanted:
+        summary = _snapshot_in_every_cell(summary, months, time_axis)
+    cells = (
+        summary.groupBy(*by)
+        .agg(F.expr("sum(_facts) AS _facts"), *by_frame)
+        .where("_facts > 0")
+        .withColumns({name: _FORMULAS[name].column() for name in measures if name in _FORMULAS})
+    )
     if _INFLATION in measures:
         cells = _with_inflation(cells, with_rates(months, rates), time_axis)
     return cells.select(*by, *measures)
 
 
-def _in_every_cell(snapshot: DataFrame, months: DataFrame, time_axis: Sequence[str]) -> DataFrame:
+def _snapshot_in_every_cell(summary: DataFrame, months: DataFrame, axis: list[str]) -> DataFrame:
     """The snapshot falls into the last cell of the time axis, and is shown in all of its cells."""
-    if not time_axis:
-        return snapshot
-    cells = months.agg(F.collect_set(F.struct(*time_axis))).scalar()
-    listed = snapshot.drop(*time_axis).withColumn("_cells", cells)
-    return listed.select("*", F.inline("_cells")).drop("_cells")
+    every_cell = months.agg(F.collect_set(F.struct(*axis))).scalar()
+    cells = F.when(F.col("_frame") == "snapshot", every_cell).otherwise(F.array(F.struct(*axis)))
+    return summary.withColumn("_cells", cells).drop(*axis).select("*", F.inline("_cells"))
 
 
 def _with_inflation(cells: DataFrame, months: DataFrame, time_axis: Sequence[str]) -> DataFrame:

@@ -74,22 +74,21 @@ class Star:
         also handed to the scan, which then skips the other months.
         """
         months = self.dates if months is None else months
-        prices = self.prices
-        if months is not self.calendar:
-            keys = {row.date_key for row in months.select("date_key").collect()}
-            prices = prices.where(F.col("date_key").isin(keys))
-        return prices.join(F.broadcast(months), "date_key")
+        return self._pruned_to(months).join(F.broadcast(months), "date_key")
 
     def facts(self, months: DataFrame | None = None, spread_by: str = BY_PARTITION) -> Facts:
         """The ``prices_in`` some months, with the columns of their vehicles.
 
+        A price meets its vehicle once, however many rows of ``months`` it then matches.
         ``spread_by`` is the expression by which a hot vehicle's prices are dealt over tasks.
         """
-        return self._with_vehicles(self.prices_in(months), spread_by)
+        months = self.dates if months is None else months
+        priced = self._with_vehicles(self._pruned_to(months), spread_by)
+        return Facts(priced.join(F.broadcast(months), "date_key"))
 
     def undated_facts(self) -> Facts:
         """All prices that have a vehicle, whether the date table has their month or not."""
-        return self._with_vehicles(self.prices)
+        return Facts(self._with_vehicles(self.prices))
 
     def closing_facts(self) -> Facts:
         """The facts of the last selected month."""
@@ -122,17 +121,22 @@ class Star:
     def _hot_vehicles(self) -> DataFrame | None:
         return find_hot_keys(self.prices, ["vehicle_key"])
 
+    def _pruned_to(self, months: DataFrame) -> DataFrame:
+        if months is self.calendar:
+            return self.prices
+        keys = {row.date_key for row in months.select("date_key").collect()} - {None}
+        return self.prices.where(f"date_key IN ({', '.join(map(str, sorted(keys))) or 'NULL'})")
+
     def _only(self, month: int | None) -> Self:
         return replace(self, prices=self.prices.where(F.col("date_key") == F.lit(month)))
 
-    def _with_vehicles(self, prices: DataFrame, spread_by: str = BY_PARTITION) -> Facts:
+    def _with_vehicles(self, prices: DataFrame, spread_by: str = BY_PARTITION) -> DataFrame:
         key = ["vehicle_key"]
         if self.has_few_vehicles:
-            return Facts(prices.join(F.broadcast(self.vehicles), key))
+            return prices.join(F.broadcast(self.vehicles), key)
         # Without the hint, Spark would broadcast vehicles that are small only when compressed.
         vehicles, hot = self.vehicles.hint("merge"), self._hot_vehicles
-        rows = salted_join(prices, vehicles, key, hot, nulls_match=False, spread_by=spread_by)
-        return Facts(rows)
+        return salted_join(prices, vehicles, key, hot, nulls_match=False, spread_by=spread_by)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
