@@ -2,11 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BUCKET_WIDTH = 2**16
-_BUCKET = ["_group", "_bucket"]
+_BUCKET_WIDTH = 2**20
 
 
 def exact_quantiles(
@@ -23,21 +22,23 @@ def exact_quantiles(
 
     Spark's ``percentile`` would hold all values of a group in one task. Here the rows are reduced
     to a count per value, and that shuffle is read twice: for a histogram that finds the buckets in
-    which the wanted ranks lie, and to sort those buckets. A bucket has at most 2^16 values.
+    which the wanted ranks lie, and to sort those buckets. A bucket has at most 2^20 values.
     """
     distinct = distinct or {}
     positions = {name: f"((_total - 1) * {p}D)" for name, p in fractions.items()}
     rows = rows.where(F.col(value).isNotNull())
     counts = _value_counts(rows, keys, {"_value": value, **distinct})
-    targets = _buckets_holding(counts, list(positions.values()), list(distinct))
-    running = F.sum("_rows").over(Window.partitionBy(*_BUCKET).orderBy("_value"))
+    targets = _buckets_holding(counts, keys, list(positions.values()), list(distinct))
+    # In a struct, null keys match, and the window can use the partitions that the join leaves.
+    bucket, group = ["_bucket", "_group"], f"struct({', '.join(keys) or 0}) AS _group"
+    running = f"sum(_rows) OVER (PARTITION BY {', '.join(bucket)} ORDER BY _value)"
     ranked = (
         counts.where("_rows > 0")
-        .select(*_BUCKET, "_value", "_rows")
-        .join(targets, _BUCKET)
-        .withColumn("_through", F.col("_before") + running)
+        .selectExpr("_bucket", group, "_value", "_rows")
+        .join(targets.selectExpr("*", group).hint("shuffle_hash"), bucket)
+        .selectExpr("*", f"_before + {running} AS _through")
     )
-    return ranked.groupBy(*(F.col("_group")[key].alias(key) for key in keys)).agg(
+    return ranked.groupBy(*(F.expr(f"_group.{key} AS {key}") for key in keys)).agg(
         F.expr("coalesce(max(_total), 0) AS value_count"),
         *(F.expr(f"{_interpolated(position)} AS {name}") for name, position in positions.items()),
         *(F.expr(f"coalesce(max({name}), 0) AS {name}") for name in distinct),
@@ -52,29 +53,28 @@ def _value_counts(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, st
         rows.select(*keys, stacked)
         .groupBy(*keys, *columns)
         .agg(F.expr("count(_value) AS _rows"))
-        .selectExpr(
-            f"struct({', '.join(keys) or 0}) AS _group",
-            f"coalesce(floor(_value / {_BUCKET_WIDTH}), 0) AS _bucket",
-            *columns,
-            "_rows",
-        )
+        .selectExpr("*", f"coalesce(floor(_value / {_BUCKET_WIDTH}), 0) AS _bucket")
     )
 
 
-def _buckets_holding(counts: DataFrame, positions: list[str], distinct: list[str]) -> DataFrame:
+def _buckets_holding(
+    counts: DataFrame, keys: Sequence[str], positions: list[str], distinct: list[str]
+) -> DataFrame:
     """The buckets that hold a wanted rank, with their group's rows before them and its totals."""
-    group = Window.partitionBy("_group").orderBy("_bucket")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    frame = f"OVER (PARTITION BY {', '.join(keys) or 0} ORDER BY _bucket ROWS BETWEEN UNBOUNDED"
+    so_far = f"{frame} PRECEDING AND CURRENT ROW)"
+    whole_group = f"{frame} PRECEDING AND UNBOUNDED FOLLOWING)"
     holds = (f"(_before <= ceil({at}) AND _before + _rows > floor({at}))" for at in positions)
     return (
-        counts.groupBy(*_BUCKET)
-        .agg(F.expr("sum(_rows) AS _rows"), *(F.count(name).alias(name) for name in distinct))
-        .withColumns(
-            {
-                "_before": F.sum("_rows").over(group) - F.col("_rows"),
-                "_total": F.sum("_rows").over(whole_group),
-                **{name: F.sum(name).over(whole_group) for name in distinct},
-            }
+        counts.groupBy(*keys, "_bucket")
+        .agg(F.expr("sum(_rows) AS _rows"), *(F.expr(f"count({n}) AS {n}") for n in distinct))
+        .selectExpr(
+            *keys,
+            "_bucket",
+            "_rows",
+            f"sum(_rows) {so_far} - _rows AS _before",
+            f"sum(_rows) {whole_group} AS _total",
+            *(f"sum({name}) {whole_group} AS {name}" for name in distinct),
         )
         .where(" OR ".join(holds))
         .drop("_rows")

@@ -14,17 +14,24 @@ from motorlake.errors import LakeError
 
 _CONCURRENT_ACTIONS = 8
 
+# The library works without these, and is tuned for them.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A table has one folder per month, too few to be worth a job for listing them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    # A job runs more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every expression slows down planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "motorlake") -> SparkSession:
     """The session of the command line; master, memory and partitions come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

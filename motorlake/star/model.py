@@ -1,7 +1,8 @@
 """A stored star, and the slicers that narrow it."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
+from threading import RLock
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,7 @@ class Star:
     dates: DataFrame
     vehicles: DataFrame
     prices: DataFrame
+    _looking: RLock = field(default_factory=RLock, init=False, repr=False, compare=False)
 
     @classmethod
     def read(cls, spark: SparkSession, dates: str, vehicles: str, prices: str) -> Self:
@@ -92,14 +94,16 @@ class Star:
 
     def closing_facts(self) -> Facts:
         """The facts of the last selected month."""
-        return self._closing_month.undated_facts()
+        with self._looking:
+            return self._closing_month.undated_facts()
 
     def latest_facts(self) -> Facts:
         """The facts of the latest month that has prices, whether the date table has it or not."""
-        return self._latest_month.undated_facts()
+        with self._looking:
+            return self._latest_month.undated_facts()
 
     @cached_property
-    def has_few_vehicles(self) -> bool:
+    def _has_few_vehicles(self) -> bool:
         """Whether the vehicles, measured uncompressed, are small enough to broadcast."""
         (size_bytes,) = self.vehicles.agg(total_bytes(self.vehicles)).first()
         return fits_in_memory(self.vehicles.sparkSession, size_bytes)
@@ -132,10 +136,12 @@ class Star:
 
     def _with_vehicles(self, prices: DataFrame, spread_by: str = BY_PARTITION) -> DataFrame:
         key = ["vehicle_key"]
-        if self.has_few_vehicles:
-            return prices.join(F.broadcast(self.vehicles), key)
+        with self._looking:
+            if self._has_few_vehicles:
+                return prices.join(F.broadcast(self.vehicles), key)
+            hot = self._hot_vehicles
         # Without the hint, Spark would broadcast vehicles that are small only when compressed.
-        vehicles, hot = self.vehicles.hint("merge"), self._hot_vehicles
+        vehicles = self.vehicles.hint("merge")
         return salted_join(prices, vehicles, key, hot, nulls_match=False, spread_by=spread_by)
 
 

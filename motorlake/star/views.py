@@ -128,12 +128,15 @@ def register_views(star: Star, names: Iterable[str] = tuple(VIEWS)) -> None:
     A summary view that is read whole, or from its top, comes in its default order. Spark drops
     that sort from queries that join or group the view.
     """
-    for name in names:
+
+    def register(name: str) -> None:
         view = VIEWS[name](star)
         if order := VIEW_ORDERS.get(name):
             view = view.orderBy([order.column, order.label], ascending=[order.ascending, True])
         view.createOrReplaceTempView(name)
 
+    concurrently(star.prices.sparkSession, *(partial(register, name) for name in names))
+
 
 def delivered_places(spark: SparkSession) -> DataFrame:
     """The place in which each registered summary view delivers each row; ties share the first."""
