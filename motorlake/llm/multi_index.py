@@ -149,7 +149,7 @@ def search(
     index: MultiIndex,
     queries: DataFrame,
     k: int,
-    block_rows: int = 8192,
+    tile_rows: int = 8192,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -158,10 +158,12 @@ def search(
     The score is the inner product of the original vectors in double precision, and ties go to the
     smaller id. An entry with the query's own id is no candidate. A query gets all candidates if
     there are fewer than ``k``, and none if it would not count as an entry. Other columns are
-    ignored.
+    ignored. A task compares at most about ``tile_rows`` entries with as many queries.
     """
     dimensions, starts = index.dimensions, offsets_of(index.cell_sizes)
     codebooks, budget = index.codebooks, max(index.candidates, k + 1)
+    entries = max(int(starts[-1]), 1)
+    block_rows = math.ceil(entries / math.ceil(entries / tile_rows))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,15 +172,15 @@ def search(
                 vectors = _matrix(some["vector"], dimensions)
                 yield _routes(some, vectors, codebooks, starts, budget, block_rows)
 
-    def rerank(routes: pa.Table, entries: pa.Table) -> pa.Table:
-        return _rerank(routes, entries, dimensions, k)
+    def rerank(routed: pa.Table, block: pa.Table) -> pa.Table:
+        return _rerank(routed, block, dimensions, k)
 
     usable = _usable(queries, id_col, vector_col).where(F.size("vector") == dimensions)
     usable = _one_per_id(usable)
     routes = written_table(
         usable.mapInArrow(route, f"{usable.schema.toDDL()}, block bigint, cells array<int>")
     )
-    asking, offered = _tiles(routes, _blocks(index, block_rows), block_rows)
+    asking, offered = _tiles(routes, _blocks(index, block_rows), tile_rows)
     matches = asking.cogroup(offered).applyInArrow(rerank, _MATCH_SCHEMA)
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(nearest_first).alias("rank")

@@ -46,7 +46,7 @@ def test_a_full_walk_is_exact_even_with_a_third_of_the_rows_equal(spark):
     rows = [(number, rows[0][1] if number % 3 == 0 else vector) for number, vector in rows]
     vectors = table(spark, SCHEMA, rows)
     with as_if_large(spark):
-        found = search(build_index(vectors), vectors.where("vec_id % 5 = 0"), 4, block_rows=50)
+        found = search(build_index(vectors), vectors.where("vec_id % 5 = 0"), 4, tile_rows=50)
         assert sorted(found.collect()) == brute_force(rows, 5, 4)
 
 
