@@ -15,7 +15,7 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's invalid and ambiguous rows, each with all the rules it breaks."""
-    return Triage(read_history(spark, data_dir)).quarantine
+    return Triage(read_history(spark, data_dir), stored=False).quarantine
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:

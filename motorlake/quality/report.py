@@ -25,7 +25,7 @@ def quality_report(bronze: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         counts = bronze.groupBy(*scope).agg(F.expr(f"{len(missing)}L AS {SCHEMA_RULE.column}"))
     else:
         evaluated = RULES
-        counts = Triage(bronze, scope).ledger(scope)
+        counts = Triage(bronze, scope, stored=False).ledger(scope)
     outcomes = ", ".join(
         f"('{rule.id}', {order}, {rule.column} + 0, '{rule.severity}', '{rule.action}',"
         f" '{rule.message}')"

@@ -4,10 +4,11 @@ Bronze rows carry a unique ``row_id`` that rises in order of delivery. Rows are
 are equal in every other column, extra columns included; the first copy is kept. ``scope`` names
 the columns, such as ``file_name``, within whose values rows are compared with each other.
 
-A narrow pass counts the rows of each grain and the names of each fuel code. A second pass reduces
-Bronze to its distinct rows, each with its number of copies, and flags the rules: a row collides if
-its grain has more rows than it has copies. Both aggregate before they shuffle and nothing is
-windowed, so a grain or a group of copies may hold any share of the table.
+A narrow pass counts the rows of each grain and the names of each fuel code. A second pass flags the
+rules. A row that is alone on its grain can have no copy and stays where it was read. Only the
+others are reduced to distinct rows, and collide if their grain has more rows than they have copies.
+Every step aggregates before it shuffles and nothing is windowed, so a grain or a group of copies
+may hold any share of the table.
 """
 
 from collections.abc import Sequence
@@ -41,15 +42,14 @@ _QUARANTINED = " OR ".join(rule.column for rule in rules.QUARANTINE_RULES)
 
 def trusted_rows(bronze: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The typed Silver rows alone, for which the judged rows need not be stored."""
-    content = _content_columns(bronze, scope)
-    return _silver(_judged(conform(bronze), scope, content), scope, content)
+    return Triage(bronze, scope, stored=False).silver
 
 
 def duplicate_rows(bronze: DataFrame) -> DataFrame:
     """The removed copies alone, for which no other rule needs to be evaluated."""
     content = _content_columns(bronze, ())
-    bronze = conform(bronze)
-    return _later_copies(bronze, _first_copies(bronze, content), content)
+    crowded = written_table(crowded_rows(conform(bronze)))
+    return _later_copies(crowded, _first_copies(crowded, content), content)
 
 
 def crowded_rows(bronze: DataFrame) -> DataFrame:
@@ -61,20 +61,32 @@ def crowded_rows(bronze: DataFrame) -> DataFrame:
 class Triage:
     """The outcome of all rules over some Bronze rows.
 
-    The distinct rows are judged once and stored in the shared folder. Silver, the quarantine and
-    all counts are read from there; only the duplicate audit goes back to Bronze.
+    The rows are judged once and stored in the shared folder, and every output is read from there.
+    A caller that wants just one output saves the writing with ``stored=False``.
     """
 
-    def __init__(self, bronze: DataFrame, scope: Sequence[str] = ()) -> None:
+    def __init__(self, bronze: DataFrame, scope: Sequence[str] = (), stored: bool = True) -> None:
         self._scope = list(scope)
         self._content = _content_columns(bronze, scope)
-        self._bronze = conform(bronze)
-        self._rows = written_table(_judged(self._bronze, scope, self._content))
+        store = written_table if stored else lambda rows: rows
+        flagged = store(_flagged(conform(bronze), scope, self._content))
+        alone = flagged.where("_on_grain IS NULL").selectExpr("*", "1L AS _copies")
+        self._crowded = flagged.where("_on_grain IS NOT NULL")
+        compared = [quoted(name) for name in flagged.columns if name != "row_id"]
+        self._firsts = store(_first_copies(self._crowded, compared))
+        self._rows = alone.unionByName(self._firsts).selectExpr(
+            "*", f"(_on_grain > _copies) IS TRUE AS {_GRAIN}"
+        )
 
     @cached_property
     def silver(self) -> DataFrame:
         """First copies that break no rule, typed, with their values untouched."""
-        return _silver(self._rows, self._scope, self._content)
+        return (
+            self._rows.where(f"NOT ({_QUARANTINED})")
+            .selectExpr("row_id AS source_index", *self._scope, *self._content)
+            .withColumn("ano_modelo", F.col("ano_modelo").try_cast("bigint"))
+            .withColumn("data_referencia", period_start())
+        )
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -90,7 +102,7 @@ class Triage:
     @cached_property
     def duplicates(self) -> DataFrame:
         """Later copies, unchanged, each with the ``kept_index`` of its first copy."""
-        return _later_copies(self._bronze, self._rows, [*self._scope, *self._content])
+        return _later_copies(self._crowded, self._firsts, [*self._scope, *self._content])
 
     def delivered(self, by: Sequence[str]) -> DataFrame:
         """The ``count`` of Bronze rows in each group of ``by``."""
@@ -134,8 +146,8 @@ def _content_columns(bronze: DataFrame, scope: Sequence[str]) -> list[str]:
     return [*SOURCE_COLUMNS, *map(quoted, extra)]
 
 
-def _judged(bronze: DataFrame, scope: Sequence[str], content: Sequence[str]) -> DataFrame:
-    """The first copies, with their ``_copies`` and a flag for each rule that quarantines."""
+def _flagged(bronze: DataFrame, scope: Sequence[str], content: Sequence[str]) -> DataFrame:
+    """All rows with the flags of the row and fuel rules; ``_on_grain`` counts a shared grain."""
     grain, fuel_code = [*scope, *GRAIN], [*scope, "sigla_combustivel"]
     counted = measure(
         bronze.groupingSets([grain, [*fuel_code, "nome_combustivel"]], *grain, "nome_combustivel")
@@ -151,28 +163,10 @@ def _judged(bronze: DataFrame, scope: Sequence[str], content: Sequence[str]) ->
     )
     # Both are parts of the counts. Unless those are small, each part is measured on its own.
     bound = counted.size_bytes if fits_in_memory(bronze.sparkSession, counted.size_bytes) else None
-    rows = _first_copies(bronze, [*scope, *content])
-    rows = lookup(rows, crowded, grain, "left", bound, uses="_on_grain")
+    rows = lookup(bronze, crowded, grain, "left", bound, uses="_on_grain")
     rows = lookup(rows, ambiguous, fuel_code, "left", bound, uses="_of_fuel")
-    return rules.with_row_rule_flags(
-        rows.selectExpr(
-            "row_id",
-            *scope,
-            *content,
-            "_copies",
-            f"(_on_grain > _copies) IS TRUE AS {_GRAIN}",
-            f"_fuel_names IS NOT NULL AS {_FUEL}",
-        )
-    )
-
-
-def _silver(judged: DataFrame, scope: Sequence[str], content: Sequence[str]) -> DataFrame:
-    return (
-        judged.where(f"NOT ({_QUARANTINED})")
-        .selectExpr("row_id AS source_index", *scope, *content)
-        .withColumn("ano_modelo", F.col("ano_modelo").try_cast("bigint"))
-        .withColumn("data_referencia", period_start())
-    )
+    fuel = f"_fuel_names IS NOT NULL AS {_FUEL}"
+    return rules.with_row_rule_flags(rows.selectExpr("row_id", *scope, *content, "_on_grain", fuel))
 
 
 def _first_copies(rows: DataFrame, compared: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motorlake.errors import SchemaError
+from motorlake.operators.checkpoints import checkpoint
 from motorlake.quality import sql
 from motorlake.quality.monitors import watch_volume
 from motorlake.quality.report import inspect_delivery, quality_report
@@ -116,7 +117,7 @@ def test_a_dot_inside_the_currency_sign_makes_a_price_unreadable(spark):
     assert values(triage.quarantine, "dq_reasons") == ["DQ-PRICE-002"]
 
 
-def test_cleaning_reads_bronze_three_times_for_all_its_outputs(spark):
+def test_cleaning_reads_bronze_twice_for_all_its_outputs(spark):
     reads = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -128,7 +129,26 @@ def test_cleaning_reads_bronze_three_times_for_all_its_outputs(spark):
     triage = Triage(rows.mapInArrow(counted, rows.schema))
     for output in (triage.silver, triage.quarantine, triage.duplicates, triage.ledger()):
         assert output.collect()
-    assert reads.value == 3 * 4
+    assert reads.value == 2 * 4
+
+
+def test_rows_alone_on_their_grain_are_not_shuffled(spark):
+    rows = checkpoint(bronze(spark, [price(code=code) for code in [*range(1, 41), 1]]))
+    read_in = rows.selectExpr("row_id", "spark_partition_id()").collect()
+    kept_in = trusted_rows(rows).selectExpr("source_index", "spark_partition_id()").collect()
+    assert len(kept_in) == 40
+    assert set(read_in[1:-1]) <= set(kept_in)
+
+
+def test_the_outputs_are_the_same_whether_or_not_the_rows_are_stored(spark):
+    rows = [price(), price(), price(code=2), price(code=2), price(code=2, centavos=1)]
+    rows.append(price(code=3))
+    stored, streamed = (Triage(bronze(spark, rows), stored=choice) for choice in (True, False))
+    assert stored.ledger().first() == streamed.ledger().first()
+    for output in ("silver", "quarantine", "duplicates"):
+        expected = sorted(getattr(stored, output).collect())
+        assert len(expected) == 2
+        assert sorted(getattr(streamed, output).collect()) == expected
 
 
 def test_the_split_is_the_same_when_nothing_can_be_broadcast(spark):
