@@ -4,6 +4,10 @@ This is the span deduplication of the C4 corpus (Raffel et al., 2020), with span
 enough in words not to repeat by chance. For every sentence, the shortest span that begins with it
 and the shortest that ends with it are hashed. Together they cover every repeated run of sentences
 that is long enough, to its very ends.
+
+A passage that begins or ends inside a sentence may be long and still hold no such span. Every long
+stretch without one gets a bridge: the run of its words with the least hash, as in the winnowing of
+Schleimer, Wilkerson and Aiken (2003). Equal stretches pick the same bridge wherever they stand.
 """
 
 from collections.abc import Iterator
@@ -33,30 +37,27 @@ class SpanRule:
     A run needs ``sentences`` sentences and ``min_words`` words, or ``long_words`` words in however
     few sentences. Sentences end with a stop or a line, and words are separated by white space.
     Runs are equal if their words are, whatever space lies between them.
+
+    Any ``long_words`` words that hold no such run are bridged by ``bridge_words`` of them, so no
+    verbatim repeat of that length goes unseen. A value above ``long_words`` turns bridges off.
     """
 
     sentences: int = 3
     min_words: int = 30
     long_words: int = 50
+    bridge_words: int = 35
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_words, self.long_words) < 1:
+        if min(self.sentences, self.min_words, self.long_words, self.bridge_words) < 1:
             raise ValueError("A span needs at least one sentence and one word.")
 
     def spans(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Each span's ``row`` in ``texts``, its ``hash`` and ``check``, and its byte range."""
         data, offsets = utf8_bytes(texts)
         words = split_words(data, offsets, WHITE_SPACE)
-        cuts = _sentence_cuts(data, words)
-        here = np.arange(len(cuts))
-        ahead = np.maximum(here + self.sentences, cuts.searchsorted(cuts + self.min_words))
-        ahead = np.minimum(ahead, cuts.searchsorted(cuts + self.long_words))
-        # The latest start from which a span is complete at each cut, unless that span is listed.
-        behind = ahead.searchsorted(here, "right") - 1
-        further = (behind >= 0) & (ahead[behind] < here)
-        complete = ahead < len(cuts)
-        firsts = cuts[np.concatenate([here[complete], behind[further]])]
-        stops = cuts[np.concatenate([ahead[complete], here[further]])]
+        firsts, stops = self._sentence_runs(_sentence_cuts(data, words))
+        bridges = self._bridges(words, firsts, stops)
+        firsts, stops = np.append(firsts, bridges), np.append(stops, bridges + self.bridge_words)
         rows = words.offsets.searchsorted(firsts, "right") - 1
         within = stops <= words.offsets[rows + 1]
         rows, firsts, stops = rows[within], firsts[within], stops[within]
@@ -69,6 +70,40 @@ class SpanRule:
             "end": (words.ends[stops - 1] - offsets[rows]).astype(np.int32),
         }
 
+    def _sentence_runs(self, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of each span of whole sentences, and the word after its last."""
+        here = np.arange(len(cuts))
+        ahead = np.maximum(here + self.sentences, cuts.searchsorted(cuts + self.min_words))
+        ahead = np.minimum(ahead, cuts.searchsorted(cuts + self.long_words))
+        # The latest start from which a span is complete at each cut, unless that span is listed.
+        behind = ahead.searchsorted(here, "right") - 1
+        further = (behind >= 0) & (ahead[behind] < here)
+        complete = ahead < len(cuts)
+        firsts = cuts[np.concatenate([here[complete], behind[further]])]
+        return firsts, cuts[np.concatenate([ahead[complete], here[further]])]
+
+    def _bridges(self, words: Words, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The first word of each bridge that is not one of the given spans already.
+
+        A span at the very edge of a stretch does not count, since the text beyond the stretch
+        decides whether a sentence begins or ends there.
+        """
+        count = len(words.hashes)
+        if not self.bridge_words <= self.long_words <= count:
+            return firsts[:0]
+        next_stop = np.full(count + 1, count)
+        np.minimum.at(next_stop, firsts, stops)
+        next_stop = np.minimum.accumulate(next_stop[:0:-1])[::-1]
+        text_stop = np.repeat(words.offsets[1:], np.diff(words.offsets))
+        room = np.minimum(next_stop, text_stop) - np.arange(count)
+        bare = np.flatnonzero(room >= self.long_words)
+        starts = np.arange(count - self.bridge_words + 1)
+        hashes = hash_runs(words.hashes, starts, starts + self.bridge_words)
+        least = bare
+        for step in range(1, self.long_words - self.bridge_words + 1):
+            least = np.where(hashes[bare + step] < hashes[least], bare + step, least)
+        return np.setdiff1d(least[run_starts(least)], firsts[stops - firsts == self.bridge_words])
+
 
 DEFAULT_RULE = SpanRule()
 
@@ -108,6 +143,7 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """All rows and columns, with the sentences that a repeated span covers cut out of the text.
 
+    A bridge takes only its own words, so nothing is cut that did not occur before.
     A passage stays where it first occurs, also if it repeats within one document. A text that
     loses nothing, such as a null or short one, is unchanged; one that loses all becomes empty.
     Null ids rank last. Rows that repeat an id and a text are one document and get the same text.

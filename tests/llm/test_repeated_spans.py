@@ -51,6 +51,43 @@ def test_passages_go_and_the_layout_around_them_stays(spark):
     assert cleaned(spark, cases) == [after or before for before, after in cases.items()]
 
 
+def test_a_long_passage_is_cut_wherever_it_begins_and_ends(spark):
+    random = Random(2)
+    passages, texts = [], []
+    for number in range(80):
+        prose = sentences(number, 30, length=random.choice([4, 9, 16, 24, 45, 200])).split()
+        start = random.randrange(40)
+        passages.append(" ".join(prose[start : start + 50]))
+        for copy in range(2):
+            texts.append(f"before{number}x{copy} {passages[-1]} after{number}x{copy}")
+    result = cleaned(spark, texts)
+    assert result[::2] == texts[::2]
+    for passage, given, left in zip(passages, texts[1::2], result[1::2], strict=True):
+        own, kept = given.replace(passage, "").split(), left.split()
+        assert [kept[0], kept[-1]] == own
+        assert len(kept) - len(own) <= 50 - DEFAULT_RULE.min_words
+
+
+def test_a_short_quotation_inside_a_sentence_stays(spark):
+    quotation = words("quotation", DEFAULT_RULE.bridge_words - 1)
+    texts = [" ".join(words((n, 0), 60) + quotation + words((n, 1), 60)) for n in range(20)]
+    assert cleaned(spark, texts) == texts
+
+
+def test_a_bridge_of_whole_sentences_is_no_repeat_of_itself(spark):
+    random = Random(3)
+    text = " ".join(sentences(number, 1, random.randint(4, 24)) for number in range(5000))
+    assert cleaned(spark, [text]) == [text]
+
+
+def test_spans_do_not_depend_on_the_other_texts_of_a_batch():
+    texts = [sentences(n, n % 7, length=5 + 3 * n) for n in range(30)]
+    together = DEFAULT_RULE.spans(pa.array(texts))
+    for row, text in enumerate(texts):
+        alone = DEFAULT_RULE.spans(pa.array([text]))
+        assert sorted(alone["hash"]) == sorted(together["hash"][together["row"] == row])
+
+
 def test_a_repeat_at_the_end_of_a_very_long_text_is_found(spark):
     long = sentences("long", 10_000)
     assert cleaned(spark, [PASSAGE, f"{long} {PASSAGE}"]) == [PASSAGE, long]
