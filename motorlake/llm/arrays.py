@@ -1,5 +1,7 @@
 """Array helpers for the code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -12,12 +14,27 @@ SLICE_BYTES = 1 << 18
 
 
 def text_slices(texts: pa.Array, size_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Cut a batch between texts into runs of about ``size_bytes``. Null becomes empty."""
+    """Cut a batch between texts into runs of about ``size_bytes``. Null becomes empty.
+
+    After the last run, the memory that the work on the runs has freed is released.
+    """
     texts = pc.fill_null(texts, "")
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 16
     starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // size_bytes))
     for start, stop in pairwise([*starts, len(texts)]):
         yield texts[start:stop]
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark reuses its Python workers. Arrow's pool and glibc's heap would each keep the most that
+    any task has needed, and over a chain of operators that adds up on every executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
