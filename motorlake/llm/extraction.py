@@ -5,18 +5,18 @@ finds the long runs that distinct pages share. Blocks that such runs cover are t
 runs of blocks that are a page's own show where its article is. Repetition cannot reveal an advert
 or a comment that differs on every page, so blocks that the markup calls such go as well.
 
-A large host is dealt, by a hash of the page, into cohorts of bounded size. Each is a random sample
-of the host, and a template is what a share of the pages has, so every cohort finds it.
+A large host is dealt, by a hash of the page, into cohorts of bounded size. They only divide the
+work: pages and their shared runs are counted over the whole host before any block is judged.
 """
 
+import hashlib
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -25,10 +25,14 @@ from pyspark.sql.types import DataType, StructType
 from motorlake.llm.arrays import offsets_of, text_slices
 from motorlake.llm.columns import or_empty
 from motorlake.llm.markup import BLOCK_SCHEMA, Block, page_blocks
-from motorlake.llm.suffix_array import pages_sharing
+from motorlake.llm.run_counts import Tokens, frequent_runs, places_of
 from motorlake.operators.joins import lookup
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
+_WHOLE_HOST = ""
+
+# Some pages, the limits that hold for them, and for each of their tokens the pages that share it.
+_Tally = tuple[list[int], tuple[float, float, float], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,11 @@ class TemplateRule:
     article_pages: int = 5
     article_share: float = 0.9
 
+    def limits(self, pages: int) -> tuple[float, float, float]:
+        """From how many of ``pages`` a block is not own, is template, and is so in an article."""
+        not_own, anywhere = (max(2, share * pages) for share in (self.own_share, self.share))
+        return not_own, anywhere, max(self.article_pages, self.article_share * pages)
+
 
 DEFAULT_RULE = TemplateRule()
 
@@ -68,19 +77,34 @@ def extract_main_text(
     repeated rows, count once and all keep their text. A host's only page is judged by its markup
     alone. Ids may be null or repeated, and other columns are ignored.
 
-    Only visible text is shuffled, once. A cohort has at most ``cohort_pages`` pages and
-    ``cohort_bytes`` of html on average.
+    Of the pages, only visible text is shuffled, once. A cohort has at most ``cohort_pages`` pages
+    and ``cohort_bytes`` of html on average. The result depends on neither.
     """
-    block_lists = DataType.fromDDL(f"array<{BLOCK_SCHEMA}>")
-    arrow_type = to_arrow_type(block_lists)
-
-    @F.arrow_udf(block_lists)
-    def blocks_of(html: pa.Array) -> pa.Array:
-        parts = ([page_blocks(page) for page in some.to_pylist()] for some in text_slices(html))
-        return pa.concat_arrays([pa.array(part, arrow_type) for part in parts])
-
-    def extract(cohort: pa.Table) -> pa.Table:
-        texts, counts = zip(*main_texts(_as_blocks(cohort["blocks"]), rule), strict=True)
+    parsed_page = DataType.fromDDL(f"struct<identity: binary, blocks: array<{BLOCK_SCHEMA}>>")
+    arrow_type = to_arrow_type(parsed_page)
+
+    @F.arrow_udf(parsed_page)
+    def parse(html: pa.Array) -> pa.Array:
+        parts = (map(page_blocks, some.to_pylist()) for some in text_slices(html))
+        named = ([(_identity(page), page) for page in part] for part in parts)
+        return pa.concat_arrays([pa.array(part, arrow_type) for part in named])
+
+    def scopes_of(cohort: pa.Table) -> dict[str, list[int]]:
+        return {_WHOLE_HOST: list(range(len(cohort)))}
+
+    def least(scope: str, distinct: int) -> float:
+        return min(rule.limits(distinct))
+
+    def extract(cohort: pa.Table, counted: pa.Table) -> pa.Table:
+        blocks = _as_blocks(cohort["blocks"])
+        if cohort["is_split"][0].as_py():
+            tokens, members = Tokens.of_cohort(cohort), scopes_of(cohort)
+            scopes = counted.to_pylist()
+            tallies = (_counted_tally(tokens, members[row["scope"]], row, rule) for row in scopes)
+            results = _judged(blocks, tokens, tallies, rule)
+        else:
+            results = main_texts(blocks, rule)
+        texts, counts = zip(*results, strict=True)
         kept = cohort.select(["id", "url"]).append_column("text", pa.array(texts))
         return kept.append_column("template_blocks", pa.array(counts, pa.int32()))
 
@@ -93,28 +117,56 @@ def extract_main_text(
         .where("cohorts > 1")
     )
     ticket = F.xxhash64("id", "url", "html").alias("ticket")
-    parsed = pages.select("id", "url", "host", ticket, blocks_of("html").alias("blocks"))
+    parsed = pages.select("id", "url", "host", ticket, parse("html").alias("page"))
     dealt = lookup(parsed, large_hosts, ["host"], "left", uses="pages").selectExpr(
-        "id", "url", "host", "blocks", "pmod(ticket, coalesce(cohorts, 1)) AS cohort"
+        "id",
+        "url",
+        "host",
+        "page.*",
+        "pmod(ticket, coalesce(cohorts, 1)) AS cohort",
+        "cohorts IS NOT NULL AS is_split",
     )
     schema = StructType(dealt.schema.fields[:2]).add("text", "string")
-    extracted = dealt.groupBy("host", "cohort").applyInArrow(
+    cohorts = dealt.groupBy("host", "cohort")
+    counted = frequent_runs(cohorts, rule.min_tokens, scopes_of, least)
+    extracted = cohorts.cogroup(counted).applyInArrow(
         extract, schema.add("template_blocks", "integer")
     )
     return extracted.toDF(id_col, url_col, "text", "template_blocks")
 
 
 def main_texts(pages: Sequence[Sequence[Block]], rule: TemplateRule) -> list[tuple[str, int]]:
-    """For pages of one host, the main text and the number of blocks left out as template."""
-    identities = _identities(pages)
-    distinct = len(set(identities))
-    not_own, anywhere = (max(2, share * distinct) for share in (rule.own_share, rule.share))
-    in_article = max(rule.article_pages, rule.article_share * distinct)
+    """For all pages of one host, the main text and the number of blocks left out as template."""
+    tags = pa.array([block.tag for page in pages for block in page], pa.large_string())
+    texts = pa.array([block.text for page in pages for block in page], pa.large_string())
+    tokens = Tokens.of(tags, texts, [len(page) for page in pages])
+    distinct, owners = np.unique([_identity(page) for page in pages], return_inverse=True)
+    limits, sharing = rule.limits(len(distinct)), tokens.sharing(owners, rule.min_tokens)
+    return _judged(pages, tokens, [(list(range(len(pages))), limits, sharing)], rule)
+
+
+def _counted_tally(tokens: Tokens, rows: list[int], counted: dict, rule: TemplateRule) -> _Tally:
+    """The tally of a cohort's ``rows``, from what was ``counted`` over all cohorts."""
+    runs, counts = counted["runs"] or [], counted["counts"] or []
+    sharing = tokens.take(rows).counted_sharing(runs, counts, rule.min_tokens)
+    return rows, rule.limits(counted["pages"]), sharing
+
+
+def _judged(
+    pages: Sequence[Sequence[Block]], tokens: Tokens, tallies: Iterable[_Tally], rule: TemplateRule
+) -> list[tuple[str, int]]:
+    """Each page's main text and number of template blocks, by the limits that its blocks reach."""
+    reached = np.zeros((len(tokens.block_lengths), 3), bool)
+    for rows, limits, sharing in tallies:
+        blocks = places_of(rows, tokens.block_counts)
+        sharers = _sharers(tokens.block_lengths[blocks], sharing, rule.coverage)
+        reached[blocks] |= sharers[:, None] >= limits
     results = []
-    for page, sharers in zip(pages, _sharers(pages, identities, rule), strict=True):
-        article = _marked_article(page) or _unique_run(page, sharers < not_own, sharers >= anywhere)
-        kept = [place for place in article if sharers[place] < in_article]
-        template = np.count_nonzero(np.delete(sharers, kept) >= anywhere)
+    for page, first in zip(pages, offsets_of(tokens.block_counts)[:-1], strict=True):
+        not_own, anywhere, in_article = reached[first : first + len(page)].T
+        article = _marked_article(page) or _unique_run(page, ~not_own, anywhere)
+        kept = [place for place in article if not in_article[place]]
+        template = np.count_nonzero(np.delete(anywhere, kept))
         results.append(("\n".join(page[place].text for place in kept), template))
     return results
 
@@ -125,40 +177,23 @@ def _as_blocks(lists: pa.ChunkedArray) -> list[list[Block]]:
     return [blocks[a:b] for a, b in pairwise(offsets_of(lists.value_lengths().to_numpy()))]
 
 
-def _identities(pages: Sequence[Sequence[Block]]) -> list[int]:
-    """Number the pages so that reprints of one article, which prove no template, count as one.
+def _identity(page: Sequence[Block]) -> bytes:
+    """A digest that reprints of one article have in common, as they prove no template.
 
     An article is known by its headline, and a page that marks none by its text.
     """
-    numbers: dict[tuple[str, ...], int] = {}
-    identities = []
-    for page in pages:
-        article = [page[place] for place in _marked_article(page)]
-        shown = article or [block for block in page if not block.is_furniture]
-        telling = [block for block in article if block.tag == "h1"] or shown
-        identities.append(numbers.setdefault(tuple(b.text for b in telling), len(numbers)))
-    return identities
-
-
-def _sharers(
-    pages: Sequence[Sequence[Block]], identities: Sequence[int], rule: TemplateRule
-) -> list[np.ndarray]:
-    """For each block of each page, how many distinct pages share the runs that cover it.
-
-    A block's tokens are its words between two tags, so a short block of the template is found
-    together with its neighbours.
-    """
-    marked = [f"<{block.tag}> {block.text} </>" for page in pages for block in page]
-    words = pc.split_pattern(pa.array(marked, pa.large_string()), " ")
-    bounds = words.offsets.to_numpy().astype(np.int64)
-    firsts = offsets_of([len(page) for page in pages])
-    tokens = words.flatten().dictionary_encode().indices.to_numpy()
-    sharing = pages_sharing(tokens, np.diff(bounds[firsts]), identities, rule.min_tokens)
+    article = [page[place] for place in _marked_article(page)]
+    shown = article or [block for block in page if not block.is_furniture]
+    telling = [block for block in article if block.tag == "h1"] or shown
+    return hashlib.sha256("\n".join(block.text for block in telling).encode()).digest()[:16]
+
+
+def _sharers(lengths: np.ndarray, sharing: np.ndarray, coverage: float) -> np.ndarray:
+    """For blocks of ``lengths`` tokens, how many distinct pages share the runs that cover each."""
     # Sort the counts within each block, and read off the one that enough of its tokens reach.
-    lengths, limit = np.diff(bounds), len(pages) + 1
-    ascending = np.sort(np.repeat(np.arange(len(lengths)), lengths) * limit + sharing) % limit
-    reached = ascending[bounds[1:] - np.ceil(lengths * rule.coverage).astype(np.int64)]
-    return np.split(reached, firsts[1:-1])
+    limit = sharing.max(initial=0) + 1
+    ascending = np.sort(np.repeat(np.arange(len(lengths)), lengths) * limit + sharing)
+    return ascending[offsets_of(lengths)[1:] - np.ceil(lengths * coverage).astype(np.int64)] % limit
 
 
 def _marked_article(page: Sequence[Block]) -> list[int]:

@@ -112,6 +112,38 @@ def test_a_large_host_is_split_and_hosts_do_not_mix(spark):
     assert sorted(found.collect()) == expected
 
 
+@pytest.mark.parametrize(("copies", "cohort_pages"), [(1, 256), (1, 1), (10_000, 256)])
+def test_texts_depend_neither_on_copies_nor_on_the_size_of_cohorts(spark, copies, cohort_pages):
+    seeds = [*range(1, 41), *[0] * copies]
+    pages, texts = ([make(seed) for seed in range(41)] for make in (unmarked_page, story))
+    rows = [(n, f"https://big.example/{n}", pages[seed]) for n, seed in enumerate(seeds)]
+    found = extract_main_text(table(spark, SCHEMA, rows), cohort_pages=cohort_pages)
+    expected = {(n, "\n".join(texts[seed]), 3): 1 for n, seed in enumerate(seeds)}
+    assert bag(found, "page_id", "text", "template_blocks") == expected
+
+
+@pytest.mark.parametrize("cohort_pages", [7, 60])
+def test_a_split_host_is_counted_to_the_page(spark, either_size, cohort_pages):
+    goes, stays = sentences("on 90 of 100", 2), sentences("on 89 of 100", 2)
+    bodies = [
+        [f"Title {n}", *[goes] * (n < 89), *story(n), *[stays] * (n < 89)] for n in range(100)
+    ]
+    # Only its reprint shows that the last article carries the line; other reprints add nothing.
+    bodies += [[*bodies[99], goes], *([*bodies[0], f"Copy {n}"] for n in range(19))]
+    pages = [f"<article><h1>{head}</h1><p>{'<p>'.join(rest)}" for head, *rest in bodies]
+    rows = [(n, f"https://big.example/{n}", page) for n, page in enumerate(pages)]
+    found = extract_main_text(table(spark, SCHEMA, rows), cohort_pages=cohort_pages)
+    expected = ["\n".join(line for line in body if line != goes) for body in bodies]
+    assert [row.text for row in sorted(found.collect())] == expected
+
+
+def test_a_split_host_may_have_cohorts_without_text(spark):
+    pages = [None, "", "<p>one", "<br>", "<p>one", f"<p>{sentences(1, 1)}"]
+    rows = table(spark, SCHEMA, [(n, None, page) for n, page in enumerate(pages)])
+    found = sorted(extract_main_text(rows, cohort_pages=1).collect())
+    assert [row.text for row in found] == ["", "", "one", "", "one", sentences(1, 1)]
+
+
 def test_odd_rows_all_get_a_text(spark):
     long = sentences("long", 10_000)
     rows = [(1, None, None), (None, "", "<p>same"), (None, "", "<p>same"), (2, "a b://", long)]
