@@ -7,13 +7,17 @@ or a comment that differs on every page, so blocks that the markup calls such go
 
 A large host is dealt, by a hash of the page, into cohorts of bounded size. They only divide the
 work: pages and their shared runs are counted over the whole host before any block is judged.
+
+A section or language of a host can have a template of its own, so the pages below each folder of
+the URL's path are counted together as well.
 """
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,7 @@ from motorlake.llm.run_counts import Tokens, frequent_runs, places_of
 from motorlake.operators.joins import lookup
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
+_PATH = re.compile(_HOST + r"[^/?#]*(?P<path>[^?#]*)")
 _WHOLE_HOST = ""
 
 # Some pages, the limits that hold for them, and for each of their tokens the pages that share it.
@@ -43,6 +48,9 @@ class TemplateRule:
     and occur on two or more distinct pages that make up ``share`` of the host. Articles quote
     and copy one another, so within one it takes ``article_pages`` pages and ``article_share``.
     Only blocks that stay below ``own_share`` show where an unmarked article is.
+
+    ``share`` and ``article_share`` of a section, such as ``/de`` or ``/de/sport``, do as well for
+    its pages, provided that at least ``section_pages`` distinct ones carry the runs.
     """
 
     min_tokens: int = 6
@@ -51,11 +59,16 @@ class TemplateRule:
     share: float = 0.5
     article_pages: int = 5
     article_share: float = 0.9
+    section_pages: int = 10
 
-    def limits(self, pages: int) -> tuple[float, float, float]:
+    def limits(self, scope: str, pages: int) -> tuple[float, float, float]:
         """From how many of ``pages`` a block is not own, is template, and is so in an article."""
         not_own, anywhere = (max(2, share * pages) for share in (self.own_share, self.share))
-        return not_own, anywhere, max(self.article_pages, self.article_share * pages)
+        in_article = max(self.article_pages, self.article_share * pages)
+        if scope == _WHOLE_HOST:
+            return not_own, anywhere, in_article
+        anywhere = max(anywhere, self.section_pages)
+        return anywhere, anywhere, max(in_article, self.section_pages)
 
 
 DEFAULT_RULE = TemplateRule()
@@ -90,10 +103,10 @@ def extract_main_text(
         return pa.concat_arrays([pa.array(part, arrow_type) for part in named])
 
     def scopes_of(cohort: pa.Table) -> dict[str, list[int]]:
-        return {_WHOLE_HOST: list(range(len(cohort)))}
+        return _scopes(cohort["url"].to_pylist())
 
     def least(scope: str, distinct: int) -> float:
-        return min(rule.limits(distinct))
+        return min(rule.limits(scope, distinct))
 
     def extract(cohort: pa.Table, counted: pa.Table) -> pa.Table:
         blocks = _as_blocks(cohort["blocks"])
@@ -103,7 +116,7 @@ def extract_main_text(
             tallies = (_counted_tally(tokens, members[row["scope"]], row, rule) for row in scopes)
             results = _judged(blocks, tokens, tallies, rule)
         else:
-            results = main_texts(blocks, rule)
+            results = main_texts(blocks, rule, cohort["url"].to_pylist())
         texts, counts = zip(*results, strict=True)
         kept = cohort.select(["id", "url"]).append_column("text", pa.array(texts))
         return kept.append_column("template_blocks", pa.array(counts, pa.int32()))
@@ -135,21 +148,37 @@ def extract_main_text(
     return extracted.toDF(id_col, url_col, "text", "template_blocks")
 
 
-def main_texts(pages: Sequence[Sequence[Block]], rule: TemplateRule) -> list[tuple[str, int]]:
+def main_texts(
+    pages: Sequence[Sequence[Block]], rule: TemplateRule, urls: Sequence[str | None] = ()
+) -> list[tuple[str, int]]:
     """For all pages of one host, the main text and the number of blocks left out as template."""
     tags = pa.array([block.tag for page in pages for block in page], pa.large_string())
     texts = pa.array([block.text for page in pages for block in page], pa.large_string())
     tokens = Tokens.of(tags, texts, [len(page) for page in pages])
-    distinct, owners = np.unique([_identity(page) for page in pages], return_inverse=True)
-    limits, sharing = rule.limits(len(distinct)), tokens.sharing(owners, rule.min_tokens)
-    return _judged(pages, tokens, [(list(range(len(pages))), limits, sharing)], rule)
+    identities, tallies = np.array([_identity(page) for page in pages]), []
+    for scope, rows in _scopes(urls or [None] * len(pages)).items():
+        distinct, owners = np.unique(identities[rows], return_inverse=True)
+        limits = rule.limits(scope, len(distinct))
+        if min(limits) <= len(distinct):
+            tallies.append((rows, limits, tokens.take(rows).sharing(owners, rule.min_tokens)))
+    return _judged(pages, tokens, tallies, rule)
+
+
+def _scopes(urls: Sequence[str | None]) -> dict[str, list[int]]:
+    """The rows of the whole host, and those below each folder of the paths."""
+    scopes = defaultdict(list)
+    for row, url in enumerate(urls):
+        names = filter(None, _PATH.match(url or "")["path"].split("/"))
+        for scope in accumulate([f"/{name}" for name in names][:-1], initial=_WHOLE_HOST):
+            scopes[scope].append(row)
+    return scopes
 
 
 def _counted_tally(tokens: Tokens, rows: list[int], counted: dict, rule: TemplateRule) -> _Tally:
     """The tally of a cohort's ``rows``, from what was ``counted`` over all cohorts."""
     runs, counts = counted["runs"] or [], counted["counts"] or []
     sharing = tokens.take(rows).counted_sharing(runs, counts, rule.min_tokens)
-    return rows, rule.limits(counted["pages"]), sharing
+    return rows, rule.limits(counted["scope"], counted["pages"]), sharing
 
 
 def _judged(

@@ -137,6 +137,22 @@ def test_a_split_host_is_counted_to_the_page(spark, either_size, cohort_pages):
     assert [row.text for row in sorted(found.collect())] == expected
 
 
+@pytest.mark.parametrize("cohort_pages", [256, 9])
+def test_a_section_has_a_template_of_its_own(spark, cohort_pages):
+    rows, expected = [], []
+    for section, size in {"de": 12, "fr": 12, "en/news": 12, "en/sport": 12, "series": 6}.items():
+        for n in range(size):
+            # An article may quote another section's notice, and a few pages prove no template.
+            quoted = [sentences("de", 1)] * (section == "en/news" and n == 0)
+            lines = [f"Title {len(rows)}", *quoted, *story(len(rows)), sentences(section, 1)]
+            element = "div" if section == "fr" else "article"
+            html = f"<{element}><h1>{lines[0]}</h1><p>{'<p>'.join(lines[1:])}"
+            rows.append((len(rows), f"https://big.example:80/{section}/{n}/?from=/a/b", html))
+            expected.append("\n".join(lines if section == "series" else lines[:-1]))
+    found = extract_main_text(table(spark, SCHEMA, rows), cohort_pages=cohort_pages)
+    assert [row.text for row in sorted(found.collect())] == expected
+
+
 def test_a_split_host_may_have_cohorts_without_text(spark):
     pages = [None, "", "<p>one", "<br>", "<p>one", f"<p>{sentences(1, 1)}"]
     rows = table(spark, SCHEMA, [(n, None, page) for n, page in enumerate(pages)])
