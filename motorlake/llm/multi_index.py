@@ -88,8 +88,8 @@ def build_index(
     """Index every usable row, with codebooks from at most ``max_examples`` of them.
 
     A row is usable if it has an integer id and a vector of the commonest length that is not zero
-    and has no null or non-finite component. Of such rows that share an id, that with the greatest
-    vector counts. Until it is ``tuned``, the index searches all cells.
+    and has no null or non-finite component. Rows that are equal in both id and vector are
+    indexed once. Until it is ``tuned``, the index searches all cells.
     """
     usable = _usable(vectors, id_col, vector_col)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
@@ -104,7 +104,7 @@ def build_index(
     def cell_of(column: pa.Array) -> pa.Array:
         return pa.array(codebooks.cells(_matrix(column, dimensions)), pa.int32())
 
-    entries = written_table(_one_per_id(usable).withColumn("cell", cell_of("vector")))
+    entries = written_table(usable.distinct().withColumn("cell", cell_of("vector")))
     counted = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
@@ -124,16 +124,20 @@ def tuned(index: MultiIndex, k: int, recall: float = 0.97, probes: int = 256) ->
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = queries @ _matrix(batch["vector"], dimensions).T
-            scores[own_ids[:, None] == batch["id"].to_numpy()] = -np.inf
-            best = np.argpartition(-scores, min(k, len(batch)) - 1, axis=1)[:, :k]
-            probe, entry = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-            cells = batch["cell"].take(entry)
-            yield pa.record_batch({"probe": probe, "cell": cells, "score": scores[probe, entry]})
-
-    found = index.entries.mapInArrow(brute_force, "probe bigint, cell int, score double")
-    rank = F.row_number().over(Window.partitionBy("probe").orderBy(F.desc("score"), "cell"))
-    nearest = found.withColumn("rank", rank).where(F.col("rank") <= k)
+            ids, scores = batch["id"].to_numpy(), queries @ _matrix(batch["vector"], dimensions).T
+            scores[own_ids[:, None] == ids] = -np.inf
+            probe, entry = np.nonzero(scores >= _kth_score(scores, ids, k)[:, None])
+            best = _best_matches(probe, ids[entry], scores[probe, entry], k)
+            probe, entry = probe[best], entry[best]
+            columns = {"probe": probe, "id": ids[entry], "cell": batch["cell"].take(entry)}
+            yield pa.record_batch({**columns, "score": scores[probe, entry]})
+
+    def best_of(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "cell"))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    found = index.entries.mapInArrow(brute_force, "probe bigint, id bigint, cell int, score double")
+    nearest = best_of(best_of(found, 1, "probe", "id"), k, "probe")
     depths = []
     for probe, cells in nearest.groupBy("probe").agg(F.collect_list("cell")).collect():
         missing, met = Counter(cells), 0
@@ -159,9 +163,12 @@ def search(
     smaller id. An entry with the query's own id is no candidate. A query gets all candidates if
     there are fewer than ``k``, and none if it would not count as an entry. Other columns are
     ignored. A task compares at most about ``tile_rows`` entries with as many queries.
+
+    Where several vectors share an id, among the entries or the queries, all take part, and a pair
+    of ids is listed once, with its best score.
     """
     dimensions, starts = index.dimensions, offsets_of(index.cell_sizes)
-    codebooks, budget = index.codebooks, max(index.candidates, k + 1)
+    codebooks, budget = index.codebooks, max(index.candidates, _shortest_walk(index, k))
     entries = max(int(starts[-1]), 1)
     block_rows = math.ceil(entries / math.ceil(entries / tile_rows))
 
@@ -176,23 +183,30 @@ def search(
         return _rerank(routed, block, dimensions, k)
 
     usable = _usable(queries, id_col, vector_col).where(F.size("vector") == dimensions)
-    usable = _one_per_id(usable)
+    usable = usable.distinct()
     routes = written_table(
         usable.mapInArrow(route, f"{usable.schema.toDDL()}, block bigint, cells array<int>")
     )
     asking, offered = _tiles(routes, _blocks(index, block_rows), tile_rows)
     matches = asking.cogroup(offered).applyInArrow(rerank, _MATCH_SCHEMA)
+    matches = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(nearest_first).alias("rank")
     return matches.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _shortest_walk(index: MultiIndex, k: int) -> int:
+    """How many entries are sure to hold ``k`` ids besides the query's own."""
+    commonest = index.entries.groupBy("id").count().orderBy(F.desc("count")).take(k)
+    return sum(row["count"] for row in commonest) + 1
+
+
 def _blocks(index: MultiIndex, block_rows: int) -> DataFrame:
     """The entries with their ``block``. Within its cell's range, an entry's place is its hash."""
     sizes, starts = index.cell_sizes, offsets_of(index.cell_sizes)[:-1]
     layout = pa.table({"cell": np.arange(len(sizes)), "start": starts, "size": sizes})
     cells = F.broadcast(index.entries.sparkSession.createDataFrame(layout.filter(sizes > 0)))
-    block = f"(start + pmod(xxhash64(id), size)) div {block_rows} AS block"
+    block = f"(start + pmod(xxhash64(id, vector), size)) div {block_rows} AS block"
     return index.entries.join(cells, "cell").selectExpr("id", "vector", "cell", block)
 
 
@@ -206,7 +220,7 @@ def _tiles(routes: DataFrame, blocks: DataFrame, lane_rows: int) -> tuple[Groupe
         return counted.withColumn("lane", F.expr(lane)).drop("lanes").groupBy("block", "lane")
 
     return (
-        in_lanes(routes, "pmod(xxhash64(id), lanes)"),
+        in_lanes(routes, "pmod(xxhash64(id, vector), lanes)"),
         in_lanes(blocks, "explode(sequence(0, lanes - 1))"),
     )
 
@@ -221,10 +235,6 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
-def _one_per_id(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("id").agg(F.max("vector").alias("vector"))
-
-
 def _matrix(column: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().astype(float).reshape(len(column), dimensions)
 
@@ -283,7 +293,7 @@ def _routes(
 
 
 def _rerank(routes: pa.Table, entries: pa.Table, dimensions: int, k: int) -> pa.Table:
-    """The ``k`` best entries of one block for each query that was routed to it."""
+    """The ``k`` best ids of one block for each query that was routed to it."""
     empty = np.zeros(0, np.int64)
     found = [pa.table({"query_id": empty, "vec_id": empty, "score": np.zeros(0)})]
     if not len(routes) or not len(entries):
@@ -297,18 +307,34 @@ def _rerank(routes: pa.Table, entries: pa.Table, dimensions: int, k: int) -> pa.
         scores[query_ids[:, None] == ids] = -np.inf
         # Matrix products round differently from place to place. Whatever may belong to the best k
         # is scored again in one fixed order, so that equal vectors tie exactly.
-        places = min(k, len(ids))
         error = 1e-15 * dimensions * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-        floor = np.partition(scores, -places, axis=1)[:, -places] - error
+        floor = _kth_score(scores, ids, k) - error
         asker, entry = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
         exact = sum(queries[asker, axis] * vectors[entry, axis] for axis in range(dimensions))
-        order = np.lexsort((ids[entry], -exact, asker))
-        best = order[np.arange(len(order)) - np.searchsorted(asker, asker) < places]
+        best = _best_matches(asker, ids[entry], exact, k)
         columns = {"query_id": query_ids[asker[best]], "vec_id": ids[entry[best]]}
         found.append(pa.table({**columns, "score": exact[best]}))
     return pa.concat_tables(found)
 
 
+def _kth_score(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """For each row, the score of its ``k``-th best id, or its last. An id scores with its best."""
+    order = np.argsort(ids)
+    firsts = np.flatnonzero(run_starts(ids[order]))
+    if len(firsts) < len(ids):
+        scores = np.maximum.reduceat(scores[:, order], firsts, axis=1)
+    places = min(k, len(firsts))
+    return np.partition(scores, -places, axis=1)[:, -places]
+
+
+def _best_matches(askers: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of each asker's ``k`` best ids, each at its best score. Smaller ids win ties."""
+    order = np.lexsort((-scores, ids, askers))
+    order = order[run_starts(askers[order], ids[order])]
+    order = order[np.lexsort((-scores[order], askers[order]))]
+    return order[np.arange(len(order)) - np.searchsorted(askers[order], askers[order]) < k]
+
+
 def _contenders(entries: pa.Table, dimensions: int, k: int) -> tuple[np.ndarray, ...]:
     """Ids, cells and vectors by cell. Of equal vectors only the k + 1 least ids can be listed."""
     ids, cells = entries["id"].to_numpy(), entries["cell"].to_numpy()

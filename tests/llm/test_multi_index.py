@@ -73,6 +73,36 @@ def test_unusable_vectors_take_no_part_and_repeated_ids_are_listed_once(spark):
     ]
 
 
+@pytest.mark.parametrize("tile_rows", [40, 8192])
+def test_all_vectors_of_an_id_take_part_and_its_best_score_counts(spark, tile_rows):
+    rows = [(min(number // 3, 30), vector) for number, vector in random_rows(150, 4)]
+    best = np.full((31, 31), -np.inf)
+    for query_id, query in rows:
+        for vec_id, vector in rows:
+            if vec_id != query_id:
+                score = np.cumsum(np.multiply(query, vector))[-1]
+                best[query_id, vec_id] = max(best[query_id, vec_id], score)
+    expected = [
+        (query_id, rank, vec_id, scores[vec_id])
+        for query_id, scores in enumerate(best)
+        for rank, vec_id in enumerate(np.argsort(-scores)[:5], 1)
+    ]
+    vectors = table(spark, SCHEMA, rows + rows[:20])
+    index = build_index(vectors)
+    assert sorted(search(index, vectors, 5, tile_rows).collect()) == expected
+    assert index.cell_sizes.sum() == 150
+
+
+def test_an_id_with_many_vectors_crowds_out_no_other(spark):
+    rows = random_rows(600, 4)
+    rows = [(0, [9 + part for part in vector]) for _, vector in rows[:300]] + rows[300:]
+    vectors = table(spark, SCHEMA, rows)
+    hasty = replace(build_index(vectors), candidates=1)
+    found = search(hasty, vectors.where("vec_id % 50 = 0"), 5).collect()
+    assert hasty.cell_sizes.sum() == 600
+    assert len(found) == len({(row.query_id, row.vec_id) for row in found}) == 7 * 5
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["no vector", "one vector"])
 def test_without_candidates_nothing_is_found(spark, rows):
     vectors = table(spark, SCHEMA, rows)
