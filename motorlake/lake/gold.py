@@ -1,6 +1,7 @@
 """Gold: the star schema, built from all of Silver or extended by its newest months."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -11,8 +12,7 @@ from motorlake.errors import AlreadyStoredError, IncompleteLakeError, IntegrityE
 from motorlake.functions.periods import list_months, month_gaps
 from motorlake.lake.layout import CATALOG, DATES, FACTS, GOLD, OUTDATED, STAR_TABLES, VEHICLES, Lake
 from motorlake.lake.silver import read_silver, verified_partitions
-from motorlake.operators.checkpoints import measure, small_table
-from motorlake.operators.joins import fits_in_memory
+from motorlake.operators.checkpoints import small_table
 from motorlake.schema import VEHICLE_COLUMNS, VEHICLE_SCHEMA
 from motorlake.session import concurrently
 from motorlake.sources.storage import Staging
@@ -100,7 +100,7 @@ def extend_star(lake: Lake) -> StarBuild | None:
     news = silver.where(F.expr("year * 100 + month") > last)
     stored = star.vehicles.withColumn("last_seen", F.lit(last))
     with lake.staging() as staging:
-        _write_star(staging, news, partitions, lambda: merge_vehicles(stored, news))
+        _write_star(staging, news, partitions, lambda: merge_vehicles(stored, news), after=last)
         staged = Star.read(lake.spark, *map(staging.path, STAR_TABLES))
         prices = star.prices.where(F.col("date_key") <= last).union(staged.prices)
         build = _audited(replace(staged, prices=prices), partitions)
@@ -137,24 +137,25 @@ def _write_star(
     silver: DataFrame,
     partitions: Sequence[Row],
     dimension: Callable[[], DataFrame],
+    after: int = 0,
 ) -> None:
-    """Stage the dates of all ``partitions``, the vehicle ``dimension`` and ``silver`` as facts."""
+    """Stage the dates of all ``partitions``, the vehicle ``dimension`` and ``silver`` as facts.
+
+    ``silver`` has the rows of the months ``after`` the given one.
+    """
     spark = silver.sparkSession
     periods = ({"ano_referencia": row.year, "mes_referencia": row.month} for row in partitions)
     dates = date_dimension(small_table(spark, periods, "ano_referencia int, mes_referencia int"))
+    year_sizes = Counter()
+    for row in partitions:
+        if row.date_key > after:
+            year_sizes[row.year] += row.rows
 
     def write_vehicles_and_facts() -> None:
-        vehicles, _, size_bytes = measure(dimension().select(*VEHICLE_COLUMNS), store_vehicles)
-        # A broadcast join keeps Silver's months together; after a shuffle they must be gathered.
-        if fits_in_memory(spark, size_bytes):
-            facts = price_facts(silver, F.broadcast(vehicles))
-        else:
-            facts = price_facts(silver, vehicles.hint("merge")).hint("rebalance", "date_key")
-        facts.write.partitionBy("date_key").parquet(staging.path(FACTS))
-
-    def store_vehicles(vehicles: DataFrame) -> DataFrame:
-        vehicles.write.parquet(staging.path(VEHICLES))
-        return spark.read.schema(VEHICLE_SCHEMA).parquet(staging.path(VEHICLES))
+        dimension().select(*VEHICLE_COLUMNS).write.parquet(staging.path(VEHICLES))
+        vehicles = spark.read.schema(VEHICLE_SCHEMA).parquet(staging.path(VEHICLES))
+        facts = price_facts(silver, vehicles, year_sizes)
+        facts.write.partitionBy("date_key").parquet(staging.path(FACTS), compression="zstd")
 
     concurrently(spark, lambda: dates.write.parquet(staging.path(DATES)), write_vehicles_and_facts)
 

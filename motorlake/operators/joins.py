@@ -18,6 +18,9 @@ from motorlake.operators.checkpoints import (
 HOT_KEY_ROWS = 1_000
 _HOT_KEY_SAMPLE = 0.01
 BY_PARTITION = "spark_partition_id()"
+# A Bloom filter has at most 2^20 words of 64 bits, and a key sets four bits of one word.
+_FILTER_ADDRESS_BITS = 20
+_FILTER_BITS_PER_KEY = 4
 
 
 def fits_in_memory(spark: SparkSession, size_bytes: int | None) -> bool:
@@ -110,6 +113,26 @@ def lookup(
     return salted_join(rows, table, keys, hot, how)
 
 
+def flag_candidates(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a flag that is true for every row whose key is in ``table``, and for a few others.
+
+    No row moves: the keys are broadcast as a Bloom filter, whose size is bounded however large the
+    table is. An exact join then needs only the flagged rows. Null keys match each other.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"shiftrightunsigned({hashed}, {64 - _FILTER_ADDRESS_BITS})"
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright({hashed}, {6 * i}) & 63))"
+        for i in range(_FILTER_BITS_PER_KEY)
+    )
+    words = table.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return (
+        rows.join(F.broadcast(words), F.expr(f"{word} = _word"), "left")
+        .withColumn(name, F.expr(f"(~_bits & ({bits})) <=> 0"))
+        .drop(*words.columns)
+    )
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of its group to every row.
 

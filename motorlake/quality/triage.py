@@ -5,14 +5,16 @@ are equal in every other column, extra columns included; the first copy is kept.
 the columns, such as ``file_name``, within whose values rows are compared with each other.
 
 A narrow pass counts the rows of each grain and the names of each fuel code. A second pass flags the
-rules. A row that is alone on its grain can have no copy and stays where it was read. Only the
-others are reduced to distinct rows, and collide if their grain has more rows than they have copies.
+rules. A row that is alone on its grain can have no copy, and stays where it was read once a Bloom
+filter of the repeated grains has cleared it. Only the others are reduced to distinct rows and
+joined to the exact counts; they collide if their grain has more rows than they have copies.
 Every step aggregates before it shuffles and nothing is windowed, so a grain or a group of copies
 may hold any share of the table.
 """
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from motorlake.errors import SchemaError
 from motorlake.functions.periods import period_start
 from motorlake.operators.checkpoints import measure, written_table
-from motorlake.operators.joins import fits_in_memory, lookup
+from motorlake.operators.joins import fits_in_memory, flag_candidates, lookup
 from motorlake.quality import rules
 from motorlake.schema import GRAIN, SOURCE_COLUMNS, conform, quoted, require_columns
 
@@ -40,6 +42,14 @@ _GRAIN = rules.GRAIN_RULE.column
 _QUARANTINED = " OR ".join(rule.column for rule in rules.QUARANTINE_RULES)
 
 
+class _Repeats(NamedTuple):
+    """The grains with several rows, the fuel codes with several names, and a bound of each size."""
+
+    grains: DataFrame
+    fuel_codes: DataFrame
+    size_bytes: int | None
+
+
 def trusted_rows(bronze: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The typed Silver rows alone, for which the judged rows need not be stored."""
     return Triage(bronze, scope, stored=False).silver
@@ -69,11 +79,16 @@ class Triage:
         self._scope = list(scope)
         self._content = _content_columns(bronze, scope)
         store = written_table if stored else lambda rows: rows
-        flagged = store(_flagged(conform(bronze), scope, self._content))
-        alone = flagged.where("_on_grain IS NULL").selectExpr("*", "1L AS _copies")
-        self._crowded = flagged.where("_on_grain IS NOT NULL")
+        bronze, grain = conform(bronze), [*scope, *GRAIN]
+        repeats = _count_repeats(bronze, scope)
+        flagged = store(_flagged(bronze, repeats, scope, self._content))
+        alone = flagged.where("NOT _may_repeat").selectExpr("*", "1L AS _copies", "1L AS _on_grain")
+        self._candidates = flagged.where("_may_repeat")
         compared = [quoted(name) for name in flagged.columns if name != "row_id"]
-        self._firsts = store(_first_copies(self._crowded, compared))
+        firsts = _first_copies(self._candidates, compared)
+        self._firsts = store(
+            lookup(firsts, repeats.grains, grain, "left", repeats.size_bytes, uses="_on_grain")
+        )
         self._rows = alone.unionByName(self._firsts).selectExpr(
             "*", f"(_on_grain > _copies) IS TRUE AS {_GRAIN}"
         )
@@ -102,7 +117,7 @@ class Triage:
     @cached_property
     def duplicates(self) -> DataFrame:
         """Later copies, unchanged, each with the ``kept_index`` of its first copy."""
-        return _later_copies(self._crowded, self._firsts, [*self._scope, *self._content])
+        return _later_copies(self._candidates, self._firsts, [*self._scope, *self._content])
 
     def delivered(self, by: Sequence[str]) -> DataFrame:
         """The ``count`` of Bronze rows in each group of ``by``."""
@@ -146,8 +161,7 @@ def _content_columns(bronze: DataFrame, scope: Sequence[str]) -> list[str]:
     return [*SOURCE_COLUMNS, *map(quoted, extra)]
 
 
-def _flagged(bronze: DataFrame, scope: Sequence[str], content: Sequence[str]) -> DataFrame:
-    """All rows with the flags of the row and fuel rules; ``_on_grain`` counts a shared grain."""
+def _count_repeats(bronze: DataFrame, scope: Sequence[str]) -> _Repeats:
     grain, fuel_code = [*scope, *GRAIN], [*scope, "sigla_combustivel"]
     counted = measure(
         bronze.groupingSets([grain, [*fuel_code, "nome_combustivel"]], *grain, "nome_combustivel")
@@ -163,10 +177,18 @@ def _flagged(bronze: DataFrame, scope: Sequence[str], content: Sequence[str]) ->
     )
     # Both are parts of the counts. Unless those are small, each part is measured on its own.
     bound = counted.size_bytes if fits_in_memory(bronze.sparkSession, counted.size_bytes) else None
-    rows = lookup(bronze, crowded, grain, "left", bound, uses="_on_grain")
-    rows = lookup(rows, ambiguous, fuel_code, "left", bound, uses="_of_fuel")
-    fuel = f"_fuel_names IS NOT NULL AS {_FUEL}"
-    return rules.with_row_rule_flags(rows.selectExpr("row_id", *scope, *content, "_on_grain", fuel))
+    return _Repeats(crowded, ambiguous, bound)
+
+
+def _flagged(
+    bronze: DataFrame, repeats: _Repeats, scope: Sequence[str], content: Sequence[str]
+) -> DataFrame:
+    """All rows with the flags of the row and fuel rules, and whether their grain may repeat."""
+    fuel_code = [*scope, "sigla_combustivel"]
+    rows = flag_candidates(bronze, repeats.grains, [*scope, *GRAIN], "_may_repeat")
+    rows = lookup(rows, repeats.fuel_codes, fuel_code, "left", repeats.size_bytes, uses="_of_fuel")
+    flags = "_may_repeat", f"_fuel_names IS NOT NULL AS {_FUEL}"
+    return rules.with_row_rule_flags(rows.selectExpr("row_id", *scope, *content, *flags))
 
 
 def _first_copies(rows: DataFrame, compared: Sequence[str]) -> DataFrame:

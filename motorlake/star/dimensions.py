@@ -1,5 +1,8 @@
 """From trusted Silver rows to the dimensions and facts of the star."""
 
+from collections.abc import Mapping
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,9 @@ from motorlake.operators.joins import join_on
 from motorlake.operators.numbering import number_rows
 from motorlake.schema import LABELS, PERIOD, VEHICLE, VEHICLE_COLUMNS
 
+_MOST_FACTS_PER_TASK = 3_000_000
+_FEWEST_FACTS_PER_TASK = 500_000
+
 
 def date_dimension(silver: DataFrame) -> DataFrame:
     """One labelled row per month that has a row."""
@@ -40,10 +46,29 @@ def outside_months(silver: DataFrame, months: DataFrame) -> DataFrame:
     return silver.join(F.broadcast(months), period_key() == F.col("date_key"), "left_anti")
 
 
-def price_facts(silver: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """One fact per Silver row. A vehicle has one row a month at most, so no key is hot."""
-    keyed = join_on(silver, vehicles.select(*VEHICLE, "vehicle_key"), VEHICLE, "left")
-    return keyed.select(period_key().alias("date_key"), "vehicle_key", "valor_centavos")
+def price_facts(silver: DataFrame, vehicles: DataFrame, year_sizes: Mapping[int, int]) -> DataFrame:
+    """One fact per Silver row; ``year_sizes`` counts the rows of every year in ``silver``.
+
+    A task gets one year of a share of the codes, and the keys of their vehicles. So one shuffle
+    serves both the join and the writing by month. A vehicle has one row a month at most, so no key
+    is hot.
+    """
+    even_share = sum(year_sizes.values()) / silver.sparkSession.sparkContext.defaultParallelism
+    task_rows = min(max(even_share, _FEWEST_FACTS_PER_TASK), _MOST_FACTS_PER_TASK)
+    task_in, tasks = {}, 0
+    for year, size in sorted(year_sizes.items()):
+        shares = ceil(size / task_rows)
+        task_in[year] = f"{tasks} + pmod(hash(codigo), {shares})"
+        tasks += shares
+    cases = " ".join(f"WHEN {year} THEN {task}" for year, task in task_in.items())
+    own_task = F.expr(f"CASE ano_referencia {cases} END AS _task")
+    each_task = F.expr(f"explode(array({', '.join(task_in.values())})) AS _task")
+    prices = silver.select(*VEHICLE, "valor_centavos", period_key().alias("date_key"), own_task)
+    keys = vehicles.select(*VEHICLE, "vehicle_key", each_task)
+    prices, keys = (side.repartitionById(tasks, "_task") for side in (prices, keys))
+    same = " AND ".join(["p._task = k._task", *(f"p.{name} <=> k.{name}" for name in VEHICLE)])
+    keyed = prices.alias("p").join(keys.alias("k").hint("shuffle_hash"), F.expr(same), "left")
+    return keyed.select("date_key", "vehicle_key", "valor_centavos")
 
 
 def merge_vehicles(stored: DataFrame, silver: DataFrame) -> DataFrame:

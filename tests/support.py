@@ -58,6 +58,23 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run the plan, and tell how many rows each of its shuffles moved."""
+
+    def below(node) -> Iterator[int]:
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as database:

@@ -14,16 +14,16 @@ from motorlake.lake.gold import StarBuild, build_star, open_star
 from motorlake.lake.layout import CATALOG, FACTS, GOLD, OUTDATED, SILVER, Lake
 from motorlake.lake.registry import merge_into_registry, read_registry, start_registry
 from motorlake.lake.silver import SizedRows, take_inventory, write_months
-from motorlake.operators.checkpoints import small_table
+from motorlake.operators.checkpoints import checkpoint, small_table
 from motorlake.plans.append import Append, append_months
 from motorlake.plans.incremental import Run, update_lake
 from motorlake.schema import PRICE_SCHEMA, SILVER_SCHEMA
 from motorlake.sources.storage import Staging
 from motorlake.star import views
-from motorlake.star.dimensions import label_versions
+from motorlake.star.dimensions import label_versions, price_facts, vehicle_dimension
 from motorlake.star.integrity import audit_keys
 from tests.builders import fact, file_times, files, price, values
-from tests.support import plan_of
+from tests.support import plan_of, shuffled_rows
 
 NEW = {"ano_modelo": None, "zero_km": True}
 
@@ -155,6 +155,18 @@ def test_a_stop_between_a_load_and_the_star_is_made_good_by_the_next_run(spark,
     assert list(Path(built.root).glob(f"_replaced/*/{GOLD}"))
 
 
+def test_prices_get_their_keys_and_are_gathered_by_year_in_one_shuffle(spark, either_size):
+    months = (202511, 202512, 202601)
+    rows = silver(spark, [price(month, code, **NEW) for month in months for code in range(40)])
+    vehicles = checkpoint(vehicle_dimension(rows))
+    facts = price_facts(rows, vehicles, {2025: 2_000_000, 2026: 40})
+    expected = [(month, key) for month in months for key in range(1, 41)]
+    assert values(facts, "date_key", "vehicle_key") == expected
+    assert sorted(shuffled_rows(facts)) == [2 * 40, 3 * 40]
+    placed = set(facts.selectExpr("spark_partition_id()", "date_key div 100").collect())
+    assert placed == {(0, 2025), (1, 2025), (2, 2025), (3, 2025), (4, 2026)}
+
+
 def fact_scans(result):
     """The scans of the fact table in the plan that was really run."""
     result.collect()

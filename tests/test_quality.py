@@ -6,15 +6,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from motorlake.errors import SchemaError
+from motorlake.operators import joins
 from motorlake.operators.checkpoints import checkpoint
 from motorlake.quality import sql
 from motorlake.quality.monitors import watch_volume
 from motorlake.quality.report import inspect_delivery, quality_report
-from motorlake.quality.triage import Triage, duplicate_rows, trusted_rows
+from motorlake.quality.triage import Triage, crowded_rows, duplicate_rows, trusted_rows
 from motorlake.schema import BRONZE_SCHEMA
 from motorlake.sources.tables import read_history
 from tests.builders import bronze, files, price, values
-from tests.support import as_if_large, assert_matches_sql, data_folder, plan_of
+from tests.support import (
+    as_if_large,
+    assert_matches_sql,
+    data_folder,
+    plan_of,
+    setting,
+    shuffled_rows,
+)
 
 BREACHES = {
     "DQ-NULL-001": {"nome_marca": None},
@@ -140,6 +148,29 @@ def test_rows_alone_on_their_grain_are_not_shuffled(spark):
     assert set(read_in[1:-1]) <= set(kept_in)
 
 
+def mostly_alone(spark):
+    """2,000 grains, of which the first 50 come again as copies and the next 50 as rivals."""
+    again = [price(code=code, centavos=5_000_000 + code // 50) for code in range(100)]
+    return checkpoint(bronze(spark, [price(code=code) for code in range(2_000)] + again))
+
+
+def test_lone_rows_stay_in_place_when_the_repeated_grains_are_too_many_to_broadcast(spark):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"):
+        silver = trusted_rows(mostly_alone(spark))
+        assert values(silver, "source_index") == [*range(50), *range(100, 2_000)]
+        assert sum(shuffled_rows(silver)) < 1_000
+
+
+def test_an_overfull_filter_of_grains_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_ADDRESS_BITS", 1)
+    rows = mostly_alone(spark)
+    triage = Triage(rows)
+    assert values(triage.silver, "source_index") == [*range(50), *range(100, 2_000)]
+    assert values(triage.quarantine, "source_index") == [*range(50, 100), *range(2_050, 2_100)]
+    assert values(triage.duplicates, "source_index") == [*range(2_000, 2_050)]
+    assert crowded_rows(rows).count() == 200
+
+
 def test_the_outputs_are_the_same_whether_or_not_the_rows_are_stored(spark):
     rows = [price(), price(), price(code=2), price(code=2), price(code=2, centavos=1)]
     rows.append(price(code=3))
