@@ -32,7 +32,8 @@ STORE_COUNTS = {SILVER: "silver_rows", QUARANTINE: "quarantine_rows", DUPLICATES
 _AUDITS = (QUARANTINE, DUPLICATES)
 # The columns of all months together; a single file has only those that its month came with.
 _SCHEMA = f"{SILVER}/_schema.json"
-_MOST_ROWS_PER_TASK = 10_000_000
+# A task sorts its rows by month before it writes them; this many take a few hundred MB.
+_MOST_ROWS_PER_TASK = 1_000_000
 _FEWEST_ROWS_PER_FILE = 50_000
 _MONTH_FOLDER = "concat(if(mes_referencia BETWEEN 0 AND 9, '0', ''), mes_referencia)"
 
@@ -88,7 +89,11 @@ def write_months(lake: Lake, stores: Mapping[str, SizedRows], is_history: bool =
     schema = _extended(known, tables[SILVER].drop("year", "month")) if SILVER in tables else known
     with lake.staging() as staging:
         writes = (
-            partial(table.write.partitionBy("year", "month").parquet, staging.path(store))
+            partial(
+                table.write.partitionBy("year", "month").parquet,
+                staging.path(store),
+                compression="zstd",
+            )
             for store, table in tables.items()
         )
         concurrently(lake.spark, *writes)

@@ -134,3 +134,12 @@ def test_a_large_month_is_split_over_files_and_a_small_one_is_not(spark, lake):
     folders = sorted(Path(lake.path(SILVER)).glob("year=*/month=*"))
     assert [len(list(folder.glob("*.parquet"))) for folder in folders] == [6, 1, 1]
     assert spark.read.parquet(lake.path(SILVER)).count() == 300_000
+
+
+def test_a_task_writes_about_a_million_rows_however_large_the_load_is(spark, lake):
+    rows = spark.range(2_000).selectExpr(
+        "id AS source_index", "2026 AS ano_referencia", "1 AS mes_referencia"
+    )
+    write_months(lake, {SILVER: SizedRows(rows, {202601: 20_000_000})})
+    assert len(list(Path(lake.path(SILVER)).rglob("*.zstd.parquet"))) == 20
+    assert spark.read.parquet(lake.path(SILVER)).count() == 2_000
