@@ -64,8 +64,12 @@ def duplicate_rows(bronze: DataFrame) -> DataFrame:
 
 def crowded_rows(bronze: DataFrame) -> DataFrame:
     """Every row whose grain occurs more than once."""
-    grains = bronze.groupBy(*GRAIN).agg(F.expr("count(*) AS _on_grain")).where("_on_grain > 1")
-    return lookup(bronze, grains, GRAIN, uses="_on_grain").drop("_on_grain")
+    grains, _, size_bytes = measure(
+        bronze.groupBy(*GRAIN).agg(F.expr("count(*) AS _on_grain")).where("_on_grain > 1")
+    )
+    candidates = flag_candidates(bronze, grains, GRAIN, "_may_repeat").where("_may_repeat")
+    crowded = lookup(candidates, grains, GRAIN, size_bytes=size_bytes, uses="_on_grain")
+    return crowded.drop("_may_repeat", "_on_grain")
 
 
 class Triage:

@@ -161,6 +161,13 @@ def test_lone_rows_stay_in_place_when_the_repeated_grains_are_too_many_to_broadc
         assert sum(shuffled_rows(silver)) < 1_000
 
 
+def test_only_rows_on_repeated_grains_are_shuffled_to_find_them(spark):
+    with as_if_large(spark):
+        crowded = crowded_rows(mostly_alone(spark))
+        assert values(crowded, "row_id") == [*range(100), *range(2_000, 2_100)]
+        assert sum(shuffled_rows(crowded)) < 1_000
+
+
 def test_an_overfull_filter_of_grains_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(joins, "_FILTER_ADDRESS_BITS", 1)
     rows = mostly_alone(spark)
