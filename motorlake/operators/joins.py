@@ -68,14 +68,22 @@ def salted_join(
     how: str = "inner",
     nulls_match: bool = True,
     spread_by: str = BY_PARTITION,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Shuffle join that splits the ``rows`` of each hot key in proportion to their number.
 
     By default the salt is the row's input partition: unlike a random number it is the same when
     a lost task is run again, and unlike a hash of the row it also separates exact copies.
+    A join in which nulls do not match can be held to a number of ``tasks``.
     """
+
+    def joined(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return join_on(left, right, on, how, nulls_match)
+
     if hot_keys is None:
-        return join_on(rows, table, keys, how, nulls_match)
+        return joined(rows, table, keys)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         found = side.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_hot_key"), "left")
@@ -83,7 +91,7 @@ def salted_join(
 
     spread = salted(rows, f"int(pmod({spread_by}, coalesce(_salts, 1)))")
     copies = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return join_on(spread, copies, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    return joined(spread, copies, [*keys, "_salt"]).drop("_salt")
 
 
 def lookup(

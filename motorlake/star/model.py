@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, field, replace
 from functools import cached_property
+from math import ceil
 from threading import RLock
 from typing import Any, Self
 
@@ -15,6 +16,8 @@ from motorlake.schema import DATE_SCHEMA, PRICE_SCHEMA, VEHICLE_COLUMNS, VEHICLE
 from motorlake.sources.tables import table_path
 from motorlake.star.facts import Facts
 
+_MOST_PRICES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Star:
@@ -24,8 +27,8 @@ class Star:
     ``dates`` holds the selected months. Both have one row per month and can be broadcast.
     Prices without a month or a vehicle are not facts, and repeated prices all count.
 
-    A star looks at its data at most once for each of three things: its latest month, the size of
-    its vehicles, and, if those are too many to broadcast, the vehicles that are hot.
+    A star looks at its data at most once for each of four things: its latest month, the size of
+    its vehicles, and, if those are too many to broadcast, the hot ones and the number of prices.
     """
 
     calendar: DataFrame
@@ -125,6 +128,16 @@ class Star:
     def _hot_vehicles(self) -> DataFrame | None:
         return find_hot_keys(self.prices, ["vehicle_key"])
 
+    @cached_property
+    def _join_tasks(self) -> int:
+        """Spark would size these by shuffled bytes, of which a price has about a dozen.
+
+        But the same task goes on to repeat each price for every period, subtotal and statistic,
+        and to aggregate all of that in memory.
+        """
+        cores = self.prices.sparkSession.sparkContext.defaultParallelism
+        return max(cores, ceil(self.prices.count() / _MOST_PRICES_PER_TASK))
+
     def _pruned_to(self, months: DataFrame) -> DataFrame:
         if months is self.calendar:
             return self.prices
@@ -139,10 +152,12 @@ class Star:
         with self._looking:
             if self._has_few_vehicles:
                 return prices.join(F.broadcast(self.vehicles), key)
-            hot = self._hot_vehicles
+            hot, tasks = self._hot_vehicles, self._join_tasks
         # Without the hint, Spark would broadcast vehicles that are small only when compressed.
         vehicles = self.vehicles.hint("merge")
-        return salted_join(prices, vehicles, key, hot, nulls_match=False, spread_by=spread_by)
+        return salted_join(
+            prices, vehicles, key, hot, nulls_match=False, spread_by=spread_by, tasks=tasks
+        )
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

@@ -7,11 +7,13 @@ from random import Random
 import pytest
 
 from motorlake.operators.checkpoints import small_table
-from motorlake.reports import brands, coverage, sketches
+from motorlake.reports import brands, coverage, evolution, sketches
 from motorlake.reports.export import read_report_facts, refresh_report_model
 from motorlake.reports.measures import MEASURES, evaluate
 from motorlake.sources.inflation import INFLATION_SCHEMA
+from motorlake.star import model
 from tests.builders import star, values, vehicle
+from tests.support import as_if_large
 
 MONTHS = [202401, 202402, 202412, 202501, 202502]
 VEHICLES = [
@@ -200,3 +202,15 @@ def test_coverage_is_estimated_from_small_stored_sketches(large_market, many_fac
         assert row.rows == len(keys)
         assert row.approx_vehicles == pytest.approx(len(set(keys)), rel=0.03)
         assert row.approx_codes == pytest.approx(len({key // 3 for key in keys}), rel=0.03)
+
+
+def test_more_prices_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(model, "_MOST_PRICES_PER_TASK", 100)
+    keys = range(1, 2_001)
+    prices = star(spark, [202601], map(vehicle, keys), ((202601, key, key) for key in keys))
+    with as_if_large(spark):
+        tasks = prices.facts().rows.selectExpr("spark_partition_id() AS task").groupBy("task")
+        sizes = values(tasks.count(), "count")
+        assert values(evolution.median_trend(prices), "median_price_brl") == [1000.5] * 3
+    assert (len(sizes), sum(sizes)) == (20, 2_000)
+    assert max(sizes) < 150
