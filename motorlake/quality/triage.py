@@ -4,10 +4,11 @@ Bronze rows carry a unique ``row_id`` that rises in order of delivery. Rows are
 are equal in every other column, extra columns included; the first copy is kept. ``scope`` names
 the columns, such as ``file_name``, within whose values rows are compared with each other.
 
-A narrow pass counts the rows of each grain and the names of each fuel code. A second pass flags the
-rules. A row that is alone on its grain can have no copy, and stays where it was read once a Bloom
-filter of the repeated grains has cleared it. Only the others are reduced to distinct rows and
-joined to the exact counts; they collide if their grain has more rows than they have copies.
+A narrow pass counts the names of each fuel code, and the rows of each grain by a short fingerprint.
+A second pass flags the rules. A row that is alone on its grain can have no copy, and stays where it
+was read once a Bloom filter of the repeated fingerprints has cleared it. Only the others are
+reduced to distinct rows, which collide if they share a grain. That is judged on their own values,
+so grains with equal fingerprints cost some work but change no result.
 Every step aggregates before it shuffles and nothing is windowed, so a grain or a group of copies
 may hold any share of the table.
 """
@@ -40,12 +41,14 @@ _RESERVED = {
 _FUEL = rules.FUEL_RULE.column
 _GRAIN = rules.GRAIN_RULE.column
 _QUARANTINED = " OR ".join(rule.column for rule in rules.QUARANTINE_RULES)
+# Of a billion grains, a few thousand share a fingerprint by chance.
+_FINGERPRINT_BITS = 48
 
 
 class _Repeats(NamedTuple):
-    """The grains with several rows, the fuel codes with several names, and a bound of each size."""
+    """The repeated fingerprints, the fuel codes with several names, and a bound of each size."""
 
-    grains: DataFrame
+    fingerprints: DataFrame
     fuel_codes: DataFrame
     size_bytes: int | None
 
@@ -76,7 +79,8 @@ class Triage:
     """The outcome of all rules over some Bronze rows.
 
     The rows are judged once and stored in the shared folder, and every output is read from there.
-    A caller that wants just one output saves the writing with ``stored=False``.
+    A caller that wants just one output passes ``stored=False``; then only the distinct rows of
+    repeated grains are written.
     """
 
     def __init__(self, bronze: DataFrame, scope: Sequence[str] = (), stored: bool = True) -> None:
@@ -90,11 +94,10 @@ class Triage:
         self._candidates = flagged.where("_may_repeat")
         compared = [quoted(name) for name in flagged.columns if name != "row_id"]
         firsts = _first_copies(self._candidates, compared)
-        self._firsts = store(
-            lookup(firsts, repeats.grains, grain, "left", repeats.size_bytes, uses="_on_grain")
-        )
-        self._rows = alone.unionByName(self._firsts).selectExpr(
-            "*", f"(_on_grain > _copies) IS TRUE AS {_GRAIN}"
+        self._firsts, _, size_bytes = measure(firsts, written_table)
+        judged = _join_shared_grains(self._firsts, grain, size_bytes, "left")
+        self._rows = alone.unionByName(judged).selectExpr(
+            "*", f"(_on_grain > 1) IS TRUE AS {_GRAIN}"
         )
 
     @cached_property
@@ -165,23 +168,40 @@ def _content_columns(bronze: DataFrame, scope: Sequence[str]) -> list[str]:
     return [*SOURCE_COLUMNS, *map(quoted, extra)]
 
 
+def _with_fingerprint(bronze: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    hashed = F.xxhash64(*scope, *GRAIN)
+    return bronze.withColumn("_grain_hash", F.shiftrightunsigned(hashed, 64 - _FINGERPRINT_BITS))
+
+
 def _count_repeats(bronze: DataFrame, scope: Sequence[str]) -> _Repeats:
-    grain, fuel_code = [*scope, *GRAIN], [*scope, "sigla_combustivel"]
+    fuel_code = [*scope, "sigla_combustivel"]
     counted = measure(
-        bronze.groupingSets([grain, [*fuel_code, "nome_combustivel"]], *grain, "nome_combustivel")
-        .agg(F.expr("count(*) AS _rows"), F.expr("grouping(codigo) = 1 AS _is_fuel"))
-        .where("_is_fuel OR _rows > 1")
+        _with_fingerprint(bronze, scope)
+        .select("_grain_hash", F.struct(*fuel_code, "nome_combustivel").alias("_fuel"))
+        .groupingSets([["_fuel"], ["_grain_hash"]], "_fuel", "_grain_hash")
+        .agg(F.expr("count(*) AS _rows"))
+        .where("_fuel IS NOT NULL OR _rows > 1")
     )
-    crowded = counted.table.where("NOT _is_fuel").selectExpr(*grain, "_rows AS _on_grain")
+    repeated = counted.table.where("_fuel IS NULL").select("_grain_hash")
     ambiguous = (
-        counted.table.where("_is_fuel")
+        counted.table.where("_fuel IS NOT NULL")
+        .select("_fuel.*", "_rows")
         .groupBy(*fuel_code)
         .agg(F.expr("count(*) AS _fuel_names"), F.expr("sum(_rows) AS _of_fuel"))
         .where("_fuel_names > 1")
     )
-    # Both are parts of the counts. Unless those are small, each part is measured on its own.
+    # Both are parts of the counts. Unless those are small, a part is measured on its own.
     bound = counted.size_bytes if fits_in_memory(bronze.sparkSession, counted.size_bytes) else None
-    return _Repeats(crowded, ambiguous, bound)
+    return _Repeats(repeated, ambiguous, bound)
+
+
+def _join_shared_grains(
+    rows: DataFrame, grain: Sequence[str], size_bytes: int, how: str
+) -> DataFrame:
+    """Join stored ``rows`` of a known size to ``_on_grain``, their number on each shared grain."""
+    shared = rows.groupBy(*grain).agg(F.expr("count(*) AS _on_grain")).where("_on_grain > 1")
+    bound = size_bytes if fits_in_memory(rows.sparkSession, size_bytes) else None
+    return lookup(rows, shared, grain, how, bound, uses="_on_grain")
 
 
 def _flagged(
@@ -189,7 +209,8 @@ def _flagged(
 ) -> DataFrame:
     """All rows with the flags of the row and fuel rules, and whether their grain may repeat."""
     fuel_code = [*scope, "sigla_combustivel"]
-    rows = flag_candidates(bronze, repeats.grains, [*scope, *GRAIN], "_may_repeat")
+    rows = _with_fingerprint(bronze, scope)
+    rows = flag_candidates(rows, repeats.fingerprints, ["_grain_hash"], "_may_repeat")
     rows = lookup(rows, repeats.fuel_codes, fuel_code, "left", repeats.size_bytes, uses="_of_fuel")
     flags = "_may_repeat", f"_fuel_names IS NOT NULL AS {_FUEL}"
     return rules.with_row_rule_flags(rows.selectExpr("row_id", *scope, *content, *flags))

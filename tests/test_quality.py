@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motorlake.errors import SchemaError
 from motorlake.operators import joins
-from motorlake.operators.checkpoints import checkpoint
+from motorlake.operators.checkpoints import checkpoint, measure
 from motorlake.quality import sql
 from motorlake.quality.monitors import watch_volume
 from motorlake.quality.report import inspect_delivery, quality_report
@@ -178,6 +178,36 @@ def test_an_overfull_filter_of_grains_changes_no_result(spark, monkeypatch):
     assert crowded_rows(rows).count() == 200
 
 
+@pytest.fixture
+def measured_plans(monkeypatch):
+    """The plans of the tables that cleaning measures, in order."""
+    plans = []
+
+    def noted(rows, *store):
+        plans.append(plan_of(rows))
+        return measure(rows, *store)
+
+    monkeypatch.setattr("motorlake.quality.triage.measure", noted)
+    return plans
+
+
+def shuffles_by_code(plan):
+    return any("Exchange" in line and "codigo" in line for line in plan.splitlines())
+
+
+def test_cleaning_counts_all_rows_without_shuffling_their_grains(spark, measured_plans):
+    assert trusted_rows(mostly_alone(spark)).count() == 1_950
+    assert not shuffles_by_code(measured_plans[0])
+
+
+def test_grains_with_equal_fingerprints_are_told_apart(spark, monkeypatch, either_size):
+    monkeypatch.setattr("motorlake.quality.triage._FINGERPRINT_BITS", 2)
+    triage = Triage(mostly_alone(spark))
+    assert values(triage.silver, "source_index") == [*range(50), *range(100, 2_000)]
+    assert values(triage.quarantine, "source_index") == [*range(50, 100), *range(2_050, 2_100)]
+    assert values(triage.duplicates, "source_index") == [*range(2_000, 2_050)]
+
+
 def test_the_outputs_are_the_same_whether_or_not_the_rows_are_stored(spark):
     rows = [price(), price(), price(code=2), price(code=2), price(code=2, centavos=1)]
     rows.append(price(code=3))
