@@ -86,7 +86,7 @@ class Triage:
     def __init__(self, bronze: DataFrame, scope: Sequence[str] = (), stored: bool = True) -> None:
         self._scope = list(scope)
         self._content = _content_columns(bronze, scope)
-        store = written_table if stored else lambda rows: rows
+        store = _compactly_stored if stored else lambda rows: rows
         bronze, grain = conform(bronze), [*scope, *GRAIN]
         repeats = _count_repeats(bronze, scope)
         flagged = store(_flagged(bronze, repeats, scope, self._content))
@@ -94,7 +94,7 @@ class Triage:
         self._candidates = flagged.where("_may_repeat")
         compared = [quoted(name) for name in flagged.columns if name != "row_id"]
         firsts = _first_copies(self._candidates, compared)
-        self._firsts, _, size_bytes = measure(firsts, written_table)
+        self._firsts, _, size_bytes = measure(firsts, _compactly_stored)
         judged = _join_shared_grains(self._firsts, grain, size_bytes, "left")
         self._rows = alone.unionByName(judged).selectExpr(
             "*", f"(_on_grain > 1) IS TRUE AS {_GRAIN}"
@@ -168,6 +168,10 @@ def _content_columns(bronze: DataFrame, scope: Sequence[str]) -> list[str]:
     return [*SOURCE_COLUMNS, *map(quoted, extra)]
 
 
+def _compactly_stored(rows: DataFrame) -> DataFrame:
+    return written_table(rows, compression="zstd")
+
+
 def _with_fingerprint(bronze: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     hashed = F.xxhash64(*scope, *GRAIN)
     return bronze.withColumn("_grain_hash", F.shiftrightunsigned(hashed, 64 - _FINGERPRINT_BITS))

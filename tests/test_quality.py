@@ -208,6 +208,11 @@ def test_grains_with_equal_fingerprints_are_told_apart(spark, monkeypatch, eithe
     assert values(triage.duplicates, "source_index") == [*range(2_000, 2_050)]
 
 
+def test_the_judged_rows_are_stored_with_zstd(spark):
+    stored = Triage(mostly_alone(spark)).silver.inputFiles()
+    assert {path.split(".")[-2] for path in stored} == {"zstd"}
+
+
 def test_the_outputs_are_the_same_whether_or_not_the_rows_are_stored(spark):
     rows = [price(), price(), price(code=2), price(code=2), price(code=2, centavos=1)]
     rows.append(price(code=3))
