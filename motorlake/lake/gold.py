@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from math import ceil
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from motorlake.star.model import Star
 _log = logging.getLogger(__name__)
 
 _EXTENDED_FROM = f"{OUTDATED}/extended_from"
+# An auditing task counts its facts in memory; this many take a few hundred MB.
+_MOST_AUDITED_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -162,9 +165,14 @@ def _write_star(
 
 def _audited(star: Star, partitions: Sequence[Row]) -> StarBuild:
     spark = star.prices.sparkSession
-    audit, dates = concurrently(spark, audit_keys(star).first, star.dates.collect)
-    checks = {"silver_rows": sum(row.rows for row in partitions), **audit.asDict()}
-    _require_sound(audit, checks["silver_rows"])
+    silver_rows = sum(row.rows for row in partitions)
+    # New facts have a vehicle once a month, so no key is hot and counting them before the shuffle
+    # would only fill memory. Gathered by vehicle, they leave one count for each.
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(silver_rows / _MOST_AUDITED_PER_TASK))
+    gathered = replace(star, prices=star.prices.repartition(tasks, "vehicle_key"))
+    audit, dates = concurrently(spark, audit_keys(gathered).first, star.dates.collect)
+    checks = {"silver_rows": silver_rows, **audit.asDict()}
+    _require_sound(audit, silver_rows)
     for layer, months in (("silver", partitions), ("gold", dates)):
         checks[f"{layer}_first_period"] = min(row.date_key for row in months)
         checks[f"{layer}_last_period"] = max(row.date_key for row in months)

@@ -167,6 +167,21 @@ def test_prices_get_their_keys_and_are_gathered_by_year_in_one_shuffle(spark, ei
     assert placed == {(0, 2025), (1, 2025), (2, 2025), (3, 2025), (4, 2026)}
 
 
+def test_new_facts_are_audited_by_vehicle_in_tasks_that_grow_in_number(lake, monkeypatch):
+    plans = []
+
+    def noted(star):
+        plans.append(plan_of(audit_keys(star)))
+        return audit_keys(star)
+
+    monkeypatch.setattr("motorlake.lake.gold.audit_keys", noted)
+    monkeypatch.setattr("motorlake.lake.gold._MOST_AUDITED_PER_TASK", 4)
+    store(lake, [price(month, code) for month in (202601, 202602) for code in range(40)])
+    assert build_star(lake) == StarBuild(2, 40, 80, 202601, 202602)
+    assert re.search(r"hashpartitioning\(vehicle_key#\w+, 20\)", plans[0])
+    assert "hashpartitioning(date_key" not in plans[0]
+
+
 def fact_scans(result):
     """The scans of the fact table in the plan that was really run."""
     result.collect()
