@@ -17,7 +17,13 @@ from motorlake.operators.checkpoints import small_table
 from motorlake.schema import VEHICLE_COLUMNS, VEHICLE_SCHEMA
 from motorlake.session import concurrently
 from motorlake.sources.storage import Staging
-from motorlake.star.dimensions import date_dimension, merge_vehicles, price_facts, vehicle_dimension
+from motorlake.star.dimensions import (
+    date_dimension,
+    latest_rows,
+    merge_vehicles,
+    price_facts,
+    vehicle_dimension,
+)
 from motorlake.star.integrity import KEY_FAULTS, audit_keys
 from motorlake.star.model import Star
 
@@ -78,7 +84,7 @@ def build_star(lake: Lake, overwrite: bool = False) -> StarBuild:
         refuse_stored_star(lake)
     silver, partitions = _continuous_silver(lake)
     with lake.staging() as staging:
-        _write_star(staging, silver, partitions, lambda: vehicle_dimension(silver))
+        _write_star(staging, silver, partitions, lambda: vehicle_dimension(latest_rows(silver)))
         build = _audited(Star.read(lake.spark, *map(staging.path, STAR_TABLES)), partitions)
         _withdraw_catalog(lake)
         staging.publish(GOLD, replace=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from motorlake.functions.periods import month_labels, period_key
 from motorlake.operators.checkpoints import checkpoint
-from motorlake.operators.joins import join_on
+from motorlake.operators.joins import flag_candidates, join_on
 from motorlake.operators.numbering import number_rows
 from motorlake.schema import LABELS, PERIOD, VEHICLE, VEHICLE_COLUMNS
 
@@ -29,6 +29,18 @@ def vehicle_dimension(silver: DataFrame) -> DataFrame:
     return _numbered(_latest_labels(spells, "last_seen")).select(*VEHICLE_COLUMNS, "last_seen")
 
 
+def latest_rows(silver: DataFrame) -> DataFrame:
+    """The rows of each vehicle's last month and a few others, which give the same dimension.
+
+    Silver lies by month, so every task that reads it meets most vehicles and would shuffle all
+    their labels. Finding the last months first moves no labels, but reads ``silver`` twice.
+    """
+    dated = silver.withColumn("_month", period_key())
+    ends = dated.groupBy(*VEHICLE).agg(F.max("_month").alias("_month"))
+    flagged = flag_candidates(dated, ends, [*VEHICLE, "_month"], "_may_be_last")
+    return flagged.where("_may_be_last").drop("_month", "_may_be_last")
+
+
 def vehicles_and_months(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The vehicle dimension and the ``date_key`` of every month, from one pass over the rows."""
     labelled = [*VEHICLE, *LABELS]

@@ -182,6 +182,23 @@ def test_new_facts_are_audited_by_vehicle_in_tasks_that_grow_in_number(lake, mon
     assert "hashpartitioning(date_key" not in plans[0]
 
 
+def test_a_build_gathers_the_labels_of_each_vehicles_last_month_only(lake, monkeypatch):
+    gathered = []
+
+    def noted(rows):
+        gathered.append(rows.count())
+        return vehicle_dimension(rows)
+
+    monkeypatch.setattr("motorlake.lake.gold.vehicle_dimension", noted)
+    listed = [price(202600 + month, nome_marca=f"Aurora {month}") for month in (1, 2, 3, 4)]
+    withdrawn = [price(202600 + month, nome_marca=f"Aurora {month}", **NEW) for month in (1, 3)]
+    store(lake, listed + withdrawn)
+    build_star(lake)
+    labels = values(open_star(lake).vehicles, "vehicle_key", "ano_modelo", "nome_marca")
+    assert labels == [(1, 2020, "Aurora 4"), (2, None, "Aurora 3")]
+    assert gathered == [2]
+
+
 def fact_scans(result):
     """The scans of the fact table in the plan that was really run."""
     result.collect()
