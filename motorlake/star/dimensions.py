@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.periods import month_labels, period_key
-from motorlake.operators.checkpoints import checkpoint
+from motorlake.operators.checkpoints import checkpoint, written_table
 from motorlake.operators.joins import flag_candidates, join_on
 from motorlake.operators.numbering import number_rows
 from motorlake.schema import LABELS, PERIOD, VEHICLE, VEHICLE_COLUMNS
@@ -90,9 +90,11 @@ def merge_vehicles(stored: DataFrame, silver: DataFrame) -> DataFrame:
     replaced only by those of a later month. ``change`` tells what happened to each row.
     """
     labels, recency = F.struct(*LABELS), F.struct("last_seen", "source_index")
+    # The kept and the inserted vehicles both read the arrivals, which are far fewer than the rows.
+    arrivals = written_table(_latest_labels(silver.withColumn("last_seen", period_key()), recency))
     both = join_on(
         stored.select(*VEHICLE, "vehicle_key", "last_seen", labels.alias("old")),
-        _latest_labels(silver.withColumn("last_seen", period_key()), recency).select(
+        arrivals.select(
             *VEHICLE,
             F.struct(*VEHICLE).alias("arrived"),
             F.col("last_seen").alias("arrived_in"),

@@ -20,7 +20,7 @@ from motorlake.plans.incremental import Run, update_lake
 from motorlake.schema import PRICE_SCHEMA, SILVER_SCHEMA
 from motorlake.sources.storage import Staging
 from motorlake.star import views
-from motorlake.star.dimensions import label_versions, price_facts, vehicle_dimension
+from motorlake.star.dimensions import label_versions, merge_vehicles, price_facts, vehicle_dimension
 from motorlake.star.integrity import audit_keys
 from tests.builders import fact, file_times, files, price, values
 from tests.support import plan_of, shuffled_rows
@@ -199,6 +199,22 @@ def test_a_build_gathers_the_labels_of_each_vehicles_last_month_only(lake, monke
     assert gathered == [2]
 
 
+def test_a_merge_reduces_the_new_rows_to_vehicles_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    stored = vehicle_dimension(silver(spark, [price(202601), price(202601, code=2)]))
+    news = silver(spark, [price(202602), price(202603, nome_marca="Nova"), price(202602, **NEW)])
+    merged = merge_vehicles(stored, news.mapInArrow(counted, news.schema)).collect()
+    changes = sorted((row.vehicle_key, row.change) for row in merged)
+    assert changes == [(1, "updated"), (2, "unchanged"), (3, "inserted")]
+    assert reads.value == 3
+
+
 def fact_scans(result):
     """The scans of the fact table in the plan that was really run."""
     result.collect()
