@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.naming import controlled, lineage
+from motorlake.operators.checkpoints import written_table
 from motorlake.quality.triage import Triage
 from motorlake.session import concurrently
 from motorlake.sources.tables import read_history
@@ -31,5 +32,7 @@ def spelling_collision_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def _quarantine_and_names(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     history = read_history(spark, data_dir)
     return concurrently(
-        spark, lambda: Triage(history).quarantine, lambda: controlled.controlled_names(history)
+        spark,
+        lambda: written_table(Triage(history, stored=False).quarantine),
+        lambda: controlled.controlled_names(history),
     )

@@ -4,6 +4,7 @@ import pytest
 
 from motorlake.naming.controlled import controlled_names, names_with_effect, releasable_rows
 from motorlake.naming.lineage import group_brand_spellings, trace_lineages
+from motorlake.naming.queries import label_canonicalization
 from motorlake.operators.checkpoints import checkpoint
 from motorlake.quality.triage import Triage
 from tests.builders import bronze, price, values
@@ -43,6 +44,20 @@ def quarantine_and_names(spark):
     return checkpoint(Triage(history).quarantine), checkpoint(controlled_names(history))
 
 
+def test_only_quarantined_rows_are_stored_for_resolving_names(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def noted(quarantine, names):
+        stored.append(spark.read.parquet(*quarantine.inputFiles()).count())
+        return names_with_effect(quarantine, names)
+
+    monkeypatch.setattr("motorlake.naming.controlled.names_with_effect", noted)
+    rows = [named(202601, code, USUAL) for code in range(50)] + [named(202601, 1, RIVALS[1][0])]
+    bronze(spark, rows).write.parquet(str(tmp_path / "bronze_history.parquet"))
+    assert sum(values(label_canonicalization(spark, str(tmp_path)), "resolved_rows")) == 2
+    assert stored == [2]
+
+
 def test_spellings_are_merged_and_different_names_are_not(quarantine_and_names):
     _, names = quarantine_and_names
     mapping = {(int(row.codigo[:6]), row[1:3]): row[3:5] for row in names.collect()}
