@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from motorlake.errors import SchemaError
 from motorlake.functions.periods import period_start
-from motorlake.operators.checkpoints import measure, written_table
+from motorlake.operators.checkpoints import Measured, measure, written_table
 from motorlake.operators.joins import fits_in_memory, flag_candidates, lookup
 from motorlake.quality import rules
 from motorlake.schema import GRAIN, SOURCE_COLUMNS, conform, quoted, require_columns
@@ -61,18 +61,14 @@ def trusted_rows(bronze: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def duplicate_rows(bronze: DataFrame) -> DataFrame:
     """The removed copies alone, for which no other rule needs to be evaluated."""
     content = _content_columns(bronze, ())
-    crowded = written_table(crowded_rows(conform(bronze)))
-    return _later_copies(crowded, _first_copies(crowded, content), content)
+    candidates = _repeat_candidates(conform(bronze)).table
+    return _later_copies(candidates, _first_copies(candidates, content), content)
 
 
 def crowded_rows(bronze: DataFrame) -> DataFrame:
     """Every row whose grain occurs more than once."""
-    grains, _, size_bytes = measure(
-        bronze.groupBy(*GRAIN).agg(F.expr("count(*) AS _on_grain")).where("_on_grain > 1")
-    )
-    candidates = flag_candidates(bronze, grains, GRAIN, "_may_repeat").where("_may_repeat")
-    crowded = lookup(candidates, grains, GRAIN, size_bytes=size_bytes, uses="_on_grain")
-    return crowded.drop("_may_repeat", "_on_grain")
+    candidates, _, size_bytes = _repeat_candidates(bronze)
+    return _join_shared_grains(candidates, GRAIN, size_bytes, "inner").drop("_on_grain")
 
 
 class Triage:
@@ -177,6 +173,14 @@ def _with_fingerprint(bronze: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     return bronze.withColumn("_grain_hash", F.shiftrightunsigned(hashed, 64 - _FINGERPRINT_BITS))
 
 
+def _repeat_candidates(bronze: DataFrame) -> Measured:
+    """Store every row whose grain occurs more than once, and a few others."""
+    rows = _with_fingerprint(bronze)
+    repeated = rows.groupBy("_grain_hash").count().where("count > 1")
+    flagged = flag_candidates(rows, repeated, ["_grain_hash"], "_may_repeat").where("_may_repeat")
+    return measure(flagged.drop("_grain_hash", "_may_repeat"), _compactly_stored)
+
+
 def _count_repeats(bronze: DataFrame, scope: Sequence[str]) -> _Repeats:
     fuel_code = [*scope, "sigla_combustivel"]
     counted = measure(

@@ -213,6 +213,16 @@ def test_the_judged_rows_are_stored_with_zstd(spark):
     assert {path.split(".")[-2] for path in stored} == {"zstd"}
 
 
+@pytest.mark.parametrize("bits", [2, 48])
+def test_repeats_are_found_exactly_from_fingerprints(spark, monkeypatch, measured_plans, bits):
+    monkeypatch.setattr("motorlake.quality.triage._FINGERPRINT_BITS", bits)
+    rows = mostly_alone(spark)
+    copies = values(duplicate_rows(rows), "source_index", "kept_index")
+    assert copies == [(2_000 + first, first) for first in range(50)]
+    assert values(crowded_rows(rows), "row_id") == [*range(100), *range(2_000, 2_100)]
+    assert not any(map(shuffles_by_code, measured_plans))
+
+
 def test_the_outputs_are_the_same_whether_or_not_the_rows_are_stored(spark):
     rows = [price(), price(), price(code=2), price(code=2), price(code=2, centavos=1)]
     rows.append(price(code=3))
