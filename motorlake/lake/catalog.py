@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from motorlake.errors import IncompleteLakeError, IntegrityError
 from motorlake.functions.periods import period_key
-from motorlake.lake.gold import StarBuild, open_star, require_current_star
+from motorlake.lake.gold import StarBuild, gathered_by_vehicle, open_star, require_current_star
 from motorlake.lake.layout import CATALOG, Lake
 from motorlake.lake.silver import read_silver
 from motorlake.operators.grouping import side_by_side
@@ -82,7 +82,8 @@ def _measure_layers(spark: SparkSession) -> dict:
         F.min(period_key()).alias("gold_first_period"),
         F.max(period_key()).alias("gold_last_period"),
     )
-    return side_by_side([silver, gold, audit_keys(star)]).first().asDict()
+    audit = audit_keys(gathered_by_vehicle(star, star.prices.count()))
+    return side_by_side([silver, gold, audit]).first().asDict()
 
 
 def _register_tables(lake: Lake) -> Star:

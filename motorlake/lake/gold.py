@@ -132,6 +132,17 @@ def last_month(lake: Lake) -> int:
     return max(row.date_key for row in open_star(lake).calendar.collect())
 
 
+def gathered_by_vehicle(star: Star, fact_rows: int) -> Star:
+    """A lake's star of about ``fact_rows`` facts, laid out for an audit of its keys.
+
+    Its facts have a vehicle once a month, so no key is hot and counting them before the shuffle
+    would only fill memory. Gathered by vehicle, they leave one count for each.
+    """
+    cores = star.prices.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(fact_rows / _MOST_AUDITED_PER_TASK))
+    return replace(star, prices=star.prices.repartition(tasks, "vehicle_key"))
+
+
 def _continuous_silver(lake: Lake) -> tuple[DataFrame, list[Row]]:
     silver, partitions = concurrently(
         lake.spark, lambda: read_silver(lake), lambda: verified_partitions(lake)
@@ -172,10 +183,7 @@ def _write_star(
 def _audited(star: Star, partitions: Sequence[Row]) -> StarBuild:
     spark = star.prices.sparkSession
     silver_rows = sum(row.rows for row in partitions)
-    # New facts have a vehicle once a month, so no key is hot and counting them before the shuffle
-    # would only fill memory. Gathered by vehicle, they leave one count for each.
-    tasks = max(spark.sparkContext.defaultParallelism, ceil(silver_rows / _MOST_AUDITED_PER_TASK))
-    gathered = replace(star, prices=star.prices.repartition(tasks, "vehicle_key"))
+    gathered = gathered_by_vehicle(star, silver_rows)
     audit, dates = concurrently(spark, audit_keys(gathered).first, star.dates.collect)
     checks = {"silver_rows": silver_rows, **audit.asDict()}
     _require_sound(audit, silver_rows)

@@ -182,6 +182,20 @@ def test_new_facts_are_audited_by_vehicle_in_tasks_that_grow_in_number(lake, mon
     assert "hashpartitioning(date_key" not in plans[0]
 
 
+def test_the_catalog_audits_stored_facts_by_vehicle(built, monkeypatch):
+    plans = []
+
+    def noted(star):
+        plans.append(plan_of(audit_keys(star)))
+        return audit_keys(star)
+
+    monkeypatch.setattr("motorlake.lake.catalog.audit_keys", noted)
+    outcome = refresh_catalog(built)
+    assert (outcome["fact_rows"], outcome["vehicle_rows"]) == (4, 3)
+    assert "hashpartitioning(vehicle_key" in plans[0]
+    assert "hashpartitioning(date_key" not in plans[0]
+
+
 def test_a_build_gathers_the_labels_of_each_vehicles_last_month_only(lake, monkeypatch):
     gathered = []
 
