@@ -35,10 +35,8 @@ def latest_rows(silver: DataFrame) -> DataFrame:
     Silver lies by month, so every task that reads it meets most vehicles and would shuffle all
     their labels. Finding the last months first moves no labels, but reads ``silver`` twice.
     """
-    dated = silver.withColumn("_month", period_key())
-    ends = dated.groupBy(*VEHICLE).agg(F.max("_month").alias("_month"))
-    flagged = flag_candidates(dated, ends, [*VEHICLE, "_month"], "_may_be_last")
-    return flagged.where("_may_be_last").drop("_month", "_may_be_last")
+    ends = _listings(silver).groupBy(*VEHICLE).agg(F.max("_month").alias("_month"))
+    return _rows_at(silver, ends)
 
 
 def vehicles_and_months(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -161,6 +159,22 @@ def label_versions(silver: DataFrame) -> DataFrame:
     )
 
 
+def _listings(silver: DataFrame) -> DataFrame:
+    """The vehicle and ``_month`` of every row, gathered by code.
+
+    A task of a large table reads a month or less, so aggregating first would save no row. It would
+    only part the vehicles of a code, which compress well side by side.
+    """
+    return silver.select(*VEHICLE, period_key().alias("_month")).repartition("codigo")
+
+
+def _rows_at(silver: DataFrame, ends: DataFrame) -> DataFrame:
+    """The rows whose vehicle and ``_month`` are in ``ends``, and a few others."""
+    dated = silver.withColumn("_month", period_key())
+    flagged = flag_candidates(dated, ends, [*VEHICLE, "_month"], "_may_be_last")
+    return flagged.where("_may_be_last").drop("_month", "_may_be_last")
+
+
 def _latest_labels(rows: DataFrame, recency: Column | str) -> DataFrame:
     latest = F.max_by(F.struct(*LABELS, "last_seen"), recency).alias("latest")
     return rows.groupBy(*VEHICLE).agg(latest).select(*VEHICLE, "latest.*")

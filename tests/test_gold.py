@@ -20,7 +20,13 @@ from motorlake.plans.incremental import Run, update_lake
 from motorlake.schema import PRICE_SCHEMA, SILVER_SCHEMA
 from motorlake.sources.storage import Staging
 from motorlake.star import views
-from motorlake.star.dimensions import label_versions, merge_vehicles, price_facts, vehicle_dimension
+from motorlake.star.dimensions import (
+    label_versions,
+    latest_rows,
+    merge_vehicles,
+    price_facts,
+    vehicle_dimension,
+)
 from motorlake.star.integrity import audit_keys
 from tests.builders import fact, file_times, files, price, values
 from tests.support import plan_of, shuffled_rows
@@ -213,6 +219,20 @@ def test_a_build_gathers_the_labels_of_each_vehicles_last_month_only(lake, monke
     assert gathered == [2]
 
 
+def relabelled_monthly():
+    """Two vehicles whose brand changes every month; the new one is withdrawn after March."""
+    listed = [price(202600 + month, nome_marca=f"Aurora {month}") for month in (1, 2, 3, 4)]
+    return listed + [price(202600 + month, nome_marca=f"Aurora {month}", **NEW) for month in (1, 3)]
+
+
+def test_last_months_are_found_without_parting_the_vehicles_of_a_code(spark):
+    latest = latest_rows(checkpoint(silver(spark, relabelled_monthly())))
+    assert values(latest, "ano_modelo", "nome_marca") == [(None, "Aurora 3"), (2020, "Aurora 4")]
+    shuffles = re.findall(r"hashpartitioning\(codigo.*", plan_of(latest))
+    assert len(shuffles) == 1
+    assert "ano_modelo" not in shuffles[0]
+
+
 def test_a_merge_reduces_the_new_rows_to_vehicles_once(spark):
     reads = spark.sparkContext.accumulator(0)
 
