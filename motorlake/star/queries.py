@@ -29,7 +29,7 @@ def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_dim_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle dimension of the history's trusted rows."""
     silver = trusted_rows(read_history(spark, data_dir))
-    return dimensions.vehicle_dimension(silver).drop("last_seen")
+    return dimensions.vehicle_dimension(dimensions.latest_rows(silver)).drop("last_seen")
 
 
 def vehicle_label_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from motorlake.plans.append import Append, append_months
 from motorlake.plans.incremental import Run, update_lake
 from motorlake.schema import PRICE_SCHEMA, SILVER_SCHEMA
 from motorlake.sources.storage import Staging
-from motorlake.star import views
+from motorlake.star import dimensions, views
 from motorlake.star.dimensions import (
     label_versions,
     latest_rows,
@@ -28,7 +28,8 @@ from motorlake.star.dimensions import (
     vehicle_dimension,
 )
 from motorlake.star.integrity import audit_keys
-from tests.builders import fact, file_times, files, price, values
+from motorlake.star.queries import gold_dim_vehicle
+from tests.builders import bronze, fact, file_times, files, price, values
 from tests.support import plan_of, shuffled_rows
 
 NEW = {"ano_modelo": None, "zero_km": True}
@@ -233,6 +234,28 @@ def test_last_months_are_found_without_parting_the_vehicles_of_a_code(spark):
     assert "ano_modelo" not in shuffles[0]
 
 
+@pytest.fixture
+def compared_brands(monkeypatch):
+    """For each choice of the latest labels, the brands of the rows that it had to compare."""
+    brands, choose = [], dimensions._latest_labels
+
+    def noted(rows, recency):
+        brands.append(values(rows, "nome_marca"))
+        return choose(rows, recency)
+
+    monkeypatch.setattr(dimensions, "_latest_labels", noted)
+    return brands
+
+
+def test_the_dimension_of_a_history_gathers_only_the_last_labels(spark, tmp_path, compared_brands):
+    untrusted = price(202605, centavos=0, nome_marca="Aurora 5")
+    history = bronze(spark, [*relabelled_monthly(), untrusted])
+    history.write.parquet(str(tmp_path / "bronze_history.parquet"))
+    vehicles = gold_dim_vehicle(spark, str(tmp_path))
+    assert values(vehicles, "vehicle_key", "nome_marca") == [(1, "Aurora 4"), (2, "Aurora 3")]
+    assert compared_brands == [["Aurora 3", "Aurora 4"]]
+
+
 def test_a_merge_reduces_the_new_rows_to_vehicles_once(spark):
     reads = spark.sparkContext.accumulator(0)
 
