@@ -40,15 +40,18 @@ def latest_rows(silver: DataFrame) -> DataFrame:
 
 
 def vehicles_and_months(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The vehicle dimension and the ``date_key`` of every month, from one pass over the rows."""
-    labelled = [*VEHICLE, *LABELS]
-    spells = checkpoint(
-        silver.withColumn("date_key", period_key())
-        .groupingSets([labelled, ["date_key"]], *labelled, "date_key")
-        .agg(F.max(period_key()).alias("last_seen"))
+    """The vehicle dimension and the ``date_key`` of every month.
+
+    As in ``latest_rows``, a first read of ``silver`` moves no labels. It also finds the months.
+    """
+    ends = checkpoint(
+        _listings(silver)
+        .withColumn("date_key", F.col("_month"))
+        .groupingSets([list(VEHICLE), ["date_key"]], *VEHICLE, "date_key")
+        .agg(F.max("_month").alias("_month"))
     )
-    vehicles = _numbered(_latest_labels(spells.where("date_key IS NULL"), "last_seen"))
-    return vehicles.select(*VEHICLE_COLUMNS, "last_seen"), spells.select("date_key").dropna()
+    latest = _rows_at(silver, ends.where("date_key IS NULL"))
+    return vehicle_dimension(latest), ends.select("date_key").dropna()
 
 
 def outside_months(silver: DataFrame, months: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from motorlake.star.dimensions import (
     merge_vehicles,
     price_facts,
     vehicle_dimension,
+    vehicles_and_months,
 )
 from motorlake.star.integrity import audit_keys
 from motorlake.star.queries import gold_dim_vehicle
@@ -256,6 +257,16 @@ def test_the_dimension_of_a_history_gathers_only_the_last_labels(spark, tmp_path
     assert compared_brands == [["Aurora 3", "Aurora 4"]]
 
 
+def test_all_months_are_found_while_only_the_last_labels_are_gathered(spark, compared_brands):
+    vehicles, months = vehicles_and_months(silver(spark, relabelled_monthly()))
+    assert values(vehicles, "vehicle_key", "nome_marca", "last_seen") == [
+        (1, "Aurora 4", 202604),
+        (2, "Aurora 3", 202603),
+    ]
+    assert values(months, "date_key") == [202601, 202602, 202603, 202604]
+    assert compared_brands == [["Aurora 3", "Aurora 4"]]
+
+
 def test_a_merge_reduces_the_new_rows_to_vehicles_once(spark):
     reads = spark.sparkContext.accumulator(0)
 
