@@ -35,6 +35,8 @@ _SCHEMA = f"{SILVER}/_schema.json"
 # A task sorts its rows by month before it writes them; this many take a few hundred MB.
 _MOST_ROWS_PER_TASK = 1_000_000
 _FEWEST_ROWS_PER_FILE = 50_000
+# A split month is dealt out in runs of 16 positions, because neighbouring rows compress together.
+_RUN = "shiftright(source_index, 4)"
 _MONTH_FOLDER = "concat(if(mes_referencia BETWEEN 0 AND 9, '0', ''), mes_referencia)"
 
 
@@ -212,7 +214,7 @@ def _spread_by_month(rows: DataFrame, month_sizes: Mapping[int | None, int]) ->
     return (
         rows.withColumn("_month", F.coalesce(period_key(), F.lit(0)))
         .join(F.broadcast(plan), "_month", "left")
-        .repartitionById(tasks, F.expr("_first_task + pmod(hash(source_index), _tasks)"))
+        .repartitionById(tasks, F.expr(f"_first_task + pmod(hash({_RUN}), _tasks)"))
         .drop(*plan.columns)
         .selectExpr("*", "ano_referencia AS year", f"{_MONTH_FOLDER} AS month")
     )

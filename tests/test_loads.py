@@ -143,3 +143,21 @@ def test_a_task_writes_about_a_million_rows_however_large_the_load_is(spark, lak
     write_months(lake, {SILVER: SizedRows(rows, {202601: 20_000_000})})
     assert len(list(Path(lake.path(SILVER)).rglob("*.zstd.parquet"))) == 20
     assert spark.read.parquet(lake.path(SILVER)).count() == 2_000
+
+
+def assert_split_in_runs(lake, rows):
+    """Silver has so many rows in several files, and no run of 16 positions lies in two."""
+    stored = lake.spark.read.parquet(lake.path(SILVER))
+    placed = stored.selectExpr("source_index div 16", "_metadata.file_path").collect()
+    runs, paths = zip(*set(placed), strict=True)
+    assert len(placed) == rows
+    assert len(set(paths)) > 1
+    assert len(runs) == len(set(runs))
+
+
+def test_a_split_month_keeps_neighbouring_rows_together(spark, lake):
+    rows = spark.range(320).selectExpr(
+        "id AS source_index", "2026 AS ano_referencia", "1 AS mes_referencia"
+    )
+    write_months(lake, {SILVER: SizedRows(rows, {202601: 3_000_000})})
+    assert_split_in_runs(lake, 320)
