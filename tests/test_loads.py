@@ -161,3 +161,10 @@ def test_a_split_month_keeps_neighbouring_rows_together(spark, lake):
     )
     write_months(lake, {SILVER: SizedRows(rows, {202601: 3_000_000})})
     assert_split_in_runs(lake, 320)
+
+
+def test_a_redelivered_month_is_split_in_runs(spark, lake, monkeypatch):
+    monkeypatch.setattr("motorlake.lake.silver._FEWEST_ROWS_PER_FILE", 40)
+    load_history(lake, bronze(spark, [price()]))
+    reprocess_months(lake, files(spark, [price(code=code) for code in range(160)]), overwrite=True)
+    assert_split_in_runs(lake, 160)
