@@ -168,3 +168,9 @@ def test_a_redelivered_month_is_split_in_runs(spark, lake, monkeypatch):
     load_history(lake, bronze(spark, [price()]))
     reprocess_months(lake, files(spark, [price(code=code) for code in range(160)]), overwrite=True)
     assert_split_in_runs(lake, 160)
+
+
+def test_a_large_month_of_the_history_is_split_in_runs(spark, lake, monkeypatch):
+    monkeypatch.setattr("motorlake.lake.silver._FEWEST_ROWS_PER_FILE", 40)
+    load_history(lake, bronze(spark, [price(code=code) for code in range(160)]))
+    assert_split_in_runs(lake, 160)
