@@ -13,7 +13,12 @@ from motorlake.lake.layout import Lake
 from motorlake.operators.checkpoints import measure
 from motorlake.schema import LABELS, PERIOD, VEHICLE, VEHICLE_SCHEMA
 from motorlake.session import concurrently
-from motorlake.star.dimensions import merge_vehicles, outside_months, vehicles_and_months
+from motorlake.star.dimensions import (
+    latest_rows,
+    merge_vehicles,
+    outside_months,
+    vehicles_and_months,
+)
 
 _REGISTRY = "vehicle_registry"
 _VEHICLES = f"{_REGISTRY}/vehicles"
@@ -34,7 +39,7 @@ def merge_into_registry(lake: Lake, silver: DataFrame) -> bool:
     news = measure(outside_months(silver, seen).select("source_index", *VEHICLE, *LABELS, *PERIOD))
     if news.rows:
         months = seen.union(news.table.select(period_key())).distinct()
-        _store(lake, merge_vehicles(read_registry(lake), news.table), months)
+        _store(lake, merge_vehicles(read_registry(lake), latest_rows(news.table)), months)
     return news.rows > 0
 
 

@@ -360,6 +360,17 @@ def test_the_registry_keeps_keys_and_ignores_what_it_has_seen(spark, lake):
         start_registry(lake, silver(spark, news))
 
 
+def test_the_registry_gathers_only_the_last_labels_of_new_months(spark, lake, compared_brands):
+    start_registry(lake, silver(spark, [price(202512)]))
+    assert merge_into_registry(lake, silver(spark, relabelled_monthly()))
+    assert not merge_into_registry(lake, silver(spark, [price(202602)]))
+    assert values(read_registry(lake), "vehicle_key", "nome_marca", "last_seen", "change") == [
+        (1, "Aurora 4", 202604, "updated"),
+        (2, "Aurora 3", 202603, "inserted"),
+    ]
+    assert compared_brands == [["Aurora"], ["Aurora 3", "Aurora 4"]]
+
+
 def test_labels_that_return_start_a_new_version(spark):
     brands = {202601: "A", 202603: "A", 202604: "B", 202605: "A"}
     versions = label_versions(silver(spark, [price(m, nome_marca=b) for m, b in brands.items()]))
