@@ -24,7 +24,7 @@ from motorlake.lake.layout import DUPLICATES, GOLD, OUTDATED, QUARANTINE, SILVER
 from motorlake.operators.checkpoints import small_table
 from motorlake.operators.grouping import side_by_side
 from motorlake.schema import PERIOD, SOURCE_COLUMNS, require_columns
-from motorlake.session import concurrently
+from motorlake.session import concurrently, finer_scans
 from motorlake.sources.storage import Staging, Storage
 
 # Each store, with the ledger column that counts its rows.
@@ -32,7 +32,7 @@ STORE_COUNTS = {SILVER: "silver_rows", QUARANTINE: "quarantine_rows", DUPLICATES
 _AUDITS = (QUARANTINE, DUPLICATES)
 # The columns of all months together; a single file has only those that its month came with.
 _SCHEMA = f"{SILVER}/_schema.json"
-# A task sorts its rows by month before it writes them; this many take a few hundred MB.
+# A task sorts its rows before it shuffles or writes them; this many take a few hundred MB.
 _MOST_ROWS_PER_TASK = 1_000_000
 _FEWEST_ROWS_PER_FILE = 50_000
 # A split month is dealt out in runs of 16 positions, because neighbouring rows compress together.
@@ -89,6 +89,7 @@ def write_months(lake: Lake, stores: Mapping[str, SizedRows], is_history: bool =
         tables[store] = _spread_by_month(rows.withColumns(added), month_sizes)
     known = _stored_schema(lake)
     schema = _extended(known, tables[SILVER].drop("year", "month")) if SILVER in tables else known
+    total = sum(sum(sized.month_sizes.values()) for sized in stores.values())
     with lake.staging() as staging:
         writes = (
             partial(
@@ -98,7 +99,8 @@ def write_months(lake: Lake, stores: Mapping[str, SizedRows], is_history: bool =
             )
             for store, table in tables.items()
         )
-        concurrently(lake.spark, *writes)
+        with finer_scans(lake.spark, ceil(total / _MOST_ROWS_PER_TASK)):
+            concurrently(lake.spark, *writes)
         if schema != known:
             staging.write_text(staging.path(_SCHEMA), schema.json())
         # Marked first, so that a stop between this load and the next star is not forgotten.

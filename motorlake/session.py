@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ from pyspark.sql import SparkSession
 from motorlake.errors import LakeError
 
 _CONCURRENT_ACTIONS = 8
+_FEWEST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 # The library works without these, and is tuned for them.
 SETTINGS = {
@@ -53,6 +55,26 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def finer_scans(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Meanwhile, cut the session's file scans into about so many tasks, unless they have more.
+
+    Spark sizes a scan's tasks by compressed bytes, which say little about the rows in memory.
+    """
+    before = spark.conf.get(_FEWEST_SCAN_TASKS, None)
+    if tasks <= int(before or spark.sparkContext.defaultParallelism):
+        yield
+        return
+    spark.conf.set(_FEWEST_SCAN_TASKS, tasks)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_FEWEST_SCAN_TASKS)
+        else:
+            spark.conf.set(_FEWEST_SCAN_TASKS, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -12,6 +12,7 @@ from motorlake.lake.silver import SizedRows, count_stored, read_silver, stored_m
 from motorlake.plans.loads import load_files, load_history, load_pending, reprocess_months
 from motorlake.sources.storage import Staging
 from tests.builders import bronze, file_times, files, price, values
+from tests.support import setting
 
 COUNTS = ("date_key", "silver_rows", "quarantine_rows", "duplicate_rows")
 
@@ -145,6 +146,19 @@ def test_a_task_writes_about_a_million_rows_however_large_the_load_is(spark, lak
     assert spark.read.parquet(lake.path(SILVER)).count() == 2_000
 
 
+def test_a_large_load_is_read_in_as_many_tasks_as_it_is_written_in(spark, lake, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(4_000, numPartitions=1).selectExpr(
+        "id AS source_index", "2026 AS ano_referencia", "1 AS mes_referencia"
+    ).write.option("maxRecordsPerFile", 100).parquet(source)
+    rows = spark.read.parquet(source).withColumn("read_in", F.spark_partition_id())
+    with setting(spark, "spark.sql.files.openCostInBytes", "1"):
+        write_months(lake, {SILVER: SizedRows(rows, {202601: 20_000_000})})
+    sizes = values(spark.read.parquet(lake.path(SILVER)).groupBy("read_in").count(), "count")
+    assert sum(sizes) == 4_000
+    assert max(sizes) <= 4_000 / 20
+
+
 def assert_split_in_runs(lake, rows):
     """Silver has so many rows in several files, and no run of 16 positions lies in two."""
     stored = lake.spark.read.parquet(lake.path(SILVER))

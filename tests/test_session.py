@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from motorlake.errors import LakeError
-from motorlake.session import concurrently, shared_folder, work_folder
+from motorlake.session import concurrently, finer_scans, shared_folder, work_folder
 
 
 def cluster_session(setting):
@@ -49,3 +49,17 @@ def test_staging_removes_only_its_own_folder(lake):
         left = [path for path in Path(lake.root).rglob("[!.]*") if path.is_file()]
         assert sorted(path.read_text() for path in left) == ["new", "of another run", "old"]
     assert Path(lake.path("note")).read_text() == "new"
+
+
+def test_scans_are_only_made_finer_and_only_for_a_while(spark):
+    def fewest_tasks():
+        return spark.conf.get("spark.sql.files.minPartitionNum", None)
+
+    with finer_scans(spark, 50):
+        with finer_scans(spark, 20):
+            assert fewest_tasks() == "50"
+        with pytest.raises(SystemExit), finer_scans(spark, 90):
+            assert fewest_tasks() == "90"
+            raise SystemExit
+        assert fewest_tasks() == "50"
+    assert fewest_tasks() is None
