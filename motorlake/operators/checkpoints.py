@@ -34,15 +34,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def written_table(
+    rows: DataFrame, compression: str | None = None, rows_per_file: int | None = None
+) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: slower to set up, and cheaper for a large table.
 
     It also has its true size for the planner. A checkpoint inherits the estimate of the plan
     behind it, and in a loop of joins that number grows until planning alone takes hours.
-    The table is removed when the application ends. ``compression`` defaults to the session's.
+    The table is removed when the application ends. ``compression`` and ``rows_per_file``, after
+    which a task begins another file, default to the session's.
     """
     path = scratch_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(path, compression=compression)
+    options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    rows.write.mode("append").options(**options).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -43,6 +43,8 @@ _GRAIN = rules.GRAIN_RULE.column
 _QUARANTINED = " OR ".join(rule.column for rule in rules.QUARANTINE_RULES)
 # Of a billion grains, a few thousand share a fingerprint by chance.
 _FINGERPRINT_BITS = 48
+# One task reads a whole Parquet row group, which would otherwise grow to some ten million rows.
+_MOST_ROWS_PER_FILE = 1_000_000
 
 
 class _Repeats(NamedTuple):
@@ -165,7 +167,7 @@ def _content_columns(bronze: DataFrame, scope: Sequence[str]) -> list[str]:
 
 
 def _compactly_stored(rows: DataFrame) -> DataFrame:
-    return written_table(rows, compression="zstd")
+    return written_table(rows, compression="zstd", rows_per_file=_MOST_ROWS_PER_FILE)
 
 
 def _with_fingerprint(bronze: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

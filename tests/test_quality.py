@@ -213,6 +213,14 @@ def test_the_judged_rows_are_stored_with_zstd(spark):
     assert {path.split(".")[-2] for path in stored} == {"zstd"}
 
 
+def test_the_rows_that_one_task_judged_can_be_read_by_many(spark, monkeypatch):
+    monkeypatch.setattr("motorlake.quality.triage._MOST_ROWS_PER_FILE", 500)
+    silver = Triage(mostly_alone(spark).coalesce(1)).silver
+    assert values(silver, "source_index") == [*range(50), *range(100, 2_000)]
+    read = silver.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert max(values(read, "count")) <= 500
+
+
 @pytest.mark.parametrize("bits", [2, 48])
 def test_repeats_are_found_exactly_from_fingerprints(spark, monkeypatch, measured_plans, bits):
     monkeypatch.setattr("motorlake.quality.triage._FINGERPRINT_BITS", bits)
